@@ -13,8 +13,8 @@ from filequay.functions.sql import literal, matches, quote
 CELL_TYPES = ("int", "bigint", "double", "date", "string")
 
 # The written forms of a whole number, any number, and a day from the year 1900 on.
-WHOLE_NUMBER = r"-?[0-9]{1,18}"
-NUMBER = r"-?[0-9]{1,18}(?:\.[0-9]+)?(?:[eE][-+]?[0-9]{1,2})?"
+WHOLE_NUMBER = r"-?+[0-9]{1,18}+"
+NUMBER = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?(?:[eE][-+]?[0-9]{1,2})?"
 DAY = r"(?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
 
 _FORMS = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": NUMBER, "date": DAY}
@@ -34,7 +34,7 @@ def is_blank(line: str) -> str:
 def typed_value(cell: str, cell_type: str) -> str:
     """What the cell spells in ``cell_type``; null if it is empty or unfit."""
     if cell_type == "string":
-        return f"nullif({cell}, '')"
+        return f"IF({cell} = '', NULL, {cell})"
     if cell_type not in _FORMS:
         raise ValueError(f"Unknown cell type {cell_type!r}; use one of {', '.join(CELL_TYPES)}")
     return f"IF({matches(cell, _FORMS[cell_type])}, try_cast({cell} AS {cell_type}), NULL)"
@@ -57,11 +57,12 @@ def fit_mask(cell: str) -> str:
 
     return f"""CASE
         WHEN NOT {is_filled(cell)} THEN NULL
+        WHEN contains({cell}, '.') THEN IF({matches(cell, NUMBER)}, {bits("double")}, {bits()})
         WHEN {matches(cell, WHOLE_NUMBER)} THEN
-            IF(CAST({cell} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1},
+            IF(octet_length({cell}) < 10 OR shiftright(CAST({cell} AS BIGINT), 31) IN (-1, 0),
                {bits("int", "bigint", "double")}, {bits("bigint", "double")})
-        WHEN {matches(cell, NUMBER)} THEN {bits("double")}
         WHEN {typed_value(cell, "date")} IS NOT NULL THEN {bits("date")}
+        WHEN {matches(cell, NUMBER)} THEN {bits("double")}
         ELSE {bits()} END"""
 
 

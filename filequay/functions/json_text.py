@@ -8,7 +8,7 @@ import json
 from collections.abc import Mapping
 
 from filequay.functions.cells import is_filled
-from filequay.functions.sql import literal, quote
+from filequay.functions.sql import literal, matches, quote
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _SPACE = " \t\r\n"
@@ -23,11 +23,20 @@ def _bracketed(depth: int) -> str:
 
 
 _MEMBER = (
-    rf"\G(?:\A\s*+\{{)?\s*+{_STRING}\s*+:\s*+"
+    rf"\G(?:\A\s*+\{{)?\s*+({_STRING})\s*+:\s*+"
     rf'({_STRING}|[^\s",\[\]{{}}]++|{_bracketed(_USUAL_DEPTH)})'
     rf"\s*+(?:,|\}}[{_SPACE}]*+\z)"
 )
 
+# A compact, flat object without escapes, in which '":' and ',"' occur only between its parts.
+_PLAIN_STRING = r'"(?!:)[^"\\\x00-\x1f]*+(?<!,)"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}:(?:{_NUMBER}|{_PLAIN_STRING}|null|true|false)"
+_PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}"
+
+# Valid JSON holds neither of these, so they can end a member's key and its value.
+_KEY_END, _VALUE_END = r"\u0001", r"\u0002"
+
 
 def _stripped(text: str) -> str:
     return f"btrim({text}, {literal(_SPACE)})"
@@ -54,33 +63,64 @@ def prefix_strings(text: str, letter: str) -> str:
     return f"""regexp_replace({text}, {literal(f'"({_STRING[1:]})')}, '"{letter}$1')"""
 
 
-def shallow_member_texts(text: str) -> str:
-    """The values of a valid object as written, by one regular expression.
+def object_members(text: str) -> str:
+    """The members of ``text`` as written, if all of it is one strict JSON object; else null.
 
-    The array comes out short if the object nests unusually deep or something follows it;
-    :func:`member_texts` settles those cases.
+    Take a member apart with :func:`member_key` and :func:`member_value`. Most lines of a feed are
+    plain enough to be validated by one pattern and cut by ``replace``, at a third of the cost.
     """
-    return f"regexp_extract_all({text}, {literal(_MEMBER)}, 1)"
-
-
-def member_texts(text: str, member_count: str) -> str:
-    """The values of a valid object as written, at any depth; null if anything follows it."""
-    mark = literal("\x01")
-    cut_at_top_level = f"""(state, token) -> named_struct(
-        'depth', state.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
-        'text', concat(state.text,
-                       IF(state.depth = 1 AND token IN (':', ',', '}}'), {mark}, token)))"""
-    # The pieces alternate between keys and values; the last is what follows the object.
-    pieces = f"split(state.text, {mark})"
-    every_value = f"""state -> IF(
-        size({pieces}) = greatest(2 * {member_count} + 1, 2)
-            AND {_stripped(f"element_at({pieces}, -1)")} = '',
-        transform(filter({pieces}, (piece, i) -> i % 2 = 1 AND i < 2 * {member_count}),
-                  piece -> {_stripped("piece")}),
-        NULL)"""
-    tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
-    start = "named_struct('depth', 0, 'text', '')"
-    return f"aggregate({tokens}, {start}, {cut_at_top_level}, {every_value})"
+    inside = f"btrim({text}, '{{}}')"
+    plain = f"""replace(replace({inside}, '":', '"{_KEY_END}'), ',"', '{_VALUE_END}"')"""
+    return f"""CASE
+        WHEN {matches(text, _PLAIN_OBJECT)} THEN split({plain}, '{_VALUE_END}')
+        WHEN {leading_value(text, "map<string,string>")} IS NOT NULL THEN {_any_members(text)}
+        END"""
+
+
+def _any_members(text: str) -> str:
+    """The members of a text that starts with a valid object; null if anything follows that."""
+    by_pattern = f"regexp_replace({text}, {literal(_MEMBER)}, '$1{_KEY_END}$2{_VALUE_END}')"
+    # The pattern stops short of the end at unusually deep nesting, or at a tail.
+    marked = f"IF(endswith(cut, '{_VALUE_END}'), cut, {_marked_by_depth(text)})"
+    members = f"""IF(endswith(marked, '{_VALUE_END}') AND NOT contains({text}, '{_VALUE_END}'),
+                     array_remove(split(marked, '{_VALUE_END}'), ''), NULL)"""
+    return f"transform(transform(array({by_pattern}), cut -> {marked}), marked -> {members})[0]"
+
+
+def _marked_by_depth(text: str) -> str:
+    """Walk the tokens of an object, marking the ends of its own keys and values at any depth."""
+    piece = f"""CASE WHEN state.depth > 1 THEN token
+                     WHEN state.depth = 1 AND token = ':' THEN '{_KEY_END}'
+                     WHEN state.depth = 1 AND token IN (',', '}}') THEN '{_VALUE_END}'
+                     ELSE {_stripped("token")} END"""
+    deeper = "int(token IN ('{', '[')) - int(token IN ('}', ']'))"
+    step = f"""(state, token) -> named_struct(
+        'depth', IF(state.depth = 0, 0, state.depth + {deeper}),
+        'text', concat(state.text, {piece}))"""
+    tokens = f"regexp_extract_all(substr({_stripped(text)}, 2), {literal(_TOKEN)}, 0)"
+    return f"aggregate({tokens}, named_struct('depth', 1, 'text', ''), {step}).text"
+
+
+def member_key(member: str) -> str:
+    """A member's key as written."""
+    return f"substring_index({member}, '{_KEY_END}', 1)"
+
+
+def member_value(member: str) -> str:
+    """A member's value as written."""
+    return f"substring_index({member}, '{_KEY_END}', -1)"
+
+
+def decoded_string(written: str) -> str:
+    """The text that a JSON string stands for."""
+    with_escapes = f"from_json(concat('[', {written}, ']'), 'array<string>')[0]"
+    return f"""IF(contains({written}, '\\\\'), {with_escapes}, replace({written}, '"'))"""
+
+
+def decoded_value(written: str) -> str:
+    """A value as a cell: a string decoded, null for JSON null, anything else as written."""
+    other = f"IF({written} = 'null', NULL, {written})"
+    return f"""IF(startswith({written}, '"'), {decoded_string(written)}, {other})"""
 
 
 def json_object(types: Mapping[str, str]) -> str:

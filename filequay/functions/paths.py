@@ -11,6 +11,9 @@ from filequay.functions.sql import literal
 PIECE_FOLDER = "file_name="
 _PIECE = rf"/{PIECE_FOLDER}([^/]*)/piece-[0-9]+$"
 
+# The endings by which Hadoop takes a file to be compressed.
+COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
 
 def piece_name(number: int) -> str:
     """The file name of a delivery's piece; names sort as their numbers do."""

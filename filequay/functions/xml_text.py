@@ -57,10 +57,18 @@ def is_well_formed(line: str, row_tag: str = "row", name: str = FEED_NAME) -> st
     return matches(line, rf"<{tag}>(?:<({name})>{text}</\1>)*+</{tag}>")
 
 
-def child_text(line: str, name: str, row_tag: str = "row") -> str:
-    """The decoded text of a well-formed line's first child called ``name``; null without one."""
-    children = f"substr({line}, {len(row_tag) + 3})" if name == row_tag else line
-    opening = literal(f"<{name}>")
-    up_to_close = f"substring_index({children}, {literal(f'</{name}>')}, 1)"
-    text = f"substring_index({up_to_close}, {opening}, -1)"
-    return f"IF(contains({children}, {opening}), {unescape_xml(text)}, NULL)"
+def _per_child(element: str, pattern: str) -> str:
+    """The group of ``pattern`` at each child. The last match would be the element's own end."""
+    return f"regexp_extract_all({element}, {literal(pattern + '(?=<)')}, 1)"
+
+
+def child_names(element: str) -> str:
+    """The names of a well-formed element's children, as an array."""
+    return _per_child(element, "</([^>]++)>")
+
+
+def child_texts(element: str) -> str:
+    """The decoded texts of a well-formed element's children, as an array."""
+    texts = _per_child(element, ">([^<]*+)</[^>]++>")
+    decoded = f"transform({texts}, text -> {unescape_xml('text')})"
+    return f"IF(contains({element}, '&'), {decoded}, {texts})"

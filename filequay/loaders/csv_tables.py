@@ -6,9 +6,11 @@ types an unfit cell is stored as null, with its text in ``extra_fields``.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from itertools import takewhile
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -37,6 +39,8 @@ _FAULT_OF_FILE = re.compile(
     r"|Malformed records are detected).*"
 )
 
+_NEW_DELIVERY = {"status": "started"}
+
 
 class RefusedSource(ValueError):
     """A source does not suit its table. Nothing of it was stored."""
@@ -74,9 +78,10 @@ def _typed_rows(table: Table, path: str, settings: CsvSettings) -> tuple[DataFra
     return (store_leniently if lenient else store_strictly)(cells, fields), fields
 
 
-def _write_or_refuse(table: Table, key: str | int, rows: DataFrame, append: bool) -> int:
+@contextmanager
+def _refusing_faulty_files() -> Iterator[None]:
     try:
-        return table.write_load(key, rows, append)
+        yield
     except (PySparkException, Py4JJavaError) as failure:
         fault = _FAULT_OF_FILE.search(str(failure))
         if fault is None:
@@ -93,10 +98,11 @@ def load_csv(
     ``on_rerun="append"`` adds to them.
     """
     require_choice("on_rerun", on_rerun, "replace", "append")
-    typed, fields = _typed_rows(table, path, settings)
-    rows = with_audit(typed, CSV_AS_IS, path, load_time=settings.load_time, tags=settings.tags)
-    table.ensure(Definition(rows.schema, settings.comment, fields))
-    stored = _write_or_refuse(table, path_key(table, path), rows, on_rerun == "append")
+    with _refusing_faulty_files():
+        typed, fields = _typed_rows(table, path, settings)
+        rows = with_audit(typed, CSV_AS_IS, path, load_time=settings.load_time, tags=settings.tags)
+        table.ensure(Definition(rows.schema, settings.comment, fields))
+        stored = table.write_load(path_key(table, path), rows, on_rerun == "append")
     return report(table, path, rows=stored)
 
 
@@ -107,22 +113,22 @@ def load_csv_part(
     on_rerun: str = "replace",
     settings: CsvSettings = CsvSettings(),
 ) -> LoadReport:
-    """Load one part into its own partition, and then record it as finished.
+    """Load one part into its own partition. A refused part is reported, and keeps the rows it had.
 
-    A refused part is reported, not raised, and keeps the rows that it had.
+    Only a part that was to create the table raises :class:`RefusedSource`.
     """
     require_choice("on_rerun", on_rerun, "replace", "append")
+    tags = {**settings.tags, "part_id": part_id}
     try:
-        typed, fields = _typed_rows(table, path, settings)
-        tags = {**settings.tags, "part_id": part_id}
-        rows = with_audit(typed, CSV_PARTS, path, load_time=settings.load_time, tags=tags)
-        table.ensure(Definition(rows.schema, settings.comment, fields, partition_by="part_id"))
-        stored = _write_or_refuse(table, part_id, rows, on_rerun == "append")
-        outcome = report(table, path, rows=stored)
+        with _refusing_faulty_files():
+            typed, fields = _typed_rows(table, path, settings)
+            rows = with_audit(typed, CSV_PARTS, path, load_time=settings.load_time, tags=tags)
+            table.ensure(Definition(rows.schema, settings.comment, fields, partition_by="part_id"))
+            return report(table, path, rows=table.write_load(part_id, rows, on_rerun == "append"))
     except RefusedSource as refusal:
-        outcome = report(table, path, REFUSED, reason=str(refusal))
-    table.journal("parts").append({"part_id": part_id, **asdict(outcome)})
-    return outcome
+        if not table.exists:
+            raise
+        return report(table, path, REFUSED, reason=str(refusal))
 
 
 def load_csv_parts(
@@ -133,21 +139,26 @@ def load_csv_parts(
 ) -> list[LoadReport]:
     """Load the parts one after another; ``part_id`` is a part's place in ``paths``, from 1.
 
-    With ``on_rerun="resume"``, parts recorded as finished are left alone and the others replace
-    whatever a broken attempt left of them.
+    A journal notes the start of a delivery and the outcome of each part. ``on_rerun="resume"``
+    continues the last delivery: its finished parts are left alone, and the others replace
+    whatever their partitions hold.
     """
     require_choice("on_rerun", on_rerun, "replace", "append", "resume")
-    finished = set()
+    journal, finished = table.journal("parts"), set()
     if on_rerun == "resume":
         on_rerun = "replace"
-        history = table.journal("parts").entries()
-        finished = {entry["part_id"] for entry in history if entry["status"] == LOADED}
-    return [
-        report(table, path, SKIPPED)
-        if part_id in finished
-        else load_csv_part(table, path, part_id, on_rerun, settings)
-        for part_id, path in enumerate(paths, start=1)
-    ]
+        outcomes = takewhile(lambda entry: entry != _NEW_DELIVERY, journal.newest_first())
+        finished = {(seen["part_id"], seen["source"]) for seen in outcomes if seen["status"] == LOADED}
+    else:
+        journal.append(_NEW_DELIVERY)
+    reports = []
+    for part_id, path in enumerate(paths, start=1):
+        if (part_id, path) in finished:
+            reports.append(report(table, path, SKIPPED))
+        else:
+            reports.append(load_csv_part(table, path, part_id, on_rerun, settings))
+            journal.append({"part_id": part_id, **asdict(reports[-1])})
+    return reports
 
 
 def load_csv_tables(

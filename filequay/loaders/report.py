@@ -4,6 +4,7 @@ import hashlib
 import logging
 from dataclasses import dataclass
 
+from filequay.operators.reports import row_count
 from filequay.sinks.tables import Table
 
 log = logging.getLogger("filequay")
@@ -32,6 +33,13 @@ def report(table: Table, source: str, status: str = LOADED, **figures) -> LoadRe
     return outcome
 
 
+def report_row_count(table: Table) -> int:
+    """Count and log all rows of a table. Parquet answers from its footers."""
+    rows = row_count(table.read()).first().cnt
+    log.info("%s holds %d rows", table.name, rows)
+    return rows
+
+
 def path_key(table: Table, path: str) -> str:
     """The load key of a source, the same however its path is spelled."""
     return hashlib.sha256(table.warehouse.storage.qualified(path).encode()).hexdigest()[:32]

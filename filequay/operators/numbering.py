@@ -16,6 +16,9 @@ from filequay.session import materialize, pin_file_splits
 
 Keys = Sequence[str | Column]
 
+# The order of the stretches that :func:`with_file_stretch` marks.
+FILE_ORDER = f"{name_order(percent_decoded('__stretch.path'))}, __stretch.start"
+
 
 def sort_evenly(df: DataFrame, order_by: Keys) -> DataFrame:
     """Sort all rows, spreading even a very frequent key over many partitions.
@@ -41,9 +44,6 @@ def with_row_number(df: DataFrame, order_by: Keys | None = None, column: str = "
     return _number_stretches(with_file_stretch(df), FILE_ORDER, df.columns, column)
 
 
-FILE_ORDER = f"{name_order(percent_decoded('__stretch.path'))}, __stretch.start"
-
-
 def with_file_stretch(scan: DataFrame) -> DataFrame:
     """Add ``__stretch``, the file and split of a row, and ``__id``, which counts up inside it."""
     pin_file_splits(scan.sparkSession)

@@ -1,13 +1,13 @@
 """From lines of text to records.
 
-The CSV and JSON operators keep every line and its columns, and add the same three:
+The CSV, JSON and XML operators keep every line and its columns, and add the same three:
 
 ``kind``
     ``record``, ``blank``, ``broken`` or, in CSV, ``header``.
 ``names``, ``cells``
     A record's column names and the text under each. Of a repeated name the first counts.
 
-What follows (picking cells, typing them, setting lines aside) is then alike for both formats.
+What follows (picking cells, typing them, setting lines aside) is then alike for all formats.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,11 +15,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filequay.functions.cells import is_blank, typed_value
+from filequay.functions.cells import is_blank, typed_columns
 from filequay.functions.csv_text import csv_cells
-from filequay.functions.json_text import leading_value, member_texts, shallow_member_texts
+from filequay.functions.json_text import (
+    decoded_string,
+    decoded_value,
+    member_key,
+    member_value,
+    object_members,
+)
 from filequay.functions.sql import literal, literal_array, quote
-from filequay.functions.xml_text import FEED_NAME, child_text, is_well_formed, xml_element
+from filequay.functions.xml_text import (
+    FEED_NAME,
+    child_names,
+    child_texts,
+    is_well_formed,
+    xml_element,
+)
 from filequay.operators.lookup import lookup_side
 
 IS_RECORD = "kind = 'record'"
@@ -43,24 +55,16 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     ``written`` has strings too as written. The arrays run from the last member to the first, so
     that of a repeated key the last counts, as is usual in JSON.
     """
-    written = f"""CASE
-        WHEN __object IS NULL THEN NULL
-        WHEN size(__shallow) = size(__object) AND size(__object) > 0 THEN __shallow
-        ELSE {member_texts("line_text", "size(__object)")} END"""
-    parsed = lines.selectExpr(
-        "*",
-        f"{leading_value('line_text', 'map<string,string>')} AS __object",
-        f"{shallow_member_texts('line_text')} AS __shallow",
-    ).selectExpr("*", f"{written} AS __written")
-    return computed_once(
-        parsed,
-        kind=f"""CASE WHEN __written IS NOT NULL THEN 'record'
-                      WHEN {is_blank("line_text")} THEN 'blank' ELSE 'broken' END""",
-        names="IF(__written IS NULL, NULL, reverse(map_keys(__object)))",
-        cells="""reverse(zip_with(map_values(__object), __written, (decoded, text) ->
-                     IF(decoded IS NULL OR startswith(text, '"'), decoded, text)))""",
-        written="reverse(__written)",
-    ).drop("__object", "__shallow", "__written")
+    members = computed_once(lines, __members=f"reverse({object_members('line_text')})")
+    written = f"transform(__members, member -> {member_value('member')})"
+    return members.selectExpr(
+        "* EXCEPT (__members)",
+        f"""CASE WHEN __members IS NOT NULL THEN 'record'
+                 WHEN {is_blank("line_text")} THEN 'blank' ELSE 'broken' END AS kind""",
+        f"transform(__members, member -> {decoded_string(member_key('member'))}) AS names",
+        f"transform({written}, value -> {decoded_value('value')}) AS cells",
+        f"{written} AS written",
+    )
 
 
 def csv_headers(lines: DataFrame) -> DataFrame:
@@ -109,22 +113,24 @@ def cell_named(name: str) -> str:
     return f"get(cells, CAST(array_position(names, {name}) AS INT) - 1)"
 
 
-def text_cells(names: Sequence[str]) -> list[str]:
-    """A select list with one text column per name, from parsed lines."""
-    return [f"{cell_named(literal(name))} AS {quote(name)}" for name in names]
+def cells_in_order(names: Sequence[str]) -> str:
+    """An array of a record's cells under the distinct ``names``; null for any other line."""
+    wanted = literal_array(names)
+    return f"""CASE WHEN NOT {IS_RECORD} THEN NULL WHEN names = {wanted} THEN cells
+                    ELSE transform({wanted}, name -> {cell_named("name")}) END"""
+
+
+def text_records(parsed: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """A text column per name from parsed lines, then the ``keep`` columns."""
+    cells = (f"__picked[{i}] AS {quote(name)}" for i, name in enumerate(names))
+    return parsed.selectExpr(f"{cells_in_order(names)} AS __picked", *keep).selectExpr(*cells, *keep)
 
 
-def typed_records(parsed: DataFrame, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+def typed_records(
+    parsed: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
     """The typed values of parsed lines, then the ``keep`` columns. Only records have values."""
-    cells = [
-        f"IF({IS_RECORD}, {cell_named(literal(name))}, NULL) AS __cell{i}"
-        for i, name in enumerate(types)
-    ]
-    values = [
-        f"{typed_value(f'__cell{i}', cell_type)} AS {quote(name)}"
-        for i, (name, cell_type) in enumerate(types.items())
-    ]
-    return parsed.selectExpr(*cells, *keep).selectExpr(*values, *keep)
+    return text_records(parsed, list(types), keep).selectExpr(*typed_columns(types), *keep)
 
 
 def rows_to_xml(df: DataFrame, row_tag: str = "row", escape: bool = True) -> DataFrame:
@@ -137,17 +143,15 @@ def rows_to_xml(df: DataFrame, row_tag: str = "row", escape: bool = True) -> Dat
 
 
 def parse_xml_lines(
-    lines: DataFrame,
-    names: Sequence[str],
-    keep: Sequence[str] = (),
-    row_tag: str = "row",
-    name_pattern: str = FEED_NAME,
+    lines: DataFrame, row_tag: str = "row", name_pattern: str = FEED_NAME
 ) -> DataFrame:
-    """The ``keep`` columns, ``well_formed``, and the text of each named child of ``line_text``.
-
-    A line that is not well-formed keeps its row, with every child null.
-    """
+    """Parse ``line_text`` as XML lines. A record is a line that is one well-formed flat element."""
     well_formed = is_well_formed("line_text", row_tag, name_pattern)
     checked = computed_once(lines, __element=f"IF({well_formed}, line_text, NULL)")
-    children = [f"{child_text('__element', name, row_tag)} AS {quote(name)}" for name in names]
-    return checked.selectExpr(*keep, "__element IS NOT NULL AS well_formed", *children)
+    return checked.selectExpr(
+        "* EXCEPT (__element)",
+        f"""CASE WHEN __element IS NOT NULL THEN 'record'
+                 WHEN {is_blank("line_text")} THEN 'blank' ELSE 'broken' END AS kind""",
+        f"{child_names('__element')} AS names",
+        f"{child_texts('__element')} AS cells",
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from filequay.functions.cells import is_filled, typed_value
 from filequay.functions.sql import literal, literal_array, quote
 from filequay.layout import EXTRA_FIELDS, Field
-from filequay.operators.records import IS_RECORD, cell_named
+from filequay.operators.records import IS_RECORD, cell_named, cells_in_order
 
 UNFIT_CELL = "Unfit cell"
 
@@ -89,13 +89,14 @@ def store_records(
     parsed: DataFrame, fields: Sequence[Field], keep: Sequence[str], keep_empty: bool = False
 ) -> DataFrame:
     """Spread parsed lines over the fields by name, rescuing unknown names and unfit cells."""
-    known = literal_array(field.source for field in fields)
+    names = [field.source for field in fields]
+    known = literal_array(names)
+    unknown = f"IF({IS_RECORD} AND names <> {known}, array_except(names, {known}), NULL)"
+    rescued = f"map_from_arrays(__unknown, transform(__unknown, name -> {cell_named('name')}))"
     prepared = parsed.selectExpr(
-        "*", f"IF({IS_RECORD}, array_except(names, {known}), NULL) AS __unknown"
-    ).selectExpr(
-        "*", f"map_from_arrays(__unknown, transform(__unknown, n -> {cell_named('n')})) AS __rescued"
-    )
-    cells = [f"IF({IS_RECORD}, {cell_named(literal(field.source))}, NULL)" for field in fields]
+        "*", f"{cells_in_order(names)} AS __picked", f"{unknown} AS __unknown"
+    ).selectExpr("*", f"{rescued} AS __rescued")
+    cells = [f"__picked[{i}]" for i in range(len(fields))]
     return store_leniently(prepared, fields, cells, keep, "__rescued", keep_empty)
 
 

@@ -41,6 +41,14 @@ class Conversion:
         return self
 
 
+def _source_cells(spark: SparkSession, source: str, target: str) -> DataFrame:
+    storage = Storage(spark)
+    shorter, longer = sorted((f"{storage.qualified(p).rstrip('/')}/" for p in (source, target)), key=len)
+    if longer.startswith(shorter):
+        raise ValueError(f"The source {source} and the target {target} overlap")
+    return read_csv_cells(spark, source)
+
+
 def _counted(cells: DataFrame, *further: str) -> tuple[DataFrame, Observation]:
     seen = Observation()
     return cells.observe(seen, *map(F.expr, ["count(*) AS records", *further])), seen
@@ -54,7 +62,7 @@ def split_csv(
     ``infer_types`` also finds the column types while writing and leaves them, as a DDL string for
     readers of the parts, in ``target/_schema.ddl``.
     """
-    cells = read_csv_cells(spark, source)
+    cells = _source_cells(spark, source, target)
     names = cells.columns if infer_types else []
     inference = (
         f"{narrowest_type(f'bit_and({fit_mask(quote(name))})')} AS type{i}"
@@ -76,7 +84,7 @@ def csv_to_jsonl(spark: SparkSession, source: str, target: str, replace: bool =
     With ``replace=False`` the files are added to ``target``. Their names are new each time, so a
     stream on that folder picks up every export.
     """
-    cells = read_csv_cells(spark, source)
+    cells = _source_cells(spark, source, target)
     types = collect_types(infer_column_types(cells))
     records, seen = _counted(cells)
     objects = records.selectExpr(f"{json_object(types)} AS value")
@@ -91,6 +99,6 @@ def csv_to_xml_lines(
 
     Without ``escape``, each line break in a cell adds a line.
     """
-    records, seen = _counted(read_csv_cells(spark, source))
+    records, seen = _counted(_source_cells(spark, source, target))
     write_xml_lines(records, target, escape)
     return Conversion(target, seen.get["records"], lambda: read_lines(spark, target))

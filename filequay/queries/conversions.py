@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filequay.functions.cells import typed_columns
 from filequay.operators.profiles import profile_numbers
-from filequay.operators.records import parse_json_lines, parse_xml_lines, typed_records
+from filequay.operators.records import (
+    IS_RECORD,
+    parse_json_lines,
+    parse_xml_lines,
+    text_records,
+    typed_records,
+)
 from filequay.operators.reports import diff_rows, reconcile_counts, union_labelled
 from filequay.plans.conversions import csv_to_jsonl, csv_to_xml_lines, split_csv
 from filequay.plans.housing import SERIES, ZIP_PARTS, value_types
@@ -89,7 +95,8 @@ def xml_conversion_row_diff(spark: SparkSession, archive: str) -> DataFrame:
     output = Workspace(spark, archive).output
     source = read_archive(spark, archive, "state_series")
     write_xml_lines(source, output, escape=False)
-    target = parse_xml_lines(read_lines(spark, output), source.columns).where("well_formed")
+    elements = parse_xml_lines(read_lines(spark, output)).where(IS_RECORD)
+    target = text_records(elements, source.columns)
     cells = typed_columns(dict.fromkeys(source.columns, "string"))
     return diff_rows(source.selectExpr(*cells), target.selectExpr(*cells))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filequay.functions.sql import literal, quote
 from filequay.layout import EXTRA_FIELDS
+from filequay.loaders.report import report_row_count
 from filequay.operators.storing import stored_cells, stored_values
 from filequay.plans.housing import COUNTY_TABLE, NEIGHBORHOOD_TABLE, SERIES, SERIES_BY_YEAR
 from filequay.queries import sql_terms as terms
@@ -33,6 +34,7 @@ def county_json_stream_load(spark: SparkSession, archive: str) -> DataFrame:
     space = Workspace(spark, archive)
     table = space.table(COUNTY_TABLE)
     stream_json(table, space.deliveries(COUNTY_LINES)).run()
+    report_row_count(table)
     audit = ["load_dt", _SOURCE_FILE, "ingest_mode", "ingest_run_id"]
     return table.read().selectExpr(*stored_cells(table.fields, list(SERIES)), *audit)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filequay.functions.cells import typed_columns
 from filequay.functions.paths import delivery_name
+from filequay.loaders.report import report_row_count
 from filequay.loaders.text_lines import load_new_files, load_xml_lines
-from filequay.operators.records import parse_xml_lines
+from filequay.operators.records import IS_RECORD, parse_xml_lines, typed_records
 from filequay.operators.reports import counts_by, preview, union_labelled
 from filequay.plans.conversions import csv_to_xml_lines
 from filequay.plans.housing import NAMED_SERIES, STATE_TABLE
@@ -20,6 +20,7 @@ def state_xml_load(spark: SparkSession, archive: str) -> DataFrame:
     space = Workspace(spark, archive)
     table = space.table(STATE_TABLE)
     load_xml_lines(table, space.deliveries(STATE_LINES), on_rerun="append")
+    report_row_count(table)
     return table.read().selectExpr(
         "xml", "load_dt", as_file_name("source_file"), "ingest_mode", "ingest_run_id"
     )
@@ -101,9 +102,10 @@ NEW_FILES_BATCH_LOAD_SQL = f"""
 
 def state_xml_parse(spark: SparkSession, archive: str) -> DataFrame:
     """The state lines as typed columns, with those that cannot be read marked."""
-    lines = read_archived_lines(spark, archive, STATE_LINES)
-    cells = parse_xml_lines(lines, list(NAMED_SERIES), keep=["line_pos"])
-    return cells.selectExpr("line_pos", "well_formed", *typed_columns(NAMED_SERIES))
+    parsed = parse_xml_lines(read_archived_lines(spark, archive, STATE_LINES))
+    marks = ["line_pos", "well_formed"]
+    records = typed_records(parsed.withColumn("well_formed", F.expr(IS_RECORD)), NAMED_SERIES, marks)
+    return records.select(*marks, *NAMED_SERIES)
 
 
 STATE_XML_PARSE_SQL = f"""

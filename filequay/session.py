@@ -14,11 +14,20 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 12
 
+# No result depends on these. Ingestion runs the same few plans again and again, on part after part
+# and in each stream's own copy of the session; they let all of those share their compiled code.
+SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for ingestion jobs. Leave ``master`` out under ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("filequay").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("filequay").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,15 +1,19 @@
 """Writing rows as text files. Every output is a folder that all tasks write side by side."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from filequay.formats import CSV_OPTIONS, TIME_OPTIONS
 from filequay.operators.numbering import Keys, sort_evenly
 from filequay.operators.records import rows_to_xml
 from filequay.storage import Storage
 
+# A CSV file that may have line breaks in cells is read by one task, so none should grow large.
+CSV_RECORDS_PER_FILE = 500_000
 
-def _csv_writer(df: DataFrame):
-    return df.write.mode("overwrite").options(**CSV_OPTIONS, **TIME_OPTIONS, lineSep="\n")
+
+def _csv_writer(df: DataFrame) -> DataFrameWriter:
+    options = {**CSV_OPTIONS, **TIME_OPTIONS, "maxRecordsPerFile": CSV_RECORDS_PER_FILE}
+    return df.write.mode("overwrite").options(**options, lineSep="\n")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ So a rerun doubles nothing, a failed reload keeps the earlier rows, and other lo
 A table has one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -87,7 +88,7 @@ class Table:
         self.state_folder = f"{warehouse.root}/_state/{self.name}"
         stored = self.journal("definitions").latest()
         self.definition = Definition.from_entry(stored) if stored else None
-        if self.exists and not self.spark.catalog.tableExists(self.full_name):
+        if self.exists and not self._is_registered():
             self._register()
 
     @property
@@ -110,12 +111,13 @@ class Table:
         definition = replace(definition, schema=definition.schema.toNullable())
         if LOAD_KEY in map(str.lower, definition.schema.names):
             raise ValueError(f"The column name {LOAD_KEY!r} is taken by the folders of loads")
-        if not self.exists and self.spark.catalog.tableExists(self.full_name):
-            raise ValueError(f"{self.full_name} exists, but is not a table of {self.warehouse.root}")
+        if self._is_registered():
+            # Dropped first: after a crash here, the next handle registers the stored definition.
+            self.spark.sql(f"DROP TABLE {self.full_name}")
+        if not self.exists and self.warehouse.storage.names(self.location):
+            raise ValueError(f"{self.location} already holds files that belong to no raw table")
         self.journal("definitions").append(definition.to_entry())
-        was_registered, self.definition = self.exists, definition
-        if was_registered:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        self.definition = definition
         self._register()
 
     def ensure(self, definition: Definition) -> None:
@@ -123,6 +125,17 @@ class Table:
         if not self.exists:
             self.define(definition)
 
+    def _is_registered(self) -> bool:
+        """Whether the catalog has this table. Someone else's table of the same name is an error."""
+        if not self.spark.catalog.tableExists(self.full_name):
+            return False
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()[0]
+        entry = json.loads(described)
+        location = self.warehouse.storage.qualified(entry.get("location", "/"))
+        if not self.exists or entry["type"] != "EXTERNAL" or location != self.location:
+            raise ValueError(f"{self.full_name} is not a raw table of {self.warehouse.root}")
+        return True
+
     def _register(self) -> None:
         """Enter the table in the catalog as an external one; dropping it removes no files."""
         partition_by = self.definition.partition_by
@@ -192,7 +205,9 @@ class Table:
         self.spark.catalog.recoverPartitions(self.full_name)
 
     def clear(self) -> None:
-        """Leave the table without rows."""
+        """Leave the table, if it exists, without rows."""
+        if not self.exists:
+            return
         no_rows = self.spark.range(0).withColumn(self._load_column, F.lit(_WHOLE_TABLE))
         writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(self._load_column).parquet(self.location)

@@ -14,7 +14,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filequay.functions.paths import PIECE_FOLDER, escape_glob, piece_name
+from filequay.functions.paths import COMPRESSED_NAME, PIECE_FOLDER, escape_glob, piece_name
 from filequay.operators.lookup import lookup_side
 from filequay.operators.numbering import with_row_number
 from filequay.sinks.exports import write_csv
@@ -27,9 +27,7 @@ LINES_SCHEMA = "line_pos BIGINT, file_name STRING, arrived_at TIMESTAMP_NTZ, lin
 PIECE_LINES = 500_000
 
 # Names that Spark would pass over, take for compressed, or be unable to open.
-_UNREADABLE_NAME = re.compile(
-    r"^$|^[_.]|[:/\x00-\x1f]|\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$", re.IGNORECASE
-)
+_UNREADABLE_NAME = re.compile(rf"(?i)^$|^[_.]|[:/\x00-\x1f]|\._COPYING_$|{COMPRESSED_NAME}")
 _MOVES_AT_ONCE = 8
 
 

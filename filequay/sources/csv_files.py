@@ -1,6 +1,7 @@
 """Reading CSV whose quoted cells may hold commas, quotes and line breaks.
 
-A source is one file, or a folder of files that each start with the same header.
+A source is one file, or a folder of files that each start with the same header. A very large file
+is read by many tasks: line by line if no record spans lines, and otherwise from a resharded copy.
 """
 
 import csv
@@ -9,26 +10,34 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from filequay.formats import CSV_OPTIONS
-from filequay.functions.paths import escape_glob
+from filequay.functions.paths import COMPRESSED_NAME, escape_glob
+from filequay.functions.sql import literal
 from filequay.layout import Field, plan_fields, unique_names
 from filequay.operators.inference import collect_types, infer_column_types
 from filequay.operators.storing import store_strictly
+from filequay.session import work_folder
 from filequay.sources.files import recursive_reader
+from filequay.sources.resharding import has_line_breaks_in_cells, reshard_csv
 from filequay.storage import Storage
 
+# No task is given a CSV file larger than this.
+LARGE_FILE_SETTING = "spark.filequay.largeCsvBytes"
+DEFAULT_LARGE_FILE = 2**30
+
 _HEADER_SIZES = (2**13, 2**22)
 _FIRST_RECORD = re.compile(r'((?:"[^"]*+"|[^"\r\n])*+)(\r\n|\n|\r|\Z)')
 
 
 @dataclass(frozen=True)
 class Header:
-    """The column names of a CSV source exactly as written, and what ends its lines."""
+    """The column names of a CSV source exactly as written, their line, and what ends it."""
 
     names: list[str]
+    text: str
     line_end: str
 
     @property
@@ -50,21 +59,39 @@ def read_header(spark: SparkSession, path: str) -> Header:
         text = head.decode("utf-8-sig", errors="replace")
         first = _FIRST_RECORD.match(text)
         if first and first[1] and (first.end() < len(text) or len(head) < size):
-            return Header(next(csv.reader([first[1]])), first[2] or "\n")
+            return Header(next(csv.reader([first[1]])), first[1], first[2] or "\n")
     raise ValueError(f"{file} does not start with a CSV header")
 
 
-def _scan(spark: SparkSession, path: str, header: Header, schema: StructType, **options):
+def _reader(spark: SparkSession, header: Header, schema: StructType) -> DataFrameReader:
     """Naming the line end keeps Spark from rewriting the line breaks inside cells."""
     names_can_be_checked = header.names == unique_names(header.names)
-    defaults = {
-        "multiLine": True,
-        "lineSep": header.line_end,
-        "mode": "FAILFAST",
-        "enforceSchema": not names_can_be_checked,
-    }
-    reader = recursive_reader(spark).options(**CSV_OPTIONS | defaults | options)
-    return reader.schema(schema).csv(escape_glob(path))
+    return spark.read.schema(schema).options(
+        **CSV_OPTIONS,
+        multiLine=True,
+        lineSep=header.line_end,
+        mode="FAILFAST",
+        enforceSchema=not names_can_be_checked,
+    )
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE)))
+    if Storage(spark).size(path) <= limit:
+        return False
+    files = recursive_reader(spark).format("binaryFile").load(escape_glob(path))
+    large = files.where(f"length > {limit} AND path NOT RLIKE {literal(COMPRESSED_NAME)}")
+    return not large.isEmpty()
+
+
+def _scan(spark: SparkSession, path: str, header: Header, reader: DataFrameReader) -> DataFrame:
+    if _has_large_file(spark, path):
+        if has_line_breaks_in_cells(spark, path, header.line_end):
+            shards = work_folder(spark, "shards")
+            path = reshard_csv(spark, path, shards, header.text, header.line_end)
+        else:
+            reader = reader.option("multiLine", False)
+    return reader.option("recursiveFileLookup", True).csv(escape_glob(path))
 
 
 def read_csv_cells(spark: SparkSession, path: str, header: Header | None = None) -> DataFrame:
@@ -73,14 +100,14 @@ def read_csv_cells(spark: SparkSession, path: str, header: Header | None = None)
     A file with another header, or a record with too many or too few cells, fails the job.
     """
     header = header or read_header(spark, path)
-    return _scan(spark, path, header, header.text_schema)
+    return _scan(spark, path, header, _reader(spark, header, header.text_schema))
 
 
 def read_csv_chunks(spark: SparkSession, path: str, part_column: str = "part_id") -> DataFrame:
     """The cells of all chunks in a folder of chunks, with the chunk's number last."""
     header = read_header(spark, path)
     schema = header.text_schema.add(part_column, "integer")
-    return _scan(spark, path, header, schema, recursiveFileLookup=False)
+    return _reader(spark, header, schema).csv(escape_glob(path))
 
 
 def infer_fields(
@@ -99,6 +126,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     header = read_header(spark, path)
     if schema is not None:
         # Spark also reads the text of ``nullValue`` as null, so that must occur in no cell.
-        return _scan(spark, path, header, schema, nullValue=uuid.uuid4().hex)
+        reader = _reader(spark, header, schema).option("nullValue", uuid.uuid4().hex)
+        return _scan(spark, path, header, reader)
     cells = read_csv_cells(spark, path, header)
     return store_strictly(cells, infer_fields(cells, header)).toDF(*cells.columns)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filequay.functions.cells import typed_value
 from filequay.functions.paths import delivery_name, delivery_path, escape_glob, is_piece
 from filequay.functions.sql import literal, quote
 from filequay.functions.xml_text import ANY_NAME
 from filequay.operators.audit import with_source_file
-from filequay.operators.records import parse_xml_lines
+from filequay.operators.records import IS_RECORD, parse_xml_lines, text_records
 from filequay.session import pin_file_splits
 from filequay.storage import Storage
 
@@ -124,10 +125,10 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def read_xml_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Typed rows from escaped XML lines. An empty child is null; a broken line fails the job."""
-    cells = parse_xml_lines(read_lines(spark, path), schema.names, name_pattern=ANY_NAME)
+    parsed = parse_xml_lines(read_lines(spark, path), name_pattern=ANY_NAME)
+    sound = parsed.where(f"assert_true({IS_RECORD}, 'An XML line is not well-formed') IS NULL")
     values = (
-        f"CAST(nullif({quote(column.name)}, '') AS {column.dataType.simpleString()})"
+        f"CAST({typed_value(quote(column.name), 'string')} AS {column.dataType.simpleString()})"
         for column in schema
     )
-    sound = cells.where("assert_true(well_formed, 'An XML line is not well-formed') IS NULL")
-    return sound.selectExpr(*values).toDF(*schema.names)
+    return text_records(sound, schema.names).selectExpr(*values).toDF(*schema.names)

@@ -1,0 +1,65 @@
+"""Cutting a very large CSV file at record boundaries, in parallel.
+
+Spark gives a file with line breaks in its cells to one task, because a task that starts in the
+middle cannot know whether it stands inside quotes. But that depends only on whether an odd number
+of quotes came before, which one counting pass finds out for every split.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filequay.functions.paths import escape_glob
+from filequay.functions.sql import literal
+from filequay.operators.lookup import lookup_side
+from filequay.operators.numbering import FILE_ORDER, with_file_stretch
+from filequay.sources.files import recursive_reader
+
+_ODD_QUOTES = """(contains(value, '"')
+    AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)"""
+
+
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    return recursive_reader(spark).text(escape_glob(path), lineSep=line_end)
+
+
+def has_line_breaks_in_cells(spark: SparkSession, path: str, line_end: str) -> bool:
+    """Whether any record spans lines. The search stops at the first that does."""
+    return not _lines(spark, path, line_end).where(_ODD_QUOTES).isEmpty()
+
+
+def reshard_csv(spark: SparkSession, path: str, target: str, header: str, line_end: str) -> str:
+    """Copy CSV to a new folder as one file per split, each with the header and whole records.
+
+    Read in name order, the files hold the records in their old order. Quotes must occur only in
+    quoted cells.
+    """
+    lines = with_file_stretch(_lines(spark, path, line_end))
+    earlier = """OVER (PARTITION BY __stretch.path ORDER BY __stretch.start
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    splits = lookup_side(
+        lines.selectExpr("__stretch", f"IF({_ODD_QUOTES}, __id, NULL) AS toggle")
+        .groupBy("__stretch")
+        .agg(F.expr("count(toggle) AS toggles"), F.expr("min(toggle) AS first_toggle"))
+        .coalesce(1)
+        .selectExpr("*", f"row_number() OVER (ORDER BY {FILE_ORDER}) AS own_shard")
+        .selectExpr(
+            "*",
+            f"sum(toggles) {earlier} % 2 = 1 AS starts_in_quotes",
+            f"max(IF(toggles > 0, own_shard, NULL)) {earlier} AS opening_shard",
+        )
+    )
+    continues_record = "starts_in_quotes AND (first_toggle IS NULL OR __id <= first_toggle)"
+    placed = lines.join(splits, "__stretch").selectExpr(
+        f"IF({continues_record}, opening_shard, own_shard) AS shard", "own_shard", "__id", "value"
+    )
+    headers = splits.where("__stretch.start > 0").selectExpr("own_shard", "0", "0", literal(header))
+    (
+        placed.union(headers)
+        .withColumn("shard", F.expr("lpad(string(shard), 10, '0')"))
+        .repartition("shard")
+        .sortWithinPartitions("shard", "own_shard", "__id")
+        .select("shard", "value")
+        .write.partitionBy("shard")
+        .text(target, lineSep=line_end)
+    )
+    return target

@@ -133,18 +133,15 @@ class Journal:
         self._storage = storage
         self._folder = folder
 
-    def _read(self, name: str) -> dict:
-        return json.loads(self._storage.read_text(f"{self._folder}/{name}"))
-
     def __len__(self) -> int:
         return len(self._storage.names(self._folder))
 
-    def entries(self) -> list[dict]:
-        return [self._read(name) for name in self._storage.names(self._folder)]
+    def newest_first(self) -> Iterator[dict]:
+        for name in reversed(self._storage.names(self._folder)):
+            yield json.loads(self._storage.read_text(f"{self._folder}/{name}"))
 
     def latest(self) -> dict | None:
-        names = self._storage.names(self._folder)
-        return self._read(names[-1]) if names else None
+        return next(self.newest_first(), None)
 
     def append(self, entry: dict) -> None:
         self._storage.create_text(f"{self._folder}/{len(self) + 1:09d}.json", json.dumps(entry))

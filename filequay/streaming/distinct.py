@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from filequay.loaders.feeds import stamp_lines
 from filequay.loaders.report import LoadReport
 from filequay.operators.audit import JSON_STREAM, new_run_id
-from filequay.operators.records import IS_RECORD, parse_json_lines, text_cells
+from filequay.operators.records import IS_RECORD, parse_json_lines, text_records
 from filequay.sinks.tables import Definition, Table
 from filequay.streaming.runner import drain
 
@@ -30,7 +30,7 @@ def stream_distinct_json(
 
     def as_rows(df: DataFrame) -> DataFrame:
         records = parse_json_lines(df).where(IS_RECORD)
-        cells = records.selectExpr("line_text", "line_digest", *text_cells(keys), "source_file")
+        cells = text_records(records, keys, ["line_text", "line_digest", "source_file"])
         return stamp_lines(cells, JSON_STREAM, run_id)
 
     def store(batch: DataFrame, key: str) -> tuple[int, int]:

@@ -57,6 +57,7 @@ class FeedStream:
         if table.definition.generation and not has_started:
             # Decided by stored state, so that the next run completes an interrupted refresh.
             table.clear()
+            table.companion("rejected").clear()
 
         def store(lines: DataFrame, key: str) -> tuple[int, int]:
             parsed = self.feed.parse(lines)
