@@ -96,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=formats, default="unknown")
 
     load_parts = command("load-parts", _load_parts, stores=True, sources="+")
-    load_parts.add_argument("--on-rerun", choices=["replace", "append", "resume"], default="replace")
+    reruns = ["replace", "append", "resume"]
+    load_parts.add_argument("--on-rerun", choices=reruns, default="replace")
 
     stream = command("stream", _stream, stores=True)
     stream.add_argument("--format", choices=["json", "csv"], required=True)

@@ -33,7 +33,8 @@ def load_json_array(
     ``skip_invalid`` passes over it.
     """
     documents = read_documents(table.spark, path, name_prefix)
-    return _replace(table, explode_json_array(documents, strict=not skip_invalid), path, _ARRAY_COMMENT)
+    metrics = explode_json_array(documents, strict=not skip_invalid)
+    return _replace(table, metrics, path, _ARRAY_COMMENT)
 
 
 def load_json_map(

@@ -29,7 +29,7 @@ from filequay.loaders.report import (
 )
 from filequay.operators.audit import CSV_AS_IS, CSV_PARTS, with_audit
 from filequay.operators.storing import UNFIT_CELL, store_leniently, store_strictly
-from filequay.session import run_together
+from filequay.session import run_together, temporary_work
 from filequay.sinks.tables import Definition, Table, Warehouse
 from filequay.sources.csv_files import infer_fields, read_csv_cells, read_header
 
@@ -98,7 +98,7 @@ def load_csv(
     ``on_rerun="append"`` adds to them.
     """
     require_choice("on_rerun", on_rerun, "replace", "append")
-    with _refusing_faulty_files():
+    with temporary_work(table.spark), _refusing_faulty_files():
         typed, fields = _typed_rows(table, path, settings)
         rows = with_audit(typed, CSV_AS_IS, path, load_time=settings.load_time, tags=settings.tags)
         table.ensure(Definition(rows.schema, settings.comment, fields))
@@ -120,7 +120,7 @@ def load_csv_part(
     require_choice("on_rerun", on_rerun, "replace", "append")
     tags = {**settings.tags, "part_id": part_id}
     try:
-        with _refusing_faulty_files():
+        with temporary_work(table.spark), _refusing_faulty_files():
             typed, fields = _typed_rows(table, path, settings)
             rows = with_audit(typed, CSV_PARTS, path, load_time=settings.load_time, tags=tags)
             table.ensure(Definition(rows.schema, settings.comment, fields, partition_by="part_id"))
@@ -148,7 +148,8 @@ def load_csv_parts(
     if on_rerun == "resume":
         on_rerun = "replace"
         outcomes = takewhile(lambda entry: entry != _NEW_DELIVERY, journal.newest_first())
-        finished = {(seen["part_id"], seen["source"]) for seen in outcomes if seen["status"] == LOADED}
+        loaded = (entry for entry in outcomes if entry["status"] == LOADED)
+        finished = {(entry["part_id"], entry["source"]) for entry in loaded}
     else:
         journal.append(_NEW_DELIVERY)
     reports = []
@@ -167,8 +168,9 @@ def load_csv_tables(
     """Load each source of a ``{table name: path}`` mapping into its own table, side by side."""
 
     def load(name: str) -> LoadReport:
-        comment = f"Records of {sources[name].rpartition('/')[2]} as delivered, with audit columns."
-        return load_csv(warehouse.table(name), sources[name], on_rerun, CsvSettings(comment=comment))
+        path = sources[name]
+        comment = f"Records of {path.rpartition('/')[2]} as delivered, with audit columns."
+        return load_csv(warehouse.table(name), path, on_rerun, CsvSettings(comment=comment))
 
     reports = run_together(warehouse.spark, load, sources)
     log.info("Tables in %s: %s", warehouse.namespace, ", ".join(warehouse.table_names()))

@@ -23,7 +23,7 @@ from filequay.loaders.report import LoadReport, path_key, report
 from filequay.operators.audit import JSON_FEED, new_run_id
 from filequay.operators.inference import collect_types, infer_json_types
 from filequay.operators.records import IS_RECORD, cell_named, parse_json_lines
-from filequay.session import work_folder
+from filequay.session import temporary_work, work_folder
 from filequay.sinks.tables import Table
 from filequay.sources.files import read_lines
 
@@ -100,7 +100,10 @@ def load_unknown_layout(table: Table, folder: str) -> LoadReport:
     if table.exists:
         raise ValueError(f"{table.full_name} already has a layout")
     feed = detect_format(table.spark, folder)
-    return _load_nested_json(table, folder) if feed is JSON_TYPED else load_feed(table, folder, feed)
+    if feed is not JSON_TYPED:
+        return load_feed(table, folder, feed)
+    with temporary_work(table.spark):
+        return _load_nested_json(table, folder)
 
 
 def _leaves(path: list[str], data_type: DataType):

@@ -28,6 +28,7 @@ from filequay.operators.records import (
     parse_json_lines,
 )
 from filequay.operators.storing import store_records
+from filequay.session import temporary_work
 from filequay.sinks.tables import Definition, Table
 from filequay.sources.files import read_lines
 
@@ -73,7 +74,7 @@ CSV_TYPED = FeedFormat(parse_csv_files, infer_csv_line_types, False, CSV_FEED)
 def shape_lines(
     parsed: DataFrame, fields: Sequence[Field], keep_empty: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Records and broken lines in the table's columns, with ``line_text`` and ``reject_reason`` beside.
+    """Records and broken lines in the table's columns, with ``line_text`` and ``reject_reason``.
 
     ``reject_reason`` is null for a line that is to be stored.
     """
@@ -106,7 +107,8 @@ def store_lines(
     table: Table, key: str, shaped: DataFrame, mode: str, run_id: str
 ) -> tuple[int, int]:
     """Store shaped lines as one load, parsing them once; returns records and rejected lines."""
-    slim = shaped.withColumn("line_text", F.expr("IF(reject_reason IS NULL, NULL, line_text)")).persist()
+    text_if_rejected = F.expr("IF(reject_reason IS NULL, NULL, line_text)")
+    slim = shaped.withColumn("line_text", text_if_rejected).persist()
     try:
         records = slim.where("reject_reason IS NULL").drop(*REJECTION_COLUMNS)
         stored = table.write_load(key, stamp_lines(records, mode, run_id))
@@ -122,14 +124,14 @@ def load_feed(
 
     A new table takes the declared ``types``, or else the columns inferred from all records.
     """
-    run_id = new_run_id()
-    parsed = feed.parse(read_lines(table.spark, folder))
-    fields = table.fields
-    if not table.exists:
-        fields = plan_fields(types) if types else feed.find_fields(parsed, run_id=run_id)
-    shaped = shape_lines(parsed, fields, feed.keep_empty)
-    table.ensure(feed_definition(shaped, fields, "Records of a feed, with their source files."))
-    stored, rejected = store_lines(table, path_key(table, folder), shaped, feed.ingest_mode, run_id)
+    run_id, key, fields = new_run_id(), path_key(table, folder), table.fields
+    with temporary_work(table.spark):
+        parsed = feed.parse(read_lines(table.spark, folder))
+        if not table.exists:
+            fields = plan_fields(types) if types else feed.find_fields(parsed, run_id=run_id)
+        shaped = shape_lines(parsed, fields, feed.keep_empty)
+        table.ensure(feed_definition(shaped, fields, "Records of a feed, with their source files."))
+        stored, rejected = store_lines(table, key, shaped, feed.ingest_mode, run_id)
     return report(table, folder, rows=stored, rejected_lines=rejected)
 
 
@@ -146,16 +148,18 @@ def load_csv_with_quarantine(
     """Load the CSV lines that fit the declared ``types`` as load ``key``, and quarantine the rest.
 
     ``lines`` have ``source_file``, ``line_pos`` and ``line_text``. Each non-blank line after a
-    header ends up in exactly one of the two tables. The quarantine gives the ``reject_reason`` and, for an
-    unfit cell, its ``reject_column``.
+    header ends up in exactly one of the two tables. The quarantine gives the ``reject_reason``
+    and, for an unfit cell, its ``reject_column``.
     """
     fields = plan_fields(types)
-    shaped = (
-        shape_lines(parse_csv_lines(lines), fields, keep=["line_pos", "names AS __names"])
-        .withColumn("reject_column", F.expr(first_unfit_column(fields)))
-        .withColumn("reject_reason", F.expr(f"IF(reject_column IS NULL, reject_reason, '{UNFIT_CELL}')"))
-        .drop("__names")
-    )
-    table.ensure(feed_definition(shaped, fields, "CSV records that fit their declared types."))
-    stored, rejected = store_lines(table, key, shaped, CSV_FEED, new_run_id())
+    reason = f"IF(reject_column IS NULL, reject_reason, '{UNFIT_CELL}')"
+    with temporary_work(table.spark):
+        shaped = (
+            shape_lines(parse_csv_lines(lines), fields, keep=["line_pos", "names AS __names"])
+            .withColumn("reject_column", F.expr(first_unfit_column(fields)))
+            .withColumn("reject_reason", F.expr(reason))
+            .drop("__names")
+        )
+        table.ensure(feed_definition(shaped, fields, "CSV records that fit their declared types."))
+        stored, rejected = store_lines(table, key, shaped, CSV_FEED, new_run_id())
     return report(table, key, rows=stored, rejected_lines=rejected)

@@ -19,7 +19,7 @@ from filequay.operators.audit import JSON_FEED, new_run_id
 from filequay.operators.lookup import broadcast_if_small, row_bytes
 from filequay.operators.records import IS_BROKEN, IS_RECORD, typed_records
 from filequay.operators.series import latest_per_key
-from filequay.session import materialize
+from filequay.session import materialize, temporary_work
 from filequay.sinks.tables import Definition, Table
 
 # Of two lines for one key, the one that is greater in these columns is the newer.
@@ -98,12 +98,13 @@ def merge_revisions(table: Table, parsed: DataFrame, layout: KeyedLayout) -> Loa
     Its ``merge_action`` is ``updated``, or ``inserted`` if the key is new. Other rows stay.
     """
     run_id, keys = new_run_id(), list(layout.keys)
-    changes, rejected = newest_changes(table, parsed, layout, run_id, JSON_FEED, run_id)
 
     def resolve(stored: DataFrame, winners: DataFrame) -> DataFrame:
         known = stored.select(*keys).distinct().selectExpr("*", "'updated' AS merge_action")
         marked = winners.drop(*NEWEST_LAST).join(known, keys, "left")
         return marked.fillna({"merge_action": "inserted"})
 
-    merged = merge_into(table, changes, keys, resolve)
+    with temporary_work(table.spark):
+        changes, rejected = newest_changes(table, parsed, layout, run_id, JSON_FEED, run_id)
+        merged = merge_into(table, changes, keys, resolve)
     return report(table, run_id, rows=merged, rejected_lines=rejected)

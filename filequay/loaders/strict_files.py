@@ -1,6 +1,6 @@
 """Loading many CSV deliveries under the first one's schema, each accepted or refused as a whole.
 
-All files are judged in one pass and the accepted ones stored in another, so the number of jobs
+All files are checked in one pass and the accepted ones stored in another, so the number of jobs
 does not grow with the number of files.
 """
 
@@ -32,7 +32,7 @@ def _fields_of(file_lines: DataFrame) -> list[Field]:
     return plan_fields([(name, types[name]) for name in header.names] if header else [])
 
 
-def _judge_files(parsed: DataFrame, fields: list[Field], distinct: list[Field]) -> DataFrame:
+def _check_files(parsed: DataFrame, fields: list[Field], distinct: list[Field]) -> DataFrame:
     header = literal_array(field.source for field in fields)
     by_form = f"CASE WHEN names <> {header} THEN 0 WHEN {IS_BROKEN} THEN 1 END AS __fault"
     checked = store_records(parsed, distinct, ["file_name AS __file", by_form])
@@ -55,7 +55,7 @@ def load_csv_files_strictly(
     arrivals = arrival_times(spark, folder) if arrivals is None else arrivals
     order = with_row_number(arrivals, ["arrived_at", "file_name"])
     order = order.selectExpr("file_name", "CAST(rn AS INT) AS part_id")
-    lines = read_lines(spark, folder).selectExpr("*", f"{delivery_name('source_file')} AS file_name")
+    lines = read_lines(spark, folder).withColumn("file_name", F.expr(delivery_name("source_file")))
     fields = table.fields
     if not table.exists and (first := order.where("part_id = 1").first()):
         fields = _fields_of(lines.where(f"file_name = {literal(first.file_name)}"))
@@ -63,7 +63,7 @@ def load_csv_files_strictly(
     distinct.sort(key=fields.index)
 
     parsed = parse_csv_files(lines)
-    verdicts = lookup_side(order.join(_judge_files(parsed, fields, distinct), "file_name"))
+    verdicts = lookup_side(order.join(_check_files(parsed, fields, distinct), "file_name"))
     accepted = parsed.join(verdicts, "file_name").where(f"status = '{LOADED}' AND {IS_RECORD}")
     records = store_records(accepted, distinct, ["source_file", "part_id AS __part"])
     rows = with_audit(

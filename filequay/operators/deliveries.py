@@ -16,7 +16,7 @@ from filequay.session import materialize
 
 
 def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """Each column that is ``missing``, ``added`` or ``moved`` in a file's header, with its places."""
+    """Each column that is ``missing``, ``added`` or ``moved`` in a header, with its places."""
     wanted = literal_array(expected)
     drift = """CASE WHEN found_place IS NULL THEN 'missing'
                     WHEN expected_place IS NULL THEN 'added' ELSE 'moved' END AS drift"""
@@ -34,6 +34,13 @@ def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
+def with_line_number(lines: DataFrame, file: Sequence[str], place: str) -> DataFrame:
+    """Add ``line_number``, from 1 in each file, given a ``place`` that has no gaps inside files."""
+    starts = lookup_side(lines.groupBy(*file).agg(F.min(place).alias("__start")))
+    number = F.col(place) - F.col("__start") + 1
+    return lines.join(starts, list(file)).withColumn("line_number", number).drop("__start")
+
+
 def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Each file that has the same lines, in the same order, as an earlier file of its ``feed``.
 
@@ -42,30 +49,32 @@ def repeated_deliveries(lines: DataFrame) -> DataFrame:
     sum of the SHA-256 digests of its numbered lines, which tasks add up in any order.
     """
     file = ["feed", "file_name"]
-    files = lookup_side(
+    files = materialize(
         lines.groupBy(*file).agg(
             F.expr("count(*) AS line_count"),
             F.expr("sum(CAST(xxhash64(line_text) AS DECIMAL(28, 0))) AS outline"),
-            F.expr("min(arrived_at) AS arrival"),
-        )
+        ),
+        "files",
     )
     alike = ["feed", "line_count", "outline"]
     shared = files.groupBy(*alike).count().where("count > 1")
-    suspects = lookup_side(files.join(shared, alike, "left_semi").drop("outline"))
+    suspects = lookup_side(files.join(shared, alike, "left_semi").select(*file))
     digests = lines.join(suspects, file, "left_semi").selectExpr(
-        *file, "line_pos", "unhex(sha2(line_text, 256)) AS digest"
+        *file, "line_pos", "arrived_at", "unhex(sha2(line_text, 256)) AS digest"
     )
-    numbered = with_row_number(digests, [*file, "line_pos"])
-    starts = lookup_side(numbered.groupBy(*file).agg(F.expr("min(rn) AS start")).join(suspects, file))
     quarters = (
         f"sum(CAST(conv(substr(mark, {start}, 16), 16, 10) AS DECIMAL(28, 0)))"
         for start in range(1, 65, 16)
     )
     contents = materialize(
-        numbered.join(starts, file)
-        .withColumn("mark", F.expr("sha2(concat(digest, binary(string(rn - start))), 256)"))
-        .groupBy(*file, "line_count", "arrival")
-        .agg(F.expr(f"array({', '.join(quarters)}) AS content")),
+        with_line_number(with_row_number(digests, [*file, "line_pos"]), file, "rn")
+        .withColumn("mark", F.expr("sha2(concat(digest, binary(string(line_number))), 256)"))
+        .groupBy(*file)
+        .agg(
+            F.expr(f"array({', '.join(quarters)}) AS content"),
+            F.expr("count(*) AS line_count"),
+            F.expr("min(arrived_at) AS arrival"),
+        ),
         "contents",
     )
     originals = contents.groupBy("feed", "content").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filequay.functions.json_text import leading_value, prefix_strings, whole_value
 from filequay.functions.sql import literal, quote
+from filequay.operators.numbering import with_row_number
 from filequay.operators.records import computed_once
 
 JSON_ARRAY = "array<string>"
@@ -36,9 +37,15 @@ def assemble_lines(
     section = F.expr(f"shiftright(CAST({quote(order_by)} AS BIGINT), {_SECTION_BITS}) AS __section")
     return (
         lines.groupBy(*keys, section)
-        .agg(F.expr(f"{joined(quote(order_by), quote(text))} AS __text"), F.expr("count(*) AS __lines"))
+        .agg(
+            F.expr(f"{joined(quote(order_by), quote(text))} AS __text"),
+            F.expr("count(*) AS __lines"),
+        )
         .groupBy(*keys)
-        .agg(F.expr(f"{joined('__section', '__text')} AS document"), F.expr("sum(__lines) AS line_count"))
+        .agg(
+            F.expr(f"{joined('__section', '__text')} AS document"),
+            F.expr("sum(__lines) AS line_count"),
+        )
     )
 
 
@@ -109,3 +116,25 @@ def string_elements(df: DataFrame, shape: str, column: str = "document") -> Data
         .withColumn("element", F.expr("substr(element, 2)"))
         .drop("elements")
     )
+
+
+def release_changes(releases: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The ``level`` and ``field`` pairs that each valid JSON map ``added`` or ``removed``.
+
+    ``releases`` has ``file_name``, ``document`` and the ordering columns. Every pair votes for its
+    own release and against the next, so one aggregation compares all neighbours.
+    """
+    valid = parse_documents(releases, JSON_MAP).where("content IS NOT NULL")
+    entries = valid.selectExpr("* EXCEPT (content)", "map_entries(content) AS entries")
+    numbered = with_row_number(entries, order_by)
+    changed = (
+        numbered.selectExpr("rn", "inline(entries) AS (level, fields)")
+        .selectExpr("rn", "level", "explode(fields) AS field")
+        .selectExpr("*", "explode(array(0, 1)) AS step")
+        .groupBy(F.expr("rn + step AS rn"), "level", "field")
+        .agg(F.expr("min(step) = 0 AS is_there"), F.expr("max(step) = 1 AS was_there"))
+        .where("is_there <> was_there AND rn > 1 AND field IS NOT NULL")
+    )
+    return changed.join(numbered.select("rn", "file_name"), "rn").selectExpr(
+        "file_name", "level", "field", "IF(is_there, 'added', 'removed') AS change"
+    )

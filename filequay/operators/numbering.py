@@ -64,7 +64,7 @@ def _number_stretches(rows: DataFrame, order: str, keep: Sequence[str], column:
             f"sum(__rows) OVER (ORDER BY {order} ROWS UNBOUNDED PRECEDING) - __rows AS __before",
         )
     )
-    own_stretch = F.expr("xxhash64(__stretch) = __key AND __id >= __first AND __id < __first + __rows")
+    own_stretch = F.expr("xxhash64(__stretch) = __key AND __id - __first BETWEEN 0 AND __rows - 1")
     changed = "raise_error('The input changed while its rows were being numbered')"
     return rows.join(lookup_side(offsets), own_stretch, "left").selectExpr(
         *map(quote, keep), f"coalesce(__before + __id - __first + 1, {changed}) AS {quote(column)}"

@@ -19,7 +19,10 @@ QUANTILE_ACCURACY = 4_000
 
 
 def profile_numbers(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Per numeric text column: its empty, unfit and filled cells, and the range and sum of these."""
+    """Per numeric text column: its empty, unfit and filled cells, and the range and sum of those.
+
+    Every column has a row, also in a table without records.
+    """
     cells = stack_cells(df, list(types)).selectExpr(
         "place", f"{is_filled('cell')} AS has_text", f"{number_at_place(types)} AS value"
     )
@@ -46,7 +49,7 @@ def profile_numbers(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def profile_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column: its ``filled_cells``, exactly, and a ``distinct_estimate`` of their texts."""
+    """Per text column: its exact ``filled_cells``, and a ``distinct_estimate`` of their texts."""
     estimate = f"hll_sketch_estimate(hll_sketch_agg(cell, {SKETCH_BITS})) AS distinct_estimate"
     return per_column(df, columns, "count(cell) AS filled_cells", estimate).drop("place")
 

@@ -88,7 +88,7 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataF
     """
     if headers is None:
         headers = lookup_side(csv_headers(lines))
-    split = lines.join(headers, "source_file").selectExpr("*", f"{csv_cells('line_text')} AS __cells")
+    split = lines.join(headers, "source_file").withColumn("__cells", F.expr(csv_cells("line_text")))
     return computed_once(
         split,
         kind=f"""CASE WHEN line_pos = header_pos THEN 'header'
@@ -123,7 +123,8 @@ def cells_in_order(names: Sequence[str]) -> str:
 def text_records(parsed: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """A text column per name from parsed lines, then the ``keep`` columns."""
     cells = (f"__picked[{i}] AS {quote(name)}" for i, name in enumerate(names))
-    return parsed.selectExpr(f"{cells_in_order(names)} AS __picked", *keep).selectExpr(*cells, *keep)
+    picked = parsed.selectExpr(f"{cells_in_order(names)} AS __picked", *keep)
+    return picked.selectExpr(*cells, *keep)
 
 
 def typed_records(

@@ -32,7 +32,11 @@ def repeated_keys(
     return (
         df.dropna(subset=list(keys))
         .groupBy(*keys, *values)
-        .agg(F.count("*").alias("copies"), F.min(position).alias(first), F.max(position).alias(last))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min(position).alias(first),
+            F.max(position).alias(last),
+        )
         .groupBy(*keys)
         .agg(
             F.sum("copies").alias("row_count"),

@@ -25,7 +25,10 @@ _READS_AS = {
 def _with_values(df: DataFrame, fields: Sequence[Field], cells: Sequence[str]) -> DataFrame:
     """Add ``__cell<i>`` and ``__value<i>`` for each field, so that each is worked out once."""
     named = (f"{cell} AS __cell{i}" for i, cell in enumerate(cells))
-    values = (f"{typed_value(f'__cell{i}', f.cell_type)} AS __value{i}" for i, f in enumerate(fields))
+    values = (
+        f"{typed_value(f'__cell{i}', field.cell_type)} AS __value{i}"
+        for i, field in enumerate(fields)
+    )
     return df.selectExpr("*", *named).selectExpr("*", *values)
 
 

@@ -1,21 +1,23 @@
 """Turning a CSV source into the files that loaders take: CSV parts, JSON Lines or XML lines.
 
-Cells keep their spelling, and no conversion shuffles rows.
+Cells keep their spelling, and rows are written by the task that read them.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from filequay.functions.cells import fit_mask, narrowest_type
+from filequay.functions.cells import fit_mask, type_of_mask
 from filequay.functions.json_text import json_object
 from filequay.functions.sql import quote
 from filequay.loaders.report import log
 from filequay.operators.chunking import split_round_robin
 from filequay.operators.inference import collect_types, infer_column_types
+from filequay.session import temporary_work
 from filequay.sinks.exports import write_csv_chunks, write_xml_lines
 from filequay.sources.csv_files import read_csv_cells, read_csv_chunks
 from filequay.sources.files import read_lines
@@ -41,12 +43,15 @@ class Conversion:
         return self
 
 
-def _source_cells(spark: SparkSession, source: str, target: str) -> DataFrame:
+@contextmanager
+def _source_cells(spark: SparkSession, source: str, target: str) -> Iterator[DataFrame]:
+    """The cells of a source that writing to ``target`` cannot harm."""
     storage = Storage(spark)
-    shorter, longer = sorted((f"{storage.qualified(p).rstrip('/')}/" for p in (source, target)), key=len)
-    if longer.startswith(shorter):
+    first, second = (storage.qualified(path).rstrip("/") + "/" for path in (source, target))
+    if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The source {source} and the target {target} overlap")
-    return read_csv_cells(spark, source)
+    with temporary_work(spark):
+        yield read_csv_cells(spark, source)
 
 
 def _counted(cells: DataFrame, *further: str) -> tuple[DataFrame, Observation]:
@@ -62,16 +67,13 @@ def split_csv(
     ``infer_types`` also finds the column types while writing and leaves them, as a DDL string for
     readers of the parts, in ``target/_schema.ddl``.
     """
-    cells = _source_cells(spark, source, target)
-    names = cells.columns if infer_types else []
-    inference = (
-        f"{narrowest_type(f'bit_and({fit_mask(quote(name))})')} AS type{i}"
-        for i, name in enumerate(names)
-    )
-    dealt, seen = _counted(split_round_robin(cells, parts), *inference)
-    write_csv_chunks(dealt, target, parts)
+    with _source_cells(spark, source, target) as cells:
+        names = cells.columns if infer_types else []
+        masks = (f"bit_and({fit_mask(quote(name))}) AS mask{i}" for i, name in enumerate(names))
+        dealt, seen = _counted(split_round_robin(cells, parts), *masks)
+        write_csv_chunks(dealt, target, parts)
     figures = seen.get
-    types = {name: figures[f"type{i}"] for i, name in enumerate(names)}
+    types = {name: type_of_mask(figures[f"mask{i}"]) for i, name in enumerate(names)}
     if infer_types:
         schema = ", ".join(f"{quote(name)} {cell_type}" for name, cell_type in types.items())
         Storage(spark).create_text(f"{target}/_schema.ddl", schema)
@@ -84,11 +86,11 @@ def csv_to_jsonl(spark: SparkSession, source: str, target: str, replace: bool =
     With ``replace=False`` the files are added to ``target``. Their names are new each time, so a
     stream on that folder picks up every export.
     """
-    cells = _source_cells(spark, source, target)
-    types = collect_types(infer_column_types(cells))
-    records, seen = _counted(cells)
-    objects = records.selectExpr(f"{json_object(types)} AS value")
-    objects.write.mode("overwrite" if replace else "append").text(target)
+    with _source_cells(spark, source, target) as cells:
+        types = collect_types(infer_column_types(cells))
+        records, seen = _counted(cells)
+        objects = records.selectExpr(f"{json_object(types)} AS value")
+        objects.write.mode("overwrite" if replace else "append").text(target)
     return Conversion(target, seen.get["records"], lambda: read_lines(spark, target), types)
 
 
@@ -99,6 +101,7 @@ def csv_to_xml_lines(
 
     Without ``escape``, each line break in a cell adds a line.
     """
-    records, seen = _counted(_source_cells(spark, source, target))
-    write_xml_lines(records, target, escape)
+    with _source_cells(spark, source, target) as cells:
+        records, seen = _counted(cells)
+        write_xml_lines(records, target, escape)
     return Conversion(target, seen.get["records"], lambda: read_lines(spark, target))

@@ -110,7 +110,9 @@ def _loads(source: str, landing: str) -> dict[str, Callable[[Table], object]]:
             table: partial(load_csv, path=f"{source}/{name}.csv")
             for table, name in housing.SUPPORTING_TABLES.items()
         },
-        housing.METRICS_TABLE: partial(load_json_array, name_prefix=housing.METRICS_PREFIX, **catalogs),
+        housing.METRICS_TABLE: partial(
+            load_json_array, name_prefix=housing.METRICS_PREFIX, **catalogs
+        ),
         housing.FIELDS_TABLE: partial(load_json_map, name_prefix=housing.FIELDS_PREFIX, **catalogs),
     }
 

@@ -9,11 +9,18 @@ from filequay.operators.documents import (
     JSON_MAP,
     assemble_lines,
     explode_json_map,
+    release_changes,
     string_elements,
 )
 from filequay.operators.profiles import field_coverage
 from filequay.operators.reports import preview
-from filequay.plans.housing import FIELDS_PREFIX, FIELDS_TABLE, LEVELS, METRICS_PREFIX, METRICS_TABLE
+from filequay.plans.housing import (
+    FIELDS_PREFIX,
+    FIELDS_TABLE,
+    LEVELS,
+    METRICS_PREFIX,
+    METRICS_TABLE,
+)
 from filequay.queries import sql_terms as terms
 from filequay.queries.workspace import CATALOG_LINES, Workspace, as_file_name, read_cells
 from filequay.sources.archive import archived_arrivals, read_archived_lines
@@ -103,9 +110,29 @@ FIELDS_FIRST_FIFTY_SQL = f"""
     FROM {terms.FIELD_ELEMENTS} QUALIFY sort_position <= 50"""
 
 
+def catalog_release_changes(spark: SparkSession, archive: str) -> DataFrame:
+    """The fields that each valid catalog release adds or removes, which a refresh would hide."""
+    lines = _catalog_lines(spark, archive, FIELDS_PREFIX)
+    releases = assemble_lines(lines, ["file_name"]).join(archived_arrivals(lines), "file_name")
+    return release_changes(releases, ["arrived_at", "file_name"])
+
+
+CATALOG_RELEASE_CHANGES_SQL = f"""
+    WITH releases AS (
+        SELECT file_name AS release, lag(file_name) OVER (ORDER BY arrival, file_name) AS earlier
+        FROM {terms.VALID_FIELD_DOCUMENTS} QUALIFY earlier IS NOT NULL),
+    fields AS (FROM {terms.FIELD_ELEMENTS} WHERE field IS NOT NULL),
+    present AS (SELECT release, level, field FROM releases JOIN fields ON file_name = release),
+    past AS (SELECT release, level, field FROM releases JOIN fields ON file_name = earlier)
+    SELECT release AS file_name, level, field, 'added' AS change
+    FROM (FROM present EXCEPT FROM past)
+    UNION ALL SELECT *, 'removed' FROM (FROM past EXCEPT FROM present)"""
+
+
 def catalog_field_coverage(spark: SparkSession, archive: str) -> DataFrame:
     """Per level and field: is it promised, present, filled, listed as a metric, and defined?"""
-    files = read_cells(spark, archive, [*(f"{level}_series" for level in LEVELS), "data_dictionary"])
+    tables = [f"{level}_series" for level in LEVELS]
+    files = read_cells(spark, archive, [*tables, "data_dictionary"])
 
     def names_in(name_prefix: str, shape: str) -> DataFrame:
         documents = assemble_lines(_catalog_lines(spark, archive, name_prefix), ["file_name"])
@@ -128,7 +155,8 @@ CATALOG_FIELD_COVERAGE_SQL = f"""
                  WHERE kind = 'VARCHAR' AND level IN {LEVELS})
     SELECT level, field, filled_cells IS NOT NULL AS in_file, named IS TRUE AS in_catalog,
            filled_cells,
-           field IN (SELECT metric FROM {terms.METRIC_ELEMENTS} WHERE kind = 'VARCHAR') AS is_metric,
+           field IN (SELECT metric FROM {terms.METRIC_ELEMENTS} WHERE kind = 'VARCHAR')
+           AS is_metric,
            (field IN (SELECT variable_name FROM data_dictionary WHERE definition <> '')) IS TRUE
            AS is_defined
     FROM present FULL JOIN promised USING (level, field)"""

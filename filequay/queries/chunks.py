@@ -89,7 +89,7 @@ def balanced_range_chunks(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def sorted_series_export(spark: SparkSession, archive: str) -> DataFrame:
-    """Export the city series sorted by region and month; return each record's place in the files."""
+    """Export the city series sorted by region and month; return each record's place in it."""
     output = Workspace(spark, archive).output
     write_sorted_csv(read_archive(spark, archive, "city_series"), output, _typed_keys(_CITY_KEY))
     numbered = with_row_number(read_csv_cells(spark, output), column="sort_position")

@@ -30,7 +30,7 @@ _FORMATS = {
 
 
 def county_csv_to_jsonl(spark: SparkSession, archive: str) -> DataFrame:
-    """Convert the county file to JSON Lines; return each object with its keys and numbers counted."""
+    """Convert the county file to JSON Lines; return the objects, their keys and numbers counted."""
     space = Workspace(spark, archive)
     export = csv_to_jsonl(spark, space.csv("county_series"), space.output).report_counts()
     objects = parse_json_lines(export.read()).selectExpr(
@@ -44,7 +44,7 @@ def county_csv_to_jsonl(spark: SparkSession, archive: str) -> DataFrame:
 COUNTY_CSV_TO_JSONL_SQL = f"""
     WITH types AS (SELECT column_name, {terms.inferred_type("cell")} AS kind
                    FROM {terms.stacked("county_series")} GROUP BY 1),
-    keyed AS (SELECT *, [{", ".join(f"if({name} <> '', '{name}', NULL)" for name in SERIES)}] AS keys
+    keyed AS (SELECT *, [{", ".join(f"if({key} <> '', '{key}', NULL)" for key in SERIES)}] AS keys
               FROM county_series)
     SELECT {terms.typed_list(SERIES)}, CAST(list_count(keys) AS INT) AS key_count,
            CAST(len(list_intersect(keys, (
@@ -129,7 +129,7 @@ def _through_each_format(space: Workspace, rows: DataFrame) -> dict[str, DataFra
 
 def text_round_trip(spark: SparkSession, archive: str) -> DataFrame:
     """Long, awkward texts as they come back from CSV, JSON Lines and escaped XML lines."""
-    texts = read_archive(spark, archive, "documents").select("doc_id", "text")
+    texts = read_archive(spark, archive, "documents", spread=True).select("doc_id", "text")
     return union_labelled(_through_each_format(Workspace(spark, archive), texts), "file_format")
 
 
@@ -141,7 +141,7 @@ TEXT_ROUND_TRIP_SQL = """
 
 def typed_round_trip(spark: SparkSession, archive: str) -> DataFrame:
     """Typed events as they come back from each format, with microseconds and every digit."""
-    events = read_archive(spark, archive, "events")
+    events = read_archive(spark, archive, "events", spread=True)
     return union_labelled(_through_each_format(Workspace(spark, archive), events), "file_format")
 
 
@@ -154,7 +154,7 @@ TYPED_ROUND_TRIP_SQL = """
 
 def wide_table_round_trip(spark: SparkSession, archive: str) -> DataFrame:
     """Figures per value column of the wide metro series after each format; all three must agree."""
-    metro = read_archive(spark, archive, "metro_series")
+    metro = read_archive(spark, archive, "metro_series", spread=True)
     profiles = {
         file_format: profile_numbers(copy, value_types(metro.columns))
         for file_format, copy in _through_each_format(Workspace(spark, archive), metro).items()

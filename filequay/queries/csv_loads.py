@@ -89,7 +89,8 @@ def city_series_reload(spark: SparkSession, archive: str) -> DataFrame:
     for day in (1, 2):
         table = space.table(housing.CITY_TABLE)
         load_time = datetime(2024, 1, day, tzinfo=UTC)
-        load_csv(table, path, "replace", CsvSettings(hints=housing.NAMED_SERIES, load_time=load_time))
+        settings = CsvSettings(hints=housing.NAMED_SERIES, load_time=load_time)
+        load_csv(table, path, "replace", settings)
     return stored_values(table.read(), table.fields, housing.NAMED_SERIES, _AUDIT)
 
 
@@ -117,7 +118,7 @@ _NAMED_CELLS = f"""(
                    FROM {terms.CSV_RECORDS})
     WHERE place = list_position(names, name))"""
 
-_JUDGED_FILES = f"""(
+_CHECKED_FILES = f"""(
     WITH files AS (
         SELECT file_name, any_value(names) AS names, bool_or(kind = 'broken') AS has_broken,
                count(*) FILTER (kind = 'record') AS records,
@@ -137,7 +138,7 @@ _JUDGED_FILES = f"""(
 
 CSV_FILES_STRICT_LOAD_SQL = f"""
     SELECT file_name, part_id, status, if(status = 'loaded', records, 0) AS rows_loaded
-    FROM {_JUDGED_FILES}"""
+    FROM {_CHECKED_FILES}"""
 
 
 def csv_line_quarantine(spark: SparkSession, archive: str) -> DataFrame:

@@ -8,8 +8,9 @@ from filequay.operators.deliveries import (
     header_drift,
     lateness,
     repeated_deliveries,
+    with_line_number,
 )
-from filequay.operators.records import parse_json_lines
+from filequay.operators.records import IS_BROKEN, parse_json_lines
 from filequay.operators.reports import union_labelled
 from filequay.plans.housing import SERIES
 from filequay.queries import sql_terms as terms
@@ -21,7 +22,7 @@ from filequay.queries.workspace import (
     Workspace,
 )
 from filequay.session import run_together
-from filequay.sources.archive import read_archived_lines, restore_deliveries
+from filequay.sources.archive import archive_deliveries, read_archived_lines, restore_deliveries
 from filequay.sources.files import file_manifest, read_lines
 
 
@@ -87,7 +88,7 @@ CSV_HEADER_DRIFT_SQL = f"""
                 ELSE 'moved' END AS drift, expected_place, found_place
     FROM (SELECT *, list_position({list(SERIES)}, column_name) AS expected_place,
                  list_position(names, column_name) AS found_place
-          FROM (SELECT file_name, names, unnest(list_distinct(names || {list(SERIES)})) AS column_name
+          FROM (SELECT *, unnest(list_distinct(names || {list(SERIES)})) AS column_name
                 FROM {terms.CSV_LINES} WHERE kind = 'header'))
     WHERE expected_place IS DISTINCT FROM found_place"""
 
@@ -112,7 +113,8 @@ REPEATED_DELIVERY_REPORT_SQL = " UNION ALL ".join(
 
 def late_row_report(spark: SparkSession, archive: str) -> DataFrame:
     """How far back each month's county deliveries reach, so how much a refresh must redo."""
-    return lateness(parse_json_lines(read_archived_lines(spark, archive, COUNTY_LINES)), "period_end")
+    lines = read_archived_lines(spark, archive, COUNTY_LINES, spread=True)
+    return lateness(parse_json_lines(lines), "period_end")
 
 
 LATE_ROW_REPORT_SQL = f"""
@@ -121,3 +123,17 @@ LATE_ROW_REPORT_SQL = f"""
                           CAST(arrived_at AS DATE)) AS INT) AS months_late,
            count(*) AS record_count
     FROM {terms.JSON_RECORDS} GROUP BY ALL"""
+
+
+def broken_line_locations(spark: SparkSession, archive: str) -> DataFrame:
+    """The file and line number of each broken county line, for a complaint to its sender."""
+    lines = archive_deliveries(spark, Workspace(spark, archive).deliveries(COUNTY_LINES))
+    parsed = parse_json_lines(with_line_number(lines, ["file_name"], "line_pos"))
+    return parsed.where(IS_BROKEN).select("file_name", "line_number", "line_text")
+
+
+BROKEN_LINE_LOCATIONS_SQL = f"""
+    SELECT file_name, line_number, line_text
+    FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_pos) AS line_number
+          FROM county_json_lines)
+    WHERE NOT {terms.BLANK} AND line_pos NOT IN (SELECT line_pos FROM {terms.JSON_RECORDS})"""

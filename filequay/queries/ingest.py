@@ -24,7 +24,7 @@ FULL_INGEST_RUN_SQL = " UNION ALL ".join(
         (housing.COUNTY_TABLE, "autoloader_json", "county_series"),
         (housing.STATE_TABLE, "pyspark_xml", terms.UNESCAPED_STATE_LINES),
         (housing.NEIGHBORHOOD_TABLE, "dlt_csv", terms.CSV_RECORDS),
-        *((table, "copy_into_csv_as_is", name) for table, name in housing.SUPPORTING_TABLES.items()),
+        *((name, "copy_into_csv_as_is", csv) for name, csv in housing.SUPPORTING_TABLES.items()),
         (housing.METRICS_TABLE, "json_text_parse", terms.METRIC_ELEMENTS),
         (housing.FIELDS_TABLE, "json_text_parse", terms.FIELD_ELEMENTS),
     ]

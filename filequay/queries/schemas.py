@@ -39,9 +39,9 @@ CSV_SCHEMA_INFERENCE_SQL = f"""
 
 def sampled_schema_inference(spark: SparkSession, archive: str) -> DataFrame:
     """A type for every column of the four long series, proposed from a sample of each file."""
-    space = Workspace(spark, archive)
-    proposals = run_together(spark, lambda name: propose_types(spark, space.csv(name)), LARGE_SERIES)
-    return union_labelled(dict(zip(LARGE_SERIES, proposals)), "source_table")
+    paths = Workspace(spark, archive).csvs(LARGE_SERIES)
+    proposals = run_together(spark, lambda path: propose_types(spark, path), paths.values())
+    return union_labelled(dict(zip(paths, proposals)), "source_table")
 
 
 def jsonl_schema_inference(spark: SparkSession, archive: str) -> DataFrame:
@@ -78,9 +78,12 @@ JSONL_TYPED_SCAN_SQL = f"""
 
 
 def unknown_layout_load(spark: SparkSession, archive: str) -> DataFrame:
-    """Load two feeds without being told their format or columns; describe the tables that result."""
+    """Load two feeds without being told their format or columns; describe the stored tables."""
     space = Workspace(spark, archive)
     tables = {feed: space.table(feed) for feed in (COUNTY_LINES, NEIGHBORHOOD_LINES)}
-    run_together(spark, lambda feed: load_unknown_layout(tables[feed], space.deliveries(feed)), tables)
-    described = {feed: describe_columns(table.read()) for feed, table in tables.items()}
-    return union_labelled(described, "table_name")
+
+    def load(feed: str) -> DataFrame:
+        load_unknown_layout(tables[feed], space.deliveries(feed))
+        return describe_columns(tables[feed].read())
+
+    return union_labelled(dict(zip(tables, run_together(spark, load, tables))), "table_name")

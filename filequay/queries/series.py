@@ -46,7 +46,7 @@ def _typed_zip(spark: SparkSession, archive: str, *names: str) -> DataFrame:
 
 
 def repeated_key_report(spark: SparkSession, archive: str) -> DataFrame:
-    """Zip areas and months that occur more than once, as plain repeats or in conflicting versions."""
+    """Zip areas and months that occur more than once: plain repeats, or conflicting versions."""
     records = _typed_zip(spark, archive, *SERIES_KEY, *MEASURES)
     return repeated_keys(records, SERIES_KEY, list(MEASURES), POSITION)
 
@@ -104,7 +104,8 @@ def zip_county_rollup(spark: SparkSession, archive: str) -> DataFrame:
 
 ZIP_COUNTY_ROLLUP_SQL = f"""
     SELECT county_code, period_end, county_name, count(*) AS zip_count,
-           count(listings) AS reporting_zips, CAST(sum(listings) AS DECIMAL(38, 0)) AS total_listings
+           count(listings) AS reporting_zips,
+           CAST(sum(listings) AS DECIMAL(38, 0)) AS total_listings
     FROM (FROM {_KEYED_ZIP}
           QUALIFY row_pos = max(row_pos) OVER (PARTITION BY region_code, period_end))
     LEFT JOIN (SELECT {terms.typed("county_code", "bigint")} AS county_code,
@@ -192,7 +193,7 @@ def county_revision_upsert(spark: SparkSession, archive: str) -> DataFrame:
     table = Workspace(spark, archive).table("county_history")
     history = read_archive(spark, archive, "county_series").selectExpr(*typed_columns(SERIES))
     store_history(table, history, SERIES_BY_YEAR)
-    revisions = parse_json_lines(read_archived_lines(spark, archive, COUNTY_LINES))
+    revisions = parse_json_lines(read_archived_lines(spark, archive, COUNTY_LINES, spread=True))
     merge_revisions(table, revisions, SERIES_BY_YEAR)
     return table.read().select(*SERIES, "merge_action", "source_file")
 

@@ -83,7 +83,7 @@ COUNTY_STREAM_EXTRA_FIELDS_SQL = f"""
 
 
 def county_stream_schema_evolution(spark: SparkSession, archive: str) -> DataFrame:
-    """Let the county table gain columns over three runs; return when each came and how full it is."""
+    """Let the county table gain columns over three runs; return each one's run and filled rows."""
     space = Workspace(spark, archive)
     for wave in space.waves(COUNTY_LINES, NEW_YEAR, MID_YEAR):
         table = space.table(COUNTY_TABLE)
@@ -101,8 +101,8 @@ def county_stream_schema_evolution(spark: SparkSession, archive: str) -> DataFra
 
 COUNTY_STREAM_SCHEMA_EVOLUTION_SQL = f"""
     SELECT name AS column_name,
-           min(CASE WHEN arrival < '{NEW_YEAR}' THEN 1 WHEN arrival < '{MID_YEAR}' THEN 2 ELSE 3 END)
-           AS added_in_run,
+           min(CASE WHEN arrival < '{NEW_YEAR}' THEN 1
+                    WHEN arrival < '{MID_YEAR}' THEN 2 ELSE 3 END) AS added_in_run,
            count(text) AS filled_rows, (SELECT count(*) FROM {terms.JSON_RECORDS}) AS table_rows
     FROM {terms.JSON_MEMBERS} JOIN {terms.arrivals(COUNTY_LINES)} USING (file_name)
     GROUP BY name"""

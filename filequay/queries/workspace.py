@@ -26,7 +26,7 @@ NEIGHBORHOOD_LINES = "neighborhood_csv_lines"
 CATALOG_LINES = "metadata_lines"
 FEEDS = (COUNTY_LINES, STATE_LINES, NEIGHBORHOOD_LINES)
 
-# The column in which an archived CSV file may keep the order of its records.
+# The column in which the archived zip series keeps the order of its records.
 POSITION = "row_pos"
 
 # Where a replay of the deliveries pauses.
@@ -73,8 +73,8 @@ class Workspace:
 
     def csv(self, name: str) -> str:
         """Restore a CSV source; returns its path."""
-        records = read_archive(self.spark, self.archive, name)
-        position = POSITION if POSITION in records.columns else None
+        position = POSITION if name == "zip_series" else None
+        records = read_archive(self.spark, self.archive, name, spread=position is None)
         return restore_csv(records, f"{self.source}/{name}.csv", position)
 
     def csvs(self, names: Sequence[str]) -> dict[str, str]:

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filequay.functions.cells import typed_columns
 from filequay.functions.paths import delivery_name
 from filequay.loaders.report import report_row_count
 from filequay.loaders.text_lines import load_new_files, load_xml_lines
 from filequay.operators.records import IS_RECORD, parse_xml_lines, typed_records
 from filequay.operators.reports import counts_by, preview, union_labelled
+from filequay.operators.xml_repair import repair_xml_lines
 from filequay.plans.conversions import csv_to_xml_lines
 from filequay.plans.housing import NAMED_SERIES, STATE_TABLE
 from filequay.queries import sql_terms as terms
 from filequay.queries.workspace import NEW_YEAR, STATE_LINES, Workspace, as_file_name
 from filequay.sources.archive import read_archived_lines
+from filequay.streaming.feeds import stream_xml_lines
 
 
 def state_xml_load(spark: SparkSession, archive: str) -> DataFrame:
@@ -43,7 +46,8 @@ def state_xml_rerun_append(spark: SparkSession, archive: str) -> DataFrame:
     for run_id in ("run-1", "run-2"):
         table = space.table(STATE_TABLE)
         load_xml_lines(table, folder, on_rerun="append", run_id=run_id)
-    return table.read().selectExpr("xml", as_file_name("source_file"), "ingest_mode", "ingest_run_id")
+    audit = [as_file_name("source_file"), "ingest_mode", "ingest_run_id"]
+    return table.read().selectExpr("xml", *audit)
 
 
 STATE_XML_RERUN_APPEND_SQL = f"""
@@ -77,8 +81,8 @@ def new_files_batch_load(spark: SparkSession, archive: str) -> DataFrame:
     listings = {}
 
     def run() -> None:
-        run_id = str(len(listings) + 1)
-        listings[run_id] = load_new_files(space.table(STATE_TABLE), space.landing(STATE_LINES), run_id)
+        table, run_id = space.table(STATE_TABLE), str(len(listings) + 1)
+        listings[run_id] = load_new_files(table, space.landing(STATE_LINES), run_id)
 
     for _ in space.waves(STATE_LINES, NEW_YEAR):
         run()
@@ -100,15 +104,55 @@ NEW_FILES_BATCH_LOAD_SQL = f"""
     WHERE run_number >= first_run"""
 
 
+def state_xml_stream_load(spark: SparkSession, archive: str) -> DataFrame:
+    """Stream the state lines, unparsed, in two runs: the files of 2022, and then the others."""
+    space = Workspace(spark, archive)
+    for wave in space.waves(STATE_LINES, NEW_YEAR):
+        table = space.table(STATE_TABLE)
+        stream_xml_lines(table, space.landing(STATE_LINES), f"run-{wave}")
+    return table.read().selectExpr("xml", as_file_name("source_file"), "ingest_run_id")
+
+
+STATE_XML_STREAM_LOAD_SQL = f"""
+    SELECT line_text AS xml, file_name AS source_file,
+           if(arrival < '{NEW_YEAR}', 'run-1', 'run-2') AS ingest_run_id
+    FROM state_xml_lines JOIN {terms.arrivals(STATE_LINES)} USING (file_name)"""
+
+
 def state_xml_parse(spark: SparkSession, archive: str) -> DataFrame:
     """The state lines as typed columns, with those that cannot be read marked."""
-    parsed = parse_xml_lines(read_archived_lines(spark, archive, STATE_LINES))
+    parsed = parse_xml_lines(read_archived_lines(spark, archive, STATE_LINES, spread=True))
     marks = ["line_pos", "well_formed"]
-    records = typed_records(parsed.withColumn("well_formed", F.expr(IS_RECORD)), NAMED_SERIES, marks)
-    return records.select(*marks, *NAMED_SERIES)
+    marked = parsed.withColumn("well_formed", F.expr(IS_RECORD))
+    return typed_records(marked, NAMED_SERIES, marks).select(*marks, *NAMED_SERIES)
 
 
 STATE_XML_PARSE_SQL = f"""
     SELECT line_pos, well_formed, {terms.typed_list(NAMED_SERIES)} FROM (
         SELECT *, {", ".join(f"{terms.xml_child(name)} AS {name}" for name in NAMED_SERIES)}
         FROM (SELECT *, {terms.WELL_FORMED} AS well_formed FROM state_xml_lines))"""
+
+
+def state_xml_repair(spark: SparkSession, archive: str) -> DataFrame:
+    """The typed records that can be won back from state lines that are not well-formed."""
+    cells = repair_xml_lines(read_archived_lines(spark, archive, STATE_LINES), list(NAMED_SERIES))
+    return cells.selectExpr("file_name", "line_pos", "line_count", *typed_columns(NAMED_SERIES))
+
+
+_ELEMENT = "(?s)^<row>" + "".join(f"<{name}>(.*?)</{name}>" for name in NAMED_SERIES) + "</row>$"
+
+STATE_XML_REPAIR_SQL = f"""
+    WITH fragments AS (
+        SELECT *, max(line_pos) FILTER (starts_with(line_text, '<row>'))
+                  OVER (PARTITION BY file_name ORDER BY line_pos) AS first_pos
+        FROM state_xml_lines WHERE NOT {terms.WELL_FORMED}),
+    elements AS (
+        SELECT file_name, first_pos, count(*) AS line_count,
+               string_agg(line_text, chr(10) ORDER BY line_pos) AS text
+        FROM (FROM fragments WHERE first_pos IS NOT NULL
+              QUALIFY line_pos <= min(line_pos) FILTER (ends_with(line_text, '</row>'))
+                                  OVER (PARTITION BY first_pos))
+        GROUP BY ALL)
+    SELECT file_name, first_pos AS line_pos, line_count, {terms.typed_list(NAMED_SERIES, "cell.{}")}
+    FROM (SELECT *, regexp_extract(text, '{_ELEMENT}', {list(NAMED_SERIES)}) AS cell FROM elements
+          WHERE regexp_matches(text, '{_ELEMENT}'))"""

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from filequay.storage import Storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,6 +28,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for ingestion jobs. Leave ``master`` out under ``spark-submit``."""
@@ -31,19 +37,32 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A new path below the shared folder that ``spark.checkpoint.dir`` names.
-
-    Only a session on one machine may leave the setting out; it gets a temporary folder.
-    """
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a session on one machine may lack it."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="filequay-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/filequay-{label}-{uuid.uuid4().hex[:16]}"
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="filequay-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the cluster's shared folder."""
+    parent = _temporary_folder.get() or _shared_folder(spark)
+    return f"{parent}/filequay-{label}-{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove, on exit, the work folders made inside. For jobs that end in a write."""
+    with Storage(spark).staging_folder(_shared_folder(spark)) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

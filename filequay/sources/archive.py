@@ -14,11 +14,18 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filequay.functions.paths import COMPRESSED_NAME, PIECE_FOLDER, escape_glob, piece_name
+from filequay.functions.paths import (
+    COMPRESSED_NAME,
+    PIECE_FOLDER,
+    delivery_name,
+    escape_glob,
+    piece_name,
+)
+from filequay.operators.audit import with_source_file
 from filequay.operators.lookup import lookup_side
 from filequay.operators.numbering import with_row_number
 from filequay.sinks.exports import write_csv
-from filequay.sources.files import BATCH_BYTES
+from filequay.sources.files import BATCH_BYTES, recursive_reader
 from filequay.storage import Storage
 
 LINES_SCHEMA = "line_pos BIGINT, file_name STRING, arrived_at TIMESTAMP_NTZ, line_text STRING"
@@ -30,17 +37,51 @@ PIECE_LINES = 500_000
 _UNREADABLE_NAME = re.compile(rf"(?i)^$|^[_.]|[:/\x00-\x1f]|\._COPYING_$|{COMPRESSED_NAME}")
 _MOVES_AT_ONCE = 8
 
+# Spark cuts no split below 4 MB, though far less Parquet is seconds of parsing.
+_SMALLEST_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**17
 
-def read_archive(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{escape_glob(archive)}/{name}.parquet")
 
+def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal a table out to all cores if it is too small to be read by them. Others stay as read."""
+    spark = table.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, Storage(spark).size(path)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else table
 
-def read_archived_lines(spark: SparkSession, archive: str, name: str) -> DataFrame:
+
+def read_archive(spark: SparkSession, archive: str, name: str, spread: bool = False) -> DataFrame:
+    """An archived table. Ask to ``spread`` it when much work per row follows."""
+    path = f"{archive}/{name}.parquet"
+    table = spark.read.parquet(escape_glob(path))
+    return _spread_if_small(table, path) if spread else table
+
+
+def read_archived_lines(
+    spark: SparkSession, archive: str, name: str, spread: bool = False
+) -> DataFrame:
     """A table of lines, with ``file_name`` also as ``source_file``, ready for the line parsers."""
-    lines = spark.read.schema(LINES_SCHEMA).parquet(f"{escape_glob(archive)}/{name}.parquet")
+    path = f"{archive}/{name}.parquet"
+    lines = spark.read.schema(LINES_SCHEMA).parquet(escape_glob(path))
+    lines = _spread_if_small(lines, path) if spread else lines
     return lines.selectExpr("*", "file_name AS source_file")
 
 
+def archive_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in ``folder`` as a table of lines, which is what the delivery reports take.
+
+    ``line_pos`` counts all lines in file order, without gaps. A line arrived when its file was
+    last modified.
+    """
+    scan = with_source_file(recursive_reader(spark).text(escape_glob(folder)))
+    lines = scan.selectExpr(
+        f"{delivery_name('source_file')} AS file_name",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS arrived_at",
+        "value AS line_text",
+    )
+    return with_row_number(lines, column="line_pos").select("line_pos", *lines.columns)
+
+
 def stream_archived_lines(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """:func:`read_archived_lines` as a stream that takes each Parquet file once."""
     reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
@@ -131,7 +172,8 @@ def _with_piece(lines: DataFrame, has_header: bool, piece_lines: int) -> DataFra
         return lines.selectExpr("*", "'whole' AS piece")
     large = lookup_side(large)
     whole = lines.join(large, "file_name", "left_anti").selectExpr("*", "'whole' AS piece")
-    numbered = with_row_number(lines.join(large, "file_name", "left_semi"), ["file_name", "line_pos"])
+    to_cut = lines.join(large, "file_name", "left_semi")
+    numbered = with_row_number(to_cut, ["file_name", "line_pos"])
     starts = lookup_side(
         numbered.groupBy("file_name").agg(
             F.expr("min(struct(rn, line_pos, line_text)) AS first_line")
@@ -146,5 +188,5 @@ def _with_piece(lines: DataFrame, has_header: bool, piece_lines: int) -> DataFra
     if not has_header:
         return placed
     later_starts = cut.where(f"lines_before > 0 AND lines_before % {piece_lines} = 0")
-    headers = later_starts.select("file_name", "first_line.line_pos", "first_line.line_text", "piece")
+    headers = later_starts.select("file_name", "first_line.*", "piece").drop("rn")
     return placed.unionByName(headers)

@@ -116,10 +116,9 @@ class Storage:
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new folder in ``parent`` that readers do not see, removed again on exit."""
+        """A new path in ``parent`` that readers do not see. It is removed again on exit."""
         folder = f"{parent}/_staging-{uuid.uuid4().hex}"
         system, located = self._locate(folder)
-        system.mkdirs(located)
         try:
             yield folder
         finally:

@@ -13,13 +13,15 @@ from filequay.loaders.feeds import (
     FeedFormat,
     feed_definition,
     shape_lines,
+    stamp_lines,
     store_lines,
 )
 from filequay.loaders.report import LoadReport
-from filequay.operators.audit import CSV_STREAM, JSON_STREAM, new_run_id
+from filequay.operators.audit import CSV_STREAM, JSON_STREAM, XML_LINES, new_run_id
+from filequay.session import temporary_work
 from filequay.sinks.tables import Table
 from filequay.sources.files import read_lines, stream_lines
-from filequay.streaming.runner import checkpoint_folder, drain
+from filequay.streaming.runner import checkpoint_folder, drain, drain_to_table
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,7 @@ class FeedStream:
         """
         table, run_id = self.table, run_id or new_run_id()
         if full_refresh or not table.exists:
-            parsed = self.feed.parse(read_lines(table.spark, self.folder))
-            generation = table.definition.generation + 1 if table.exists else 0
-            self._define(parsed, self.feed.find_fields(parsed, (), self.hints, run_id), generation)
+            self._begin_generation(run_id)
         has_started = table.warehouse.storage.exists(checkpoint_folder(table))
         if table.definition.generation and not has_started:
             # Decided by stored state, so that the next run completes an interrupted refresh.
@@ -73,6 +73,14 @@ class FeedStream:
         definition = feed_definition(shape_lines(parsed, fields), fields, self.comment)
         self.table.define(replace(definition, generation=generation))
 
+    def _begin_generation(self, run_id: str) -> None:
+        """Infer the columns from all landed files, and store them with a new generation number."""
+        table = self.table
+        generation = table.definition.generation + 1 if table.exists else 0
+        with temporary_work(table.spark):
+            parsed = self.feed.parse(read_lines(table.spark, self.folder))
+            self._define(parsed, self.feed.find_fields(parsed, (), self.hints, run_id), generation)
+
     def _widen(self, parsed: DataFrame, run_id: str) -> None:
         known = self.table.fields
         if added := self.feed.find_fields(parsed, known, self.hints, run_id):
@@ -90,5 +98,12 @@ def stream_json(
 def stream_csv(
     table: Table, folder: str, hints: Mapping[str, str] | None = None, evolve: bool = False
 ) -> FeedStream:
-    """A stream of CSV files with inferred types. Cells go by the names in their own file's header."""
+    """A stream of CSV files with inferred types. Cells go by the names in their file's header."""
     return FeedStream(table, folder, CSV_TYPED, CSV_STREAM, hints, evolve)
+
+
+def stream_xml_lines(table: Table, folder: str, run_id: str | None = None) -> LoadReport:
+    """Append the lines of the files that no earlier run took, unparsed, in the column ``xml``."""
+    lines = stream_lines(table.spark, folder).selectExpr("line_text AS xml", "source_file")
+    stamped = stamp_lines(lines, XML_LINES, run_id or new_run_id())
+    return drain_to_table(stamped, table, "XML lines as delivered, unparsed, with audit columns.")

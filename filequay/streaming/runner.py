@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from filequay.loaders.report import LoadReport, report
+from filequay.session import temporary_work
 from filequay.sinks.tables import Definition, Table
 
 
@@ -32,7 +33,8 @@ def drain(
     counts = []
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        counts.append(store(batch, f"batch-{batch_id}"))
+        with temporary_work(table.spark):
+            counts.append(store(batch, f"batch-{batch_id}"))
 
     query = (
         stream.writeStream.foreachBatch(store_batch)

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     session = get_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(folder / "work"),

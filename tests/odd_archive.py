@@ -18,7 +18,7 @@ AWKWARD_TEXTS = [
     "\\N",
     "null",
     "#first",
-    "🏠 é   \x85 ${env:HOME}",
+    "🏠 é \u2028 \x85 ${env:HOME}",
     "",
     None,
 ]
@@ -100,7 +100,7 @@ _XML_FILES = {
 }
 
 _CATALOG_FILES = {
-    "metrics_odd [1].json": ['["list', 'ings", null, 7, "7", {"a": [1, true]}, " x ", "s\\"q"]', ""],
+    "metrics_[1].json": ['["list', 'ings", null, 7, "7", {"a": [1, true]}, " x ", "s\\"q"]', ""],
     "metrics_tail.json": ['["a"] ["b"]'],
     "metrics_comma.json": ['["a",]'],
     "metrics_empty.json": ["[]"],

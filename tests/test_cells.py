@@ -24,7 +24,8 @@ def test_each_cell_gets_the_value_and_type_that_the_rules_give(spark):
     cells = spark.createDataFrame([(cell,) for cell in EDGES + SHORT_TEXTS], "cell string")
     values = (typed_value("cell", cell_type) for cell_type in CELL_TYPES)
     masked = cells.selectExpr("cell", f"{fit_mask('cell')} AS mask")
-    for cell, inferred, *found in masked.selectExpr("cell", narrowest_type("mask"), *values).collect():
+    results = masked.selectExpr("cell", narrowest_type("mask"), *values)
+    for cell, inferred, *found in results.collect():
         expected = [plain_value(cell, cell_type) for cell_type in CELL_TYPES]
         fitting = [kind for kind, value in zip(CELL_TYPES, expected) if value is not None]
         assert (found, inferred) == (expected, (fitting or ["string"])[0]), repr(cell)

@@ -5,6 +5,7 @@ import gzip
 import random
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 import filequay as fq
 from filequay.functions.paths import delivery_name
 from filequay.operators.records import parse_csv_files
-from filequay.sources.archive import replay_deliveries, restore_deliveries
+from filequay.sources.archive import archive_deliveries, replay_deliveries, restore_deliveries
 from filequay.sources.csv_files import LARGE_FILE_SETTING, read_header
 from filequay.sources.sampling import propose_types, sample_csv
 from tests.support import bag, lines_frame, write
@@ -42,7 +43,7 @@ def random_texts(count, alphabet):
     ],
 )
 def test_any_text_survives_each_format(spark, landing, write_rows, read_rows, keeps_empty):
-    alphabet = [*"\",\n\r\\ \ta\x00#﻿é🏠'\x85 <>&;N", "&amp;", "&#10;"]
+    alphabet = [*"\",\n\r\\ \ta\x00#\ufeffé🏠'\x85\u2028<>&;N", "&amp;", "&#10;"]
     texts = [None, *random_texts(5000, alphabet)]
     rows = [(first, i, last) for i, (first, last) in enumerate(zip(texts, reversed(texts)))]
     df = spark.createDataFrame(rows, "First string, `i.n` int, row string")
@@ -58,7 +59,7 @@ def test_csv_types_are_inferred_from_all_cells(spark, landing):
 
 
 def test_csv_may_be_compressed_or_come_with_a_byte_order_mark_and_crlf(spark, landing):
-    text = '﻿a,"b,c"\r\n1,"x\r\ny"\r\n'
+    text = '\ufeffa,"b,c"\r\n1,"x\r\ny"\r\n'
     (landing / "plain.csv").write_bytes(text.encode())
     (landing / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
     for name in ("plain.csv", "packed.csv.gz"):
@@ -96,15 +97,18 @@ def test_split_deals_records_and_replaces_earlier_parts(spark, landing, tmp_path
     assert bag(parts.read(), "part_id") == {(1,): 2, (2,): 2, (3,): 1, (4,): 1}
     (second,) = (tmp_path / "parts" / "part_id=2").glob("*.csv")
     assert second.read_text().splitlines() == [REGIONS[0], REGIONS[2], REGIONS[6]]
-    assert (tmp_path / "parts" / "_schema.ddl").read_text().startswith("`period` date, `region_code` int")
+    schema = (tmp_path / "parts" / "_schema.ddl").read_text()
+    assert schema.startswith("`period` date, `region_code` int")
 
     parts = fq.split_csv(spark, write(landing / "b.csv", *REGIONS[:3]), target)
     assert (parts.source_rows, parts.target_rows) == (2, 2)
-    assert [fq.read_csv_cells(spark, path).count() for path in fq.chunk_paths(target, 4)] == [1, 1, 0, 0]
+    sizes = [fq.read_csv_cells(spark, path).count() for path in fq.chunk_paths(target, 4)]
+    assert sizes == [1, 1, 0, 0]
 
 
 def test_json_lines_spell_numbers_as_the_source_does(spark, landing, tmp_path):
-    source = write(landing / "a.csv", 'n,d,"t""",day', "007,-00.50,[x\\],2020-01-31", "0,12,,", ",,,")
+    lines = ['n,d,"t""",day', "007,-00.50,[x\\],2020-01-31", "0,12,,", ",,,"]
+    source = write(landing / "a.csv", *lines)
     for _ in range(2):
         export = fq.csv_to_jsonl(spark, source, str(tmp_path / "json"))
     assert sorted(text for (text,) in bag(export.read(), "line_text").elements()) == [
@@ -143,16 +147,32 @@ def test_manifest_lists_subfolders_and_passes_over_markers(spark, landing):
     assert bag(fq.read_lines(spark, str(landing)), "source_file") == bag(manifest, "file_path")
 
 
+def test_documents_of_another_name_are_not_opened(spark, landing):
+    write(landing / "wanted_1", "a", "b")
+    write(landing / "other.gz", "not what its name says")
+    assert list(bag(fq.read_documents(spark, str(landing), "wanted_"), "document")) == [("a\nb\n",)]
+
+
+def test_a_conversion_leaves_nothing_in_the_work_folder(spark, landing, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    fq.split_csv(spark, write(landing / "a.csv", *REGIONS), str(tmp_path / "parts"))
+    assert set(shared.iterdir()) == before
+
+
 def test_restored_files_are_the_files_that_were_archived(spark, landing):
-    files = {"a (1)+[2] %41.txt": ["b", "", " é "], "_hidden": ["x"], "big": list(map(str, range(25)))}
+    files = {"a (1)+[2] %41.txt": ["b", "", " é "], "_hidden": ["x"], "big": [*map(str, range(25))]}
     restore_deliveries(lines_frame(spark, files), str(landing), piece_lines=10)
     assert (landing / "a (1)+[2] %41.txt").read_text() == "b\n\n é \n"
     assert len(list((landing / "file_name=big").glob("piece-*"))) == 3
     texts = {name: "".join(line + "\n" for line in lines) for name, lines in files.items()}
-    assert set(bag(fq.read_documents(spark, str(landing)), "file_name", "document")) == texts.items()
+    documents = fq.read_documents(spark, str(landing))
+    assert bag(documents, "file_name", "document") == Counter(texts.items())
     sizes = {(name, len(text.encode())) for name, text in texts.items()}
     assert set(bag(fq.file_manifest(spark, str(landing)), "file_name", "size_bytes")) == sizes
     assert not list(landing.glob("_staging*"))
+    archived = sorted(archive_deliveries(spark, str(landing)).collect())
+    assert {name: [r.line_text for r in archived if r.file_name == name] for name in files} == files
 
 
 def test_each_piece_of_a_large_csv_delivery_has_the_header(spark, landing):

@@ -61,7 +61,8 @@ def test_later_parts_do_not_stand_in_for_a_refused_first_part(table, landing):
 
 def test_a_reload_replaces_one_part_or_keeps_it(table, landing):
     fq.load_csv_parts(table, [write(landing / name, "n,s", f"{name},a") for name in "123"])
-    assert fq.load_csv_part(table, write(landing / "bad", "n,s", "9,a", "x,a"), 1).status == "refused"
+    bad = write(landing / "bad", "n,s", "9,a", "x,a")
+    assert fq.load_csv_part(table, bad, 1).status == "refused"
     fq.load_csv_part(table, write(landing / "good", "n,s", "8,a"), 2)
     fq.load_csv_part(table, write(landing / "none", "n,s"), 3)
     assert bag(table.read(), "part_id", "n") == {(1, 1): 1, (2, 8): 1}
@@ -97,7 +98,10 @@ def test_resuming_a_second_delivery_does_not_trust_the_first(table, landing, mon
 
 
 def test_several_sources_each_get_a_commented_table(spark, warehouse, landing):
-    sources = {"a": write(landing / "a.csv", "x,y", ",", '"1\n2",'), "b": write(landing / "b.csv", "z")}
+    sources = {
+        "a": write(landing / "a.csv", "x,y", ",", '"1\n2",'),
+        "b": write(landing / "b.csv", "z"),
+    }
     assert [report.rows for report in fq.load_csv_tables(warehouse, sources)] == [2, 0]
     assert warehouse.table_names() == ["a", "b"]
     assert "b.csv" in spark.catalog.getTable(warehouse.table("b").full_name).description
@@ -171,7 +175,8 @@ def test_each_line_is_loaded_or_quarantined(spark, table):
     report = load_csv_with_quarantine(table, lines, {"a": "int", "b": "int", "c": "date"})
     assert (report.rows, report.rejected_lines) == (1, 2)
     assert list(bag(table.read(), "a", "b", "c", "extra_fields.other")) == [(2, 1, None, "x")]
-    rejected = bag(table.companion("rejected").read(), "line_text", "reject_reason", "reject_column")
+    quarantine = table.companion("rejected").read()
+    rejected = bag(quarantine, "line_text", "reject_reason", "reject_column")
     assert set(rejected) == {("x,x,y", "unfit_cell", "b"), ("1,2", "broken_line", None)}
 
 
@@ -203,7 +208,8 @@ def test_unknown_json_gets_nested_types(table, landing):
         ("cased", "variant", 1),
         ("none", "variant", 1),
     }
-    assert set(bag(table.read(), "o.a[0].x", "to_json(cased)")) == {(1.0, '{"K":2,"k":1}'), (1.5, None)}
+    values = bag(table.read(), "o.a[0].x", "to_json(cased)")
+    assert set(values) == {(1.0, '{"K":2,"k":1}'), (1.5, None)}
 
 
 def test_unknown_csv_gets_the_columns_of_all_headers(table, landing):
@@ -225,7 +231,8 @@ def history(spark, table):
 
 def test_revisions_replace_their_keys_and_touch_no_other_partition(spark, history):
     settled = {path for path in history.read().inputFiles() if "ten=0" not in path}
-    lines = lines_frame(spark, {"f": ['{"k":1,"v":"x"}', '{"k":"01"}', '{"k":20,"v":"y"}', "{}", "{"]})
+    changes = ['{"k":1,"v":"x"}', '{"k":"01"}', '{"k":20,"v":"y"}', "{}", "{"]
+    lines = lines_frame(spark, {"f": changes})
     parsed = parse_json_lines(lines.withColumn("arrived_at", F.lit(0)))
     report = merge_revisions(history, parsed, TENS)
     assert (report.rows, report.rejected_lines) == (2, 2)

@@ -92,7 +92,9 @@ def test_sampled_cuts_divide_a_hot_key_within_one_percent(spark):
 
 
 def test_a_lookup_too_large_to_broadcast_lets_spark_split_the_hot_key(spark, settings):
-    facts = spark.range(0, 200_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 100) AS key", "id")
+    """Spark calls a partition skewed at five times the median, which a third of eight is not."""
+    settings("spark.sql.shuffle.partitions", "200")
+    facts = spark.range(0, 200_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 100) AS key", "id")
     side = facts.groupBy("key").count()
     assert "BroadcastHashJoin" in plan_of(facts.join(lookup_side(side), "key"))
     settings(BROADCAST_LIMIT_SETTING, "100")

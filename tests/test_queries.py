@@ -3,6 +3,7 @@
 import uuid
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,7 @@ from filequay.queries import (
     xml_loads,
 )
 from filequay.queries import sql_terms as terms
+from tests.odd_archive import write_empty_archive
 from tests.support import CELL_TYPES, assert_equals_sql, bag, plain_value, plan_of
 
 MODULES = (
@@ -72,6 +74,11 @@ def test_job_returns_what_its_sql_states(spark, archive, duck, name):
         uuid.UUID(result["ingest_run_id"][0].as_py())
 
 
+def test_sources_without_records_give_eleven_empty_tables(spark, small_archive, tmp_path):
+    counts = ingest.full_ingest_run(spark, write_empty_archive(Path(small_archive), tmp_path))
+    assert bag(counts, "row_count") == {(0,): 11}
+
+
 def test_preview_shows_five_stored_lines(spark, archive, duck):
     shown = bag(xml_loads.xml_table_preview(spark, archive))
     assert shown.total() == 5
@@ -92,7 +99,8 @@ def test_range_chunks_follow_time_and_are_balanced(spark, archive, duck):
 
 def test_distinct_estimates_are_close(spark, archive, duck):
     exact = duck.sql(
-        f"""SELECT source_table, column_name, count(nullif(cell, '')), count(DISTINCT nullif(cell, ''))
+        f"""SELECT source_table, column_name,
+                   count(nullif(cell, '')), count(DISTINCT nullif(cell, ''))
             FROM {terms.stacked_tables(series.SERIES_TABLES)}
             WHERE column_name IN {tuple(SERIES)} GROUP BY ALL"""
     ).fetchall()
@@ -107,7 +115,8 @@ def test_quantile_estimates_are_real_prices_near_their_places(spark, archive, du
             FROM (SELECT *, {terms.typed("median_price", "double")} AS price FROM zip_series)
             WHERE price IS NOT NULL GROUP BY 1"""
     ).fetchall()
-    found = {row.county_code: row for row in series.approx_price_quantiles(spark, archive).collect()}
+    estimates = series.approx_price_quantiles(spark, archive).collect()
+    found = {row.county_code: row for row in estimates}
     assert len(found) == len(groups)
     for county, prices in groups:
         count, slack = len(prices), 0.002 * len(prices) + 1

@@ -18,6 +18,7 @@ from filequay.operators.records import (
     text_records,
     typed_records,
 )
+from filequay.operators.xml_repair import repair_xml_lines
 from filequay.sources.files import read_lines
 from tests.support import bag, lines_frame, plan_of, write
 
@@ -54,7 +55,8 @@ def random_json_lines(count):
             return chance.choice(scalars)
         if chance.random() < 0.5:
             return obj(depth - 1, space)
-        return "[" + f",{space}".join(value(depth - 1, space) for _ in range(chance.randint(0, 2))) + "]"
+        elements = (value(depth - 1, space) for _ in range(chance.randint(0, 2)))
+        return "[" + f",{space}".join(elements) + "]"
 
     def obj(depth, space):
         members = (
@@ -75,7 +77,7 @@ def random_json_lines(count):
 
 def test_json_lines_parse_as_a_strict_parser_does(spark):
     deep = '{"a":' + "[" * 200 + "1.0" + "]" * 200 + "}"
-    lines = spark.createDataFrame([(t,) for t in [deep, *random_json_lines(6000)]], "line_text string")
+    lines = lines_frame(spark, {"f": [deep, *random_json_lines(6000)]})
     kinds = set()
     for row in parse_json_lines(lines).collect():
         found = list(zip(row.names, row.cells))[::-1] if row.kind == "record" else None
@@ -150,12 +152,24 @@ def test_csv_files_keep_their_headers_across_splits(spark, landing, settings):
 
 
 def test_xml_is_escaped_once_or_not_at_all(spark):
-    df = spark.createDataFrame([("A&B <x>\r\n&amp;", None, "", 1.5)], "v string, n int, e string, d double")
+    row = ("A&B <x>\r\n&amp;", None, "", 1.5)
+    df = spark.createDataFrame([row], "v string, n int, e string, d double")
     rest = "</v><n></n><e></e><d>1.5</d></row>"
     assert rows_to_xml(df).first().value == "<row><v>A&amp;B &lt;x&gt;&#13;&#10;&amp;amp;" + rest
     assert rows_to_xml(df, escape=False).first().value == "<row><v>A&B <x>\r\n&amp;" + rest
 
 
+def test_unescaped_xml_is_repaired_to_the_cells_it_was_written_from(spark):
+    chance = random.Random(3)
+    cells = ["&" + "".join(chance.choices("&<>a\n", k=chance.randint(0, 8))) for _ in range(200)]
+    written = [f"<row><n>{n}</n><v>{cell}</v></row>" for n, cell in enumerate(cells)]
+    sound_and_junk = "\n<row><n>0</n><v>sound</v></row>\njunk\n<row><n>cut off\n"
+    lines = sound_and_junk.join(written).split("\n")
+    files = {"a": [*lines, "<row><n>"], "b": ["</n><v></v></row>"]}
+    repaired = repair_xml_lines(lines_frame(spark, files), ["n", "v"])
+    assert sorted(bag(repaired, "int(n)", "v").elements()) == list(enumerate(cells))
+
+
 @pytest.mark.parametrize("name", ["1st", "a b", "a<b", ""])
 def test_names_that_xml_cannot_hold_are_refused(spark, name):
     with pytest.raises(ValueError, match="XML element names"):

@@ -30,8 +30,8 @@ def archived(spark, tmp_path):
     def add(*lines):
         rows = [(pos, name, datetime(2023, 1, day), text) for pos, name, day, text in lines]
         spark.createDataFrame(rows, LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-        stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-        return stream.selectExpr("*", "file_name AS source_file")
+        reader = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1)
+        return reader.parquet(folder).selectExpr("*", "file_name AS source_file")
 
     return add
 
@@ -60,7 +60,8 @@ def test_a_stream_that_starts_on_an_empty_folder_can_gain_its_columns(table, lan
             write(landing / str(run_id), line)
         fq.stream_json(table(), str(landing), infer_types=True, evolve=True).run(str(run_id))
     assert [(field.source, field.added_by) for field in table().fields] == [("a", "1"), ("A", "2")]
-    assert set(bag(table().read(), "a", "A_2", "extra_fields.a")) == {(1, None, None), (None, 2.5, "x")}
+    rows = bag(table().read(), "a", "A_2", "extra_fields.a")
+    assert set(rows) == {(1, None, None), (None, 2.5, "x")}
 
 
 def test_a_crash_after_a_batch_is_written_doubles_nothing(table, landing, monkeypatch):

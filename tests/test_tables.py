@@ -1,6 +1,7 @@
 """Raw tables, audit columns, and the reports on them."""
 
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,7 +87,7 @@ def test_table_names_cannot_leave_the_warehouse(warehouse, name):
 def test_audit_columns_follow_the_payload_with_one_value_per_write(spark):
     time = datetime(2024, 1, 1, tzinfo=UTC)
     stamped = fq.with_audit(spark.range(1), "m", "src", run_id="r", load_time=time, tags={"try": 2})
-    assert stamped.columns == ["id", "load_dt", "source_path", "ingest_mode", "ingest_run_id", "try"]
+    assert stamped.columns[1:] == ["load_dt", "source_path", "ingest_mode", "ingest_run_id", "try"]
     assert list(bag(stamped, "unix_seconds(load_dt)", "source_path")) == [(time.timestamp(), "src")]
     assert len(bag(fq.with_audit(spark.range(0, 99, 1, 9), "m", "src"), "load_dt")) == 1
     with pytest.raises(ValueError, match="already have audit columns"):
@@ -117,6 +118,14 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_folder(session, "x")
+
+
 def test_jobs_run_together_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
