@@ -70,8 +70,3 @@ def narrowest_type(mask: str) -> str:
     """The name of the first type left in a combined :func:`fit_mask`; ``string`` for null."""
     branches = (f"WHEN {mask} & {bit} <> 0 THEN {literal(name)}" for name, bit in _BITS.items())
     return f"CASE {' '.join(branches)} ELSE 'string' END"
-
-
-def type_of_mask(mask: int | None) -> str:
-    """:func:`narrowest_type` for a mask that has been collected."""
-    return next((name for name, bit in _BITS.items() if (mask or 0) & bit), "string")

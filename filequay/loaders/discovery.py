@@ -1,11 +1,12 @@
 """Loading a folder of which nothing is known: its format, columns and types are all found out."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from filequay.functions.cells import is_blank
 from filequay.functions.sql import literal, quote
@@ -73,17 +74,16 @@ def _load_nested_json(table: Table, folder: str) -> LoadReport:
     run_id = new_run_id()
     parsed = parse_json_lines(read_lines(table.spark, folder))
     kinds = collect_types(infer_json_types(parsed))
-    further = _nested_types(parsed, [name for name in kinds if kinds[name] in ("struct", "array")])
-    further |= {name: BooleanType() for name in kinds if kinds[name] == "boolean"}
-    fields = plan_fields({**kinds, **dict.fromkeys(further, "string")}, added_by=run_id)
+    nested = _nested_types(parsed, [name for name in kinds if kinds[name] in ("struct", "array")])
+    fields = plan_fields(dict.fromkeys(kinds, "string"), added_by=run_id)
 
-    def converted(field: Field):
-        text, wanted = F.col(quote(field.column)), further[field.source]
-        return text.cast(wanted) if wanted == BooleanType() else F.from_json(text, wanted)
+    def converted(field: Field) -> Column:
+        """Inference has seen every value, so none needs checking."""
+        text, name = F.col(quote(field.column)), field.source
+        return F.from_json(text, nested[name]) if name in nested else text.cast(kinds[name])
 
-    shaped = shape_lines(parsed, fields, keep_empty=True).withColumns(
-        {field.column: converted(field) for field in fields if field.source in further}
-    )
+    texts = shape_lines(parsed, fields, keep_empty=True)
+    shaped = texts.withColumns({field.column: converted(field) for field in fields})
     stored_types = dict(shaped.dtypes)
     fields = [replace(field, stored_type=stored_types[field.column]) for field in fields]
     table.define(feed_definition(shaped, fields, "JSON records under their inferred types."))
@@ -106,16 +106,16 @@ def load_unknown_layout(table: Table, folder: str) -> LoadReport:
         return _load_nested_json(table, folder)
 
 
-def _leaves(path: list[str], data_type: DataType):
+def _with_members(path: list[str], data_type: DataType) -> Iterator[tuple[list[str], DataType]]:
     yield path, data_type
     if isinstance(data_type, StructType):
         for member in data_type:
-            yield from _leaves([*path, member.name], member.dataType)
+            yield from _with_members([*path, member.name], member.dataType)
 
 
 def describe_columns(stored: DataFrame) -> DataFrame:
     """Every column and struct member of a table: its path, type, filled rows and all rows."""
-    columns = [leaf for column in stored.schema for leaf in _leaves([column.name], column.dataType)]
+    columns = [(path, data_type) for path, data_type in _with_members([], stored.schema) if path]
     figures = (
         f"named_struct('column_path', {literal('.'.join(path))}, "
         f"'data_type', {literal(data_type.simpleString())}, "

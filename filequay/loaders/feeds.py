@@ -6,7 +6,7 @@ Batch loads and streams share these steps.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filequay.functions.cells import CELL_TYPES
@@ -94,27 +94,42 @@ def feed_definition(shaped: DataFrame, fields: Sequence[Field], comment: str) ->
     return Definition(stamp_lines(records, "", "").schema, comment, fields)
 
 
-def set_aside(table: Table, key: str, rejected: DataFrame, mode: str, run_id: str) -> int:
-    """Write faulty lines as one load of the table's companion ``<name>_rejected``."""
-    columns = [name for name in REJECTION_COLUMNS if name in rejected.columns]
-    rows = stamp_lines(rejected.select(*columns, "source_file"), mode, run_id)
+def _quarantine(table: Table, lines: DataFrame, mode: str, run_id: str) -> tuple[Table, DataFrame]:
+    """The table's companion ``<name>_rejected``, and the lines in its columns."""
+    columns = [name for name in REJECTION_COLUMNS if name in lines.columns]
+    rows = stamp_lines(lines.select(*columns, "source_file"), mode, run_id)
     quarantine = table.companion("rejected")
     quarantine.ensure(Definition(rows.schema, f"Lines kept out of {table.name}, with the reason."))
+    return quarantine, rows
+
+
+def set_aside(table: Table, key: str, rejected: DataFrame, mode: str, run_id: str) -> int:
+    """Write faulty lines as one load of ``<name>_rejected``; returns their number."""
+    quarantine, rows = _quarantine(table, rejected, mode, run_id)
     return quarantine.write_load(key, rows)
 
 
 def store_lines(
     table: Table, key: str, shaped: DataFrame, mode: str, run_id: str
 ) -> tuple[int, int]:
-    """Store shaped lines as one load, parsing them once; returns records and rejected lines."""
-    text_if_rejected = F.expr("IF(reject_reason IS NULL, NULL, line_text)")
-    slim = shaped.withColumn("line_text", text_if_rejected).persist()
-    try:
-        records = slim.where("reject_reason IS NULL").drop(*REJECTION_COLUMNS)
-        stored = table.write_load(key, stamp_lines(records, mode, run_id))
-        return stored, set_aside(table, key, slim.where("reject_reason IS NOT NULL"), mode, run_id)
-    finally:
-        slim.unpersist()
+    """Store shaped lines as one load; returns the number of records and of rejected lines.
+
+    One write sorts the lines into a folder for each table, so none is cached or parsed twice.
+    """
+    quarantine, _ = _quarantine(table, shaped, mode, run_id)
+    routing = {
+        "line_text": F.expr("IF(reject_reason IS NULL, NULL, line_text)"),
+        "__rejected": F.expr("reject_reason IS NOT NULL"),
+    }
+    seen = Observation()
+    rows = stamp_lines(shaped.withColumns(routing), mode, run_id).observe(
+        seen, F.expr("count_if(NOT __rejected) AS stored"), F.expr("count_if(__rejected) AS aside")
+    )
+    with table.warehouse.storage.staging_folder(table.location) as staging:
+        rows.write.partitionBy("__rejected").parquet(staging)
+        quarantine.adopt_load(key, f"{staging}/__rejected=true")
+        table.adopt_load(key, f"{staging}/__rejected=false")
+    return seen.get["stored"], seen.get["aside"]
 
 
 def load_feed(

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from filequay.loaders.report import LOADED, SKIPPED, LoadReport, path_key, report, require_choice
 from filequay.operators.audit import XML_LINES, new_run_id, with_audit
+from filequay.operators.chunking import select_chunk, split_round_robin
 from filequay.session import materialize
 from filequay.sinks.tables import Definition, Table
 from filequay.sources.files import file_manifest, read_lines
 
-# New files are loaded in groups of about this many, since a scan must be given their paths.
+# New files are loaded in groups of at most this many, since a scan must be given their paths.
 FILES_PER_LOAD = 20_000
 
 _COMMENT = "XML lines as delivered, unparsed, with audit columns."
@@ -64,12 +65,19 @@ def load_new_files(
         .observe(found, F.expr(f"count_if(status = '{LOADED}') AS new_files")),
         "listing",
     )
+    new_files = listing.where(f"status = '{LOADED}'").drop("status")
     groups = math.ceil(found.get["new_files"] / files_per_load)
-    for group in range(groups):
-        files = listing.where(f"status = '{LOADED}' AND pmod(hash(file_path), {groups}) = {group}")
+    for key, files in enumerate(_in_groups(new_files, groups), start=next_key):
         paths = [row.file_path for row in files.select("file_path").collect()]
-        stored = table.write_load(next_key + group, _audited_lines(table, paths, run_id))
-        known.write_load(next_key + group, files.drop("status"))
+        stored = table.write_load(key, _audited_lines(table, paths, run_id))
+        known.write_load(key, files)
         journal.append({"run_id": run_id, "files": len(paths), "rows": stored})
         report(table, folder, rows=stored)
     return listing
+
+
+def _in_groups(files: DataFrame, groups: int) -> list[DataFrame]:
+    if groups <= 1:
+        return [files] * groups
+    dealt = split_round_robin(files, groups, ["file_path"])
+    return [select_chunk(dealt, group) for group in range(1, groups + 1)]

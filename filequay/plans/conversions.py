@@ -11,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from filequay.functions.cells import fit_mask, type_of_mask
 from filequay.functions.json_text import json_object
 from filequay.functions.sql import quote
 from filequay.loaders.report import log
@@ -54,9 +53,9 @@ def _source_cells(spark: SparkSession, source: str, target: str) -> Iterator[Dat
         yield read_csv_cells(spark, source)
 
 
-def _counted(cells: DataFrame, *further: str) -> tuple[DataFrame, Observation]:
+def _counted(cells: DataFrame) -> tuple[DataFrame, Observation]:
     seen = Observation()
-    return cells.observe(seen, *map(F.expr, ["count(*) AS records", *further])), seen
+    return cells.observe(seen, F.expr("count(*) AS records")), seen
 
 
 def split_csv(
@@ -64,20 +63,17 @@ def split_csv(
 ) -> Conversion:
     """Deal the records, in file order, into CSV parts ``target/part_id=<n>``, replacing old ones.
 
-    ``infer_types`` also finds the column types while writing and leaves them, as a DDL string for
-    readers of the parts, in ``target/_schema.ddl``.
+    ``infer_types`` also finds the column types and leaves them, as a DDL string for readers of the
+    parts, in ``target/_schema.ddl``.
     """
     with _source_cells(spark, source, target) as cells:
-        names = cells.columns if infer_types else []
-        masks = (f"bit_and({fit_mask(quote(name))}) AS mask{i}" for i, name in enumerate(names))
-        dealt, seen = _counted(split_round_robin(cells, parts), *masks)
+        types = collect_types(infer_column_types(cells)) if infer_types else {}
+        dealt, seen = _counted(split_round_robin(cells, parts))
         write_csv_chunks(dealt, target, parts)
-    figures = seen.get
-    types = {name: type_of_mask(figures[f"mask{i}"]) for i, name in enumerate(names)}
     if infer_types:
         schema = ", ".join(f"{quote(name)} {cell_type}" for name, cell_type in types.items())
         Storage(spark).create_text(f"{target}/_schema.ddl", schema)
-    return Conversion(target, figures["records"], lambda: read_csv_chunks(spark, target), types)
+    return Conversion(target, seen.get["records"], lambda: read_csv_chunks(spark, target), types)
 
 
 def csv_to_jsonl(spark: SparkSession, source: str, target: str, replace: bool = True) -> Conversion:

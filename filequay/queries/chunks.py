@@ -33,9 +33,14 @@ ZIP_CHUNK_EXPORT_SQL = f"SELECT {typed_list(ZIP_SERIES)}, part_id FROM {DEALT_ZI
 
 
 def select_one_chunk(spark: SparkSession, archive: str, part: int = 2) -> DataFrame:
-    """The records of one zip part, such as one to be sent again, without writing the others."""
-    dealt = split_round_robin(read_archive(spark, archive, "zip_series"), ZIP_PARTS, [POSITION])
-    return select_chunk(dealt, part).selectExpr(*typed_columns(ZIP_SERIES))
+    """The records of one zip part, such as one to be sent again, without writing the others.
+
+    Only the positions are sorted and dealt; the wanted ones then fetch their records.
+    """
+    records = read_archive(spark, archive, "zip_series")
+    dealt = split_round_robin(records.select(POSITION), ZIP_PARTS, [POSITION])
+    chunk = records.join(select_chunk(dealt, part), POSITION, "left_semi")
+    return chunk.selectExpr(*typed_columns(ZIP_SERIES))
 
 
 SELECT_ONE_CHUNK_SQL = f"SELECT {typed_list(ZIP_SERIES)} FROM {DEALT_ZIP} WHERE part_id = 2"

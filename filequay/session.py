@@ -77,13 +77,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def pin_file_splits(spark: SparkSession) -> None:
-    """Make every scan of the same files cut them at the same places.
+    """Fix how files are cut into splits, where the session has not chosen.
 
     Spark sizes splits by the cores it has at that moment, so losing an executor between two passes
-    would move them. Fixing that figure for the session lets one pass number what another counted.
+    would move them; pinned, one pass can number what another counted. It also rates opening a file
+    like reading 4 MB, so that among many small deliveries a large one would be left to one task.
     """
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    pins = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 64 * 2**10,
+    }
+    for name, value in pins.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_together(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filequay.functions.paths import escape_glob
 from filequay.functions.sql import literal, quote
 from filequay.layout import LOAD_KEY, Field
 from filequay.session import materialize
@@ -164,6 +165,11 @@ class Table:
     def _load_column(self) -> str:
         return self.definition.partition_by or LOAD_KEY
 
+    def _load_folder(self, key: str | int) -> str:
+        if not re.fullmatch(r"[\w-]+", str(key)):
+            raise ValueError(f"{key!r} cannot name a load's folder")
+        return f"{self.location}/{self._load_column}={key}"
+
     def _require_same_columns(self, rows: DataFrame) -> None:
         differing = set(_columns(rows.schema)) ^ set(_columns(self.definition.schema))
         if differing:
@@ -179,10 +185,7 @@ class Table:
         In a partitioned table a load is a partition and ``key`` its value.
         """
         self._require_same_columns(rows)
-        if not re.fullmatch(r"[\w-]+", str(key)):
-            raise ValueError(f"{key!r} cannot name a load's folder")
-        column = self._load_column
-        folder = f"{self.location}/{column}={key}"
+        column, folder = self._load_column, self._load_folder(key)
         written = Observation()
         counted = rows.drop(column).observe(written, F.expr("count(*) AS rows"))
         if append or not self.warehouse.storage.exists(folder):
@@ -198,6 +201,20 @@ class Table:
         self.spark.catalog.refreshTable(self.full_name)
         return written.get["rows"]
 
+    def adopt_load(self, key: str, staged: str) -> None:
+        """Make the Parquet files in ``staged``, if there are any, the contents of one load.
+
+        The folder must lie on the table's file system. Further columns in it are never read.
+        """
+        storage, folder = self.warehouse.storage, self._load_folder(key)
+        if storage.exists(folder):
+            storage.make_folder(staged)
+            reader = self.spark.read.schema(self.definition.schema)
+            self.write_load(key, reader.parquet(escape_glob(staged)))
+        elif storage.exists(staged):
+            storage.move(staged, folder)
+            self.spark.catalog.refreshTable(self.full_name)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions that ``rows`` fall into. They may be read from this table."""
         self._require_same_columns(rows)

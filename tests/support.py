@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -36,15 +37,15 @@ def lines_frame(spark, files: dict[str, list[str]]):
 
 def fail_after_writing(monkeypatch, table, load):
     """Make the table's writer die once the given load is written."""
-    write_load = table.write_load
 
-    def dying(key, *arguments):
-        written = write_load(key, *arguments)
+    def dying(store, key, *arguments):
+        written = store(key, *arguments)
         if key == load:
             raise OSError("lost")
         return written
 
-    monkeypatch.setattr(table, "write_load", dying)
+    for method in ("write_load", "adopt_load"):
+        monkeypatch.setattr(table, method, partial(dying, getattr(table, method)))
 
 
 def open_archive(archive: str):

@@ -45,6 +45,21 @@ def test_one_cell_widens_a_column(spark):
     assert set(collect_types(infer_column_types(df.limit(0))).values()) == {"string"}
 
 
+def test_a_wide_table_gets_the_types_that_its_rarest_cells_need(spark):
+    usual = [None, "1", "0000000001", "2147483648", "12345678901", "1.5", "2020-01-31", "x"]
+    late = [*EDGES, "1", "1;1", ";", "2020-04-31", "2020-02-30", "2020-12-31"]
+    pairs = list(itertools.product(usual, late))
+    usual_row = [first for first, _ in pairs]
+    one_odd_cell = [[*usual_row[:i], odd, *usual_row[i + 1 :]] for i, (_, odd) in enumerate(pairs)]
+    rows = [usual_row] * 500 + one_odd_cell
+    schema = ", ".join(f"c{i} string" for i in range(len(pairs)))
+    inferred = collect_types(infer_column_types(spark.createDataFrame(rows, schema)))
+    for pair, found in zip(pairs, inferred.values(), strict=True):
+        cells = [cell for cell in pair if cell]
+        fitting = (t for t in CELL_TYPES if all(plain_value(c, t) is not None for c in cells))
+        assert found == (next(fitting) if cells else "string"), pair
+
+
 def test_unknown_type_is_refused():
     with pytest.raises(ValueError, match="decimal"):
         typed_value("cell", "decimal")

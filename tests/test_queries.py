@@ -43,17 +43,19 @@ STATED = {
     if constant.endswith("_SQL")
 }
 
-# Columns that SQL cannot state, with the number of distinct values each must have, if it is fixed.
+# Columns that SQL cannot state. None may be null. Each has exactly one value of its own for every
+# combination of the columns listed with it, unless that is left open.
+ONE, OPEN = [], None
 UNSTATED = {
-    "zip_parts_load": {"load_dt": 4, "source_path": 4},
-    "city_series_reload": {"source_path": 1},
-    "state_xml_load": {"load_dt": 1, "ingest_run_id": 1},
-    "metric_list_load": {"load_dt": 1},
-    "fields_per_level_load": {"load_dt": 1},
-    "county_json_stream_load": {"load_dt": None, "ingest_run_id": 1},
-    "neighborhood_csv_stream_table": {"load_dt": None},
-    "county_stream_dedup": {"source_file": None},
-    "landing_file_manifest": {"file_path": None, "modified_at": None},
+    "zip_parts_load": {"load_dt": ["part_id"], "source_path": ["part_id"]},
+    "city_series_reload": {"source_path": ONE},
+    "state_xml_load": {"load_dt": ONE, "ingest_run_id": ONE},
+    "metric_list_load": {"load_dt": ONE},
+    "fields_per_level_load": {"load_dt": ONE},
+    "county_json_stream_load": {"load_dt": OPEN, "ingest_run_id": ONE},
+    "neighborhood_csv_stream_table": {"load_dt": OPEN},
+    "county_stream_dedup": {"source_file": OPEN},
+    "landing_file_manifest": {"file_path": ["folder", "file_name"], "modified_at": OPEN},
 }
 SUMMED = ("mean_value", "total_value")
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -67,9 +69,11 @@ def test_job_returns_what_its_sql_states(spark, archive, duck, name):
     result = assert_equals_sql(df, duck, sql, unstated, SUMMED)
     assert result.num_rows > 0
     assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(df)]
-    for column, distinct in unstated.items():
+    for column, keys in unstated.items():
         assert result[column].null_count == 0
-        assert distinct in (None, len(result[column].unique()))
+        if keys is not OPEN:
+            pairs = {(row[column], tuple(row[key] for key in keys)) for row in result.to_pylist()}
+            assert all(len(set(side)) == len(pairs) for side in zip(*pairs))
     if "ingest_run_id" in unstated:
         uuid.UUID(result["ingest_run_id"][0].as_py())
 
