@@ -80,6 +80,14 @@ def _legal_name(name: str) -> str:
     return re.sub(r"^_+", "_", re.sub(r"\W", "_", name))
 
 
+def _column_names(names: Sequence[str], taken: Iterable[str]) -> list[str]:
+    """Where names collide, one that is legal and in lower case keeps its spelling."""
+    legal = list(map(_legal_name, names))
+    turns = sorted(range(len(names)), key=lambda i: (names[i] != legal[i], not names[i].islower()))
+    given = dict(zip(turns, unique_names((legal[i] for i in turns), taken)))
+    return [given[i] for i in range(len(names))]
+
+
 def _stored_type(cell_type: str, hint: str | None) -> str:
     loses_text = hint == "string"
     loses_digits = hint in ("int", "bigint") and cell_type == "double"
@@ -99,7 +107,7 @@ def plan_fields(
     count among fractions.
     """
     pairs = list(types.items() if isinstance(types, Mapping) else types)
-    columns = unique_names((_legal_name(name) for name, _ in pairs), [*RESERVED_COLUMNS, *taken])
+    columns = _column_names([name for name, _ in pairs], [*RESERVED_COLUMNS, *taken])
     hints = hints or {}
     return [
         Field(source, column, cell_type, _stored_type(cell_type, hints.get(source)), added_by)

@@ -35,6 +35,8 @@ INGEST_MODES = {
     housing.FIELDS_TABLE: audit.JSON_DOCUMENTS,
 }
 
+ZIP_SETTINGS = CsvSettings(hints=housing.ZIP_SERIES, comment="The zip series, loaded part by part.")
+
 
 class _Attempt:
     """One attempt at a run, and the lasting markers of the steps that the run has finished."""
@@ -90,9 +92,8 @@ def _loads(source: str, landing: str) -> dict[str, Callable[[Table], object]]:
     catalogs = {"path": f"{source}/{housing.CATALOG_FOLDER}", "skip_invalid": True}
 
     def load_zip(table: Table) -> None:
-        settings = CsvSettings(comment="The zip series, loaded part by part.")
         parts = chunk_paths(f"{landing}/zip_parts", housing.ZIP_PARTS)
-        load_csv_parts(table, parts, settings=settings)
+        load_csv_parts(table, parts, settings=ZIP_SETTINGS)
 
     def load_county(table: Table) -> None:
         # Each export is the whole series under new file names, so it takes the last one's place.

@@ -53,10 +53,10 @@ ASSEMBLE_DOCUMENT_LINES_SQL = f"SELECT file_name, document, line_count FROM {ter
 
 def metric_list_load(spark: SparkSession, archive: str) -> DataFrame:
     """Replace the metrics table by the elements of all valid metric lists, and return it."""
-    space = Workspace(spark, archive)
-    table = space.table(METRICS_TABLE)
-    folder = space.deliveries(CATALOG_LINES, METRICS_PREFIX)
-    load_json_array(table, folder, METRICS_PREFIX, skip_invalid=True)
+    with Workspace(spark, archive) as space:
+        table = space.table(METRICS_TABLE)
+        folder = space.deliveries(CATALOG_LINES, METRICS_PREFIX)
+        load_json_array(table, folder, METRICS_PREFIX, skip_invalid=True)
     return table.read().selectExpr("metric", "load_dt", as_file_name("source_path"), "ingest_mode")
 
 
@@ -67,10 +67,10 @@ METRIC_LIST_LOAD_SQL = f"""
 
 def fields_per_level_load(spark: SparkSession, archive: str) -> DataFrame:
     """Replace the fields table by the elements of all valid field maps, and return it."""
-    space = Workspace(spark, archive)
-    table = space.table(FIELDS_TABLE)
-    folder = space.deliveries(CATALOG_LINES, FIELDS_PREFIX)
-    load_json_map(table, folder, FIELDS_PREFIX, skip_invalid=True)
+    with Workspace(spark, archive) as space:
+        table = space.table(FIELDS_TABLE)
+        folder = space.deliveries(CATALOG_LINES, FIELDS_PREFIX)
+        load_json_map(table, folder, FIELDS_PREFIX, skip_invalid=True)
     return table.read().selectExpr(
         "level", "field", "load_dt", as_file_name("source_path"), "ingest_mode"
     )
@@ -83,10 +83,11 @@ FIELDS_PER_LEVEL_LOAD_SQL = f"""
 
 def fields_guarded_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Refresh the fields table from the newest valid release, so that a bad one cannot empty it."""
-    space = Workspace(spark, archive)
-    table = space.table(FIELDS_TABLE)
-    arrivals = archived_arrivals(_catalog_lines(spark, archive, FIELDS_PREFIX))
-    refresh_json_map(table, space.deliveries(CATALOG_LINES, FIELDS_PREFIX), FIELDS_PREFIX, arrivals)
+    with Workspace(spark, archive) as space:
+        table = space.table(FIELDS_TABLE)
+        arrivals = archived_arrivals(_catalog_lines(spark, archive, FIELDS_PREFIX))
+        folder = space.deliveries(CATALOG_LINES, FIELDS_PREFIX)
+        refresh_json_map(table, folder, FIELDS_PREFIX, arrivals)
     return table.read().selectExpr("level", "field", as_file_name("source_path"))
 
 

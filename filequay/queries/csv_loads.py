@@ -14,6 +14,7 @@ from filequay.operators.reports import counts_by, preview, union_labelled
 from filequay.operators.storing import stored_values
 from filequay.plans import housing
 from filequay.plans.conversions import split_csv
+from filequay.plans.ingest import ZIP_SETTINGS
 from filequay.queries import sql_terms as terms
 from filequay.queries.workspace import NEIGHBORHOOD_LINES, Workspace
 from filequay.sinks.exports import chunk_paths
@@ -24,11 +25,11 @@ _AUDIT = ("load_dt", "source_path", "ingest_mode")
 
 
 def _load_zip_parts(spark: SparkSession, archive: str) -> Table:
-    space = Workspace(spark, archive)
-    split_csv(spark, space.csv("zip_series"), space.output, housing.ZIP_PARTS)
-    table = space.table(housing.ZIP_TABLE)
-    settings = CsvSettings(hints=housing.ZIP_SERIES, comment="The zip series, loaded part by part.")
-    load_csv_parts(table, chunk_paths(space.output, housing.ZIP_PARTS), settings=settings)
+    with Workspace(spark, archive) as space:
+        split_csv(spark, space.csv("zip_series"), space.output, housing.ZIP_PARTS)
+        table = space.table(housing.ZIP_TABLE)
+        parts = chunk_paths(space.output, housing.ZIP_PARTS)
+        load_csv_parts(table, parts, settings=ZIP_SETTINGS)
     return table
 
 
@@ -55,10 +56,10 @@ ZIP_ROWS_PER_PART_SQL = f"""
 
 def supporting_csv_load(spark: SparkSession, archive: str) -> DataFrame:
     """Load the five supporting files as they are, and measure each stored table."""
-    space = Workspace(spark, archive)
-    paths = space.csvs(list(housing.SUPPORTING_TABLES.values()))
-    sources = {table: paths[name] for table, name in housing.SUPPORTING_TABLES.items()}
-    load_csv_tables(space.warehouse, sources)
+    with Workspace(spark, archive) as space:
+        paths = space.csvs(list(housing.SUPPORTING_TABLES.values()))
+        sources = {table: paths[name] for table, name in housing.SUPPORTING_TABLES.items()}
+        load_csv_tables(space.warehouse, sources)
 
     def measure(table: Table) -> DataFrame:
         stored = table.read()
@@ -84,13 +85,13 @@ SUPPORTING_CSV_LOAD_SQL = " UNION ALL ".join(
 
 def city_series_reload(spark: SparkSession, archive: str) -> DataFrame:
     """Load the city file on two days running; the second load takes the place of the first."""
-    space = Workspace(spark, archive)
-    path = space.csv("city_series")
-    for day in (1, 2):
-        table = space.table(housing.CITY_TABLE)
-        load_time = datetime(2024, 1, day, tzinfo=UTC)
-        settings = CsvSettings(hints=housing.NAMED_SERIES, load_time=load_time)
-        load_csv(table, path, "replace", settings)
+    with Workspace(spark, archive) as space:
+        path = space.csv("city_series")
+        for day in (1, 2):
+            table = space.table(housing.CITY_TABLE)
+            load_time = datetime(2024, 1, day, tzinfo=UTC)
+            settings = CsvSettings(hints=housing.NAMED_SERIES, load_time=load_time)
+            load_csv(table, path, "replace", settings)
     return stored_values(table.read(), table.fields, housing.NAMED_SERIES, _AUDIT)
 
 
@@ -102,10 +103,10 @@ CITY_SERIES_RELOAD_SQL = f"""
 
 def csv_files_strict_load(spark: SparkSession, archive: str) -> DataFrame:
     """Load neighborhood files under the first one's schema; return the verdict on each file."""
-    space = Workspace(spark, archive)
-    table = space.table("neighborhood_strict")
-    arrivals = archived_arrivals(read_archived_lines(spark, archive, NEIGHBORHOOD_LINES))
-    verdicts = load_csv_files_strictly(table, space.deliveries(NEIGHBORHOOD_LINES), arrivals)
+    with Workspace(spark, archive) as space:
+        table = space.table("neighborhood_strict")
+        arrivals = archived_arrivals(read_archived_lines(spark, archive, NEIGHBORHOOD_LINES))
+        verdicts = load_csv_files_strictly(table, space.deliveries(NEIGHBORHOOD_LINES), arrivals)
     return verdicts.join(counts_by(table.read(), "part_id"), "part_id", "left").select(
         "file_name", "part_id", "status", F.expr("coalesce(cnt, 0) AS rows_loaded")
     )

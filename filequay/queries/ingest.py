@@ -12,8 +12,8 @@ _FIRST_TABLES = (housing.ZIP_TABLE, housing.COUNTY_TABLE, housing.STATE_TABLE)
 
 def full_ingest_run(spark: SparkSession, archive: str) -> DataFrame:
     """Prepare all landing files and fill all eleven raw tables; return each table's row count."""
-    space = Workspace(spark, archive)
-    counts = run_ingest(spark, space.all_sources(), space.namespace, space.tables)
+    with Workspace(spark, archive) as space:
+        counts = run_ingest(spark, space.all_sources(), space.namespace, space.tables)
     return counts.select("table_name", "ingest_mode", "row_count")
 
 
@@ -33,10 +33,10 @@ FULL_INGEST_RUN_SQL = " UNION ALL ".join(
 
 def full_ingest_resume(spark: SparkSession, archive: str) -> DataFrame:
     """Stop the ingestion after three tables and resume it; return which attempt filled each."""
-    space = Workspace(spark, archive)
-    source = space.all_sources()
-    run_ingest(spark, source, space.namespace, space.tables, only=_FIRST_TABLES)
-    counts = run_ingest(spark, source, space.namespace, space.tables, resume=True)
+    with Workspace(spark, archive) as space:
+        source = space.all_sources()
+        run_ingest(spark, source, space.namespace, space.tables, only=_FIRST_TABLES)
+        counts = run_ingest(spark, source, space.namespace, space.tables, resume=True)
     return counts.select("table_name", "row_count", "attempt")
 
 

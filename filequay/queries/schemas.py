@@ -79,11 +79,11 @@ JSONL_TYPED_SCAN_SQL = f"""
 
 def unknown_layout_load(spark: SparkSession, archive: str) -> DataFrame:
     """Load two feeds without being told their format or columns; describe the stored tables."""
-    space = Workspace(spark, archive)
-    tables = {feed: space.table(feed) for feed in (COUNTY_LINES, NEIGHBORHOOD_LINES)}
+    with Workspace(spark, archive) as space:
+        tables = {feed: space.table(feed) for feed in (COUNTY_LINES, NEIGHBORHOOD_LINES)}
 
-    def load(feed: str) -> DataFrame:
-        load_unknown_layout(tables[feed], space.deliveries(feed))
-        return describe_columns(tables[feed].read())
+        def load(feed: str) -> DataFrame:
+            load_unknown_layout(tables[feed], space.deliveries(feed))
+            return describe_columns(tables[feed].read())
 
-    return union_labelled(dict(zip(tables, run_together(spark, load, tables))), "table_name")
+        return union_labelled(dict(zip(tables, run_together(spark, load, tables))), "table_name")

@@ -31,10 +31,10 @@ _PRICE_KEYS = ("period_end", "region_code", "median_price")
 
 def county_json_stream_load(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the landed county files into their raw table, values as written; return the table."""
-    space = Workspace(spark, archive)
-    table = space.table(COUNTY_TABLE)
-    stream_json(table, space.deliveries(COUNTY_LINES)).run()
-    report_row_count(table)
+    with Workspace(spark, archive) as space:
+        table = space.table(COUNTY_TABLE)
+        stream_json(table, space.deliveries(COUNTY_LINES)).run()
+        report_row_count(table)
     audit = ["load_dt", _SOURCE_FILE, "ingest_mode", "ingest_run_id"]
     return table.read().selectExpr(*stored_cells(table.fields, list(SERIES)), *audit)
 
@@ -46,9 +46,9 @@ COUNTY_JSON_STREAM_LOAD_SQL = f"""
 
 def neighborhood_csv_stream_table(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the landed neighborhood files into their typed raw table, and return the table."""
-    space = Workspace(spark, archive)
-    table = space.table(NEIGHBORHOOD_TABLE)
-    stream_csv(table, space.deliveries(NEIGHBORHOOD_LINES), hints=SERIES).run()
+    with Workspace(spark, archive) as space:
+        table = space.table(NEIGHBORHOOD_TABLE)
+        stream_csv(table, space.deliveries(NEIGHBORHOOD_LINES), hints=SERIES).run()
     audit = ["load_dt", _SOURCE_FILE, "ingest_mode"]
     return stored_values(table.read(), table.fields, SERIES, audit)
 
@@ -61,10 +61,10 @@ NEIGHBORHOOD_CSV_STREAM_TABLE_SQL = f"""
 
 def county_stream_extra_fields(spark: SparkSession, archive: str) -> DataFrame:
     """The values that the county stream rescues, having fixed its columns on the files of 2022."""
-    space = Workspace(spark, archive)
-    for _ in space.waves(COUNTY_LINES, NEW_YEAR):
-        table = space.table(COUNTY_TABLE)
-        stream_json(table, space.landing(COUNTY_LINES)).run()
+    with Workspace(spark, archive) as space:
+        for _ in space.waves(COUNTY_LINES, NEW_YEAR):
+            table = space.table(COUNTY_TABLE)
+            stream_json(table, space.landing(COUNTY_LINES)).run()
     return table.read().selectExpr(
         _SOURCE_FILE,
         *stored_cells(table.fields, ["period_end", "region_code"]),
@@ -84,10 +84,10 @@ COUNTY_STREAM_EXTRA_FIELDS_SQL = f"""
 
 def county_stream_schema_evolution(spark: SparkSession, archive: str) -> DataFrame:
     """Let the county table gain columns over three runs; return each one's run and filled rows."""
-    space = Workspace(spark, archive)
-    for wave in space.waves(COUNTY_LINES, NEW_YEAR, MID_YEAR):
-        table = space.table(COUNTY_TABLE)
-        stream_json(table, space.landing(COUNTY_LINES), evolve=True).run(run_id=str(wave))
+    with Workspace(spark, archive) as space:
+        for wave in space.waves(COUNTY_LINES, NEW_YEAR, MID_YEAR):
+            table = space.table(COUNTY_TABLE)
+            stream_json(table, space.landing(COUNTY_LINES), evolve=True).run(run_id=str(wave))
     figures = ", ".join(
         f"({literal(field.source)}, {int(field.added_by)}, count({quote(field.column)}))"
         for field in table.fields
@@ -113,11 +113,11 @@ def neighborhood_full_refresh(spark: SparkSession, archive: str) -> DataFrame:
 
     The rebuilt table has a column for ``new_builds``, which only later files name.
     """
-    space = Workspace(spark, archive)
-    for wave in space.waves(NEIGHBORHOOD_LINES, NEW_YEAR):
-        table = space.table(NEIGHBORHOOD_TABLE)
-        stream = stream_csv(table, space.landing(NEIGHBORHOOD_LINES), hints=SERIES)
-        stream.run(f"run-{wave}", full_refresh=wave > 1)
+    with Workspace(spark, archive) as space:
+        for wave in space.waves(NEIGHBORHOOD_LINES, NEW_YEAR):
+            table = space.table(NEIGHBORHOOD_TABLE)
+            stream = stream_csv(table, space.landing(NEIGHBORHOOD_LINES), hints=SERIES)
+            stream.run(f"run-{wave}", full_refresh=wave > 1)
     cells = stored_values(
         table.read(), table.fields, {"new_builds": "string"}, [_SOURCE_FILE, "ingest_run_id"]
     )
@@ -137,10 +137,11 @@ NEIGHBORHOOD_FULL_REFRESH_SQL = f"""
 
 def county_stream_dedup(spark: SparkSession, archive: str) -> DataFrame:
     """Each distinct county record once, from a stream that is restarted at the turn of the year."""
-    space = Workspace(spark, archive)
-    for _ in space.waves(COUNTY_LINES, NEW_YEAR):
-        table = space.table("county_distinct")
-        stream_distinct_json(table, stream_lines(spark, space.landing(COUNTY_LINES)), _PRICE_KEYS)
+    with Workspace(spark, archive) as space:
+        for _ in space.waves(COUNTY_LINES, NEW_YEAR):
+            table = space.table("county_distinct")
+            lines = stream_lines(spark, space.landing(COUNTY_LINES))
+            stream_distinct_json(table, lines, _PRICE_KEYS)
     return table.read().selectExpr("line_text", *_PRICE_KEYS, _SOURCE_FILE)
 
 

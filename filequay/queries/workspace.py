@@ -1,6 +1,7 @@
 """A place of its own for one job over the archive."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import cached_property
 
@@ -18,6 +19,7 @@ from filequay.sources.archive import (
     restore_csv,
     restore_deliveries,
 )
+from filequay.storage import Storage
 
 # The archive's tables of lines.
 COUNTY_LINES = "county_json_lines"
@@ -51,7 +53,8 @@ def read_cells(spark: SparkSession, archive: str, names: Iterable[str]) -> dict[
 class Workspace:
     """A new folder in the shared work folder, for restored sources, outputs and a namespace.
 
-    It is left in place, since the DataFrame that a job returns reads from it.
+    It is left in place, since the DataFrame that a job returns reads from it. A job whose result
+    reads only tables opens it with ``with``, and its sources and outputs are removed at the end.
     """
 
     def __init__(self, spark: SparkSession, archive: str):
@@ -62,6 +65,15 @@ class Workspace:
         self.output = f"{self.folder}/output"
         self.tables = f"{self.folder}/tables"
         self.namespace = f"raw_{self.folder.rpartition('-')[2]}"
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> "Workspace":
+        files = self._cleanup.enter_context(Storage(self.spark).staging_folder(self.folder))
+        self.source, self.output = f"{files}/source", f"{files}/output"
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self._cleanup.close()
 
     @cached_property
     def warehouse(self) -> Warehouse:

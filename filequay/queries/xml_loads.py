@@ -20,10 +20,10 @@ from filequay.streaming.feeds import stream_xml_lines
 
 def state_xml_load(spark: SparkSession, archive: str) -> DataFrame:
     """Store every landed state line unparsed, and return the table."""
-    space = Workspace(spark, archive)
-    table = space.table(STATE_TABLE)
-    load_xml_lines(table, space.deliveries(STATE_LINES), on_rerun="append")
-    report_row_count(table)
+    with Workspace(spark, archive) as space:
+        table = space.table(STATE_TABLE)
+        load_xml_lines(table, space.deliveries(STATE_LINES), on_rerun="append")
+        report_row_count(table)
     return table.read().selectExpr(
         "xml", "load_dt", as_file_name("source_file"), "ingest_mode", "ingest_run_id"
     )
@@ -41,11 +41,11 @@ def xml_table_preview(spark: SparkSession, archive: str, rows: int = 5) -> DataF
 
 def state_xml_rerun_append(spark: SparkSession, archive: str) -> DataFrame:
     """Load the same state files twice in appending mode; the run id tells the loads apart."""
-    space = Workspace(spark, archive)
-    folder = space.deliveries(STATE_LINES)
-    for run_id in ("run-1", "run-2"):
-        table = space.table(STATE_TABLE)
-        load_xml_lines(table, folder, on_rerun="append", run_id=run_id)
+    with Workspace(spark, archive) as space:
+        folder = space.deliveries(STATE_LINES)
+        for run_id in ("run-1", "run-2"):
+            table = space.table(STATE_TABLE)
+            load_xml_lines(table, folder, on_rerun="append", run_id=run_id)
     audit = [as_file_name("source_file"), "ingest_mode", "ingest_run_id"]
     return table.read().selectExpr("xml", *audit)
 
@@ -56,12 +56,12 @@ STATE_XML_RERUN_APPEND_SQL = f"""
 
 def state_escaped_xml_load(spark: SparkSession, archive: str) -> DataFrame:
     """Carry the state file through escaped XML into the raw table: one row for each record."""
-    space = Workspace(spark, archive)
-    export = csv_to_xml_lines(spark, space.csv("state_series"), space.output, escape=True)
-    table = space.table(STATE_TABLE)
-    stored = load_xml_lines(table, export.path, on_rerun="append").rows
-    if stored != export.source_rows:
-        raise RuntimeError(f"{export.source_rows} records were stored as {stored} rows")
+    with Workspace(spark, archive) as space:
+        export = csv_to_xml_lines(spark, space.csv("state_series"), space.output, escape=True)
+        table = space.table(STATE_TABLE)
+        stored = load_xml_lines(table, export.path, on_rerun="append").rows
+        if stored != export.source_rows:
+            raise RuntimeError(f"{export.source_rows} records were stored as {stored} rows")
     return table.read().select("xml", "ingest_mode")
 
 
@@ -77,16 +77,16 @@ def new_files_batch_load(spark: SparkSession, archive: str) -> DataFrame:
 
     The first run sees the files of 2022, the second all files, and the third finds nothing new.
     """
-    space = Workspace(spark, archive)
-    listings = {}
+    with Workspace(spark, archive) as space:
+        listings = {}
 
-    def run() -> None:
-        table, run_id = space.table(STATE_TABLE), str(len(listings) + 1)
-        listings[run_id] = load_new_files(table, space.landing(STATE_LINES), run_id)
+        def run() -> None:
+            table, run_id = space.table(STATE_TABLE), str(len(listings) + 1)
+            listings[run_id] = load_new_files(table, space.landing(STATE_LINES), run_id)
 
-    for _ in space.waves(STATE_LINES, NEW_YEAR):
+        for _ in space.waves(STATE_LINES, NEW_YEAR):
+            run()
         run()
-    run()
     stored = space.table(STATE_TABLE).read()
     named = stored.withColumn("file_name", F.expr(delivery_name("source_file")))
     added = counts_by(named, "ingest_run_id", "file_name")
@@ -106,10 +106,10 @@ NEW_FILES_BATCH_LOAD_SQL = f"""
 
 def state_xml_stream_load(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the state lines, unparsed, in two runs: the files of 2022, and then the others."""
-    space = Workspace(spark, archive)
-    for wave in space.waves(STATE_LINES, NEW_YEAR):
-        table = space.table(STATE_TABLE)
-        stream_xml_lines(table, space.landing(STATE_LINES), f"run-{wave}")
+    with Workspace(spark, archive) as space:
+        for wave in space.waves(STATE_LINES, NEW_YEAR):
+            table = space.table(STATE_TABLE)
+            stream_xml_lines(table, space.landing(STATE_LINES), f"run-{wave}")
     return table.read().selectExpr("xml", as_file_name("source_file"), "ingest_run_id")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from filequay.functions.paths import escape_glob
 from filequay.functions.sql import literal, quote
 from filequay.layout import LOAD_KEY, Field
-from filequay.session import materialize
+from filequay.session import materialize, temporary_work
 from filequay.storage import Journal, Storage
 
 _WHOLE_TABLE = "all"
@@ -41,6 +41,8 @@ class Warehouse:
         location = f"LOCATION {literal(self.storage.qualified(root))}" if root else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(self.namespace)} {location}")
         self.root = self.storage.qualified(root or spark.catalog.getDatabase(namespace).locationUri)
+        if escape_glob(self.root) != self.root:
+            raise ValueError(f"Spark would read the table folder {self.root} as a pattern")
 
     def table(self, name: str) -> "Table":
         return Table(self, name)
@@ -87,10 +89,16 @@ class Table:
         self.full_name = f"{quote(warehouse.namespace)}.{quote(self.name)}"
         self.location = f"{warehouse.root}/{self.name}"
         self.state_folder = f"{warehouse.root}/_state/{self.name}"
-        stored = self.journal("definitions").latest()
-        self.definition = Definition.from_entry(stored) if stored else None
-        if self.exists and not self._is_registered():
-            self._register()
+        self._definition: Definition | None = None
+
+    @property
+    def definition(self) -> Definition | None:
+        """The stored definition. Finding it enters the table in a catalog that lacks it."""
+        if self._definition is None and (stored := self.journal("definitions").latest()):
+            self._definition = Definition.from_entry(stored)
+            if not self._is_registered():
+                self._register()
+        return self._definition
 
     @property
     def exists(self) -> bool:
@@ -112,13 +120,14 @@ class Table:
         definition = replace(definition, schema=definition.schema.toNullable())
         if LOAD_KEY in map(str.lower, definition.schema.names):
             raise ValueError(f"The column name {LOAD_KEY!r} is taken by the folders of loads")
+        is_new = not self.exists
         if self._is_registered():
             # Dropped first: after a crash here, the next handle registers the stored definition.
             self.spark.sql(f"DROP TABLE {self.full_name}")
-        if not self.exists and self.warehouse.storage.names(self.location):
+        if is_new and self.warehouse.storage.names(self.location):
             raise ValueError(f"{self.location} already holds files that belong to no raw table")
         self.journal("definitions").append(definition.to_entry())
-        self.definition = definition
+        self._definition = definition
         self._register()
 
     def ensure(self, definition: Definition) -> None:
@@ -154,6 +163,8 @@ class Table:
 
     def read(self, without_load: str | None = None) -> DataFrame:
         """The rows stored now, optionally less those of one load."""
+        if not self.exists:
+            raise ValueError(f"{self.full_name} has not been loaded yet")
         self.spark.catalog.refreshTable(self.full_name)
         rows = self.spark.table(self.full_name)
         if without_load is None:
@@ -247,8 +258,10 @@ def overwrite_table(rows: DataFrame, table: Table, comment: str = "") -> int:
     loads = table.warehouse.storage.names(table.location)
     same_columns = _columns(rows.schema) == _columns(table.definition.schema)
     in_one_load = set(loads) <= {f"{LOAD_KEY}={_WHOLE_TABLE}"}
-    if table.definition.partition_by or not (same_columns and in_one_load):
+    if same_columns and in_one_load and not table.definition.partition_by:
+        return table.write_load(_WHOLE_TABLE, rows)
+    with temporary_work(table.spark):
         rows = materialize(rows, "overwrite")
         table.clear()
         table.define(Definition(rows.schema, comment or table.definition.comment))
-    return table.write_load(_WHOLE_TABLE, rows)
+        return table.write_load(_WHOLE_TABLE, rows)

@@ -37,7 +37,7 @@ PIECE_LINES = 500_000
 _UNREADABLE_NAME = re.compile(rf"(?i)^$|^[_.]|[:/\x00-\x1f]|\._COPYING_$|{COMPRESSED_NAME}")
 _MOVES_AT_ONCE = 8
 
-# Spark cuts no split below 4 MB, though far less Parquet is seconds of parsing.
+# A few megabytes of Parquet are one row group, read by one task, but seconds of parsing.
 _SMALLEST_SPLIT = 4 * 2**20
 _BYTES_WORTH_A_TASK = 2**17
 
@@ -134,10 +134,11 @@ def replay_deliveries(
             .repartition(writers, "file")
             .sortWithinPartitions("file", "line_pos")
             .select("file", "line_text")
-            .write.partitionBy("file")
-            .text(f"{staging}/files")
+            .write.options(maxRecordsPerFile=0, compression="none")
+            .partitionBy("file")
+            .text(staging)
         )
-        staged = storage.glob(f"{escape_glob(staging)}/files/file=*/part-*")
+        staged = storage.glob(f"{escape_glob(staging)}/file=*/part-*")
 
         def land(path: str, wave: int) -> None:
             own_wave, piece, name = unquote(path.split("/")[-2].removeprefix("file=")).split("-", 2)

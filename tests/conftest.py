@@ -8,9 +8,6 @@ from filequay import Warehouse, get_session
 from tests.odd_archive import write_odd_archive
 from tests.support import open_archive
 
-# On rows this few, the JVM's optimising compiler costs more time than it wins.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +17,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(folder / "work"),

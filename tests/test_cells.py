@@ -77,6 +77,11 @@ def test_delivered_names_become_distinct_legal_columns():
     assert columns == ["a", "A_2", "a_b", "a_b_2", "unnamed", "load_dt_2", "_id"]
 
 
+def test_a_stray_spelling_does_not_take_the_usual_column_name():
+    fields = plan_fields(dict.fromkeys(["Homes_Sold", "homes sold", "homes_sold"], "string"))
+    assert [field.column for field in fields] == ["Homes_Sold_2", "homes_sold_3", "homes_sold"]
+
+
 def test_hints_keep_as_text_what_inference_would_lose():
     inferred = {"name": "int", "count": "double", "price": "int"}
     fields = plan_fields(inferred, {"name": "string", "count": "bigint", "price": "double"})
