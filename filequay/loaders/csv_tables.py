@@ -35,8 +35,8 @@ from filequay.sources.csv_files import infer_fields, read_csv_cells, read_header
 
 # How a failed job says that the file is at fault, and not the cluster.
 _FAULT_OF_FILE = re.compile(
-    rf"({UNFIT_CELL} in |CSV header does not conform|Number of column in CSV header"
-    r"|Malformed records are detected).*"
+    rf"((?<=USER_RAISED_EXCEPTION\] ){UNFIT_CELL}|CSV header does not conform"
+    r"|Number of column in CSV header|Malformed records are detected).*"
 )
 
 _NEW_DELIVERY = {"status": "started"}

@@ -1,6 +1,7 @@
 """Turning a CSV source into the files that loaders take: CSV parts, JSON Lines or XML lines.
 
-Cells keep their spelling, and rows are written by the task that read them.
+Cells keep their spelling. Rows are written by the task that read them, unless ``num_files`` asks
+for a shuffle into that many files.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -53,9 +54,10 @@ def _source_cells(spark: SparkSession, source: str, target: str) -> Iterator[Dat
         yield read_csv_cells(spark, source)
 
 
-def _counted(cells: DataFrame) -> tuple[DataFrame, Observation]:
+def _counted(cells: DataFrame, num_files: int | None = None) -> tuple[DataFrame, Observation]:
     seen = Observation()
-    return cells.observe(seen, F.expr("count(*) AS records")), seen
+    records = cells.repartition(num_files) if num_files else cells
+    return records.observe(seen, F.expr("count(*) AS records")), seen
 
 
 def split_csv(
@@ -76,7 +78,13 @@ def split_csv(
     return Conversion(target, seen.get["records"], lambda: read_csv_chunks(spark, target), types)
 
 
-def csv_to_jsonl(spark: SparkSession, source: str, target: str, replace: bool = True) -> Conversion:
+def csv_to_jsonl(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    replace: bool = True,
+    num_files: int | None = None,
+) -> Conversion:
     """Write one JSON object per record; cells of columns inferred as numeric become numbers.
 
     With ``replace=False`` the files are added to ``target``. Their names are new each time, so a
@@ -84,20 +92,20 @@ def csv_to_jsonl(spark: SparkSession, source: str, target: str, replace: bool =
     """
     with _source_cells(spark, source, target) as cells:
         types = collect_types(infer_column_types(cells))
-        records, seen = _counted(cells)
+        records, seen = _counted(cells, num_files)
         objects = records.selectExpr(f"{json_object(types)} AS value")
         objects.write.mode("overwrite" if replace else "append").text(target)
     return Conversion(target, seen.get["records"], lambda: read_lines(spark, target), types)
 
 
 def csv_to_xml_lines(
-    spark: SparkSession, source: str, target: str, escape: bool = True
+    spark: SparkSession, source: str, target: str, escape: bool = True, num_files: int | None = None
 ) -> Conversion:
     """Write one ``<row>`` element per record, replacing earlier output.
 
     Without ``escape``, each line break in a cell adds a line.
     """
     with _source_cells(spark, source, target) as cells:
-        records, seen = _counted(cells)
+        records, seen = _counted(cells, num_files)
         write_xml_lines(records, target, escape)
     return Conversion(target, seen.get["records"], lambda: read_lines(spark, target))

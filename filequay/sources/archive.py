@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ PIECE_LINES = 500_000
 # Names that Spark would pass over, take for compressed, or be unable to open.
 _UNREADABLE_NAME = re.compile(rf"(?i)^$|^[_.]|[:/\x00-\x1f]|\._COPYING_$|{COMPRESSED_NAME}")
 _MOVES_AT_ONCE = 8
+_WHOLE = "whole"
 
 # A few megabytes of Parquet are one row group, read by one task, but seconds of parsing.
 _SMALLEST_SPLIT = 4 * 2**20
@@ -123,14 +125,15 @@ def replay_deliveries(
     rest. All files are written in one job and then moved into view wave by wave. With
     ``has_header``, each piece of a large delivery starts with its header.
     """
-    spark = lines.sparkSession
-    storage = Storage(spark)
-    placed = _with_wave(_with_piece(lines, has_header, piece_lines), lines, cutoffs)
-    # A fixed number of tasks: a few bytes in many files are still much work.
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    storage = Storage(lines.sparkSession)
+    large_files, writers = _measure(lines, piece_lines)
+    placed = lines.selectExpr("file_name", "line_pos", "line_text", f"'{_WHOLE}' AS piece")
+    if large_files is not None:
+        placed = _cut_into_pieces(placed, large_files, has_header, piece_lines)
     with storage.staging_folder(folder) as staging:
         (
-            placed.selectExpr("concat_ws('-', wave, piece, file_name) AS file", "*")
+            _with_wave(placed, lines, cutoffs)
+            .selectExpr("concat_ws('-', wave, piece, file_name) AS file", "line_pos", "line_text")
             .repartition(writers, "file")
             .sortWithinPartitions("file", "line_pos")
             .select("file", "line_text")
@@ -138,25 +141,37 @@ def replay_deliveries(
             .partitionBy("file")
             .text(staging)
         )
-        staged = storage.glob(f"{escape_glob(staging)}/file=*/part-*")
-
-        def land(path: str, wave: int) -> None:
-            own_wave, piece, name = unquote(path.split("/")[-2].removeprefix("file=")).split("-", 2)
-            if int(own_wave) != wave:
-                return
-            if piece == "whole" and not _UNREADABLE_NAME.search(name):
-                storage.move(path, f"{folder}/{name}")
-                return
-            pieces = f"{folder}/{PIECE_FOLDER}{quote(name, safe='')}"
-            storage.make_folder(pieces)
-            storage.move(path, f"{pieces}/{piece_name(0 if piece == 'whole' else int(piece))}")
-
         for wave in range(1, len(cutoffs) + 2):
+            staged = storage.glob(f"{escape_glob(staging)}/file={wave}-*/part-*")
             with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-                list(pool.map(land, staged, [wave] * len(staged)))
+                list(pool.map(partial(_land, storage, folder), staged))
             yield wave
 
 
+def _land(storage: Storage, folder: str, staged: str) -> None:
+    """Give a staged file its own name, which its partition folder spells."""
+    _, piece, name = unquote(staged.split("/")[-2]).split("-", 2)
+    if piece == _WHOLE and not _UNREADABLE_NAME.search(name):
+        storage.move(staged, f"{folder}/{name}")
+        return
+    pieces = f"{folder}/{PIECE_FOLDER}{quote(name, safe='')}"
+    storage.make_folder(pieces)
+    storage.move(staged, f"{pieces}/{piece_name(0 if piece == _WHOLE else int(piece))}")
+
+
+def _measure(lines: DataFrame, piece_lines: int) -> tuple[DataFrame | None, int]:
+    """The names of the files that are too large for one task, if any, and how many tasks to use."""
+    sizes = lines.groupBy("file_name").count()
+    files, largest, total = sizes.selectExpr("count(*)", "max(count)", "sum(count)").first()
+    if not files:
+        return None, 1
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    writers = max(min(files, cores), total // piece_lines)
+    if largest <= piece_lines:
+        return None, writers
+    return lookup_side(sizes.where(f"count > {piece_lines}").drop("count")), writers
+
+
 def _with_wave(placed: DataFrame, lines: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     if not cutoffs:
         return placed.selectExpr("*", "1 AS wave")
@@ -165,15 +180,12 @@ def _with_wave(placed: DataFrame, lines: DataFrame, cutoffs: Sequence[date]) ->
     return placed.join(lookup_side(waves), "file_name")
 
 
-def _with_piece(lines: DataFrame, has_header: bool, piece_lines: int) -> DataFrame:
-    """Add ``piece``: ``whole``, or for the lines of a large delivery a number from 0."""
-    lines = lines.select("file_name", "line_pos", "line_text")
-    large = lines.groupBy("file_name").count().where(f"count > {piece_lines}").drop("count")
-    if large.isEmpty():
-        return lines.selectExpr("*", "'whole' AS piece")
-    large = lookup_side(large)
-    whole = lines.join(large, "file_name", "left_anti").selectExpr("*", "'whole' AS piece")
-    to_cut = lines.join(large, "file_name", "left_semi")
+def _cut_into_pieces(
+    lines: DataFrame, large: DataFrame, has_header: bool, piece_lines: int
+) -> DataFrame:
+    """Set ``piece`` to a number from 0 on the lines of the ``large`` files."""
+    whole = lines.join(large, "file_name", "left_anti")
+    to_cut = lines.join(large, "file_name", "left_semi").drop("piece")
     numbered = with_row_number(to_cut, ["file_name", "line_pos"])
     starts = lookup_side(
         numbered.groupBy("file_name").agg(

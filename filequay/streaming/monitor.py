@@ -11,29 +11,37 @@ from filequay.operators.reports import union_labelled
 from filequay.sinks.tables import Definition, Table, overwrite_table
 from filequay.streaming.runner import drain
 
+_KEYS = ("feed", "arrival_day")
+_TOTALS = {
+    "line_count": "1L",
+    "blank_lines": f"bigint({is_blank('line_text')})",
+    "byte_count": "octet_length(line_text) + 1L",
+}
 
-def daily_totals(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Lines, blank lines and bytes per feed and day of ``arrived_at``, for batches or streams."""
-    return (
-        union_labelled(feeds, "feed")
-        .groupBy("feed", F.expr("CAST(arrived_at AS DATE) AS arrival_day"))
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr(f"count_if({is_blank('line_text')}) AS blank_lines"),
-            F.expr("sum(octet_length(line_text) + 1L) AS byte_count"),
-        )
-    )
+
+def _added_up(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
 def monitor_arrivals(table: Table, feeds: Mapping[str, DataFrame]) -> LoadReport:
-    """Bring a table of :func:`daily_totals` up to date with streams of lines.
+    """Keep a table of lines, blank lines and bytes per feed and day, from streams of lines.
 
-    The state is one row per feed and day, so it needs no watermark and no line is ever too late.
+    Each batch leaves its own totals in ``<name>_batches``, and the table is their sum. So no line
+    is ever too late, a replayed batch counts once, and a few thousand totals do not need a state
+    store in every one of a large cluster's shuffle partitions.
     """
-    totals = daily_totals(feeds)
-    table.ensure(Definition(totals.schema, "Lines and bytes landed per feed and day."))
+    figures = union_labelled(feeds, "feed").selectExpr(
+        "feed",
+        "CAST(arrived_at AS DATE) AS arrival_day",
+        *(f"{figure} AS {name}" for name, figure in _TOTALS.items()),
+    )
+    batches = table.companion("batches")
+    batches.ensure(Definition(figures.schema, f"What each batch added to {table.name}."))
+    table.ensure(Definition(figures.schema, "Lines and bytes landed per feed and day."))
 
-    def store(current: DataFrame, _key: str) -> tuple[int, int]:
-        return overwrite_table(current, table), 0
+    def store(batch: DataFrame, key: str) -> tuple[int, int]:
+        changed = batches.write_load(key, _added_up(batch))
+        overwrite_table(_added_up(batches.read()), table)
+        return changed, 0
 
-    return drain(totals, table, store, ", ".join(feeds), output_mode="complete")
+    return drain(figures, table, store, ", ".join(feeds))

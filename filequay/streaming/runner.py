@@ -23,7 +23,6 @@ def drain(
     table: Table,
     store: Callable[[DataFrame, str], tuple[int, int]],
     source: str = "stream",
-    output_mode: str = "append",
 ) -> LoadReport:
     """Pass everything available now to ``store``, batch by batch, and then stop.
 
@@ -38,7 +37,6 @@ def drain(
 
     query = (
         stream.writeStream.foreachBatch(store_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_folder(table))
         .trigger(availableNow=True)
         .start()

@@ -129,6 +129,13 @@ def test_unescaped_xml_gains_a_line_per_line_break(spark, landing, tmp_path):
         fq.read_xml_lines(spark, export.path, fq.read_csv_cells(spark, source).schema).collect()
 
 
+def test_the_number_of_files_can_be_chosen(spark, landing, tmp_path):
+    source = write(landing / "a.csv", *REGIONS)
+    for convert in (fq.csv_to_jsonl, fq.csv_to_xml_lines):
+        export = convert(spark, source, str(tmp_path / "export"), num_files=3)
+        assert list(bag(export.read(), "source_file").values()) == [2, 2, 2]
+
+
 def test_a_conversion_never_writes_over_its_own_source(spark, landing):
     source = write(landing / "a.csv", *REGIONS)
     for convert in (fq.split_csv, fq.csv_to_jsonl, fq.csv_to_xml_lines):

@@ -24,24 +24,68 @@ from filequay.queries import sql_terms as terms
 from tests.odd_archive import write_empty_archive
 from tests.support import CELL_TYPES, assert_equals_sql, bag, plain_value, plan_of
 
-MODULES = (
-    catalogs,
-    chunks,
-    conversions,
-    csv_loads,
-    deliveries,
-    ingest,
-    schemas,
-    series,
-    streams,
-    xml_loads,
-)
-STATED = {
-    constant.removesuffix("_SQL").lower(): (module, sql)
-    for module in MODULES
-    for constant, sql in vars(module).items()
-    if constant.endswith("_SQL")
-}
+STATED = [
+    (catalogs.whole_document_scan, catalogs.WHOLE_DOCUMENT_SCAN_SQL),
+    (catalogs.assemble_document_lines, catalogs.ASSEMBLE_DOCUMENT_LINES_SQL),
+    (catalogs.metric_list_load, catalogs.METRIC_LIST_LOAD_SQL),
+    (catalogs.fields_per_level_load, catalogs.FIELDS_PER_LEVEL_LOAD_SQL),
+    (catalogs.fields_guarded_refresh, catalogs.FIELDS_GUARDED_REFRESH_SQL),
+    (catalogs.fields_first_fifty, catalogs.FIELDS_FIRST_FIFTY_SQL),
+    (catalogs.catalog_release_changes, catalogs.CATALOG_RELEASE_CHANGES_SQL),
+    (catalogs.catalog_field_coverage, catalogs.CATALOG_FIELD_COVERAGE_SQL),
+    (chunks.zip_chunk_export, chunks.ZIP_CHUNK_EXPORT_SQL),
+    (chunks.select_one_chunk, chunks.SELECT_ONE_CHUNK_SQL),
+    (chunks.file_order_row_numbers, chunks.FILE_ORDER_ROW_NUMBERS_SQL),
+    (chunks.keyed_row_numbers, chunks.KEYED_ROW_NUMBERS_SQL),
+    (chunks.keyed_round_robin_split, chunks.KEYED_ROUND_ROBIN_SPLIT_SQL),
+    (chunks.sorted_series_export, chunks.SORTED_SERIES_EXPORT_SQL),
+    (conversions.county_csv_to_jsonl, conversions.COUNTY_CSV_TO_JSONL_SQL),
+    (conversions.state_csv_to_xml_lines, conversions.STATE_CSV_TO_XML_LINES_SQL),
+    (conversions.conversion_count_reconciliation, conversions.CONVERSION_COUNT_RECONCILIATION_SQL),
+    (conversions.xml_conversion_row_diff, conversions.XML_CONVERSION_ROW_DIFF_SQL),
+    (conversions.text_round_trip, conversions.TEXT_ROUND_TRIP_SQL),
+    (conversions.typed_round_trip, conversions.TYPED_ROUND_TRIP_SQL),
+    (conversions.wide_table_round_trip, conversions.WIDE_TABLE_ROUND_TRIP_SQL),
+    (csv_loads.zip_parts_load, csv_loads.ZIP_PARTS_LOAD_SQL),
+    (csv_loads.zip_rows_per_part, csv_loads.ZIP_ROWS_PER_PART_SQL),
+    (csv_loads.supporting_csv_load, csv_loads.SUPPORTING_CSV_LOAD_SQL),
+    (csv_loads.city_series_reload, csv_loads.CITY_SERIES_RELOAD_SQL),
+    (csv_loads.csv_files_strict_load, csv_loads.CSV_FILES_STRICT_LOAD_SQL),
+    (csv_loads.csv_line_quarantine, csv_loads.CSV_LINE_QUARANTINE_SQL),
+    (deliveries.landing_file_manifest, deliveries.LANDING_FILE_MANIFEST_SQL),
+    (deliveries.rows_per_source_file, deliveries.ROWS_PER_SOURCE_FILE_SQL),
+    (deliveries.csv_header_drift, deliveries.CSV_HEADER_DRIFT_SQL),
+    (deliveries.repeated_delivery_report, deliveries.REPEATED_DELIVERY_REPORT_SQL),
+    (deliveries.late_row_report, deliveries.LATE_ROW_REPORT_SQL),
+    (deliveries.broken_line_locations, deliveries.BROKEN_LINE_LOCATIONS_SQL),
+    (ingest.full_ingest_run, ingest.FULL_INGEST_RUN_SQL),
+    (ingest.full_ingest_resume, ingest.FULL_INGEST_RESUME_SQL),
+    (schemas.csv_schema_inference, schemas.CSV_SCHEMA_INFERENCE_SQL),
+    (schemas.jsonl_schema_inference, schemas.JSONL_SCHEMA_INFERENCE_SQL),
+    (schemas.jsonl_typed_scan, schemas.JSONL_TYPED_SCAN_SQL),
+    (series.repeated_key_report, series.REPEATED_KEY_REPORT_SQL),
+    (series.period_gap_report, series.PERIOD_GAP_REPORT_SQL),
+    (series.zip_county_rollup, series.ZIP_COUNTY_ROLLUP_SQL),
+    (series.measure_profile, series.MEASURE_PROFILE_SQL),
+    (series.crosswalk_coverage, series.CROSSWALK_COVERAGE_SQL),
+    (series.series_long_table, series.SERIES_LONG_TABLE_SQL),
+    (series.county_revision_upsert, series.COUNTY_REVISION_UPSERT_SQL),
+    (streams.county_json_stream_load, streams.COUNTY_JSON_STREAM_LOAD_SQL),
+    (streams.neighborhood_csv_stream_table, streams.NEIGHBORHOOD_CSV_STREAM_TABLE_SQL),
+    (streams.county_stream_extra_fields, streams.COUNTY_STREAM_EXTRA_FIELDS_SQL),
+    (streams.county_stream_schema_evolution, streams.COUNTY_STREAM_SCHEMA_EVOLUTION_SQL),
+    (streams.neighborhood_full_refresh, streams.NEIGHBORHOOD_FULL_REFRESH_SQL),
+    (streams.county_stream_dedup, streams.COUNTY_STREAM_DEDUP_SQL),
+    (streams.neighborhood_stream_upsert, streams.NEIGHBORHOOD_STREAM_UPSERT_SQL),
+    (streams.feed_arrival_monitor, streams.FEED_ARRIVAL_MONITOR_SQL),
+    (xml_loads.state_xml_load, xml_loads.STATE_XML_LOAD_SQL),
+    (xml_loads.state_xml_rerun_append, xml_loads.STATE_XML_RERUN_APPEND_SQL),
+    (xml_loads.state_escaped_xml_load, xml_loads.STATE_ESCAPED_XML_LOAD_SQL),
+    (xml_loads.new_files_batch_load, xml_loads.NEW_FILES_BATCH_LOAD_SQL),
+    (xml_loads.state_xml_stream_load, xml_loads.STATE_XML_STREAM_LOAD_SQL),
+    (xml_loads.state_xml_parse, xml_loads.STATE_XML_PARSE_SQL),
+    (xml_loads.state_xml_repair, xml_loads.STATE_XML_REPAIR_SQL),
+]
 
 # Columns that SQL cannot state. None may be null. Each has exactly one value of its own for every
 # combination of the columns listed with it, unless that is left open.
@@ -61,11 +105,10 @@ SUMMED = ("mean_value", "total_value")
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, archive, duck, name):
-    module, sql = STATED[name]
-    df = getattr(module, name)(spark, archive)
-    unstated = UNSTATED.get(name, {})
+@pytest.mark.parametrize("job, sql", STATED, ids=[job.__name__ for job, _ in STATED])
+def test_job_returns_what_its_sql_states(spark, archive, duck, job, sql):
+    df = job(spark, archive)
+    unstated = UNSTATED.get(job.__name__, {})
     result = assert_equals_sql(df, duck, sql, unstated, SUMMED)
     assert result.num_rows > 0
     assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(df)]
@@ -153,6 +196,6 @@ def test_unknown_layouts_get_every_key_and_header_name(spark, archive, duck):
         if name in SERIES or kind in ("struct", "array"):
             column = found["county_json_lines", name]
             assert column.data_type.startswith(kind) and column.filled_rows == filled
-    (records,) = duck.sql(f"SELECT count(*) FROM {terms.CSV_RECORDS}").fetchone()
+    [(records,)] = duck.sql(f"SELECT count(*) FROM {terms.CSV_RECORDS}").fetchall()
     assert {found["neighborhood_csv_lines", name].table_rows for name in SERIES} == {records}
     assert found["neighborhood_csv_lines", "period_end"].data_type == "date"
