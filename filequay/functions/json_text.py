@@ -13,15 +13,16 @@ from filequay.functions.sql import literal, matches, quote
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _SPACE = " \t\r\n"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_TOKEN = rf'{_STRING}|[^"\[\]{{}},:]++|[\s\S]'
 _USUAL_DEPTH = 4
 
 
 def _bracketed(depth: int) -> str:
+    """A pattern for an array or object of valid JSON that nests at most ``depth`` deep."""
     deeper = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
     return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{deeper})*+[\]}}]'
 
 
+_TOKEN = rf'{_STRING}|{_bracketed(_USUAL_DEPTH)}|[^"\[\]{{}},:]++|[\s\S]'
 _MEMBER = (
     rf"\G(?:\A\s*+\{{)?\s*+({_STRING})\s*+:\s*+"
     rf'({_STRING}|[^\s",\[\]{{}}]++|{_bracketed(_USUAL_DEPTH)})'
@@ -67,12 +68,13 @@ def object_members(text: str) -> str:
     """The members of ``text`` as written, if all of it is one strict JSON object; else null.
 
     Take a member apart with :func:`member_key` and :func:`member_value`. Most lines of a feed are
-    plain enough to be validated by one pattern and cut by ``replace``, at a third of the cost.
+    plain enough to be validated by one pattern and cut by ``replace``, without a JSON parser.
     """
     inside = f"btrim({text}, '{{}}')"
     plain = f"""replace(replace({inside}, '":', '"{_KEY_END}'), ',"', '{_VALUE_END}"')"""
     return f"""CASE
         WHEN {matches(text, _PLAIN_OBJECT)} THEN split({plain}, '{_VALUE_END}')
+        WHEN NOT contains({text}, '}}') THEN NULL
         WHEN {leading_value(text, "map<string,string>")} IS NOT NULL THEN {_any_members(text)}
         END"""
 

@@ -16,7 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from filequay.layout import EXTRA_FIELDS, Field, plan_fields
+from filequay.layout import EXTRA_FIELDS, plan_fields
 from filequay.loaders.report import (
     LOADED,
     REFUSED,
@@ -28,14 +28,14 @@ from filequay.loaders.report import (
     require_choice,
 )
 from filequay.operators.audit import CSV_AS_IS, CSV_PARTS, with_audit
-from filequay.operators.storing import UNFIT_CELL, store_leniently, store_strictly
+from filequay.operators.storing import UNFIT_MESSAGE, store_leniently, store_strictly
 from filequay.session import run_together, temporary_work
 from filequay.sinks.tables import Definition, Table, Warehouse
 from filequay.sources.csv_files import infer_fields, read_csv_cells, read_header
 
 # How a failed job says that the file is at fault, and not the cluster.
 _FAULT_OF_FILE = re.compile(
-    rf"((?<=USER_RAISED_EXCEPTION\] ){UNFIT_CELL}|CSV header does not conform"
+    rf"((?<=USER_RAISED_EXCEPTION\] ){UNFIT_MESSAGE}|CSV header does not conform"
     r"|Number of column in CSV header|Malformed records are detected).*"
 )
 
@@ -62,7 +62,10 @@ class CsvSettings:
     tags: Mapping[str, object] = field(default_factory=dict)
 
 
-def _typed_rows(table: Table, path: str, settings: CsvSettings) -> tuple[DataFrame, list[Field]]:
+def _audited_rows(
+    table: Table, path: str, settings: CsvSettings, part_id: int | None = None
+) -> DataFrame:
+    """A source's records as the table stores them. The first source creates the table."""
     header = read_header(table.spark, path)
     cells = read_csv_cells(table.spark, path, header)
     if table.exists:
@@ -75,7 +78,15 @@ def _typed_rows(table: Table, path: str, settings: CsvSettings) -> tuple[DataFra
         fields = plan_fields([(name, settings.types.get(name, "string")) for name in header.names])
     else:
         fields = infer_fields(cells, header, settings.hints)
-    return (store_leniently if lenient else store_strictly)(cells, fields), fields
+    typed = (store_leniently if lenient else store_strictly)(cells, fields)
+
+    mode, tags, partition_by = CSV_AS_IS, settings.tags, None
+    if part_id is not None:
+        mode, tags, partition_by = CSV_PARTS, {**tags, "part_id": part_id}, "part_id"
+    source = table.warehouse.storage.qualified(path)
+    rows = with_audit(typed, mode, source, load_time=settings.load_time, tags=tags)
+    table.ensure(Definition(rows.schema, settings.comment, fields, partition_by))
+    return rows
 
 
 @contextmanager
@@ -99,9 +110,7 @@ def load_csv(
     """
     require_choice("on_rerun", on_rerun, "replace", "append")
     with temporary_work(table.spark), _refusing_faulty_files():
-        typed, fields = _typed_rows(table, path, settings)
-        rows = with_audit(typed, CSV_AS_IS, path, load_time=settings.load_time, tags=settings.tags)
-        table.ensure(Definition(rows.schema, settings.comment, fields))
+        rows = _audited_rows(table, path, settings)
         stored = table.write_load(path_key(table, path), rows, on_rerun == "append")
     return report(table, path, rows=stored)
 
@@ -118,12 +127,9 @@ def load_csv_part(
     Only a part that was to create the table raises :class:`RefusedSource`.
     """
     require_choice("on_rerun", on_rerun, "replace", "append")
-    tags = {**settings.tags, "part_id": part_id}
     try:
         with temporary_work(table.spark), _refusing_faulty_files():
-            typed, fields = _typed_rows(table, path, settings)
-            rows = with_audit(typed, CSV_PARTS, path, load_time=settings.load_time, tags=tags)
-            table.ensure(Definition(rows.schema, settings.comment, fields, partition_by="part_id"))
+            rows = _audited_rows(table, path, settings, part_id)
             return report(table, path, rows=table.write_load(part_id, rows, on_rerun == "append"))
     except RefusedSource as refusal:
         if not table.exists:

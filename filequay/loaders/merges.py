@@ -5,10 +5,9 @@ A merge rewrites only the partitions that its changes fall into, and only once i
 of them, so a merge that fails leaves the table as it was.
 """
 
-import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filequay.functions.sql import quote
@@ -41,15 +40,30 @@ def newest_changes(
     keyless = " OR ".join(f"{quote(name)} IS NULL" for name in layout.keys)
     reason = f"CASE WHEN __broken THEN '{BROKEN_LINE}' WHEN {keyless} THEN '{MISSING_KEY}' END"
     counted = parsed.where(f"{IS_RECORD} OR {IS_BROKEN}").withColumn("__broken", F.expr(IS_BROKEN))
-    lines = materialize(
+    lines = (
         typed_records(counted, layout.types, [*keep, "line_text", "__broken"])
         .withColumn("reject_reason", F.expr(reason))
-        .withColumn("line_text", F.expr("IF(reject_reason IS NULL, NULL, line_text)")),
-        "changes",
+        .withColumn("line_text", F.expr("IF(reject_reason IS NULL, NULL, line_text)"))
+        .withColumn("__alone", F.expr("IF(reject_reason IS NULL, NULL, line_pos)"))
     )
-    rejected = set_aside(table, key, lines.where("reject_reason IS NOT NULL"), mode, run_id)
-    records = lines.where("reject_reason IS NULL").select(*map(quote, layout.types), *keep)
-    return with_partition(latest_per_key(records, layout.keys, NEWEST_LAST), layout), rejected
+    # A rejected line is a group of its own, so that one pass over the lines yields both results.
+    newest = materialize(latest_per_key(lines, [*layout.keys, "__alone"], NEWEST_LAST), "changes")
+    rejected = set_aside(table, key, newest.where("reject_reason IS NOT NULL"), mode, run_id)
+    records = newest.where("reject_reason IS NULL").select(*map(quote, layout.types), *keep)
+    return with_partition(records, layout), rejected
+
+
+def _require_all_partitions(table: Table) -> None:
+    """Refuse to build on a table that has lost a partition since the last merge began.
+
+    Spark replaces a partition by a delete and a rename, and a crash can fall between the two.
+    """
+    journal, present = table.journal("partitions"), table.warehouse.storage.names(table.location)
+    known = (journal.latest() or {"folders": []})["folders"]
+    if lost := sorted(set(known) - set(present)):
+        raise RuntimeError(f"{table.full_name} has lost {lost}; restore them before merging")
+    if present != known:
+        journal.append({"folders": present})
 
 
 def merge_into(
@@ -62,23 +76,21 @@ def merge_into(
 
     ``resolve(stored rows with such keys, changes)`` gives the rows that take their place. If the
     changed keys are few they are broadcast, and the other stored rows are copied without a shuffle.
+    ``changes`` is read several times.
     """
+    _require_all_partitions(table)
     keys, partition = list(keys), table.definition.partition_by
-    seen = Observation()
-    measured = changes.observe(
-        seen,
-        F.expr("count(*) AS rows"),
-        F.expr(f"sum({row_bytes(changes.select(*keys).schema)}) AS key_bytes"),
-        F.expr(f"to_json(collect_set({quote(partition)})) AS partitions"),
-    )
-    changes = materialize(measured, "winners")
-    if seen.get["rows"]:
-        changed_keys = broadcast_if_small(changes.select(*keys), seen.get["key_bytes"])
-        stored = table.read().where(F.col(partition).isin(json.loads(seen.get["partitions"])))
+    changed_keys = changes.select(*keys)
+    rows, key_bytes, partitions = changes.selectExpr(
+        "count(*)", f"sum({row_bytes(changed_keys.schema)})", f"collect_set({quote(partition)})"
+    ).first()
+    if rows:
+        changed_keys = broadcast_if_small(changed_keys, key_bytes)
+        stored = table.read().where(F.col(partition).isin(partitions))
         untouched = stored.join(changed_keys, keys, "left_anti")
         contested = stored.join(changed_keys, keys, "left_semi")
         table.replace_partitions(untouched.unionByName(resolve(contested, changes)))
-    return seen.get["rows"]
+    return rows
 
 
 def store_history(table: Table, history: DataFrame, layout: KeyedLayout) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filequay.functions.paths import delivery_name
 from filequay.functions.sql import literal, literal_array
 from filequay.layout import EXTRA_FIELDS, Field, plan_fields
+from filequay.loaders.feeds import BROKEN_LINE, UNFIT_CELL
 from filequay.loaders.report import LOADED, path_key, report
 from filequay.operators.audit import CSV_PARTS, with_audit
 from filequay.operators.inference import collect_types, infer_csv_line_types
@@ -20,9 +21,6 @@ from filequay.operators.storing import store_records
 from filequay.sinks.tables import Definition, Table
 from filequay.sources.files import arrival_times, read_lines
 
-# A file gets the first of these that applies to any of its lines.
-STATUSES = ("header_differs", "broken_line", "unfit_cell", LOADED)
-
 
 def _fields_of(file_lines: DataFrame) -> list[Field]:
     """One field per name in the file's header, a repeated name included, with its inferred type."""
@@ -32,14 +30,21 @@ def _fields_of(file_lines: DataFrame) -> list[Field]:
     return plan_fields([(name, types[name]) for name in header.names] if header else [])
 
 
-def _check_files(parsed: DataFrame, fields: list[Field], distinct: list[Field]) -> DataFrame:
+def _first_of_each_name(fields: list[Field]) -> list[Field]:
+    names = [field.source for field in fields]
+    return [field for place, field in enumerate(fields) if names.index(field.source) == place]
+
+
+def _check_files(parsed: DataFrame, fields: list[Field]) -> DataFrame:
+    """Each file's ``status``: its first kind of fault, or ``loaded``."""
     header = literal_array(field.source for field in fields)
-    by_form = f"CASE WHEN names <> {header} THEN 0 WHEN {IS_BROKEN} THEN 1 END AS __fault"
-    checked = store_records(parsed, distinct, ["file_name AS __file", by_form])
-    fault = f"coalesce(__fault, IF({EXTRA_FIELDS} IS NULL, 3, 2))"
-    return checked.groupBy(F.col("__file").alias("file_name")).agg(
-        F.expr(f"{literal_array(STATUSES)}[min({fault})] AS status")
-    )
+    findings = ["file_name AS __file", f"names <> {header} AS __differs", "kind AS __kind"]
+    checked = store_records(parsed, _first_of_each_name(fields), findings)
+    status = f"""CASE WHEN bool_or(__differs) THEN 'header_differs'
+                      WHEN bool_or(__kind = 'broken') THEN '{BROKEN_LINE}'
+                      WHEN bool_or({EXTRA_FIELDS} IS NOT NULL) THEN '{UNFIT_CELL}'
+                      ELSE '{LOADED}' END AS status"""
+    return checked.groupBy(F.col("__file").alias("file_name")).agg(F.expr(status))
 
 
 def load_csv_files_strictly(
@@ -59,13 +64,12 @@ def load_csv_files_strictly(
     fields = table.fields
     if not table.exists and (first := order.where("part_id = 1").first()):
         fields = _fields_of(lines.where(f"file_name = {literal(first.file_name)}"))
-    distinct = list({field.source: field for field in reversed(fields)}.values())
-    distinct.sort(key=fields.index)
 
     parsed = parse_csv_files(lines)
-    verdicts = lookup_side(order.join(_check_files(parsed, fields, distinct), "file_name"))
+    verdicts = lookup_side(order.join(_check_files(parsed, fields), "file_name", "right"))
     accepted = parsed.join(verdicts, "file_name").where(f"status = '{LOADED}' AND {IS_RECORD}")
-    records = store_records(accepted, distinct, ["source_file", "part_id AS __part"])
+    lineage = ["source_file", "part_id AS __part"]
+    records = store_records(accepted, _first_of_each_name(fields), lineage)
     rows = with_audit(
         records, CSV_PARTS, F.col("source_file"), "source_file", tags={"part_id": F.col("__part")}
     ).drop(EXTRA_FIELDS, "__part")

@@ -9,7 +9,8 @@ from filequay.functions.sql import literal, literal_array, quote
 from filequay.layout import EXTRA_FIELDS, Field
 from filequay.operators.records import IS_RECORD, cell_named, cells_in_order
 
-UNFIT_CELL = "Unfit cell"
+# How the error of a strict load begins.
+UNFIT_MESSAGE = "Unfit cell"
 
 _NO_FIELDS = "CAST(map() AS MAP<STRING, STRING>)"
 
@@ -51,7 +52,7 @@ def store_strictly(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     for i, field in enumerate(fields):
         value = _stored_value(i, field)
         if field.cell_type != "string":
-            fault = literal(f"{UNFIT_CELL} in {field.cell_type} column {field.source}: ")
+            fault = literal(f"{UNFIT_MESSAGE} in {field.cell_type} column {field.source}: ")
             value = f"IF({_is_unfit(i)}, raise_error(concat({fault}, __cell{i})), {value})"
         columns.append(f"{value} AS {quote(field.column)}")
     return _with_values(df, fields, [quote(name) for name in df.columns]).selectExpr(*columns)

@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 import json
 import re
+import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -148,7 +149,10 @@ class Table:
 
     def _register(self) -> None:
         """Enter the table in the catalog as an external one; dropping it removes no files."""
-        partition_by = self.definition.partition_by
+        storage, partition_by = self.warehouse.storage, self.definition.partition_by
+        is_new = not storage.exists(self.location)
+        if is_new:
+            storage.make_folder(self.location)
         layout = "OPTIONS (recursiveFileLookup 'true')"
         if partition_by:
             layout = f"PARTITIONED BY ({quote(partition_by)})"
@@ -156,9 +160,7 @@ class Table:
             f"CREATE TABLE {self.full_name} ({self.definition.schema.toDDL()}) USING parquet "
             f"{layout} LOCATION {literal(self.location)} COMMENT {literal(self.definition.comment)}"
         )
-        if not self.warehouse.storage.exists(self.location):
-            self.warehouse.storage.make_folder(self.location)
-        elif partition_by:
+        if partition_by and not is_new:
             self.spark.catalog.recoverPartitions(self.full_name)
 
     def read(self, without_load: str | None = None) -> DataFrame:
@@ -200,7 +202,9 @@ class Table:
         written = Observation()
         counted = rows.drop(column).observe(written, F.expr("count(*) AS rows"))
         if append or not self.warehouse.storage.exists(folder):
-            counted.write.mode("append").parquet(folder)
+            # Under a number of its own, the job commits no files that a killed one left behind.
+            own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+            counted.write.mode("append").options(**own_attempt).parquet(folder)
         else:
             self._overwrite_partitions(counted.withColumn(column, F.lit(key)))
             if not written.get["rows"]:

@@ -258,3 +258,9 @@ def test_a_failed_merge_leaves_the_table_intact(history):
     with pytest.raises(Exception, match="bad change"):
         merge_into(history, history.read().where("k = 1"), ["k"], resolve)
     assert bag(history.read()) == before
+
+
+def test_a_merge_refuses_a_table_that_has_lost_a_partition(history):
+    history.journal("partitions").append({"folders": ["ten=0", "ten=7"]})
+    with pytest.raises(RuntimeError, match="ten=7"):
+        merge_into(history, history.read(), ["k"], lambda _, changes: changes)

@@ -52,6 +52,14 @@ def test_a_failed_overwrite_keeps_the_rows(spark, warehouse, first_write):
     assert ids(table) == [0, 1]
 
 
+def test_an_append_commits_nothing_that_a_killed_job_left_behind(spark, warehouse):
+    table = warehouse.table("t")
+    table.define(Definition(spark.range(1).schema))
+    spark.range(5, 9).write.parquet(f"{table.location}/load_key=k/_temporary/0/task_1")
+    table.write_load("k", spark.range(1), append=True)
+    assert ids(table) == [0]
+
+
 def test_a_catalog_that_has_forgotten_a_table_learns_it_again(spark, warehouse):
     rows = spark.range(2).withColumn("part_id", F.lit(3))
     table = warehouse.table("t")
