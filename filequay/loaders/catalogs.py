@@ -7,21 +7,31 @@ from filequay.functions.paths import delivery_path
 from filequay.loaders.report import REFUSED, LoadReport, log, report
 from filequay.operators.audit import JSON_DOCUMENTS, with_audit
 from filequay.operators.documents import (
+    JSON_ARRAY,
     JSON_MAP,
-    explode_json_array,
-    explode_json_map,
+    array_rows,
+    map_rows,
     parse_documents,
 )
 from filequay.sinks.tables import Table, overwrite_table
 from filequay.sources.files import arrival_times, read_documents
 
-_ARRAY_COMMENT = "One row per element of the JSON lists of metric names."
-_MAP_COMMENT = "One row per level and field of the JSON maps of field names."
+_SHAPES = {
+    JSON_ARRAY: (array_rows, "One row per element of the JSON lists of metric names."),
+    JSON_MAP: (map_rows, "One row per level and field of the JSON maps of field names."),
+}
 
 
-def _replace(table: Table, flattened: DataFrame, path: str, comment: str) -> LoadReport:
-    rows = with_audit(flattened.drop("file_name"), JSON_DOCUMENTS, F.col("source_path"))
-    return report(table, path, rows=overwrite_table(rows, table, comment))
+def _replace(
+    table: Table, documents: DataFrame, shape: str, path: str, skip_invalid: bool
+) -> LoadReport:
+    flatten, comment = _SHAPES[shape]
+    seen = Observation()
+    parsed = parse_documents(documents.drop("file_name"), shape, strict=not skip_invalid)
+    counted = parsed.observe(seen, F.expr("count_if(content IS NULL) AS invalid"))
+    rows = with_audit(flatten(counted), JSON_DOCUMENTS, F.col("source_path"))
+    stored = overwrite_table(rows, table, comment)
+    return report(table, path, rows=stored, skipped_documents=seen.get["invalid"])
 
 
 def load_json_array(
@@ -30,11 +40,10 @@ def load_json_array(
     """Replace the table by one ``metric`` row per element of the JSON arrays at ``path``.
 
     A broken or differently shaped document fails the load and leaves the table as it was, unless
-    ``skip_invalid`` passes over it.
+    ``skip_invalid`` passes over it and counts it.
     """
     documents = read_documents(table.spark, path, name_prefix)
-    metrics = explode_json_array(documents, strict=not skip_invalid)
-    return _replace(table, metrics, path, _ARRAY_COMMENT)
+    return _replace(table, documents, JSON_ARRAY, path, skip_invalid)
 
 
 def load_json_map(
@@ -42,7 +51,7 @@ def load_json_map(
 ) -> LoadReport:
     """Like :func:`load_json_array` for objects of arrays, giving ``level`` and ``field`` rows."""
     documents = read_documents(table.spark, path, name_prefix)
-    return _replace(table, explode_json_map(documents, strict=not skip_invalid), path, _MAP_COMMENT)
+    return _replace(table, documents, JSON_MAP, path, skip_invalid)
 
 
 def refresh_json_map(
@@ -78,5 +87,5 @@ def refresh_json_map(
     if outcome.get["newest"]:
         return load_json_map(table, outcome.get["newest"])
     if not table.exists:
-        _replace(table, explode_json_map(documents.limit(0)), folder, _MAP_COMMENT)
+        _replace(table, documents.limit(0), JSON_MAP, folder, skip_invalid=True)
     return report(table, folder, REFUSED, reason="There is no valid release")

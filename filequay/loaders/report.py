@@ -16,13 +16,14 @@ REFUSED = "refused"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of loading one source: the rows stored, the lines set aside, or why not."""
+    """The outcome of loading one source: the rows stored, what was left out, or why not."""
 
     table: str
     source: str
     status: str = LOADED
     rows: int = 0
     rejected_lines: int = 0
+    skipped_documents: int = 0
     reason: str | None = None
 
 

@@ -68,35 +68,34 @@ def parse_documents(
     return computed_once(unwrapped, content=content).drop(column)
 
 
-def explode_json_array(
-    df: DataFrame, column: str = "document", out: str = "metric", strict: bool = False
-) -> DataFrame:
+def array_rows(parsed: DataFrame, out: str = "metric") -> DataFrame:
+    """Replace the ``content`` of parsed arrays by a row per element."""
+    return parsed.selectExpr("* EXCEPT (content)", f"explode(content) AS {quote(out)}")
+
+
+def map_rows(parsed: DataFrame, key: str = "level", value: str = "field") -> DataFrame:
+    """Replace the ``content`` of parsed maps by a row per key and element."""
+    entry = f"explode(content) AS ({quote(key)}, content)"
+    return array_rows(parsed.selectExpr("* EXCEPT (content)", entry), value)
+
+
+def explode_json_array(df: DataFrame, column: str = "document", out: str = "metric") -> DataFrame:
     """One row per element of each JSON array, repeats and nulls included.
 
     A string is decoded and any other element becomes compact JSON text. A document that is broken
-    or no array gives no rows, or with ``strict`` fails the job.
+    or no array gives no rows.
     """
-    parsed = parse_documents(df, JSON_ARRAY, column, strict)
-    return parsed.selectExpr("*", f"explode(content) AS {quote(out)}").drop("content")
+    return array_rows(parse_documents(df, JSON_ARRAY, column), out)
 
 
 def explode_json_map(
-    df: DataFrame,
-    column: str = "document",
-    key: str = "level",
-    value: str = "field",
-    strict: bool = False,
+    df: DataFrame, column: str = "document", key: str = "level", value: str = "field"
 ) -> DataFrame:
     """One row per key and element of each JSON object whose values are all arrays or null.
 
     Elements are read as in :func:`explode_json_array`. Every occurrence of a repeated key counts.
     """
-    return (
-        parse_documents(df, JSON_MAP, column, strict)
-        .selectExpr("*", f"explode(content) AS ({quote(key)}, __elements)")
-        .selectExpr("*", f"explode(__elements) AS {quote(value)}")
-        .drop("content", "__elements")
-    )
+    return map_rows(parse_documents(df, JSON_MAP, column), key, value)
 
 
 def string_elements(df: DataFrame, shape: str, column: str = "document") -> DataFrame:

@@ -20,7 +20,7 @@ from filequay.queries.workspace import (
 )
 from filequay.sources.archive import stream_archived_lines
 from filequay.sources.files import stream_lines
-from filequay.streaming.distinct import stream_distinct_json
+from filequay.streaming.distinct import RECORD_TEXT, stream_distinct_json
 from filequay.streaming.feeds import stream_csv, stream_json
 from filequay.streaming.monitor import monitor_arrivals
 from filequay.streaming.upsert import stream_csv_upsert
@@ -141,8 +141,8 @@ def county_stream_dedup(spark: SparkSession, archive: str) -> DataFrame:
         for _ in space.waves(COUNTY_LINES, NEW_YEAR):
             table = space.table("county_distinct")
             lines = stream_lines(spark, space.landing(COUNTY_LINES))
-            stream_distinct_json(table, lines, _PRICE_KEYS)
-    return table.read().selectExpr("line_text", *_PRICE_KEYS, _SOURCE_FILE)
+            stream_distinct_json(table, lines, SERIES)
+    return table.read().selectExpr(f"{RECORD_TEXT} AS line_text", *_PRICE_KEYS, _SOURCE_FILE)
 
 
 COUNTY_STREAM_DEDUP_SQL = f"""

@@ -1,43 +1,51 @@
 """Storing each distinct record once, although senders repeat lines and whole files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from filequay.loaders.feeds import stamp_lines
+from filequay.layout import plan_fields
+from filequay.loaders.feeds import feed_definition, shape_lines, store_lines
 from filequay.loaders.report import LoadReport
 from filequay.operators.audit import JSON_STREAM, new_run_id
-from filequay.operators.records import IS_RECORD, parse_json_lines, text_records
-from filequay.sinks.tables import Definition, Table
+from filequay.operators.records import parse_json_lines
+from filequay.sinks.tables import Table
 from filequay.streaming.runner import drain
 
+RECORD_TEXT = "record_text"
+RECORD_DIGEST = "record_digest"
+
+
+def _with_digest(lines: DataFrame) -> DataFrame:
+    digest = f"unhex(sha2(line_text, 256)) AS {RECORD_DIGEST}"
+    return lines.selectExpr("line_text", digest, "source_file")
+
 
 def stream_distinct_json(
-    table: Table, lines: DataFrame, keys: Sequence[str], run_id: str | None = None
+    table: Table, lines: DataFrame, keys: Iterable[str], run_id: str | None = None
 ) -> LoadReport:
     """Append the JSON objects in a stream of lines whose exact text the table does not hold yet.
 
-    The table keeps the whole line, its SHA-256 digest and the cells under ``keys``. The digests
-    are the stream's memory. A copy may come any time later, so a state store could never forget
-    one either, and it would send all copies of a line to one task; here they collapse where they
-    are read. Only new lines are parsed.
+    A new table gets a text column for each of ``keys``, the whole line and its SHA-256 digest. The
+    digests are the stream's memory. A copy may come any time later, so a state store could never
+    forget one either, and it would send all copies of a line to one task; here they collapse where
+    they are read. Only new lines are parsed, and the broken ones among them set aside.
     """
     run_id = run_id or new_run_id()
+    declared = plan_fields(dict.fromkeys(keys, "string"), taken=[RECORD_TEXT, RECORD_DIGEST])
+    fields = table.fields if table.exists else declared
 
-    def with_digest(df: DataFrame) -> DataFrame:
-        digest = "unhex(sha2(line_text, 256)) AS line_digest"
-        return df.selectExpr("line_text", digest, "source_file")
-
-    def as_rows(df: DataFrame) -> DataFrame:
-        records = parse_json_lines(df).where(IS_RECORD)
-        cells = text_records(records, keys, ["line_text", "line_digest", "source_file"])
-        return stamp_lines(cells, JSON_STREAM, run_id)
+    def shaped(df: DataFrame) -> DataFrame:
+        keep = [f"line_text AS {RECORD_TEXT}", RECORD_DIGEST]
+        return shape_lines(parse_json_lines(df), fields, keep_empty=True, keep=keep)
 
     def store(batch: DataFrame, key: str) -> tuple[int, int]:
-        seen = table.read(without_load=key).select("line_digest")
-        distinct = with_digest(batch).dropDuplicates(["line_digest"])
-        return table.write_load(key, as_rows(distinct.join(seen, "line_digest", "left_anti"))), 0
+        seen = table.read(without_load=key).select(RECORD_DIGEST)
+        distinct = _with_digest(batch).dropDuplicates([RECORD_DIGEST])
+        new_lines = distinct.join(seen, RECORD_DIGEST, "left_anti")
+        return store_lines(table, key, shaped(new_lines), JSON_STREAM, run_id)
 
     if not table.exists:
-        table.define(Definition(as_rows(with_digest(lines)).schema, "Each distinct record once."))
+        comment = "Each distinct record of a feed, once."
+        table.define(feed_definition(shaped(_with_digest(lines)), fields, comment))
     return drain(lines, table, store)

@@ -141,6 +141,13 @@ def test_array_elements_all_stay(table, landing):
     assert bag(table.read(), "metric") == {("a",): 2, (None,): 1, ("1",): 1}
 
 
+def test_invalid_documents_can_be_skipped_and_are_counted(table, landing):
+    for name, document in enumerate(['["a"]', "[]", "[bad", "{}"]):
+        write(landing / str(name), document)
+    report = fq.load_json_array(table, str(landing), skip_invalid=True)
+    assert (report.rows, report.skipped_documents) == (1, 2)
+
+
 def test_a_refresh_takes_the_newest_valid_release(table, landing):
     def release(name, time, document):
         os.utime(write(landing / name, document), (time, time))

@@ -42,6 +42,14 @@ def test_file_order_holds_across_files_and_splits(spark, landing, settings, broa
     assert sorted(bag(numbered, "rn", "int(line_text)")) == [(n, n) for n in range(1, 1004)]
 
 
+def test_numbers_stay_the_same_when_the_result_is_computed_again(spark):
+    """The input differs on every evaluation, as a recomputation after a lost executor might."""
+    restless = spark.range(500).selectExpr("reflect('java.util.UUID', 'randomUUID') AS key")
+    numbered = with_row_number(restless, ["key"])
+    first, second = (sorted(bag(numbered, "key", "rn")) for _ in range(2))
+    assert first == second and [rn for _, rn in first] == list(range(1, 501))
+
+
 def test_numbering_in_file_order_shuffles_no_rows(spark, landing):
     plan = plan_of(split_round_robin(read_lines(spark, write(landing / "a", "1", "2"))))
     assert "Window" not in plan and " Exchange" not in plan
