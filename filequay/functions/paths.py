@@ -6,10 +6,8 @@ storage cannot hold, is a folder ``file_name=<percent-encoded name>`` of numbere
 
 import re
 
-from filequay.functions.sql import literal
-
 PIECE_FOLDER = "file_name="
-_PIECE = rf"/{PIECE_FOLDER}([^/]*)/piece-[0-9]+$"
+_PIECE_FILE = "piece-"
 
 # The endings by which Hadoop takes a file to be compressed.
 COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
@@ -17,7 +15,7 @@ COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 def piece_name(number: int) -> str:
     """The file name of a delivery's piece; names sort as their numbers do."""
-    return f"piece-{number:09d}"
+    return f"{_PIECE_FILE}{number:09d}"
 
 
 def escape_glob(path: str) -> str:
@@ -30,9 +28,14 @@ def percent_decoded(text: str) -> str:
     return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
 
+def _last_names(path: str, count: int) -> str:
+    return f"substring_index({path}, '/', -{count})"
+
+
 def is_piece(path: str) -> str:
     """Whether the file is one piece of a larger delivery."""
-    return f"(contains({path}, '/{PIECE_FOLDER}') AND {path} RLIKE {literal(_PIECE)})"
+    named_so = f"startswith({_last_names(path, 1)}, '{_PIECE_FILE}')"
+    return f"({named_so} AND startswith({_last_names(path, 2)}, '{PIECE_FOLDER}'))"
 
 
 def is_later_piece(path: str) -> str:
@@ -47,8 +50,9 @@ def delivery_path(path: str) -> str:
 
 def delivery_name(path: str) -> str:
     """The base name that the sender gave the delivery."""
-    encoded = f"regexp_extract({path}, {literal(_PIECE)}, 1)"
-    return f"IF({is_piece(path)}, {percent_decoded(encoded)}, substring_index({path}, '/', -1))"
+    folder = f"substring_index({_last_names(path, 2)}, '/', 1)"
+    encoded = f"substr({folder}, {len(PIECE_FOLDER) + 1})"
+    return f"IF({is_piece(path)}, {percent_decoded(encoded)}, {_last_names(path, 1)})"
 
 
 def name_order(path: str) -> str:
