@@ -12,6 +12,7 @@ import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ class Warehouse:
         self.storage = Storage(spark)
         location = f"LOCATION {literal(self.storage.qualified(root))}" if root else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(self.namespace)} {location}")
-        self.root = self.storage.qualified(root or spark.catalog.getDatabase(namespace).locationUri)
+        root = root or unquote(spark.catalog.getDatabase(self.namespace).locationUri)
+        self.root = self.storage.qualified(root)
         if escape_glob(self.root) != self.root:
             raise ValueError(f"Spark would read the table folder {self.root} as a pattern")
 

@@ -108,7 +108,9 @@ def test_copies_are_dropped_across_runs_and_replays(spark, table, landing, monke
     with pytest.raises(StreamingQueryException):
         stream_distinct_json(doomed, stream_lines(spark, str(landing)), ["a"])
     stream_distinct_json(table(), stream_lines(spark, str(landing)), ["a"])
-    assert bag(table().read(), "line_text") == {('{"a":1}',): 1, ('{"a": 1}',): 1, ('{"a":2}',): 1}
+    stored = bag(table().read(), "record_text", "a")
+    assert stored == Counter([('{"a":1}', "1"), ('{"a": 1}', "1"), ('{"a":2}', "2")])
+    assert bag(table().companion("rejected").read(), "line_text") == {("{",): 2}
 
 
 def test_the_newest_record_wins_whatever_the_order_of_batches(table, archived):
