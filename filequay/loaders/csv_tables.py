@@ -66,7 +66,10 @@ def _audited_rows(
     table: Table, path: str, settings: CsvSettings, part_id: int | None = None
 ) -> DataFrame:
     """A source's records as the table stores them. The first source creates the table."""
-    header = read_header(table.spark, path)
+    try:
+        header = read_header(table.spark, path)
+    except ValueError as no_header:
+        raise RefusedSource(str(no_header)) from no_header
     cells = read_csv_cells(table.spark, path, header)
     if table.exists:
         fields = table.fields

@@ -95,7 +95,7 @@ def merge_into(
 
 def store_history(table: Table, history: DataFrame, layout: KeyedLayout) -> None:
     """Create a table for :func:`merge_revisions` from typed records, all marked ``kept``."""
-    if table.exists:
+    if table.warehouse.storage.names(table.location):
         raise ValueError(f"{table.full_name} already holds a history")
     marked = history.selectExpr("*", "'kept' AS merge_action", "string(NULL) AS source_file")
     rows = with_partition(marked, layout)

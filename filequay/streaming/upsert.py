@@ -14,16 +14,26 @@ from filequay.sinks.tables import Definition, Table
 from filequay.streaming.runner import drain
 
 
-def _known_headers(table: Table, lines: DataFrame) -> DataFrame:
-    """Note the first lines that have come since the last run, and return each file's header.
+def _first_lines(table: Table, lines: DataFrame) -> DataFrame:
+    """Note each file's first line among those that are new, and return all that were ever noted.
 
     This runs ahead of the merge, since a file's lines may be spread over batches in any order.
     """
     firsts = table.companion("headers")
     firsts.ensure(Definition(csv_headers(lines).schema, "The first line per file and batch."))
     drain(lines, firsts, lambda batch, key: (firsts.write_load(key, csv_headers(batch)), 0))
-    earliest = F.expr("min(struct(header_pos, names)) AS header")
-    return firsts.read().groupBy("source_file").agg(earliest).select("source_file", "header.*")
+    return firsts.read()
+
+
+def _headers_for(batch: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """The header of each file in a batch, also of one that landed after the others were noted."""
+    own = csv_headers(batch).withColumn("in_batch", F.lit(True))
+    earliest = (
+        own.unionByName(first_lines, allowMissingColumns=True)
+        .groupBy("source_file")
+        .agg(F.expr("min(struct(header_pos, names)) AS header"), F.expr("any(in_batch) AS needed"))
+    )
+    return lookup_side(earliest.where("needed").select("source_file", "header.*"))
 
 
 def stream_csv_upsert(
@@ -35,10 +45,10 @@ def stream_csv_upsert(
     late or replayed batch cannot undo a newer record, and no watermark has to drop any.
     """
     run_id = run_id or new_run_id()
-    headers = lookup_side(_known_headers(table, lines))
+    first_lines = _first_lines(table, lines)
     if not table.exists:
         keep = ["source_file", *NEWEST_LAST]
-        records = typed_records(parse_csv_lines(lines, headers), layout.types, keep)
+        records = typed_records(parse_csv_lines(lines, first_lines), layout.types, keep)
         schema, comment = with_partition(records, layout).schema, "The newest record per key."
         table.define(Definition(schema, comment, partition_by=layout.partition_by))
 
@@ -46,7 +56,7 @@ def stream_csv_upsert(
         return latest_per_key(stored.unionByName(changes), layout.keys, NEWEST_LAST)
 
     def store(batch: DataFrame, key: str) -> tuple[int, int]:
-        parsed = parse_csv_lines(batch, headers)
+        parsed = parse_csv_lines(batch, _headers_for(batch, first_lines))
         changes, rejected = newest_changes(table, parsed, layout, key, CSV_STREAM, run_id)
         return merge_into(table, changes, layout.keys, newest), rejected
 

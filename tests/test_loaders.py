@@ -46,6 +46,7 @@ def test_parts_that_do_not_suit_the_first_are_refused_whole(table, landing):
         write(landing / "only header", "n,s"),
         str(landing / "mixed"),
         write(landing / "last", "n,s", ",7"),
+        write(landing / "empty"),
     ]
     reports = fq.load_csv_parts(table, paths)
     assert [i for i, report in enumerate(reports, 1) if report.status == "loaded"] == [1, 5, 7]

@@ -10,11 +10,14 @@ import filequay as fq
 from filequay.layout import KeyedLayout
 from filequay.sources.archive import LINES_SCHEMA
 from filequay.sources.files import stream_lines
+from filequay.streaming import upsert
 from filequay.streaming.distinct import stream_distinct_json
 from filequay.streaming.monitor import monitor_arrivals
 from filequay.streaming.upsert import stream_csv_upsert
 from tests.support import bag, fail_after_writing, write
 
+KEYED = KeyedLayout({"k": "bigint", "v": "string"}, ["k"], "odd", "int(k % 2)")
+
 
 @pytest.fixture
 def table(warehouse):
@@ -114,15 +117,29 @@ def test_copies_are_dropped_across_runs_and_replays(spark, table, landing, monke
 
 
 def test_the_newest_record_wins_whatever_the_order_of_batches(table, archived):
-    layout = KeyedLayout({"k": "bigint", "v": "string"}, ["k"], "odd", "int(k % 2)")
     archived((12, "new", 9, ",1"), (13, "new", 9, "first,2"), (14, "new", 9, "second,2"))
-    stream_csv_upsert(table(), archived((11, "new", 9, "v,k"), (15, "new", 9, "keyless,")), layout)
+    stream_csv_upsert(table(), archived((11, "new", 9, "v,k"), (15, "new", 9, "keyless,")), KEYED)
     late = archived((21, "old", 1, "k,v"), (22, "old", 1, "1,stale"), (16, "new", 9, "more,3"))
-    stream_csv_upsert(table(), late, layout)
+    stream_csv_upsert(table(), late, KEYED)
     assert bag(table().read(), "k", "v") == Counter([(1, None), (2, "second"), (3, "more")])
     assert list(bag(table().companion("rejected").read(), "reject_reason")) == [("missing_key",)]
 
 
+def test_a_file_that_lands_during_an_upsert_run_is_not_lost(table, archived, monkeypatch):
+    drain = upsert.drain
+    arrivals = [[(5, "late", 2, "v,k"), (6, "late", 2, "b,2")]]
+
+    def drain_then_land(*arguments):
+        report = drain(*arguments)
+        if arrivals:
+            archived(*arrivals.pop())
+        return report
+
+    monkeypatch.setattr(upsert, "drain", drain_then_land)
+    stream_csv_upsert(table(), archived((1, "early", 1, "k,v"), (2, "early", 1, "1,a")), KEYED)
+    assert set(bag(table().read(), "k", "v")) == {(1, "a"), (2, "b")}
+
+
 def test_totals_take_in_lines_that_come_late(table, archived):
     monitor_arrivals(table(), {"feed": archived((1, "f", 9, "é"), (2, "f", 1, " \t"))})
     monitor_arrivals(table(), {"feed": archived((3, "f", 1, "x"))})
