@@ -285,7 +285,8 @@ def _with_probabilities(
         def ask(block: TokenBlock) -> pa.RecordBatch:
             return exchange.ask(block.number, block.ngrams(order, estimator.end_rank)[:width])
 
-        replies = exchange.answer(for_each_block(ask, PACKETS), model.table(table), width)
+        stored = model.table(table).drop("lower")
+        replies = exchange.answer(for_each_block(ask, PACKETS), stored, width)
         return replies.withColumn("table", F.lit(table))
 
     def evaluate(rows: pa.Table, replies: pa.Table) -> pa.Table:

@@ -89,8 +89,8 @@ def find_spans(texts: pa.Array, model: SemiMarkovCrf) -> list[list[tuple[str, in
     for first, after, kind in model.best_labelling(lattice.candidates()):
         start, end, suspect = lattice.starts[first], lattice.ends[after - 1], lattice.text_of(first)
         if not by_pattern[start:end].all():
-            origin = lattice.text_starts[suspect]
-            found[anchored[suspect]].append((KINDS[kind], int(start - origin), int(end - origin), False))
+            bounds = (int(place - lattice.text_starts[suspect]) for place in (start, end))
+            found[anchored[suspect]].append((KINDS[kind], *bounds, False))
     return [sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1:])) for spans in found]
 
 

@@ -95,7 +95,8 @@ _CHARACTERS = {
 }
 
 # What follows a word or a value, by frequency.
-_AFTER = {" ": 30, ", ": 3, ". ": 3, ".\n": 2, "\n": 1, "!! ": 1, "### ": 0.3, " | ": 0.5, ") ": 0.3}
+_AFTER = {" ": 90, ", ": 9, ". ": 9, ".\n": 6, "\n": 3, "!! ": 3, " at ": 2}
+_AFTER |= dict.fromkeys(["### ", "&&& ", "*** ", " | ", ") ", "; ", "? "], 1)
 
 
 def made_up_examples(words: Sequence[str], count: int) -> list[Example]:
@@ -119,8 +120,8 @@ def made_up_examples(words: Sequence[str], count: int) -> list[Example]:
         return chance.choices(list(_AFTER), list(_AFTER.values()))[0]
 
     def filler() -> str:
-        cases = chance.choices([str.lower, str.capitalize, str.upper], [16, 3, 1], k=3)
-        return "".join(case(word()) + after() for case in cases[: chance.choice([0, 2, 3, 3])])
+        cases = chance.choices([str.lower, str.capitalize, str.upper], [16, 3, 1], k=9)
+        return "".join(case(word()) + after() for case in cases[: chance.choice([0, 2, 3, 3, 9])])
 
     examples = []
     for _ in range(count):
@@ -132,7 +133,8 @@ def made_up_examples(words: Sequence[str], count: int) -> list[Example]:
                 value = re.sub(r"\{([^{}]*)\}", field, value)
             value = re.sub("[0-9 .-]+([✓✗])", _check_digit, value)
             if kind:
-                spans.append(Span(kind, len(text) + value.index("«"), len(text) + value.index("»") - 1))
+                opening, closing = (len(text) + value.index(mark) for mark in "«»")
+                spans.append(Span(kind, opening, closing - 1))
             text += re.sub("[«»]", "", value) + after() + filler()
         examples.append((text, spans))
     return examples

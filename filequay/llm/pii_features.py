@@ -7,7 +7,6 @@ them, stays on its line and holds an anchor, so plain prose has no candidates an
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 
@@ -31,6 +30,7 @@ ANCHOR = (
 # Put between texts, so that neither entities nor their contexts reach from one into the next.
 _BETWEEN_TEXTS = "\n" + "\0\n" * CONTEXT_TOKENS
 
+# The class of each code point up to the first kana. All later ones count as letters.
 _SPACE, _SIGN, _LETTER = range(3)
 _CLASS_OF = np.array(
     [_SPACE if c.isspace() else _LETTER if c.isalnum() else _SIGN for c in map(chr, range(0x3042))],
@@ -40,15 +40,14 @@ _CLASS_OF = np.array(
 
 def _describe(token: str) -> tuple[int, ...]:
     """Hashes of a token's coarse shape, fine shape, word and start, and what is counted in it."""
-    digits, size = sum(map(str.isdigit, token)), len(token)
-    if not token.isalnum():
-        coarse = fine = token
+    digits, size, word = sum(map(str.isdigit, token)), len(token), token.lower()
+    if not token.isalnum() or word in ("at", "dot"):
+        coarse = fine = word
     elif digits == size:
         coarse, fine = "9", f"9x{min(size, 20)}"
     else:
         case = "A" if token.isupper() else "Aa" if token.istitle() else "a"
         coarse, fine = ("a9", f"{case}9x{size.bit_length()}") if digits else ("a", case)
-    word = token.lower()
     spellings = (coarse, fine, word, token[:4])
     hashes = [zlib.crc32(spelling.encode()) for spelling in spellings]
     letters = size - digits if token.isalnum() else 0
@@ -56,8 +55,10 @@ def _describe(token: str) -> tuple[int, ...]:
 
 
 def _hash(*parts: np.ndarray | int) -> np.ndarray:
-    arrays = np.broadcast_arrays(*parts)
-    return reduce(lambda hashed, part: scramble(hashed ^ part.astype(np.uint64)), arrays, np.uint64(0))
+    hashed = np.uint64(0)
+    for part in np.broadcast_arrays(*parts):
+        hashed = scramble(hashed ^ part.astype(np.uint64))
+    return hashed
 
 
 class Lattice:
@@ -77,7 +78,8 @@ class Lattice:
         anchors = np.fromiter((match.end() for match in re.finditer(ANCHOR, self.text)), np.int64)
         is_anchor = np.zeros(len(starts), bool)
         is_anchor[np.searchsorted(ends, anchors)] = True
-        seen, places, reach = offsets_of(is_anchor), np.arange(len(starts)), MAX_TOKENS + CONTEXT_TOKENS
+        seen, places = offsets_of(is_anchor), np.arange(len(starts))
+        reach = MAX_TOKENS + CONTEXT_TOKENS
         near = seen.take(places + reach, mode="clip") > seen.take(places - reach + 1, mode="clip")
 
         self.starts, self.ends = starts[near], ends[near]
@@ -141,6 +143,9 @@ class Lattice:
             (np.minimum(digits, 24), letters > 0, checked),
             (size, content),
             (np.minimum(ats, 2), np.minimum(dots, 4), np.clip(words - ats - dots, -1, 3)),
+            (np.minimum(ats, 2), dots > 0),
+            (coarse[first], (last > first) * (2 * coarse[first + 1] + spaced[first + 1])),
+            (coarse[last], (last > first) * (2 * coarse[last - 1] + spaced[last])),
             (opening[first], np.minimum(spaces, 1)),
             (fine[first], left_edge),
             (fine[last], right_edge),

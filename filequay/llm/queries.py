@@ -198,15 +198,17 @@ def top_inner_products(spark: SparkSession, corpus: str) -> DataFrame:
 
 SITE_RULE_MATCHES_SQL = """
 WITH parts AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS p,
-           translate(p.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 ), sites(site, prefix) AS (
     VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'), ('com', '/fr/'),
            ('com', '/de/')
 )
-SELECT page_id, host, p.path AS path, max_by(site || prefix, length(site || prefix)) AS rule
-FROM parts LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(p.path, prefix)
+SELECT page_id, host, path, max_by(site || prefix, length(site || prefix)) AS rule
+FROM parts LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 GROUP BY ALL
 """
 

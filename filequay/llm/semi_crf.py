@@ -33,7 +33,10 @@ class Segments:
 
 @dataclass(frozen=True)
 class SemiMarkovCrf:
-    """``weights`` has a column per kind, a row per known feature, and a row of zeros for others."""
+    """``weights`` has a column per kind and a row per known feature.
+
+    One more row for each column of :attr:`Segments.features` weighs its rare and unseen values.
+    """
 
     features: np.ndarray
     weights: np.ndarray
@@ -41,7 +44,8 @@ class SemiMarkovCrf:
 
     def rows_of(self, features: np.ndarray) -> np.ndarray:
         rows = np.searchsorted(self.features, features)
-        return np.where(self.features.take(rows, mode="clip") == features, rows, len(self.features))
+        rare = len(self.features) + np.arange(features.shape[1])
+        return np.where(self.features.take(rows, mode="clip") == features, rows, rare)
 
     def best_labelling(self, candidates: Iterable[Segments]) -> list[tuple[int, int, int]]:
         """The ``(start, end, kind)`` of the entities in the labelling with the highest score.
@@ -118,7 +122,8 @@ def fit_crf(
     hashes, counts = np.unique(segments.features, return_counts=True)
     in_entities, times = np.unique(segments.features[truth != OUTSIDE], return_counts=True)
     features = np.union1d(hashes[counts >= MIN_FEATURE_COUNT], in_entities[times > 1])
-    model = SemiMarkovCrf(features, np.zeros((len(features) + 1, kinds)), np.zeros((kinds, kinds)))
+    n_rows = len(features) + segments.features.shape[1]
+    model = SemiMarkovCrf(features, np.zeros((n_rows, kinds)), np.zeros((kinds, kinds)))
     all_rows = model.rows_of(segments.features)
     _, firsts, sizes = np.unique(sequences, return_index=True, return_counts=True)
 
@@ -138,11 +143,10 @@ def fit_crf(
         wrong = np.abs(errors).max(axis=1) > 1e-5
         by_feature = np.column_stack(
             [
-                np.bincount(rows[wrong].ravel(), np.repeat(error, rows.shape[1]), len(features) + 1)
+                np.bincount(rows[wrong].ravel(), np.repeat(error, rows.shape[1]), n_rows)
                 for error in errors[wrong].T
             ]
         )
-        by_feature[-1] = 0
         return [
             by_feature / len(batch) + WEIGHT_PENALTY * model.weights,
             moves / len(batch) + WEIGHT_PENALTY * model.transitions,
