@@ -10,9 +10,11 @@ from filequay.loaders.csv_tables import (
     load_csv_tables,
 )
 from filequay.loaders.discovery import load_unknown_layout
+from filequay.loaders.feeds import load_csv_with_quarantine
 from filequay.loaders.report import LoadReport
 from filequay.loaders.strict_files import load_csv_files_strictly
 from filequay.loaders.text_lines import load_new_files, load_xml_lines
+from filequay.loaders.upkeep import compact_table, replay_quarantine, widen_types
 from filequay.operators.audit import with_audit, with_source_file
 from filequay.operators.chunking import select_chunk, split_by_range, split_round_robin
 from filequay.operators.documents import assemble_lines, explode_json_array, explode_json_map
@@ -30,7 +32,7 @@ from filequay.sinks.exports import (
     write_sorted_csv,
     write_xml_lines,
 )
-from filequay.sinks.tables import Table, Warehouse, append_table, overwrite_table
+from filequay.sinks.tables import Table, Warehouse, append_table, open_table, overwrite_table
 from filequay.sources.csv_files import read_csv, read_csv_cells
 from filequay.sources.files import (
     file_manifest,
@@ -51,6 +53,7 @@ __all__ = [
     "append_table",
     "assemble_lines",
     "chunk_paths",
+    "compact_table",
     "counts_by",
     "csv_to_jsonl",
     "csv_to_xml_lines",
@@ -65,11 +68,13 @@ __all__ = [
     "load_csv_part",
     "load_csv_parts",
     "load_csv_tables",
+    "load_csv_with_quarantine",
     "load_json_array",
     "load_json_map",
     "load_new_files",
     "load_unknown_layout",
     "load_xml_lines",
+    "open_table",
     "overwrite_table",
     "preview",
     "read_csv",
@@ -80,6 +85,7 @@ __all__ = [
     "read_xml_lines",
     "reconcile_counts",
     "refresh_json_map",
+    "replay_quarantine",
     "row_count",
     "rows_to_xml",
     "run_ingest",
@@ -89,6 +95,7 @@ __all__ = [
     "split_round_robin",
     "stream_csv",
     "stream_json",
+    "widen_types",
     "with_audit",
     "with_row_number",
     "with_source_file",

@@ -1,4 +1,4 @@
-"""Options that make Spark's CSV and JSON lossless, shared by the readers and the writers.
+"""Options that make Spark's CSV and JSON writers lossless.
 
 By default Spark trims cells, escapes with backslashes, drops NUL characters next to quotes and
 keeps only the milliseconds of a time.

@@ -1,9 +1,12 @@
-"""Splitting one line of CSV.
+"""The one CSV grammar of the library.
 
 A cell holds no quote or comma, or else stands in double quotes with inner ones doubled. Spark's
-own reader guesses at lines that break this form; here they are recognised, to be set aside.
+own reader guesses at text that breaks this form, and guesses differently when it reads a file in
+splits; here such text is recognised, to be refused or set aside.
 """
 
+import uuid
+
 from filequay.functions.sql import literal, matches
 
 # Possessive quantifiers keep matching linear and free of recursion on very long cells.
@@ -11,12 +14,44 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CELL = rf'(?:"({QUOTED_TEXT})"|([^",]*+))'
 RECORD = rf"{CELL}(?:,{CELL})*+"
 
+# The first and the last line of a record that has line breaks in its cells.
+FIRST_LINE = rf'(?:{CELL},)*+"{QUOTED_TEXT}'
+LAST_LINE = rf'{QUOTED_TEXT}"(?:,{CELL})*+'
+
+# Stands in for the commas between cells where LF cannot. Being random, it occurs in no cell.
+_RANDOM_MARK = f"<{uuid.uuid4().hex}>"
+
+
+def has_odd_quotes(text: str) -> str:
+    """Whether a quoted cell opens or closes, but not both, in the text."""
+    quotes = f"""octet_length({text}) - octet_length(replace({text}, '"'))"""
+    return f"""(contains({text}, '"') AND ({quotes}) % 2 = 1)"""
+
+
+def _unquoted(record: str, mark: str) -> str:
+    separated = f"regexp_replace(concat(',', {record}), {literal(',' + CELL)}, '{mark}$1$2')"
+    return f"""split(replace(substr({separated}, {len(mark) + 1}), '""', '"'), '{mark}')"""
 
-def csv_cells(line: str) -> str:
-    """The unquoted cells of a line as an array; null if its quoting is unsound."""
-    # A line holds no LF, so LF can stand in for the commas that separate cells.
-    separated = f"regexp_replace(concat(',', {line}), {literal(',' + CELL)}, '\\n$1$2')"
+
+def csv_cells(record: str) -> str:
+    """The unquoted cells of a record as an array; null if its quoting is unsound."""
     return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {matches(line, RECORD)} THEN split(replace(substr({separated}, 2), '""', '"'), '\\n')
-        END"""
+        WHEN NOT contains({record}, '"') THEN split({record}, ',')
+        WHEN NOT {matches(record, RECORD)} THEN NULL
+        WHEN contains({record}, '\n') THEN {_unquoted(record, _RANDOM_MARK)}
+        ELSE {_unquoted(record, "\n")} END"""
+
+
+def csv_values(record: str) -> str:
+    """Like :func:`csv_cells`, but an empty cell is null unless it stands in quotes."""
+    written = f"regexp_extract_all(concat(',', {record}), {literal(f',({CELL})')}, 1)"
+    value = """IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'),
+                  IF(cell = '', NULL, cell))"""
+    return f"IF({matches(record, RECORD)}, transform({written}, cell -> {value}), NULL)"
+
+
+def csv_records(text: str, line_end: str) -> str:
+    """The records of a whole file as an array: its text, cut at the line ends outside quotes."""
+    body = rf'(?:[^"{line_end[0]}]++|"[^"]*+"?+|(?!{line_end})[^"])*+'
+    pattern = rf"(?!\z)({body})(?:{line_end}|\z)"
+    return f"regexp_extract_all({text}, {literal(pattern)}, 1)"

@@ -5,6 +5,7 @@
 """
 
 import json
+import uuid
 from collections.abc import Mapping
 
 from filequay.functions.cells import is_filled
@@ -38,6 +39,13 @@ _PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}"
 # Valid JSON holds neither of these, so they can end a member's key and its value.
 _KEY_END, _VALUE_END = r"\u0001", r"\u0002"
 
+# The next number value that a parser could respell. A short whole number is safe.
+_SAFE_NUMBER = r"(?:0|-?[1-9][0-9]{0,17})(?![.eE0-9])"
+_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SAFE_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+
+# Encloses a number that passes through the parser as a string. Being random, it is in no text.
+_NUMBER_MARK = f"n{uuid.uuid4().hex}"
+
 
 def _stripped(text: str) -> str:
     return f"btrim({text}, {literal(_SPACE)})"
@@ -59,6 +67,19 @@ def whole_value(text: str, data_type: str) -> str:
     return f"IF({has_no_tail}, {leading_value(text, data_type)}, NULL)"
 
 
+def protect_numbers(text: str) -> str:
+    """JSON with its fragile numbers as marked strings. It is valid exactly if ``text`` is."""
+    marked = f'$1"<{_NUMBER_MARK}$2{_NUMBER_MARK}>"'
+    return f"regexp_replace({text}, {literal(_FRAGILE_NUMBER)}, {literal(marked)})"
+
+
+def restore_numbers(element: str) -> str:
+    """An element parsed from :func:`protect_numbers`, with its numbers as they were written."""
+    marks = literal(f'"?<{_NUMBER_MARK}|{_NUMBER_MARK}>"?')
+    restored = f"regexp_replace({element}, {marks}, '')"
+    return f"IF(contains({element}, '{_NUMBER_MARK}'), {restored}, {element})"
+
+
 def prefix_strings(text: str, letter: str) -> str:
     """Valid JSON with ``letter`` put at the start of every string and key."""
     return f"""regexp_replace({text}, {literal(f'"({_STRING[1:]})')}, '"{letter}$1')"""

@@ -1,21 +1,23 @@
 """File paths as lineage.
 
-A delivery is normally one file. One that is too large for a single writer, or whose name the
-storage cannot hold, is a folder ``file_name=<percent-encoded name>`` of numbered pieces.
+A delivery is normally one file. Spark's tasks cannot name the files they write, so a restored
+delivery is a folder ``file_name=<percent-encoded name>.d`` around one. If it is too large for one
+task, that folder holds a folder ``piece=<number>`` for each stretch of its lines.
 """
 
 import re
 
-PIECE_FOLDER = "file_name="
-_PIECE_FILE = "piece-"
+DELIVERY_COLUMN = "file_name"
+PIECE_COLUMN = "piece"
+PIECE_DIGITS = 9
+
+# With this ending, no delivery's folder has a name that is empty or that Spark passes over.
+FOLDER_ENDING = ".d"
 
 # The endings by which Hadoop takes a file to be compressed.
 COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
-
-def piece_name(number: int) -> str:
-    """The file name of a delivery's piece; names sort as their numbers do."""
-    return f"{_PIECE_FILE}{number:09d}"
+_FIRST_PIECE = f"/{PIECE_COLUMN}={'0' * PIECE_DIGITS}"
 
 
 def escape_glob(path: str) -> str:
@@ -34,25 +36,41 @@ def _last_names(path: str, count: int) -> str:
 
 def is_piece(path: str) -> str:
     """Whether the file is one piece of a larger delivery."""
-    named_so = f"startswith({_last_names(path, 1)}, '{_PIECE_FILE}')"
-    return f"({named_so} AND startswith({_last_names(path, 2)}, '{PIECE_FOLDER}'))"
+    in_piece = f"startswith({_last_names(path, 2)}, '{PIECE_COLUMN}=')"
+    return f"({in_piece} AND startswith({_last_names(path, 3)}, '{DELIVERY_COLUMN}='))"
+
+
+def _is_restored(path: str) -> str:
+    tail = _last_names(path, 2)
+    in_folder = f"startswith({tail}, '{DELIVERY_COLUMN}=') AND contains({tail}, '{FOLDER_ENDING}/')"
+    return f"({in_folder} OR {is_piece(path)})"
 
 
 def is_later_piece(path: str) -> str:
     """Whether the file continues a delivery that another piece starts."""
-    return f"({is_piece(path)} AND NOT endswith({path}, '/{piece_name(0)}'))"
+    return f"({is_piece(path)} AND NOT contains({_last_names(path, 3)}, '{_FIRST_PIECE}/'))"
 
 
 def delivery_path(path: str) -> str:
-    """Where the delivery lies: the file itself, or the folder of its pieces."""
-    return f"IF({is_piece(path)}, regexp_replace({path}, '/[^/]*$', ''), {path})"
+    """Where the delivery lies: its one file, or the folder of its pieces."""
+    return f"IF({is_piece(path)}, regexp_replace({path}, '(/[^/]*){{2}}$', ''), {path})"
+
+
+def delivery_entry(path: str) -> str:
+    """For a :func:`delivery_path`, the file or folder that the landing folder shows for it."""
+    return f"IF({_is_restored(path)}, regexp_replace({path}, '/[^/]*$', ''), {path})"
+
+
+def first_piece(delivery: str) -> str:
+    """Where a delivery in pieces starts."""
+    return delivery + _FIRST_PIECE
 
 
 def delivery_name(path: str) -> str:
     """The base name that the sender gave the delivery."""
-    folder = f"substring_index({_last_names(path, 2)}, '/', 1)"
-    encoded = f"substr({folder}, {len(PIECE_FOLDER) + 1})"
-    return f"IF({is_piece(path)}, {percent_decoded(encoded)}, {_last_names(path, 1)})"
+    inside = f"substring_index({path}, '/{DELIVERY_COLUMN}=', -1)"
+    encoded = f"substring_index({inside}, '{FOLDER_ENDING}/', 1)"
+    return f"IF({_is_restored(path)}, {percent_decoded(encoded)}, {_last_names(path, 1)})"
 
 
 def name_order(path: str) -> str:

@@ -10,13 +10,17 @@ EXTRA_FIELDS = "extra_fields"
 # A table keeps each load in a folder ``load_key=<key>``.
 LOAD_KEY = "load_key"
 
+# A feed's table and its quarantine lie in the folders ``load_outcome=stored`` and ``=rejected``.
+LOAD_OUTCOME = "load_outcome"
+
 # What is kept of a rejected line, as far as it is known.
-REJECTION_COLUMNS = ("line_pos", "line_text", "reject_reason", "reject_column")
+REJECTION_COLUMNS = ("line_pos", "line_text", "reject_reason", "reject_column", "header_names")
 
 # Columns that loaders, or Spark, add to the delivered ones.
 RESERVED_COLUMNS = (
     EXTRA_FIELDS,
     LOAD_KEY,
+    LOAD_OUTCOME,
     *REJECTION_COLUMNS,
     "load_dt",
     "source_path",
@@ -37,7 +41,8 @@ class Field:
 
     ``source`` is the header name or key exactly as delivered and ``column`` its name in the table.
     Its cells must fit ``cell_type`` and are kept as ``stored_type``. ``added_by`` is the id of the
-    run that first met it.
+    run that first met it. With ``keeps_text``, a cell that its stored value does not spell exactly
+    also has its text in ``extra_fields``.
     """
 
     source: str
@@ -45,6 +50,7 @@ class Field:
     cell_type: str = "string"
     stored_type: str = "string"
     added_by: str | None = None
+    keeps_text: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,10 +94,10 @@ def _column_names(names: Sequence[str], taken: Iterable[str]) -> list[str]:
     return [given[i] for i in range(len(names))]
 
 
-def _stored_type(cell_type: str, hint: str | None) -> str:
-    loses_text = hint == "string"
+def _needs_text(cell_type: str, hint: str | None) -> bool:
+    loses_text = hint == "string" and cell_type in ("int", "bigint", "double")
     loses_digits = hint in ("int", "bigint") and cell_type == "double"
-    return "string" if loses_text or loses_digits else cell_type
+    return loses_text or loses_digits
 
 
 def plan_fields(
@@ -102,14 +108,14 @@ def plan_fields(
 ) -> list[Field]:
     """Give each delivered column a legal, unused table column and a type to store it in.
 
-    ``hints`` say what readers will take a column for. It is then kept as text where its inferred
-    type would lose something they need: the zeros of a name like ``007``, or the last digits of a
-    count among fractions.
+    ``hints`` say what readers will take a column for. It is stored under its own type all the same,
+    but cells keep their text aside where that type would lose something the readers need: the zeros
+    of a name like ``007``, or the last digits of a count among fractions.
     """
     pairs = list(types.items() if isinstance(types, Mapping) else types)
     columns = _column_names([name for name, _ in pairs], [*RESERVED_COLUMNS, *taken])
     hints = hints or {}
     return [
-        Field(source, column, cell_type, _stored_type(cell_type, hints.get(source)), added_by)
-        for (source, cell_type), column in zip(pairs, columns)
+        Field(source, column, kind, kind, added_by, _needs_text(kind, hints.get(source)))
+        for (source, kind), column in zip(pairs, columns)
     ]

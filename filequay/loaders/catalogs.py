@@ -23,19 +23,19 @@ _SHAPES = {
 
 
 def _replace(
-    table: Table, documents: DataFrame, shape: str, path: str, skip_invalid: bool
+    table: Table, documents: DataFrame, shape: str, path: str, skip_invalid: bool, comment: str
 ) -> LoadReport:
-    flatten, comment = _SHAPES[shape]
+    flatten, usual_comment = _SHAPES[shape]
     seen = Observation()
     parsed = parse_documents(documents.drop("file_name"), shape, strict=not skip_invalid)
     counted = parsed.observe(seen, F.expr("count_if(content IS NULL) AS invalid"))
     rows = with_audit(flatten(counted), JSON_DOCUMENTS, F.col("source_path"))
-    stored = overwrite_table(rows, table, comment)
+    stored = overwrite_table(rows, table, comment or usual_comment)
     return report(table, path, rows=stored, skipped_documents=seen.get["invalid"])
 
 
 def load_json_array(
-    table: Table, path: str, name_prefix: str = "", skip_invalid: bool = False
+    table: Table, path: str, name_prefix: str = "", skip_invalid: bool = False, comment: str = ""
 ) -> LoadReport:
     """Replace the table by one ``metric`` row per element of the JSON arrays at ``path``.
 
@@ -43,19 +43,23 @@ def load_json_array(
     ``skip_invalid`` passes over it and counts it.
     """
     documents = read_documents(table.spark, path, name_prefix)
-    return _replace(table, documents, JSON_ARRAY, path, skip_invalid)
+    return _replace(table, documents, JSON_ARRAY, path, skip_invalid, comment)
 
 
 def load_json_map(
-    table: Table, path: str, name_prefix: str = "", skip_invalid: bool = False
+    table: Table, path: str, name_prefix: str = "", skip_invalid: bool = False, comment: str = ""
 ) -> LoadReport:
     """Like :func:`load_json_array` for objects of arrays, giving ``level`` and ``field`` rows."""
     documents = read_documents(table.spark, path, name_prefix)
-    return _replace(table, documents, JSON_MAP, path, skip_invalid)
+    return _replace(table, documents, JSON_MAP, path, skip_invalid, comment)
 
 
 def refresh_json_map(
-    table: Table, folder: str, name_prefix: str = "", arrivals: DataFrame | None = None
+    table: Table,
+    folder: str,
+    name_prefix: str = "",
+    arrivals: DataFrame | None = None,
+    comment: str = "",
 ) -> LoadReport:
     """Replace the table by the newest valid release in ``folder``; without one, leave it as it is.
 
@@ -85,7 +89,7 @@ def refresh_json_map(
     if outcome.get["refused"]:
         log.warning("Refused %d releases; see %s", outcome.get["refused"], releases.name)
     if outcome.get["newest"]:
-        return load_json_map(table, outcome.get["newest"])
+        return load_json_map(table, outcome.get["newest"], comment=comment)
     if not table.exists:
-        _replace(table, documents.limit(0), JSON_MAP, folder, skip_invalid=True)
+        _replace(table, documents.limit(0), JSON_MAP, folder, skip_invalid=True, comment=comment)
     return report(table, folder, REFUSED, reason="There is no valid release")

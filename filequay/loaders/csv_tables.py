@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from itertools import takewhile
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,17 +28,17 @@ from filequay.loaders.report import (
 )
 from filequay.operators.audit import CSV_AS_IS, CSV_PARTS, with_audit
 from filequay.operators.storing import UNFIT_MESSAGE, store_leniently, store_strictly
-from filequay.session import run_together, temporary_work
+from filequay.session import materialize, run_together, temporary_work
 from filequay.sinks.tables import Definition, Table, Warehouse
-from filequay.sources.csv_files import infer_fields, read_csv_cells, read_header
+from filequay.sources.csv_files import HEADER_MESSAGE, infer_fields, read_csv_cells, read_header
+from filequay.sources.csv_splits import MALFORMED_MESSAGE
 
 # How a failed job says that the file is at fault, and not the cluster.
 _FAULT_OF_FILE = re.compile(
-    rf"((?<=USER_RAISED_EXCEPTION\] ){UNFIT_MESSAGE}|CSV header does not conform"
-    r"|Number of column in CSV header|Malformed records are detected).*"
+    rf"(?<=USER_RAISED_EXCEPTION\] )({UNFIT_MESSAGE}|{HEADER_MESSAGE}|{MALFORMED_MESSAGE}).*"
 )
 
-_NEW_DELIVERY = {"status": "started"}
+_STARTED = "started"
 
 
 class RefusedSource(ValueError):
@@ -73,7 +72,8 @@ def _audited_rows(
     cells = read_csv_cells(table.spark, path, header)
     if table.exists:
         fields = table.fields
-        lenient = EXTRA_FIELDS in table.definition.schema.names
+        has_hints = any(known.keeps_text for known in fields)
+        lenient = EXTRA_FIELDS in table.definition.schema.names and not has_hints
         expected = [known.source for known in fields]
         if header.names != expected:
             raise RefusedSource(f"The header is {header.names}, but the table expects {expected}")
@@ -100,7 +100,7 @@ def _refusing_faulty_files() -> Iterator[None]:
         fault = _FAULT_OF_FILE.search(str(failure))
         if fault is None:
             raise
-        raise RefusedSource(fault[0]) from failure
+        raise RefusedSource(fault[0].partition(" SQLSTATE")[0]) from failure
 
 
 def load_csv(
@@ -124,15 +124,20 @@ def load_csv_part(
     part_id: int,
     on_rerun: str = "replace",
     settings: CsvSettings = CsvSettings(),
+    alone: bool = False,
 ) -> LoadReport:
     """Load one part into its own partition. A refused part is reported, and keeps the rows it had.
 
-    Only a part that was to create the table raises :class:`RefusedSource`.
+    With ``alone``, all other parts go as soon as this one is known to be sound. Only a part that
+    was to create the table raises :class:`RefusedSource`.
     """
     require_choice("on_rerun", on_rerun, "replace", "append")
     try:
         with temporary_work(table.spark), _refusing_faulty_files():
             rows = _audited_rows(table, path, settings, part_id)
+            if alone and table.warehouse.storage.names(table.location):
+                rows = materialize(rows, "part")
+                table.clear()
             return report(table, path, rows=table.write_load(part_id, rows, on_rerun == "append"))
     except RefusedSource as refusal:
         if not table.exists:
@@ -148,26 +153,33 @@ def load_csv_parts(
 ) -> list[LoadReport]:
     """Load the parts one after another; ``part_id`` is a part's place in ``paths``, from 1.
 
-    A journal notes the start of a delivery and the outcome of each part. ``on_rerun="resume"``
-    continues the last delivery: its finished parts are left alone, and the others replace
-    whatever their partitions hold.
+    A delivery that replaces another never stands beside it: its first sound part takes the place of
+    all earlier ones. A journal notes the start of a delivery and the outcome of each part.
+    ``on_rerun="resume"`` continues the last delivery: its finished parts are left alone, and the
+    others replace whatever their partitions hold.
     """
     require_choice("on_rerun", on_rerun, "replace", "append", "resume")
-    journal, finished = table.journal("parts"), set()
+    journal, finished, supersedes = table.journal("parts"), set(), on_rerun == "replace"
     if on_rerun == "resume":
         on_rerun = "replace"
-        outcomes = takewhile(lambda entry: entry != _NEW_DELIVERY, journal.newest_first())
-        loaded = (entry for entry in outcomes if entry["status"] == LOADED)
-        finished = {(entry["part_id"], entry["source"]) for entry in loaded}
+        for entry in journal.newest_first():
+            if entry["status"] == _STARTED:
+                supersedes = entry["supersedes"]
+                break
+            if entry["status"] == LOADED:
+                finished.add((entry["part_id"], entry["source"]))
     else:
-        journal.append(_NEW_DELIVERY)
+        journal.append({"status": _STARTED, "supersedes": supersedes})
     reports = []
     for part_id, path in enumerate(paths, start=1):
         if (part_id, path) in finished:
             reports.append(report(table, path, SKIPPED))
-        else:
-            reports.append(load_csv_part(table, path, part_id, on_rerun, settings))
-            journal.append({"part_id": part_id, **asdict(reports[-1])})
+            continue
+        alone = supersedes and not finished
+        reports.append(load_csv_part(table, path, part_id, on_rerun, settings, alone))
+        journal.append({"part_id": part_id, **asdict(reports[-1])})
+        if reports[-1].status == LOADED:
+            finished.add((part_id, path))
     return reports
 
 

@@ -4,39 +4,35 @@ from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, VariantType
 
-from filequay.functions.cells import is_blank
+from filequay.functions.paths import delivery_path
 from filequay.functions.sql import literal, quote
 from filequay.layout import Field, plan_fields
-from filequay.loaders.feeds import (
-    CSV_TYPED,
-    JSON_TYPED,
-    FeedFormat,
-    feed_definition,
-    load_feed,
-    shape_lines,
-    store_lines,
-)
+from filequay.loaders.csv_tables import RefusedSource, load_csv
+from filequay.loaders.feeds import CSV_TYPED, feed_definition, load_parsed, shape_lines, store_lines
 from filequay.loaders.report import LoadReport, path_key, report
 from filequay.operators.audit import JSON_FEED, new_run_id
+from filequay.operators.documents import JSON_ARRAY, assemble_lines, parse_documents
+from filequay.operators.file_kinds import (
+    CSV_LINES,
+    CSV_WITH_BREAKS,
+    JSON_DOCUMENT,
+    JSON_LINES,
+    file_kinds,
+)
 from filequay.operators.inference import collect_types, infer_json_types
+from filequay.operators.lookup import lookup_side
+from filequay.operators.numbering import with_row_number
 from filequay.operators.records import IS_RECORD, cell_named, parse_json_lines
-from filequay.session import temporary_work, work_folder
+from filequay.session import materialize, temporary_work, work_folder
 from filequay.sinks.tables import Table
-from filequay.sources.files import read_lines
-
-# The format is told from this many lines; columns and types come from all of them.
-_LINES_TO_TELL_FORMAT = 1_000
-
+from filequay.sources.files import parse_csv_files, read_lines
 
-def detect_format(spark: SparkSession, folder: str) -> FeedFormat:
-    """JSON Lines if most of the first lines open an object, and else CSV."""
-    lines = read_lines(spark, folder).where(f"NOT {is_blank('line_text')}")
-    votes = lines.selectExpr(r"line_text RLIKE '^\\s*\\{'").take(_LINES_TO_TELL_FORMAT)
-    return JSON_TYPED if 2 * sum(vote for (vote,) in votes) > len(votes) else CSV_TYPED
+# A JSON document is parsed as one value by one task, so a larger one is refused.
+MAX_DOCUMENT_BYTES = 2**29
 
 
 def _nested_types(parsed: DataFrame, names: list[str]) -> dict[str, DataType]:
@@ -70,9 +66,24 @@ def _nested_types(parsed: DataFrame, names: list[str]) -> dict[str, DataType]:
     return types
 
 
-def _load_nested_json(table: Table, folder: str) -> LoadReport:
+def _documents_as_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """The lines, with each valid document as one line, or as one per element of its array."""
+    lines = lines.withColumn("delivery", F.expr(delivery_path("source_file")))
+    own = lines.join(documents, "delivery", "left_semi")
+    numbered = with_row_number(own, ["source_file", "split_start", "place"], "line_pos")
+    is_array = "startswith(ltrim(' \\t', document), '[')"
+    arrays = assemble_lines(numbered, ["delivery"]).selectExpr(
+        "delivery", f"IF({is_array}, document, concat('[', document, ']')) AS document"
+    )
+    valid = materialize(parse_documents(arrays, JSON_ARRAY).where("content IS NOT NULL"), "valid")
+    elements = valid.selectExpr("delivery AS source_file", "explode(content) AS line_text")
+    others = lines.join(lookup_side(valid.select("delivery")), "delivery", "left_anti")
+    return others.select(elements.columns).union(elements.fillna("null"))
+
+
+def _load_nested_json(table: Table, folder: str, lines: DataFrame) -> LoadReport:
     run_id = new_run_id()
-    parsed = parse_json_lines(read_lines(table.spark, folder))
+    parsed = parse_json_lines(lines.select("source_file", "line_text"))
     kinds = collect_types(infer_json_types(parsed))
     nested = _nested_types(parsed, [name for name in kinds if kinds[name] in ("struct", "array")])
     fields = plan_fields(dict.fromkeys(kinds, "string"), added_by=run_id)
@@ -86,24 +97,41 @@ def _load_nested_json(table: Table, folder: str) -> LoadReport:
     shaped = texts.withColumns({field.column: converted(field) for field in fields})
     stored_types = dict(shaped.dtypes)
     fields = [replace(field, stored_type=stored_types[field.column]) for field in fields]
-    table.define(feed_definition(shaped, fields, "JSON records under their inferred types."))
+    table.define(feed_definition(table, shaped, fields, "JSON records under their inferred types."))
     stored, rejected = store_lines(table, path_key(table, folder), shaped, JSON_FEED, run_id)
     return report(table, folder, rows=stored, rejected_lines=rejected)
 
 
 def load_unknown_layout(table: Table, folder: str) -> LoadReport:
-    """Create a table from CSV or JSON Lines files, with every column under its inferred type.
+    """Create a table from CSV or JSON files, with every column under its inferred type.
+
+    Each file's format is told from all its lines. CSV columns are those of all headers together.
+    JSON may be lines, or documents that hold an object or an array of them; objects and arrays
+    become structs and arrays at any depth. Broken lines go to ``<name>_rejected``.
 
-    CSV columns are those of all headers together. JSON objects and arrays become structs and
-    arrays at any depth. Broken lines go to ``<name>_rejected``.
+    :class:`RefusedSource` is raised for a folder with records of both CSV and JSON. CSV with line
+    breaks in cells cannot be judged line by line, so it is loaded or refused as by ``load_csv``.
     """
     if table.exists:
         raise ValueError(f"{table.full_name} already has a layout")
-    feed = detect_format(table.spark, folder)
-    if feed is not JSON_TYPED:
-        return load_feed(table, folder, feed)
     with temporary_work(table.spark):
-        return _load_nested_json(table, folder)
+        lines = read_lines(table.spark, folder).withColumn("place", F.monotonically_increasing_id())
+        as_csv = parse_csv_files(lines)
+        files = lookup_side(file_kinds(as_csv))
+        largest = dict(files.groupBy("kind").agg(F.expr("max(struct(bytes, delivery))")).collect())
+        json_kinds = largest.keys() & {JSON_LINES, JSON_DOCUMENT}
+        if json_kinds and largest.keys() & {CSV_LINES, CSV_WITH_BREAKS}:
+            found = sorted(f"{file.delivery} is {kind}" for kind, file in largest.items() if kind)
+            raise RefusedSource(f"The folder mixes formats: {'; '.join(found)}")
+        if CSV_WITH_BREAKS in largest:
+            return load_csv(table, folder)
+        if not json_kinds:
+            return load_parsed(table, folder, as_csv.drop("place"), CSV_TYPED)
+        if document := largest.get(JSON_DOCUMENT):
+            if document.bytes > MAX_DOCUMENT_BYTES:
+                raise RefusedSource(f"{document.delivery} is too large for one JSON document")
+            lines = _documents_as_lines(lines, files.where(F.col("kind") == JSON_DOCUMENT))
+        return _load_nested_json(table, folder, lines)
 
 
 def _with_members(path: list[str], data_type: DataType) -> Iterator[tuple[list[str], DataType]]:

@@ -6,12 +6,12 @@ Batch loads and streams share these steps.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filequay.functions.cells import CELL_TYPES
 from filequay.functions.sql import literal_array
-from filequay.layout import EXTRA_FIELDS, REJECTION_COLUMNS, Field, plan_fields
+from filequay.layout import EXTRA_FIELDS, LOAD_OUTCOME, REJECTION_COLUMNS, Field, plan_fields
 from filequay.loaders.report import LoadReport, path_key, report
 from filequay.operators.audit import CSV_FEED, JSON_FEED, new_run_id, with_audit
 from filequay.operators.inference import (
@@ -20,22 +20,18 @@ from filequay.operators.inference import (
     infer_json_keys,
     infer_json_types,
 )
-from filequay.operators.records import (
-    IS_BROKEN,
-    IS_RECORD,
-    parse_csv_files,
-    parse_csv_lines,
-    parse_json_lines,
-)
+from filequay.operators.records import IS_BROKEN, IS_RECORD, parse_csv_lines, parse_json_lines
 from filequay.operators.storing import store_records
 from filequay.session import temporary_work
 from filequay.sinks.tables import Definition, Table
-from filequay.sources.files import read_lines
+from filequay.sources.files import parse_csv_files, read_lines
 
 BROKEN_LINE = "broken_line"
 UNFIT_CELL = "unfit_cell"
 MISSING_KEY = "missing_key"
 
+_STORED, _REJECTED = "stored", "rejected"
+
 
 @dataclass(frozen=True)
 class FeedFormat:
@@ -88,25 +84,31 @@ def stamp_lines(df: DataFrame, mode: str, run_id: str) -> DataFrame:
     return with_audit(df, mode, F.col("source_file"), "source_file", run_id)
 
 
-def feed_definition(shaped: DataFrame, fields: Sequence[Field], comment: str) -> Definition:
-    """The definition of the table that :func:`store_lines` fills from shaped lines."""
-    records = shaped.drop(*REJECTION_COLUMNS)
-    return Definition(stamp_lines(records, "", "").schema, comment, fields)
+def feed_definition(
+    table: Table, shaped: DataFrame, fields: Sequence[Field], comment: str
+) -> Definition:
+    """The definition of a table that :func:`store_lines` fills from shaped lines."""
+    records = shaped.drop(*(name for name in REJECTION_COLUMNS if name != "line_pos"))
+    folder = f"{table.name}/{LOAD_OUTCOME}={_STORED}"
+    return Definition(stamp_lines(records, "", "").schema, comment, fields, folder=folder)
 
 
 def _quarantine(table: Table, lines: DataFrame, mode: str, run_id: str) -> tuple[Table, DataFrame]:
     """The table's companion ``<name>_rejected``, and the lines in its columns."""
     columns = [name for name in REJECTION_COLUMNS if name in lines.columns]
     rows = stamp_lines(lines.select(*columns, "source_file"), mode, run_id)
-    quarantine = table.companion("rejected")
-    quarantine.ensure(Definition(rows.schema, f"Lines kept out of {table.name}, with the reason."))
+    quarantine = table.companion(_REJECTED)
+    comment = f"Lines kept out of {table.name}, with the reason."
+    folder = table.definition.folder and f"{table.name}/{LOAD_OUTCOME}={_REJECTED}"
+    quarantine.ensure(Definition(rows.schema, comment, folder=folder))
     return quarantine, rows
 
 
-def set_aside(table: Table, key: str, rejected: DataFrame, mode: str, run_id: str) -> int:
-    """Write faulty lines as one load of ``<name>_rejected``; returns their number."""
+def set_aside(table: Table, key: str, rejected: DataFrame, mode: str, run_id: str) -> None:
+    """Write as one load of ``<name>_rejected`` the faulty lines that it does not hold yet."""
     quarantine, rows = _quarantine(table, rejected, mode, run_id)
-    return quarantine.write_load(key, rows)
+    line = ["source_file", "line_pos", "line_text"]
+    quarantine.write_load(key, rows.join(quarantine.read(without_load=key), line, "left_anti"))
 
 
 def store_lines(
@@ -114,22 +116,14 @@ def store_lines(
 ) -> tuple[int, int]:
     """Store shaped lines as one load; returns the number of records and of rejected lines.
 
-    One write sorts the lines into a folder for each table, so none is cached or parsed twice.
+    One write puts each line into its own table's folder, so none is cached, moved or parsed twice.
     """
     quarantine, _ = _quarantine(table, shaped, mode, run_id)
-    routing = {
-        "line_text": F.expr("IF(reject_reason IS NULL, NULL, line_text)"),
-        "__rejected": F.expr("reject_reason IS NOT NULL"),
-    }
-    seen = Observation()
-    rows = stamp_lines(shaped.withColumns(routing), mode, run_id).observe(
-        seen, F.expr("count_if(NOT __rejected) AS stored"), F.expr("count_if(__rejected) AS aside")
-    )
-    with table.warehouse.storage.staging_folder(table.location) as staging:
-        rows.write.partitionBy("__rejected").parquet(staging)
-        quarantine.adopt_load(key, f"{staging}/__rejected=true")
-        table.adopt_load(key, f"{staging}/__rejected=false")
-    return seen.get["stored"], seen.get["aside"]
+    evidence = [name for name in ("line_text", "header_names") if name in shaped.columns]
+    routing = {name: F.expr(f"IF(reject_reason IS NULL, NULL, {name})") for name in evidence}
+    routing[LOAD_OUTCOME] = F.expr(f"IF(reject_reason IS NULL, '{_STORED}', '{_REJECTED}')")
+    rows = stamp_lines(shaped.withColumns(routing), mode, run_id)
+    return table.write_shared_load(key, rows, quarantine)
 
 
 def load_feed(
@@ -139,42 +133,59 @@ def load_feed(
 
     A new table takes the declared ``types``, or else the columns inferred from all records.
     """
-    run_id, key, fields = new_run_id(), path_key(table, folder), table.fields
     with temporary_work(table.spark):
-        parsed = feed.parse(read_lines(table.spark, folder))
-        if not table.exists:
-            fields = plan_fields(types) if types else feed.find_fields(parsed, run_id=run_id)
-        shaped = shape_lines(parsed, fields, feed.keep_empty)
-        table.ensure(feed_definition(shaped, fields, "Records of a feed, with their source files."))
-        stored, rejected = store_lines(table, key, shaped, feed.ingest_mode, run_id)
+        return load_parsed(table, folder, feed.parse(read_lines(table.spark, folder)), feed, types)
+
+
+def load_parsed(
+    table: Table,
+    folder: str,
+    parsed: DataFrame,
+    feed: FeedFormat,
+    types: Mapping[str, str] | None = None,
+) -> LoadReport:
+    """:func:`load_feed` for a folder whose lines are parsed already."""
+    run_id, key, fields = new_run_id(), path_key(table, folder), table.fields
+    if not table.exists:
+        fields = plan_fields(types) if types else feed.find_fields(parsed, run_id=run_id)
+    shaped = shape_lines(parsed, fields, feed.keep_empty)
+    comment = "Records of a feed, with their source files."
+    table.ensure(feed_definition(table, shaped, fields, comment))
+    stored, rejected = store_lines(table, key, shaped, feed.ingest_mode, run_id)
     return report(table, folder, rows=stored, rejected_lines=rejected)
 
 
-def first_unfit_column(fields: Sequence[Field]) -> str:
-    """On lines shaped with ``names AS __names``: the first unfit field in header order, or null."""
+def check_types(parsed: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`shape_lines` for CSV, where an unfit cell rejects its line too.
+
+    ``reject_column`` is the first unfit one, and ``header_names`` lets the line be read again.
+    """
     known = literal_array(field.source for field in fields)
     unfit = f"array_intersect(map_keys({EXTRA_FIELDS}), {known})"
-    return f"get(array_intersect(__names, {unfit}), 0)"
+    reason = f"IF(reject_column IS NULL, reject_reason, '{UNFIT_CELL}')"
+    return (
+        shape_lines(parsed, fields, keep=["line_pos", "names AS header_names", *keep])
+        .withColumn("reject_column", F.expr(f"get(array_intersect(header_names, {unfit}), 0)"))
+        .withColumn("reject_reason", F.expr(reason))
+    )
 
 
 def load_csv_with_quarantine(
-    table: Table, lines: DataFrame, types: Mapping[str, str], key: str = "all"
+    table: Table,
+    lines: DataFrame,
+    types: Mapping[str, str],
+    key: str = "all",
+    run_id: str | None = None,
 ) -> LoadReport:
-    """Load the CSV lines that fit the declared ``types`` as load ``key``, and quarantine the rest.
+    """Load the CSV lines that fit the table's types as load ``key``, and quarantine the rest.
 
-    ``lines`` have ``source_file``, ``line_pos`` and ``line_text``. Each non-blank line after a
-    header ends up in exactly one of the two tables. The quarantine gives the ``reject_reason``
-    and, for an unfit cell, its ``reject_column``.
+    A new table takes the declared ``types``. ``lines`` have ``source_file``, ``line_pos`` and
+    ``line_text``. Each non-blank line after a header ends up in exactly one of the two tables.
     """
-    fields = plan_fields(types)
-    reason = f"IF(reject_column IS NULL, reject_reason, '{UNFIT_CELL}')"
+    fields = table.fields or plan_fields(types)
     with temporary_work(table.spark):
-        shaped = (
-            shape_lines(parse_csv_lines(lines), fields, keep=["line_pos", "names AS __names"])
-            .withColumn("reject_column", F.expr(first_unfit_column(fields)))
-            .withColumn("reject_reason", F.expr(reason))
-            .drop("__names")
-        )
-        table.ensure(feed_definition(shaped, fields, "CSV records that fit their declared types."))
-        stored, rejected = store_lines(table, key, shaped, CSV_FEED, new_run_id())
+        shaped = check_types(parse_csv_lines(lines), fields)
+        comment = "CSV records that fit their declared types."
+        table.ensure(feed_definition(table, shaped, fields, comment))
+        stored, rejected = store_lines(table, key, shaped, CSV_FEED, run_id or new_run_id())
     return report(table, key, rows=stored, rejected_lines=rejected)

@@ -1,14 +1,15 @@
 """Merging revised records into a stored table by key.
 
-The table is partitioned by something that follows from the key, such as the year of a period.
-A merge rewrites only the partitions that its changes fall into, and only once it has computed all
-of them, so a merge that fails leaves the table as it was.
+The table is partitioned by something that follows from the key, such as the month of a period.
+A merge rewrites only the partitions in which a row really changes. It writes them beside those in
+use and then switches to all of them at once, so a merge that fails leaves the table as it was.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filequay.functions.sql import quote
 from filequay.layout import KeyedLayout
@@ -17,6 +18,7 @@ from filequay.loaders.report import LoadReport, report
 from filequay.operators.audit import JSON_FEED, new_run_id
 from filequay.operators.lookup import broadcast_if_small, row_bytes
 from filequay.operators.records import IS_BROKEN, IS_RECORD, typed_records
+from filequay.operators.reports import diff_rows
 from filequay.operators.series import latest_per_key
 from filequay.session import materialize, temporary_work
 from filequay.sinks.tables import Definition, Table
@@ -29,6 +31,11 @@ def with_partition(df: DataFrame, layout: KeyedLayout) -> DataFrame:
     return df.withColumn(layout.partition_by, F.expr(layout.partition_value))
 
 
+def define_merged(table: Table, schema: StructType, layout: KeyedLayout, comment: str) -> None:
+    """Create an empty table for :func:`merge_into`."""
+    table.define(Definition(schema, comment, partition_by=layout.partition_by, versions={}))
+
+
 def newest_changes(
     table: Table, parsed: DataFrame, layout: KeyedLayout, key: str, mode: str, run_id: str
 ) -> tuple[DataFrame, int]:
@@ -47,23 +54,19 @@ def newest_changes(
         .withColumn("__alone", F.expr("IF(reject_reason IS NULL, NULL, line_pos)"))
     )
     # A rejected line is a group of its own, so that one pass over the lines yields both results.
-    newest = materialize(latest_per_key(lines, [*layout.keys, "__alone"], NEWEST_LAST), "changes")
-    rejected = set_aside(table, key, newest.where("reject_reason IS NOT NULL"), mode, run_id)
+    seen = Observation()
+    newest = latest_per_key(lines, [*layout.keys, "__alone"], NEWEST_LAST)
+    newest = materialize(newest.observe(seen, F.expr("count(reject_reason) AS lines")), "changes")
+    set_aside(table, key, newest.where("reject_reason IS NOT NULL"), mode, run_id)
     records = newest.where("reject_reason IS NULL").select(*map(quote, layout.types), *keep)
-    return with_partition(records, layout), rejected
+    return with_partition(records, layout), seen.get["lines"]
 
 
 def _require_all_partitions(table: Table) -> None:
-    """Refuse to build on a table that has lost a partition since the last merge began.
-
-    Spark replaces a partition by a delete and a rename, and a crash can fall between the two.
-    """
-    journal, present = table.journal("partitions"), table.warehouse.storage.names(table.location)
-    known = (journal.latest() or {"folders": []})["folders"]
-    if lost := sorted(set(known) - set(present)):
+    """Refuse to build on a table whose files were removed; Spark would read them as no rows."""
+    column, present = table.definition.partition_by, table.warehouse.storage.names(table.location)
+    if lost := sorted({f"{column}={value}" for value in table.definition.versions} - set(present)):
         raise RuntimeError(f"{table.full_name} has lost {lost}; restore them before merging")
-    if present != known:
-        journal.append({"folders": present})
 
 
 def merge_into(
@@ -74,9 +77,8 @@ def merge_into(
 ) -> int:
     """Replace the stored rows that share a key with ``changes``; returns the number of changes.
 
-    ``resolve(stored rows with such keys, changes)`` gives the rows that take their place. If the
-    changed keys are few they are broadcast, and the other stored rows are copied without a shuffle.
-    ``changes`` is read several times.
+    ``resolve(stored rows with such keys, changes)`` gives the rows that take their place. The
+    changed keys are broadcast if they are few. ``changes`` is read several times.
     """
     _require_all_partitions(table)
     keys, partition = list(keys), table.definition.partition_by
@@ -84,23 +86,27 @@ def merge_into(
     rows, key_bytes, partitions = changes.selectExpr(
         "count(*)", f"sum({row_bytes(changed_keys.schema)})", f"collect_set({quote(partition)})"
     ).first()
-    if rows:
-        changed_keys = broadcast_if_small(changed_keys, key_bytes)
-        stored = table.read().where(F.col(partition).isin(partitions))
-        untouched = stored.join(changed_keys, keys, "left_anti")
-        contested = stored.join(changed_keys, keys, "left_semi")
-        table.replace_partitions(untouched.unionByName(resolve(contested, changes)))
+    if not rows:
+        return 0
+    changed_keys, stored = broadcast_if_small(changed_keys, key_bytes), table.read()
+    with temporary_work(table.spark):
+        nearby = stored.where(F.col(partition).isin(partitions))
+        contested = materialize(nearby.join(changed_keys, keys, "left_semi"), "contested")
+        resolved = materialize(resolve(contested, changes), "resolved")
+        (altered,) = diff_rows(contested, resolved).select(F.collect_set(partition)).first()
+        if altered:
+            merged = stored.join(changed_keys, keys, "left_anti").unionByName(resolved)
+            table.replace_partitions(merged.where(F.col(partition).isin(altered)))
     return rows
 
 
 def store_history(table: Table, history: DataFrame, layout: KeyedLayout) -> None:
     """Create a table for :func:`merge_revisions` from typed records, all marked ``kept``."""
-    if table.warehouse.storage.names(table.location):
+    if table.exists and table.definition.versions != {}:
         raise ValueError(f"{table.full_name} already holds a history")
     marked = history.selectExpr("*", "'kept' AS merge_action", "string(NULL) AS source_file")
     rows = with_partition(marked, layout)
-    comment = "A series with the revisions of its feed merged in."
-    table.define(Definition(rows.schema, comment, partition_by=layout.partition_by))
+    define_merged(table, rows.schema, layout, "A series with the revisions of its feed merged in.")
     table.replace_partitions(rows)
 
 
@@ -108,13 +114,22 @@ def merge_revisions(table: Table, parsed: DataFrame, layout: KeyedLayout) -> Loa
     """Let the newest of the parsed lines for each key replace all stored rows of that key.
 
     Its ``merge_action`` is ``updated``, or ``inserted`` if the key is new. Other rows stay.
+    Merging the same lines again rewrites no partition and sets nothing more aside.
     """
     run_id, keys = new_run_id(), list(layout.keys)
+    row = F.struct(*map(quote, layout.types), "source_file")
 
     def resolve(stored: DataFrame, winners: DataFrame) -> DataFrame:
-        known = stored.select(*keys).distinct().selectExpr("*", "'updated' AS merge_action")
-        marked = winners.drop(*NEWEST_LAST).join(known, keys, "left")
-        return marked.fillna({"merge_action": "inserted"})
+        known = stored.groupBy(*keys).agg(
+            F.max(row).alias("__row"), F.max("merge_action").alias("__action")
+        )
+        action = (
+            F.when(F.col("__action").isNull(), "inserted")
+            .when(row.eqNullSafe(F.col("__row")), F.col("__action"))
+            .otherwise("updated")
+        )
+        marked = winners.join(known, keys, "left").withColumn("merge_action", action)
+        return marked.drop(*NEWEST_LAST, "__row", "__action")
 
     with temporary_work(table.spark):
         changes, rejected = newest_changes(table, parsed, layout, run_id, JSON_FEED, run_id)

@@ -16,10 +16,10 @@ from filequay.operators.audit import CSV_PARTS, with_audit
 from filequay.operators.inference import collect_types, infer_csv_line_types
 from filequay.operators.lookup import lookup_side
 from filequay.operators.numbering import with_row_number
-from filequay.operators.records import IS_RECORD, parse_csv_files
+from filequay.operators.records import IS_RECORD
 from filequay.operators.storing import store_records
 from filequay.sinks.tables import Definition, Table
-from filequay.sources.files import arrival_times, read_lines
+from filequay.sources.files import arrival_times, parse_csv_files, read_lines
 
 
 def _fields_of(file_lines: DataFrame) -> list[Field]:

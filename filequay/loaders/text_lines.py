@@ -16,18 +16,24 @@ from filequay.sources.files import file_manifest, read_lines
 # New files are loaded in groups of at most this many, since a scan must be given their paths.
 FILES_PER_LOAD = 20_000
 
-_COMMENT = "XML lines as delivered, unparsed, with audit columns."
+XML_COMMENT = "XML lines as delivered, unparsed, with audit columns."
 
 
-def _audited_lines(table: Table, paths: str | Sequence[str], run_id: str) -> DataFrame:
+def _audited_lines(
+    table: Table, paths: str | Sequence[str], run_id: str, comment: str
+) -> DataFrame:
     lines = read_lines(table.spark, paths, "xml").select("xml", "source_file")
     rows = with_audit(lines, XML_LINES, F.col("source_file"), "source_file", run_id)
-    table.ensure(Definition(rows.schema, _COMMENT))
+    table.ensure(Definition(rows.schema, comment))
     return rows
 
 
 def load_xml_lines(
-    table: Table, path: str, on_rerun: str = "replace", run_id: str | None = None
+    table: Table,
+    path: str,
+    on_rerun: str = "replace",
+    run_id: str | None = None,
+    comment: str = XML_COMMENT,
 ) -> LoadReport:
     """Store every line at ``path`` in the column ``xml``, blank and broken ones too.
 
@@ -35,13 +41,17 @@ def load_xml_lines(
     run id.
     """
     require_choice("on_rerun", on_rerun, "replace", "append")
-    rows = _audited_lines(table, path, run_id or new_run_id())
+    rows = _audited_lines(table, path, run_id or new_run_id(), comment)
     stored = table.write_load(path_key(table, path), rows, on_rerun == "append")
     return report(table, path, rows=stored)
 
 
 def load_new_files(
-    table: Table, folder: str, run_id: str | None = None, files_per_load: int = FILES_PER_LOAD
+    table: Table,
+    folder: str,
+    run_id: str | None = None,
+    files_per_load: int = FILES_PER_LOAD,
+    comment: str = XML_COMMENT,
 ) -> DataFrame:
     """Store the lines of the files in ``folder`` that no earlier run loaded; others are not opened.
 
@@ -54,7 +64,7 @@ def load_new_files(
     manifest = file_manifest(table.spark, folder)
     known.ensure(Definition(manifest.schema, f"The files whose lines {table.name} holds."))
     if not table.exists:
-        _audited_lines(table, folder, run_id)
+        _audited_lines(table, folder, run_id, comment)
 
     next_key = len(journal) + 1
     loaded = known.read(without_load=str(next_key)).selectExpr("file_path", "true AS known")
@@ -69,7 +79,7 @@ def load_new_files(
     groups = math.ceil(found.get["new_files"] / files_per_load)
     for key, files in enumerate(_in_groups(new_files, groups), start=next_key):
         paths = [row.file_path for row in files.select("file_path").collect()]
-        stored = table.write_load(key, _audited_lines(table, paths, run_id))
+        stored = table.write_load(key, _audited_lines(table, paths, run_id, comment))
         known.write_load(key, files)
         journal.append({"run_id": run_id, "files": len(paths), "rows": stored})
         report(table, folder, rows=stored)

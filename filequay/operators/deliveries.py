@@ -107,11 +107,10 @@ def account_for_lines(
     """Per delivery: its lines, and how many were header, blank, stored or broken.
 
     The files and the two tables are counted apart, so the figures add up only if the load lost and
-    doubled nothing. The header that a later piece repeats is no line of the delivery.
+    doubled nothing.
     """
     blank = f"int({is_blank('line_text')})"
-    header = int(has_header)
-    repeated = f"{header} * int({is_later_piece('source_file')})"
+    header = f"int({has_header} AND NOT {is_later_piece('source_file')})"
     landed = (
         lines.selectExpr("*", f"{blank} AS blank", "monotonically_increasing_id() AS line_pos")
         .groupBy("source_file")
@@ -122,8 +121,8 @@ def account_for_lines(
         )
         .selectExpr(
             "source_file",
-            f"lines - {repeated} AS line_count",
-            f"{header} - {repeated} AS header_lines",
+            "lines AS line_count",
+            f"{header} AS header_lines",
             f"blanks - {header} * first_is_blank AS blank_lines",
         )
     )

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filequay.functions.json_text import leading_value, prefix_strings, whole_value
+from filequay.functions.json_text import (
+    leading_value,
+    prefix_strings,
+    protect_numbers,
+    restore_numbers,
+    whole_value,
+)
 from filequay.functions.sql import literal, quote
 from filequay.operators.numbering import with_row_number
 from filequay.operators.records import computed_once
@@ -59,10 +65,14 @@ def parse_documents(
     """Replace a JSON text by ``content``, which is null unless the text has exactly that shape.
 
     With ``strict``, such a text fails the job instead. Line ends are dropped first, so a document
-    may be wrapped at any place.
+    may be wrapped at any place. Numbers keep their spelling at any depth.
     """
-    unwrapped = df.withColumn(column, F.expr(_unwrapped(quote(column))))
-    content = whole_value(quote(column), shape)
+    unwrapped = df.withColumn(column, F.expr(protect_numbers(_unwrapped(quote(column)))))
+    restored = "transform({}, element -> " + restore_numbers("element") + ")"
+    parsed = whole_value(quote(column), shape)
+    content = restored.format(parsed)
+    if shape == JSON_MAP:
+        content = f"transform_values({parsed}, (key, elements) -> {restored.format('elements')})"
     if strict:
         content = f"coalesce({content}, raise_error('A document is not a JSON {shape}'))"
     return computed_once(unwrapped, content=content).drop(column)

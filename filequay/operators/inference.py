@@ -42,6 +42,12 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     return masks.selectExpr("column_name", "place", _INFERRED_TYPE)
 
 
+def column_types(columns: Sequence[str]) -> str:
+    """An aggregate for the inferred types of text columns, to be observed during another pass."""
+    masks = ", ".join(f"bit_and({fit_mask(quote(name))})" for name in columns)
+    return f"transform(CAST(array({masks}) AS ARRAY<INT>), mask -> {narrowest_type('mask')})"
+
+
 def _named_cells(parsed: DataFrame, texts: str) -> DataFrame:
     """One row per line and name, with the ``cell`` that counts under that name."""
     return (

@@ -21,10 +21,22 @@ def row_bytes(schema: StructType) -> str:
     return " + ".join([f"{8 * (len(schema) + 1)}L", *texts])
 
 
+def _fits_broadcast(df: DataFrame, measured_bytes: int) -> bool:
+    limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return measured_bytes <= int(limit)
+
+
 def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark ``df`` for a broadcast join if its measured size allows, and else for a shuffle join."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return df.hint("broadcast" if measured_bytes <= limit else "merge")
+    return df.hint("broadcast" if _fits_broadcast(df, measured_bytes) else "merge")
+
+
+def measured_side(df: DataFrame) -> tuple[DataFrame, bool]:
+    """:func:`lookup_side`, and whether it is broadcast, which keeps the other side's order."""
+    size = Observation()
+    measured = df.observe(size, F.expr(f"coalesce(sum({row_bytes(df.schema)}), 0) AS bytes"))
+    stored = materialize(measured, "lookup")
+    return broadcast_if_small(stored, size.get["bytes"]), _fits_broadcast(df, size.get["bytes"])
 
 
 def lookup_side(df: DataFrame) -> DataFrame:
@@ -33,6 +45,4 @@ def lookup_side(df: DataFrame) -> DataFrame:
     A larger side is joined by shuffle. Being a plain scan by then, it lets adaptive execution
     split a hot key of the other side, which Spark will not do next to an aggregation.
     """
-    size = Observation()
-    measured = df.observe(size, F.expr(f"coalesce(sum({row_bytes(df.schema)}), 0) AS bytes"))
-    return broadcast_if_small(materialize(measured, "lookup"), size.get["bytes"])
+    return measured_side(df)[0]

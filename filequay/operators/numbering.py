@@ -44,6 +44,26 @@ def with_row_number(df: DataFrame, order_by: Keys | None = None, column: str = "
     return _number_stretches(with_file_stretch(df), FILE_ORDER, df.columns, column)
 
 
+def with_neighbour(numbered: DataFrame, value: Column, step: int, column: str) -> DataFrame:
+    """Add ``value`` of the row whose ``rn`` is ``step`` higher; null at the ends."""
+    others = numbered.select((F.col("rn") - step).alias("rn"), value.alias(column))
+    return numbered.join(others, "rn", "left")
+
+
+def with_rank(df: DataFrame, keys: Sequence[str], value: str, column: str = "rank") -> DataFrame:
+    """Add 1 plus the number of rows with the same keys and a higher value; null if any is null.
+
+    Unlike a window, this spreads a huge group over many tasks. ``df`` is read more than once.
+    """
+    own = [*keys, value]
+    numbered = with_row_number(df.select(own).dropna(), [*keys, F.desc(value)])
+    firsts = numbered.groupBy(own).agg(F.min("rn").alias("rn"))
+    starts = lookup_side(numbered.groupBy(*keys).agg(F.min("rn").alias("__start")))
+    rank = (F.col("rn") - F.col("__start") + 1).alias(column)
+    ranks = lookup_side(firsts.join(starts, list(keys)).select(*own, rank))
+    return df.join(ranks, own, "left").select(*map(quote, df.columns), column)
+
+
 def with_file_stretch(scan: DataFrame) -> DataFrame:
     """Add ``__stretch``, the file and split of a row, and ``__id``, which counts up inside it."""
     pin_file_splits(scan.sparkSession)

@@ -80,15 +80,17 @@ def csv_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_csv_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Parse ``line_text`` as CSV under the header of the line's own ``source_file``.
+def parse_csv_lines(
+    lines: DataFrame, headers: DataFrame | None = None, file: str = "source_file"
+) -> DataFrame:
+    """Parse ``line_text`` as CSV under the header of the line's own ``file``.
 
     A record is a non-blank later line with sound quoting and one cell per header name. Headers
     are joined to the lines, so a file of any size is parsed by many tasks.
     """
     if headers is None:
         headers = lookup_side(csv_headers(lines))
-    split = lines.join(headers, "source_file").withColumn("__cells", F.expr(csv_cells("line_text")))
+    split = lines.join(headers, file).withColumn("__cells", F.expr(csv_cells("line_text")))
     return computed_once(
         split,
         kind=f"""CASE WHEN line_pos = header_pos THEN 'header'
@@ -98,16 +100,6 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataF
     ).drop("__cells", "header_pos")
 
 
-def parse_csv_files(lines: DataFrame) -> DataFrame:
-    """:func:`parse_csv_lines` for lines read from files, which carry no position.
-
-    The header is the line that a scan meets first in the split at the start of its file.
-    """
-    ordered = lines.selectExpr("*", "monotonically_increasing_id() AS line_pos")
-    headers = lookup_side(csv_headers(ordered.where("split_start = 0")))
-    return parse_csv_lines(ordered, headers).drop("line_pos")
-
-
 def cell_named(name: str) -> str:
     """The cell under ``name``, itself an expression; null if the record has no such name."""
     return f"get(cells, CAST(array_position(names, {name}) AS INT) - 1)"

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from filequay.functions.cells import typed_value
 from filequay.functions.sql import literal_array, quote
+from filequay.operators.lookup import lookup_side
 from filequay.operators.records import computed_once
+from filequay.session import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -21,6 +23,42 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return winners.select(*map(quote, df.columns))
 
 
+def settle_keys(df: DataFrame, keys: Sequence[str], position: str) -> tuple[DataFrame, DataFrame]:
+    """One row per key with its ``record_count``, and the rows set aside with a ``reject_reason``.
+
+    The row with the greatest ``position`` stands for its key. Rows without a position must all be
+    equal, or else all are a ``conflict``. A row with a null in its key has a ``missing_key``.
+    """
+    row = F.struct(position, *(quote(name) for name in df.columns if name not in (*keys, position)))
+    has_key = " AND ".join(f"{quote(name)} IS NOT NULL" for name in keys)
+    is_settled = F.max(position).isNotNull() | F.min(row).eqNullSafe(F.max(row))
+    figures = F.max(row).alias("__last"), F.expr("count(*) record_count"), is_settled.alias("__ok")
+    groups = materialize(df.groupBy(*keys).agg(*figures), "keys").where(has_key)
+    conflicts = lookup_side(groups.where("NOT __ok").selectExpr(*keys, "'conflict' reject_reason"))
+    reason = F.expr(f"IF({has_key}, reject_reason, 'missing_key')")
+    judged = df.join(conflicts, list(keys), "left").withColumn("reject_reason", reason)
+    settled = groups.where("__ok").select(*keys, "__last.*", "record_count")
+    return settled, judged.where("reject_reason IS NOT NULL")
+
+
+def with_year_trend(df: DataFrame, key: str, month: str, value: str) -> DataFrame:
+    """Add ``year_ratio``, and ``filled_months`` and ``trailing_mean`` of twelve calendar months.
+
+    The ratio is to the value a year before, and null unless both are above zero. There must be one
+    row per key and month, so the calendar bounds the window.
+    """
+    number = f"year({quote(month)}) * 12 + month({quote(month)})"
+    by_month = f"PARTITION BY {quote(key)} ORDER BY {number}"
+    value, twelve = quote(value), f"OVER ({by_month} RANGE 11 PRECEDING)"
+    earlier = f"max({value}) OVER ({by_month} RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"
+    return df.selectExpr(
+        "*",
+        f"IF({value} > 0 AND {earlier} > 0, {value} / {earlier}, NULL) AS year_ratio",
+        f"int(count({value}) {twelve}) AS filled_months",
+        f"avg({value}) {twelve} AS trailing_mean",
+    )
+
+
 def repeated_keys(
     df: DataFrame, keys: Sequence[str], values: Sequence[str], position: str
 ) -> DataFrame:

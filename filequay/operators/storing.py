@@ -23,6 +23,11 @@ _READS_AS = {
 }
 
 
+def widens(cell_type: str, wider: str) -> bool:
+    """Whether every value of the first type has a value in the second."""
+    return wider == "string" or wider in _READS_AS.get(cell_type, ())
+
+
 def _with_values(df: DataFrame, fields: Sequence[Field], cells: Sequence[str]) -> DataFrame:
     """Add ``__cell<i>`` and ``__value<i>`` for each field, so that each is worked out once."""
     named = (f"{cell} AS __cell{i}" for i, cell in enumerate(cells))
@@ -37,6 +42,22 @@ def _is_unfit(i: int) -> str:
     return f"(__value{i} IS NULL AND {is_filled(f'__cell{i}')})"
 
 
+def _is_respelled(i: int) -> str:
+    """True of an unfit cell too."""
+    return f"({is_filled(f'__cell{i}')} AND NOT string(__value{i}) <=> __cell{i})"
+
+
+def _extra_fields(rescues: Mapping[str, str]) -> str:
+    """The column that joins the maps whose conditions hold; null on a row that needs none."""
+    parts = [f"IF({needed}, {rescued}, {_NO_FIELDS})" for needed, rescued in rescues.items()]
+    needs_any = " OR ".join(rescues) or "false"
+    return f"IF({needs_any}, map_concat({', '.join([_NO_FIELDS, *parts])}), NULL) AS {EXTRA_FIELDS}"
+
+
+def _own_text(i: int, field: Field) -> str:
+    return f"map({literal(field.source)}, __cell{i})"
+
+
 def _stored_value(i: int, field: Field, keep_empty: bool = False) -> str:
     if field.stored_type != "string":
         return f"__value{i}"
@@ -46,7 +67,8 @@ def _stored_value(i: int, field: Field, keep_empty: bool = False) -> str:
 def store_strictly(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Type the text columns of ``df``, one per field; an unfit cell fails the job that meets it.
 
-    Checking inside the write saves a pass over the files, and a failed write stores nothing.
+    Checking inside the write saves a pass over the files, and a failed write stores nothing. There
+    is a column ``extra_fields`` only if a field keeps its text.
     """
     columns = []
     for i, field in enumerate(fields):
@@ -55,6 +77,9 @@ def store_strictly(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
             fault = literal(f"{UNFIT_MESSAGE} in {field.cell_type} column {field.source}: ")
             value = f"IF({_is_unfit(i)}, raise_error(concat({fault}, __cell{i})), {value})"
         columns.append(f"{value} AS {quote(field.column)}")
+    kept = {_is_respelled(i): _own_text(i, f) for i, f in enumerate(fields) if f.keeps_text}
+    if kept:
+        columns.append(_extra_fields(kept))
     return _with_values(df, fields, [quote(name) for name in df.columns]).selectExpr(*columns)
 
 
@@ -73,20 +98,17 @@ def store_leniently(
     """
     cells = [quote(name) for name in df.columns] if cells is None else cells
     rescues = {
-        _is_unfit(i): f"map({literal(field.source)}, __cell{i})"
+        _is_respelled(i) if field.keeps_text else _is_unfit(i): _own_text(i, field)
         for i, field in enumerate(fields)
         if field.stored_type != "string"
     }
     if unknown_fields:
         rescues[f"size({unknown_fields}) > 0"] = unknown_fields
-    parts = [f"IF({needed}, {rescued}, {_NO_FIELDS})" for needed, rescued in rescues.items()]
-    needs_any = " OR ".join(rescues) or "false"
-    extra = f"IF({needs_any}, map_concat({', '.join([_NO_FIELDS, *parts])}), NULL)"
     columns = [
         f"{_stored_value(i, field, keep_empty)} AS {quote(field.column)}"
         for i, field in enumerate(fields)
     ]
-    return _with_values(df, fields, cells).selectExpr(*columns, f"{extra} AS {EXTRA_FIELDS}", *keep)
+    return _with_values(df, fields, cells).selectExpr(*columns, _extra_fields(rescues), *keep)
 
 
 def store_records(
@@ -122,7 +144,8 @@ def stored_values(
         value = _converted(field, wanted) if field else "NULL"
         column_has_all = field is not None and field.stored_type in (wanted, "string")
         if has_rescued_cells and not column_has_all:
-            value = f"coalesce({value}, {typed_value(_rescued(name), wanted)})"
+            text = _rescued(name)
+            value = f"IF({text} IS NULL, {value}, {typed_value(text, wanted)})"
         columns.append(f"CAST({value} AS {wanted}) AS {quote(name)}")
     return stored.selectExpr(*columns, *keep)
 

@@ -19,6 +19,12 @@ from filequay.session import materialize
 
 _ORDER = ["file_name", "line_pos"]
 
+# An opening and a closing that lie further apart are taken for two damaged records.
+MAX_RECORD_BYTES = 64 * 2**20
+
+# Stands in for a well-formed line. It ends an open fragment and is itself no record to repair.
+_SOUND_LINE = "<row></row>"
+
 
 def _rejoined(fragments: DataFrame) -> DataFrame:
     """Join each line that opens an element with the lines up to the next that closes one.
@@ -37,17 +43,23 @@ def _rejoined(fragments: DataFrame) -> DataFrame:
         F.expr("min(IF(endswith(line_text, '</row>'), line_pos, NULL)) AS last_pos"),
     )
     spanned = placed.join(lookup_side(spans), element)
-    inside = spanned.where("line_pos BETWEEN first_pos AND last_pos")
-    return assemble_lines(inside, ["file_name", "first_pos"], separator="\n")
+    belongs = f"line_pos BETWEEN first_pos AND last_pos AND line_text <> '{_SOUND_LINE}'"
+    inside = materialize(spanned.where(belongs), "spans")
+    sizes = inside.groupBy(*element).agg(F.expr("sum(octet_length(line_text) + 1) AS bytes"))
+    too_large = lookup_side(sizes.where(f"bytes > {MAX_RECORD_BYTES}"))
+    bounded = inside.join(too_large, element, "left_anti")
+    return assemble_lines(bounded, ["file_name", "first_pos"], separator="\n")
 
 
 def repair_xml_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The records in the lines that are not well-formed, with their cells as they stand.
 
     Each has its ``file_name``, the ``line_pos`` where it starts and its ``line_count``. Line breaks
-    come back as LF. Text that does not have exactly the children ``names`` gives no row.
+    come back as LF. Only consecutive lines are joined, and text that does not have exactly the
+    children ``names`` gives no row.
     """
-    spoiled = lines.where(f"NOT {is_well_formed('line_text')}").select(*_ORDER, "line_text")
+    text = f"IF({is_well_formed('line_text')}, '{_SOUND_LINE}', line_text) AS line_text"
+    spoiled = lines.selectExpr(*_ORDER, text)
     # Atomic groups end a cell at its first closing tag, so that matching never backtracks.
     children = "".join(f"<{tag}>(?>(.*?)</{tag}>)" for tag in map(re.escape, names))
     pattern = literal(rf"(?s)\A<row>{children}</row>\z")

@@ -16,7 +16,7 @@ from filequay.functions.json_text import json_object
 from filequay.functions.sql import quote
 from filequay.loaders.report import log
 from filequay.operators.chunking import split_round_robin
-from filequay.operators.inference import collect_types, infer_column_types
+from filequay.operators.inference import collect_types, column_types, infer_column_types
 from filequay.session import temporary_work
 from filequay.sinks.exports import write_csv_chunks, write_xml_lines
 from filequay.sources.csv_files import read_csv_cells, read_csv_chunks
@@ -65,13 +65,15 @@ def split_csv(
 ) -> Conversion:
     """Deal the records, in file order, into CSV parts ``target/part_id=<n>``, replacing old ones.
 
-    ``infer_types`` also finds the column types and leaves them, as a DDL string for readers of the
-    parts, in ``target/_schema.ddl``.
+    ``infer_types`` finds the column types during the write and leaves them, as a DDL string for
+    readers of the parts, in ``target/_schema.ddl``.
     """
     with _source_cells(spark, source, target) as cells:
-        types = collect_types(infer_column_types(cells)) if infer_types else {}
-        dealt, seen = _counted(split_round_robin(cells, parts))
+        names, seen = cells.columns if infer_types else [], Observation()
+        found = F.expr(f"{column_types(names)} AS types")
+        dealt = split_round_robin(cells, parts).observe(seen, F.expr("count(*) AS records"), found)
         write_csv_chunks(dealt, target, parts)
+    types = dict(zip(names, seen.get["types"]))
     if infer_types:
         schema = ", ".join(f"{quote(name)} {cell_type}" for name, cell_type in types.items())
         Storage(spark).create_text(f"{target}/_schema.ddl", schema)
@@ -84,14 +86,17 @@ def csv_to_jsonl(
     target: str,
     replace: bool = True,
     num_files: int | None = None,
+    hints: Mapping[str, str] | None = None,
 ) -> Conversion:
     """Write one JSON object per record; cells of columns inferred as numeric become numbers.
 
-    With ``replace=False`` the files are added to ``target``. Their names are new each time, so a
+    A column that ``hints`` call ``string`` stays text even if it is all digits. With
+    ``replace=False`` the files are added to ``target``. Their names are new each time, so a
     stream on that folder picks up every export.
     """
     with _source_cells(spark, source, target) as cells:
         types = collect_types(infer_column_types(cells))
+        types |= {name: "string" for name in types if (hints or {}).get(name) == "string"}
         records, seen = _counted(cells, num_files)
         objects = records.selectExpr(f"{json_object(types)} AS value")
         objects.write.mode("overwrite" if replace else "append").text(target)

@@ -25,8 +25,12 @@ SERIES = {**_REGION, **MEASURES, "footnote": "string"}
 NAMED_SERIES = {**SERIES, "region_code": "string"}
 ZIP_SERIES = {**_REGION, "county_code": "bigint", **MEASURES, "footnote": "string"}
 
-# A series that takes revisions is stored by year, so that a merge leaves settled years alone.
-SERIES_BY_YEAR = KeyedLayout(SERIES, SERIES_KEY, "period_year", "year(period_end)")
+# A series that takes revisions is stored by month, so that a merge leaves settled months alone.
+_BY_MONTH = ("period_month", "year(period_end) * 100 + month(period_end)")
+SERIES_BY_MONTH = KeyedLayout(SERIES, SERIES_KEY, *_BY_MONTH)
+MEASURES_BY_MONTH = KeyedLayout(
+    {name: SERIES[name] for name in (*SERIES_KEY, *MEASURES)}, SERIES_KEY, *_BY_MONTH
+)
 
 # Each geographic level has a CSV source ``<level>_series.csv``.
 LEVELS = ("zip", "county", "state", "city", "metro")
@@ -59,6 +63,11 @@ SUPPORTING_TABLES = {
 CSV_SOURCES = ("zip_series", "county_series", "state_series", *SUPPORTING_TABLES.values())
 
 
+def series_types(level: str) -> dict[str, str]:
+    """The columns of a level's series, with the types they read as."""
+    return {"zip": ZIP_SERIES, "state": NAMED_SERIES, "city": NAMED_SERIES}.get(level, SERIES)
+
+
 def value_types(columns: Iterable[str]) -> dict[str, str]:
     """The value columns of a wide series. A ``<measure>_<segment>`` reads as its measure does."""
     counts = tuple(name for name, cell_type in MEASURES.items() if cell_type == "bigint")

@@ -10,10 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filequay.functions.sql import literal
+from filequay.functions.sql import literal, literal_array
 from filequay.loaders.catalogs import load_json_array, load_json_map
 from filequay.loaders.csv_tables import CsvSettings, load_csv, load_csv_parts
-from filequay.loaders.report import log
+from filequay.loaders.report import REFUSED, LoadReport, log
 from filequay.loaders.text_lines import load_xml_lines
 from filequay.operators import audit
 from filequay.operators.reports import union_labelled
@@ -55,20 +55,22 @@ class _Attempt:
         attempts.append({"run": run, "attempt": self.number, "source": source})
         self._markers = f"{warehouse.root}/_runs/run-{run}"
 
-    def finished_in(self, step: str) -> int | None:
-        """The number of the attempt that finished the step, if one did."""
+    def marker(self, step: str) -> dict | None:
+        """Of a finished step: the ``attempt`` that finished it, and what it ``refused``."""
         storage, marker = self._warehouse.storage, f"{self._markers}/{step}.json"
-        return json.loads(storage.read_text(marker))["attempt"] if storage.exists(marker) else None
+        return json.loads(storage.read_text(marker)) if storage.exists(marker) else None
 
     def finish(self, steps: Mapping[str, Callable[[], object]]) -> None:
         """Run the steps that are still open, and wait for all of them."""
 
         def run(step: str) -> None:
-            if earlier := self.finished_in(step):
-                log.info("%s was finished by attempt %d", step, earlier)
+            if earlier := self.marker(step):
+                log.info("%s was finished by attempt %d", step, earlier["attempt"])
                 return
-            steps[step]()
-            marker = json.dumps({"attempt": self.number})
+            outcome = steps[step]()
+            parts = enumerate(outcome if isinstance(outcome, list) else [], start=1)
+            refused = [f"part {n}: {part.reason}" for n, part in parts if part.status == REFUSED]
+            marker = json.dumps({"attempt": self.number, "refused": refused})
             self._warehouse.storage.create_text(f"{self._markers}/{step}.json", marker)
 
         run_together(self._warehouse.spark, run, steps)
@@ -79,7 +81,7 @@ def _preparations(
 ) -> dict[str, Callable[[], object]]:
     conversions = {
         "zip_parts": ("zip_series", partial(split_csv, parts=housing.ZIP_PARTS)),
-        "county_json": ("county_series", csv_to_jsonl),
+        "county_json": ("county_series", partial(csv_to_jsonl, hints=housing.SERIES)),
         "state_xml": ("state_series", partial(csv_to_xml_lines, escape=escape_xml)),
     }
     return {
@@ -91,9 +93,9 @@ def _preparations(
 def _loads(source: str, landing: str) -> dict[str, Callable[[Table], object]]:
     catalogs = {"path": f"{source}/{housing.CATALOG_FOLDER}", "skip_invalid": True}
 
-    def load_zip(table: Table) -> None:
+    def load_zip(table: Table) -> list[LoadReport]:
         parts = chunk_paths(f"{landing}/zip_parts", housing.ZIP_PARTS)
-        load_csv_parts(table, parts, settings=ZIP_SETTINGS)
+        return load_csv_parts(table, parts, settings=ZIP_SETTINGS)
 
     def load_county(table: Table) -> None:
         # Each export is the whole series under new file names, so it takes the last one's place.
@@ -130,8 +132,9 @@ def run_ingest(
     """Prepare the landing files from the folder ``source``, and then fill the raw tables.
 
     ``resume`` continues the namespace's last run, and ``only`` stops after the named tables.
-    Returns each filled table's ``table_name``, ``ingest_mode``, stored ``row_count`` and the
-    ``attempt`` that filled it. If a step fails, the others of its phase still finish.
+    Returns each filled table's ``table_name``, its stored ``ingest_mode`` and ``row_count``, the
+    ``attempt`` that filled it, and its ``refused`` parts with their reasons. If a step fails, the
+    others of its phase still finish.
     """
     names = list(INGEST_MODES if only is None else only)
     if not names or not set(names) <= set(INGEST_MODES):
@@ -145,12 +148,14 @@ def run_ingest(
     loads = _loads(source, landing)
     attempt.finish({name: partial(loads[name], table) for name, table in tables.items()})
 
-    counts = {
-        name: table.read().selectExpr(
-            f"{literal(INGEST_MODES[name])} AS ingest_mode",
+    def summary(name: str) -> DataFrame:
+        marker = attempt.marker(name)
+        modes = "array_join(sort_array(collect_set(ingest_mode)), ',')"
+        return tables[name].read().selectExpr(
+            f"IF(count(*) = 0, {literal(INGEST_MODES[name])}, {modes}) AS ingest_mode",
             "count(*) AS row_count",
-            f"{attempt.finished_in(name)} AS attempt",
+            f"{marker['attempt']} AS attempt",
+            f"{literal_array(marker['refused'])} AS refused",
         )
-        for name, table in tables.items()
-    }
-    return union_labelled(counts, "table_name")
+
+    return union_labelled(dict(zip(names, run_together(spark, summary, names))), "table_name")

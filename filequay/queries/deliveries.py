@@ -31,7 +31,8 @@ def landing_file_manifest(spark: SparkSession, archive: str) -> DataFrame:
     root = Workspace(spark, archive).source
 
     def land(name: str) -> str:
-        return restore_deliveries(read_archived_lines(spark, archive, name), f"{root}/{name}")
+        lines = read_archived_lines(spark, archive, name)
+        return restore_deliveries(lines, f"{root}/{name}", exact_bytes=True)
 
     run_together(spark, land, [*FEEDS, CATALOG_LINES])
     return file_manifest(spark, root)

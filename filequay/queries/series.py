@@ -13,7 +13,7 @@ from filequay.plans.housing import (
     LEVELS,
     MEASURES,
     SERIES,
-    SERIES_BY_YEAR,
+    SERIES_BY_MONTH,
     SERIES_KEY,
     ZIP_SERIES,
     pick,
@@ -192,9 +192,9 @@ def county_revision_upsert(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the county feed into the stored history: revised months replaced, new ones added."""
     table = Workspace(spark, archive).table("county_history")
     history = read_archive(spark, archive, "county_series").selectExpr(*typed_columns(SERIES))
-    store_history(table, history, SERIES_BY_YEAR)
+    store_history(table, history, SERIES_BY_MONTH)
     revisions = parse_json_lines(read_archived_lines(spark, archive, COUNTY_LINES, spread=True))
-    merge_revisions(table, revisions, SERIES_BY_YEAR)
+    merge_revisions(table, revisions, SERIES_BY_MONTH)
     return table.read().select(*SERIES, "merge_action", "source_file")
 
 

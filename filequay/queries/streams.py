@@ -7,7 +7,7 @@ from filequay.functions.sql import literal, quote
 from filequay.layout import EXTRA_FIELDS
 from filequay.loaders.report import report_row_count
 from filequay.operators.storing import stored_cells, stored_values
-from filequay.plans.housing import COUNTY_TABLE, NEIGHBORHOOD_TABLE, SERIES, SERIES_BY_YEAR
+from filequay.plans.housing import COUNTY_TABLE, NEIGHBORHOOD_TABLE, SERIES, SERIES_BY_MONTH
 from filequay.queries import sql_terms as terms
 from filequay.queries.workspace import (
     COUNTY_LINES,
@@ -153,7 +153,7 @@ def neighborhood_stream_upsert(spark: SparkSession, archive: str) -> DataFrame:
     """The newest record per neighborhood and month, merged into a table as revisions stream in."""
     table = Workspace(spark, archive).table("neighborhood_current")
     lines = stream_archived_lines(spark, archive, NEIGHBORHOOD_LINES)
-    stream_csv_upsert(table, lines, SERIES_BY_YEAR)
+    stream_csv_upsert(table, lines, SERIES_BY_MONTH)
     return table.read().select(*SERIES, "source_file")
 
 

@@ -102,12 +102,12 @@ class Workspace:
         lines = read_archived_lines(self.spark, self.archive, name)
         if name_prefix:
             lines = lines.where(f"startswith(file_name, {literal(name_prefix)})")
-        return restore_deliveries(lines, self.landing(name), name == NEIGHBORHOOD_LINES)
+        return restore_deliveries(lines, self.landing(name))
 
     def waves(self, name: str, *cutoffs: date) -> Iterator[int]:
         """Land the files of a table of lines wave by wave, as they arrived."""
         lines = read_archived_lines(self.spark, self.archive, name)
-        return replay_deliveries(lines, self.landing(name), cutoffs, name == NEIGHBORHOOD_LINES)
+        return replay_deliveries(lines, self.landing(name), cutoffs)
 
     def all_sources(self) -> str:
         """Restore everything that the whole ingestion reads; returns the source folder."""

@@ -145,14 +145,14 @@ STATE_XML_REPAIR_SQL = f"""
     WITH fragments AS (
         SELECT *, max(line_pos) FILTER (starts_with(line_text, '<row>'))
                   OVER (PARTITION BY file_name ORDER BY line_pos) AS first_pos
-        FROM state_xml_lines WHERE NOT {terms.WELL_FORMED}),
+        FROM state_xml_lines),
     elements AS (
         SELECT file_name, first_pos, count(*) AS line_count,
                string_agg(line_text, chr(10) ORDER BY line_pos) AS text
         FROM (FROM fragments WHERE first_pos IS NOT NULL
               QUALIFY line_pos <= min(line_pos) FILTER (ends_with(line_text, '</row>'))
                                   OVER (PARTITION BY first_pos))
-        GROUP BY ALL)
+        GROUP BY ALL HAVING NOT bool_or({terms.WELL_FORMED}))
     SELECT file_name, first_pos AS line_pos, line_count, {terms.typed_list(NAMED_SERIES, "cell.{}")}
     FROM (SELECT *, regexp_extract(text, '{_ELEMENT}', {list(NAMED_SERIES)}) AS cell FROM elements
           WHERE regexp_matches(text, '{_ELEMENT}'))"""

@@ -1,24 +1,31 @@
 """Writing rows as text files. Every output is a folder that all tasks write side by side."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from filequay.formats import CSV_OPTIONS, TIME_OPTIONS
 from filequay.operators.numbering import Keys, sort_evenly
 from filequay.operators.records import rows_to_xml
 from filequay.storage import Storage
 
-# A CSV file that may have line breaks in cells is read by one task, so none should grow large.
-CSV_RECORDS_PER_FILE = 500_000
+# A small CSV file is read without first counting its quotes, so none should grow large.
+CSV_RECORDS_PER_FILE = 250_000
 
 
-def _csv_writer(df: DataFrame) -> DataFrameWriter:
+def _write_csv(df: DataFrame, path: str, *partition_by: str) -> None:
     options = {**CSV_OPTIONS, **TIME_OPTIONS, "maxRecordsPerFile": CSV_RECORDS_PER_FILE}
-    return df.write.mode("overwrite").options(**options, lineSep="\n")
+    if len(df.columns) - len(partition_by) == 1:
+        # Spark leaves out an empty line, so a lone null is written like a lone empty text.
+        options |= {"quoteAll": True}
+    writer = df.write.mode("overwrite").partitionBy(list(partition_by))
+    writer.options(**options, partitionOverwriteMode="static", lineSep="\n").csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` by CSV files that each start with the header. Null and ``''`` differ."""
-    _csv_writer(df).csv(path)
+    """Replace ``path`` by CSV files that each start with the header.
+
+    Null and ``''`` differ, unless there is only one column.
+    """
+    _write_csv(df, path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order_by: Keys) -> None:
@@ -38,7 +45,7 @@ def write_csv_chunks(
 
     The files lack the chunk column. A chunk without rows is written as a header alone.
     """
-    _csv_writer(df).option("partitionOverwriteMode", "static").partitionBy(part_column).csv(path)
+    _write_csv(df, path, part_column)
     storage = Storage(df.sparkSession)
     paths = chunk_paths(path, parts, part_column)
     for chunk in paths:

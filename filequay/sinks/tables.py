@@ -1,4 +1,4 @@
-"""Raw tables: ordinary Parquet tables in the session catalog, written one load at a time.
+"""Raw tables: ordinary Parquet tables in a catalog, written one load at a time.
 
 Each load (a source path, a part, a micro-batch) has a folder of its own below the table. Writing a
 load again is a dynamic partition overwrite, which Spark applies only after every task succeeded.
@@ -6,11 +6,12 @@ So a rerun doubles nothing, a failed reload keeps the earlier rows, and other lo
 A table has one writer at a time.
 """
 
-import json
+import math
 import re
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -19,12 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filequay.functions.paths import escape_glob
-from filequay.functions.sql import literal, quote
-from filequay.layout import LOAD_KEY, Field
+from filequay.functions.sql import literal, literal_array, quote
+from filequay.layout import LOAD_KEY, LOAD_OUTCOME, Field
 from filequay.session import materialize, temporary_work
+from filequay.sinks import catalog
 from filequay.storage import Journal, Storage
 
+# The size of the data files that a rewrite aims at.
+FILE_BYTES = 128 * 2**20
+
+# How the keys of loads begin that no later load can name again, once they are committed.
+BATCH_PREFIX, APPEND_PREFIX = "batch-", "append-"
+
 _WHOLE_TABLE = "all"
+_SESSION_CATALOG = "spark_catalog"
 
 
 def _require_plain_name(name: str) -> str:
@@ -33,15 +42,31 @@ def _require_plain_name(name: str) -> str:
     return name.lower()
 
 
+def _require_folder_name(key: str) -> str:
+    if not re.fullmatch(r"[\w-]+", key):
+        raise ValueError(f"{key!r} cannot name a load's folder")
+    return key
+
+
 class Warehouse:
-    """A namespace of raw tables, created if absent. ``root`` defaults to the namespace's folder."""
+    """A namespace of raw tables: ``schema``, or ``catalog.schema`` in a catalog that exists.
+
+    The schema is created if absent. ``root`` defaults to its folder.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
+        *catalogs, schema = namespace.split(".", 1)
+        for name in catalogs:
+            is_configured = spark.conf.get(f"spark.sql.catalog.{name}", None) is not None
+            if _require_plain_name(name) != _SESSION_CATALOG and not is_configured:
+                raise ValueError(f"There is no catalog {name!r}")
+        names = [*catalogs, _require_plain_name(schema)]
         self.spark = spark
-        self.namespace = _require_plain_name(namespace)
+        self.namespace = ".".join(names)
+        self.full_name = ".".join(map(quote, names))
         self.storage = Storage(spark)
         location = f"LOCATION {literal(self.storage.qualified(root))}" if root else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(self.namespace)} {location}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.full_name} {location}")
         root = root or unquote(spark.catalog.getDatabase(self.namespace).locationUri)
         self.root = self.storage.qualified(root)
         if escape_glob(self.root) != self.root:
@@ -51,15 +76,23 @@ class Warehouse:
         return Table(self, name)
 
     def table_names(self) -> list[str]:
-        listing = self.spark.sql(f"SHOW TABLES IN {quote(self.namespace)}").collect()
+        listing = self.spark.sql(f"SHOW TABLES IN {self.full_name}").collect()
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
 
+def open_table(spark: SparkSession, name: str, root: str | None = None) -> "Table":
+    """The raw table ``schema.table`` or ``catalog.schema.table``, which need not exist yet."""
+    namespace, _, table = name.rpartition(".")
+    return Warehouse(spark, namespace, root).table(table)
+
+
 @dataclass(frozen=True)
 class Definition:
     """What is kept about a table beside its rows, so that a new session can carry on with it.
 
-    ``generation`` counts the full refreshes of a streamed table.
+    ``generation`` counts the full refreshes of a streamed table. ``folder`` lies in the warehouse
+    and is by default the table's name. ``versions`` tells, for a merged table, in which of its two
+    folders each partition is. ``copy`` is where readers find the rows during a rewrite.
     """
 
     schema: StructType
@@ -67,6 +100,10 @@ class Definition:
     fields: Sequence[Field] = field(default_factory=list)
     partition_by: str | None = None
     generation: int = 0
+    folder: str | None = None
+    versions: Mapping[str, str] | None = None
+    copy: str | None = None
+    revision: str = ""
 
     def to_entry(self) -> dict:
         stored = {"schema": self.schema.jsonValue(), "fields": list(map(asdict, self.fields))}
@@ -82,6 +119,17 @@ def _columns(schema: StructType) -> list[tuple[str, str]]:
     return [(column.name, column.dataType.simpleString()) for column in schema]
 
 
+def _write(rows: DataFrame, folder: str, mode: str, *partition_by: str) -> None:
+    """``mode`` is ``append``, or the kind of overwrite: ``dynamic`` or ``static``."""
+    if mode == "append":
+        # Under a number of its own, the job commits no files that a killed one left behind.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = rows.write.mode("append").options(**own_attempt)
+    else:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(list(partition_by)).parquet(folder)
+
+
 class Table:
     """One raw table. It need not exist yet."""
 
@@ -89,18 +137,19 @@ class Table:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = _require_plain_name(name)
-        self.full_name = f"{quote(warehouse.namespace)}.{quote(self.name)}"
-        self.location = f"{warehouse.root}/{self.name}"
+        self.full_name = f"{warehouse.full_name}.{quote(self.name)}"
         self.state_folder = f"{warehouse.root}/_state/{self.name}"
         self._definition: Definition | None = None
 
     @property
     def definition(self) -> Definition | None:
-        """The stored definition. Finding it enters the table in a catalog that lacks it."""
+        """The stored definition. Finding it brings a catalog that lags behind it up to date."""
         if self._definition is None and (stored := self.journal("definitions").latest()):
-            self._definition = Definition.from_entry(stored)
-            if not self._is_registered():
-                self._register()
+            found, entered = Definition.from_entry(stored), self._entered_revision()
+            if entered != found.revision:
+                with self._entering(found, entered):
+                    pass
+            self._definition = found
         return self._definition
 
     @property
@@ -111,6 +160,13 @@ class Table:
     def fields(self) -> list[Field]:
         return list(self.definition.fields) if self.exists else []
 
+    @property
+    def location(self) -> str:
+        return self._location(self.definition)
+
+    def _location(self, definition: Definition | None) -> str:
+        return f"{self.warehouse.root}/{definition and definition.folder or self.name}"
+
     def journal(self, name: str) -> Journal:
         return Journal(self.warehouse.storage, f"{self.state_folder}/{name}")
 
@@ -120,50 +176,50 @@ class Table:
 
     def define(self, definition: Definition) -> None:
         """Create the table, or give it other columns. Rows are null in columns added after them."""
-        definition = replace(definition, schema=definition.schema.toNullable())
         if LOAD_KEY in map(str.lower, definition.schema.names):
             raise ValueError(f"The column name {LOAD_KEY!r} is taken by the folders of loads")
-        is_new = not self.exists
-        if self._is_registered():
-            # Dropped first: after a crash here, the next handle registers the stored definition.
-            self.spark.sql(f"DROP TABLE {self.full_name}")
-        if is_new and self.warehouse.storage.names(self.location):
-            raise ValueError(f"{self.location} already holds files that belong to no raw table")
-        self.journal("definitions").append(definition.to_entry())
-        self._definition = definition
-        self._register()
+        if self.exists:
+            self._finish_rewrite()
+        elif self.warehouse.storage.names(location := self._location(definition)):
+            self._entered_revision()
+            raise ValueError(f"{location} already holds files that belong to no raw table")
+        self._commit(definition)
 
     def ensure(self, definition: Definition) -> None:
         """Create the table if it is absent."""
         if not self.exists:
             self.define(definition)
 
-    def _is_registered(self) -> bool:
-        """Whether the catalog has this table. Someone else's table of the same name is an error."""
-        if not self.spark.catalog.tableExists(self.full_name):
-            return False
-        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()[0]
-        entry = json.loads(described)
-        location = self.warehouse.storage.qualified(entry.get("location", "/"))
-        if not self.exists or entry["type"] != "EXTERNAL" or location != self.location:
+    def _commit(self, definition: Definition) -> None:
+        """Storing the definition is the one step that makes a change count."""
+        revision = f"{self.state_folder}#{uuid.uuid4().hex}"
+        definition = replace(definition, schema=definition.schema.toNullable(), revision=revision)
+        with self._entering(definition, self._entered_revision()):
+            self._definition = None
+            self.journal("definitions").append(definition.to_entry())
+        self._definition = definition
+
+    def _entered_revision(self) -> str | None:
+        """Someone else's table of the same name is an error."""
+        revision = catalog.registered_revision(self.spark, self.full_name)
+        if revision is not None and not revision.startswith(f"{self.state_folder}#"):
             raise ValueError(f"{self.full_name} is not a raw table of {self.warehouse.root}")
-        return True
-
-    def _register(self) -> None:
-        """Enter the table in the catalog as an external one; dropping it removes no files."""
-        storage, partition_by = self.warehouse.storage, self.definition.partition_by
-        is_new = not storage.exists(self.location)
-        if is_new:
-            storage.make_folder(self.location)
-        layout = "OPTIONS (recursiveFileLookup 'true')"
-        if partition_by:
-            layout = f"PARTITIONED BY ({quote(partition_by)})"
-        self.spark.sql(
-            f"CREATE TABLE {self.full_name} ({self.definition.schema.toDDL()}) USING parquet "
-            f"{layout} LOCATION {literal(self.location)} COMMENT {literal(self.definition.comment)}"
+        return revision
+
+    def _entering(self, definition: Definition, entered: str | None) -> AbstractContextManager:
+        storage, column = self.warehouse.storage, definition.partition_by
+        location, partitions = definition.copy or self._location(definition), {}
+        storage.make_folder(location)
+        if definition.versions is not None:
+            for value, version in definition.versions.items():
+                partitions[value] = f"{location}/{column}={value}/{LOAD_KEY}={version}"
+        elif column:
+            partitions = {n.partition("=")[2]: f"{location}/{n}" for n in storage.names(location)}
+        entry = catalog.Entry(
+            definition.schema, definition.comment, location, definition.revision, column, partitions
         )
-        if partition_by and not is_new:
-            self.spark.catalog.recoverPartitions(self.full_name)
+        schema = self.warehouse.full_name
+        return catalog.entering(self.spark, schema, self.name, entry, replace=bool(entered))
 
     def read(self, without_load: str | None = None) -> DataFrame:
         """The rows stored now, optionally less those of one load."""
@@ -176,77 +232,134 @@ class Table:
         folder = literal(f"/{self._load_column}={without_load}/")
         return rows.where(f"NOT contains(_metadata.file_path, {folder})")
 
+    def read_with_loads(self) -> DataFrame:
+        """The rows of a table without partitions, each with its ``load_key``."""
+        if self.exists and self.definition.partition_by:
+            raise ValueError(f"{self.full_name} is partitioned; write its partitions as loads")
+        key = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
+        return self.read().withColumn(LOAD_KEY, F.expr(key))
+
     @property
     def _load_column(self) -> str:
         return self.definition.partition_by or LOAD_KEY
 
     def _load_folder(self, key: str | int) -> str:
-        if not re.fullmatch(r"[\w-]+", str(key)):
-            raise ValueError(f"{key!r} cannot name a load's folder")
-        return f"{self.location}/{self._load_column}={key}"
+        return f"{self.location}/{self._load_column}={_require_folder_name(str(key))}"
 
     def _require_same_columns(self, rows: DataFrame) -> None:
         differing = set(_columns(rows.schema)) ^ set(_columns(self.definition.schema))
         if differing:
             raise ValueError(f"The rows and {self.full_name} differ in {sorted(differing)}")
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._load_column).parquet(self.location)
-
     def write_load(self, key: str | int, rows: DataFrame, append: bool = False) -> int:
         """Make ``rows`` the contents of one load, or add them to it; returns their number.
 
         In a partitioned table a load is a partition and ``key`` its value.
         """
+        self._finish_rewrite()
         self._require_same_columns(rows)
         column, folder = self._load_column, self._load_folder(key)
         written = Observation()
         counted = rows.drop(column).observe(written, F.expr("count(*) AS rows"))
         if append or not self.warehouse.storage.exists(folder):
-            # Under a number of its own, the job commits no files that a killed one left behind.
-            own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-            counted.write.mode("append").options(**own_attempt).parquet(folder)
+            _write(counted, folder, "append")
         else:
-            self._overwrite_partitions(counted.withColumn(column, F.lit(key)))
+            _write(counted.withColumn(column, F.lit(key)), self.location, "dynamic", column)
             if not written.get["rows"]:
                 # A dynamic overwrite leaves alone the partitions that get no rows.
-                rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+                _write(rows.drop(column).limit(0), folder, "static")
         if self.definition.partition_by:
-            partition = f"PARTITION ({quote(column)} = {literal(str(key))})"
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {partition}")
+            catalog.add_partitions(self.spark, self.full_name, column, {str(key): folder})
         self.spark.catalog.refreshTable(self.full_name)
         return written.get["rows"]
 
-    def adopt_load(self, key: str, staged: str) -> None:
-        """Make the Parquet files in ``staged``, if there are any, the contents of one load.
+    def write_shared_load(self, key: str, rows: DataFrame, other: "Table") -> tuple[int, int]:
+        """Write one load of this table and of ``other`` in one job; returns both numbers of rows.
 
-        The folder must lie on the table's file system. Further columns in it are never read.
+        The tables' folders are ``load_outcome=<value>`` in one parent, so tasks write each row
+        straight to the table that its ``load_outcome`` names. Each reads only its own columns.
         """
-        storage, folder = self.warehouse.storage, self._load_folder(key)
-        if storage.exists(folder):
-            storage.make_folder(staged)
-            reader = self.spark.read.schema(self.definition.schema)
-            self.write_load(key, reader.parquet(escape_glob(staged)))
-        elif storage.exists(staged):
-            storage.move(staged, folder)
-            self.spark.catalog.refreshTable(self.full_name)
+        tables = {table.location.rpartition("=")[2]: table for table in (self, other)}
+        parent = self.location.rpartition("/")[0]
+        for outcome, table in tables.items():
+            if table.location != f"{parent}/{LOAD_OUTCOME}={outcome}":
+                raise ValueError(f"{self.full_name} and {other.full_name} share no folder")
+            table._finish_rewrite()
+        storage, written = self.warehouse.storage, Observation()
+        reloaded = [name for name in tables if storage.exists(tables[name]._load_folder(key))]
+        counts = (F.count_if(F.col(LOAD_OUTCOME) == outcome).alias(outcome) for outcome in tables)
+        counted = rows.observe(written, *counts).withColumn(LOAD_KEY, F.lit(key))
+        _write(counted, parent, "dynamic" if reloaded else "append", LOAD_OUTCOME, LOAD_KEY)
+        for outcome, table in tables.items():
+            if outcome in reloaded and not written.get[outcome]:
+                table.write_load(key, table.read().limit(0))
+            self.spark.catalog.refreshTable(table.full_name)
+        own, others = (written.get[outcome] for outcome in tables)
+        return own, others
+
+    def append_to_loads(self, rows: DataFrame) -> None:
+        """Add each row to the load that its ``load_key`` names."""
+        self._finish_rewrite()
+        self._require_same_columns(rows.drop(LOAD_KEY))
+        _write(rows, self.location, "append", LOAD_KEY)
+        self.spark.catalog.refreshTable(self.full_name)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace just the partitions that ``rows`` fall into. They may be read from this table."""
+        """Replace the partitions that ``rows`` fall into, all or none. They may be read from here.
+
+        Each partition has two folders. The rows are written over the one that is not in use, and
+        storing the definition then switches all of them at once.
+        """
+        self._definition = None
         self._require_same_columns(rows)
-        self._overwrite_partitions(rows)
-        self.spark.catalog.recoverPartitions(self.full_name)
+        column, versions = self.definition.partition_by, self.definition.versions
+        if versions is None:
+            raise ValueError(f"{self.full_name} was not made for merging")
+        value = f"coalesce(string({quote(column)}), '{catalog.NULL_PARTITION}')"
+        in_first = literal_array(name for name, version in versions.items() if version == "a")
+        spare = F.expr(f"IF(array_contains({in_first}, {value}), 'b', 'a')")
+        written = Observation()
+        placed = rows.hint("rebalance", column).withColumn(LOAD_KEY, spare)
+        seen = placed.observe(written, F.expr(f"collect_set({value}) AS values"))
+        _write(seen, self.location, "dynamic", column, LOAD_KEY)
+        names = map(_require_folder_name, written.get["values"])
+        switched = {name: "b" if versions.get(name) == "a" else "a" for name in names}
+        self._commit(replace(self.definition, versions={**versions, **switched}))
+
+    def rewrite(
+        self, rows: DataFrame, fields: Sequence[Field] | None = None, file_bytes: int = FILE_BYTES
+    ) -> None:
+        """Overwrite the table with rows that have a ``load_key``, and may be read from it.
+
+        They are first copied aside, and readers use that copy while the table's own folder is
+        written over, in files of about ``file_bytes``. If that fails, the next write finishes it.
+        """
+        storage, schema = self.warehouse.storage, rows.drop(LOAD_KEY).schema
+        with storage.staging_folder(self.state_folder, keep_on_failure=True) as staging:
+            _write(rows, copy := f"{staging}/rows", "append", LOAD_KEY)
+            rewritten = replace(self.definition, schema=schema, fields=fields or self.fields)
+            self._commit(replace(rewritten, copy=copy))
+            self._finish_rewrite(file_bytes)
+
+    def _finish_rewrite(self, file_bytes: int = FILE_BYTES) -> None:
+        """Runs of neighbouring rows are dealt at random, so files are even and compress well."""
+        if copy := self.definition.copy:
+            files = max(1, math.ceil(self.warehouse.storage.size(copy) / file_bytes))
+            run = F.expr("xxhash64(_metadata.file_path, _metadata.row_index DIV 1024)")
+            rows = self.read_with_loads().withColumn("__run", run)
+            dealt = rows.repartitionByRange(files, LOAD_KEY, "__run").drop("__run")
+            _write(dealt, self.location, "static", LOAD_KEY)
+            self._commit(replace(self.definition, copy=None))
 
     def clear(self) -> None:
         """Leave the table, if it exists, without rows."""
         if not self.exists:
             return
         no_rows = self.spark.range(0).withColumn(self._load_column, F.lit(_WHOLE_TABLE))
-        writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self._load_column).parquet(self.location)
-        if self.definition.partition_by:
-            self.spark.sql(f"REPAIR TABLE {self.full_name} DROP PARTITIONS")
+        _write(no_rows, self.location, "static", self._load_column)
+        if self.definition.partition_by or self.definition.copy:
+            versions = None if self.definition.versions is None else {}
+            self._commit(replace(self.definition, versions=versions, copy=None))
         self.spark.catalog.refreshTable(self.full_name)
 
 
@@ -255,19 +368,19 @@ def append_table(rows: DataFrame, table: Table, comment: str = "") -> int:
     table.ensure(Definition(rows.schema, comment))
     if table.definition.partition_by:
         raise ValueError(f"{table.full_name} is partitioned; write its partitions as loads")
-    return table.write_load(uuid.uuid4().hex, rows)
+    return table.write_load(APPEND_PREFIX + uuid.uuid4().hex, rows)
 
 
 def overwrite_table(rows: DataFrame, table: Table, comment: str = "") -> int:
     """Replace the table's contents. The old rows stay until all new ones have been computed."""
     table.ensure(Definition(rows.schema, comment))
-    loads = table.warehouse.storage.names(table.location)
-    same_columns = _columns(rows.schema) == _columns(table.definition.schema)
+    earlier, loads = table.definition, table.warehouse.storage.names(table.location)
+    same_columns = _columns(rows.schema) == _columns(earlier.schema)
     in_one_load = set(loads) <= {f"{LOAD_KEY}={_WHOLE_TABLE}"}
-    if same_columns and in_one_load and not table.definition.partition_by:
+    if same_columns and in_one_load and not earlier.partition_by and not earlier.copy:
         return table.write_load(_WHOLE_TABLE, rows)
     with temporary_work(table.spark):
         rows = materialize(rows, "overwrite")
         table.clear()
-        table.define(Definition(rows.schema, comment or table.definition.comment))
+        table.define(Definition(rows.schema, comment or earlier.comment, folder=earlier.folder))
         return table.write_load(_WHOLE_TABLE, rows)

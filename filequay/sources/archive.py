@@ -5,28 +5,26 @@ archived as a table of lines: ``file_name``, ``line_pos`` (unique, rising within
 ``arrived_at`` and ``line_text``.
 """
 
-import re
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import partial
-from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filequay.functions.paths import (
-    COMPRESSED_NAME,
-    PIECE_FOLDER,
+    DELIVERY_COLUMN,
+    FOLDER_ENDING,
+    PIECE_COLUMN,
+    PIECE_DIGITS,
     delivery_name,
     escape_glob,
-    piece_name,
 )
 from filequay.operators.audit import with_source_file
+from filequay.operators.deliveries import with_line_number
 from filequay.operators.lookup import lookup_side
 from filequay.operators.numbering import with_row_number
 from filequay.sinks.exports import write_csv
-from filequay.sources.files import BATCH_BYTES, recursive_reader
+from filequay.sources.files import BATCH_BYTES, SIGNATURE, recursive_reader
 from filequay.storage import Storage
 
 LINES_SCHEMA = "line_pos BIGINT, file_name STRING, arrived_at TIMESTAMP_NTZ, line_text STRING"
@@ -34,11 +32,6 @@ LINES_SCHEMA = "line_pos BIGINT, file_name STRING, arrived_at TIMESTAMP_NTZ, lin
 # A delivery with more lines is restored in pieces of this many, each by a task of its own.
 PIECE_LINES = 500_000
 
-# Names that Spark would pass over, take for compressed, or be unable to open.
-_UNREADABLE_NAME = re.compile(rf"(?i)^$|^[_.]|[:/\x00-\x1f]|\._COPYING_$|{COMPRESSED_NAME}")
-_MOVES_AT_ONCE = 8
-_WHOLE = "whole"
-
 # A few megabytes of Parquet are one row group, read by one task, but seconds of parsing.
 _SMALLEST_SPLIT = 4 * 2**20
 _BYTES_WORTH_A_TASK = 2**17
@@ -104,59 +97,57 @@ def restore_csv(records: DataFrame, path: str, position: str | None = None) -> s
 
 
 def restore_deliveries(
-    lines: DataFrame, folder: str, has_header: bool = False, piece_lines: int = PIECE_LINES
+    lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES, exact_bytes: bool = False
 ) -> str:
-    """Write archived lines into ``folder`` as the files they were, under their own names."""
-    for _ in replay_deliveries(lines, folder, (), has_header, piece_lines):
-        pass
+    """Add archived lines to ``folder`` as the deliveries they were. Tasks write them in place.
+
+    Readers take U+FEFF at the start of a file for the signature of UTF-8. So a file or piece whose
+    text starts with that character gets a signature before it, unless ``exact_bytes`` is asked.
+    """
+    large_files, writers = _measure(lines, piece_lines)
+    whole = lines.select("file_name", "line_pos", "line_text")
+    if large_files is not None:
+        pieces = _cut_into_pieces(whole.join(large_files, "file_name", "left_semi"), piece_lines)
+        _write_files(pieces, folder, [DELIVERY_COLUMN, PIECE_COLUMN], writers, exact_bytes)
+        whole = whole.join(large_files, "file_name", "left_anti")
+    _write_files(whole, folder, [DELIVERY_COLUMN], writers, exact_bytes)
     return folder
 
 
 def replay_deliveries(
-    lines: DataFrame,
-    folder: str,
-    cutoffs: Sequence[date],
-    has_header: bool = False,
-    piece_lines: int = PIECE_LINES,
+    lines: DataFrame, folder: str, cutoffs: Sequence[date], piece_lines: int = PIECE_LINES
 ) -> Iterator[int]:
     """Restore files in waves, to load history as it arrived; yields each wave's number, from 1.
 
     Wave ``n`` brings the remaining files that arrived before cut-off ``n``, and the last wave the
-    rest. All files are written in one job and then moved into view wave by wave. With
-    ``has_header``, each piece of a large delivery starts with its header.
+    rest.
     """
-    storage = Storage(lines.sparkSession)
-    large_files, writers = _measure(lines, piece_lines)
-    placed = lines.selectExpr("file_name", "line_pos", "line_text", f"'{_WHOLE}' AS piece")
-    if large_files is not None:
-        placed = _cut_into_pieces(placed, large_files, has_header, piece_lines)
-    with storage.staging_folder(folder) as staging:
-        (
-            _with_wave(placed, lines, cutoffs)
-            .selectExpr("concat_ws('-', wave, piece, file_name) AS file", "line_pos", "line_text")
-            .repartition(writers, "file")
-            .sortWithinPartitions("file", "line_pos")
-            .select("file", "line_text")
-            .write.options(maxRecordsPerFile=0, compression="none")
-            .partitionBy("file")
-            .text(staging)
-        )
-        for wave in range(1, len(cutoffs) + 2):
-            staged = storage.glob(f"{escape_glob(staging)}/file={wave}-*/part-*")
-            with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-                list(pool.map(partial(_land, storage, folder), staged))
-            yield wave
-
-
-def _land(storage: Storage, folder: str, staged: str) -> None:
-    """Give a staged file its own name, which its partition folder spells."""
-    _, piece, name = unquote(staged.split("/")[-2]).split("-", 2)
-    if piece == _WHOLE and not _UNREADABLE_NAME.search(name):
-        storage.move(staged, f"{folder}/{name}")
-        return
-    pieces = f"{folder}/{PIECE_FOLDER}{quote(name, safe='')}"
-    storage.make_folder(pieces)
-    storage.move(staged, f"{pieces}/{piece_name(0 if piece == _WHOLE else int(piece))}")
+    passed = [f"int(arrived_at >= TIMESTAMP_NTZ '{cutoff}')" for cutoff in cutoffs]
+    number = " + ".join(["1", *passed])
+    waves = lookup_side(archived_arrivals(lines).selectExpr("file_name", f"{number} AS wave"))
+    for wave in range(1, len(cutoffs) + 2):
+        landing = lines.join(waves.where(F.col("wave") == wave), "file_name", "left_semi")
+        restore_deliveries(landing, folder, piece_lines)
+        yield wave
+
+
+def _write_files(
+    lines: DataFrame, folder: str, file: list[str], writers: int, exact_bytes: bool
+) -> None:
+    named = lines.withColumn(DELIVERY_COLUMN, F.concat("file_name", F.lit(FOLDER_ENDING)))
+    dealt = named.repartition(writers, *file)
+    if not exact_bytes:
+        is_first = F.row_number().over(Window.partitionBy(*file).orderBy("line_pos")) == 1
+        signature = F.when(is_first & F.col("line_text").startswith(SIGNATURE), SIGNATURE)
+        dealt = dealt.withColumn("line_text", F.concat_ws("", signature, "line_text"))
+    (
+        dealt.sortWithinPartitions(*file, "line_pos")
+        .select(*file, "line_text")
+        .write.mode("append")
+        .options(maxRecordsPerFile=0, compression="none")
+        .partitionBy(*file)
+        .text(folder)
+    )
 
 
 def _measure(lines: DataFrame, piece_lines: int) -> tuple[DataFrame | None, int]:
@@ -172,34 +163,9 @@ def _measure(lines: DataFrame, piece_lines: int) -> tuple[DataFrame | None, int]
     return lookup_side(sizes.where(f"count > {piece_lines}").drop("count")), writers
 
 
-def _with_wave(placed: DataFrame, lines: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    if not cutoffs:
-        return placed.selectExpr("*", "1 AS wave")
-    passed = " + ".join(f"int(arrived_at >= TIMESTAMP_NTZ '{cutoff}')" for cutoff in cutoffs)
-    waves = archived_arrivals(lines).selectExpr("file_name", f"1 + {passed} AS wave")
-    return placed.join(lookup_side(waves), "file_name")
-
-
-def _cut_into_pieces(
-    lines: DataFrame, large: DataFrame, has_header: bool, piece_lines: int
-) -> DataFrame:
-    """Set ``piece`` to a number from 0 on the lines of the ``large`` files."""
-    whole = lines.join(large, "file_name", "left_anti")
-    to_cut = lines.join(large, "file_name", "left_semi").drop("piece")
-    numbered = with_row_number(to_cut, ["file_name", "line_pos"])
-    starts = lookup_side(
-        numbered.groupBy("file_name").agg(
-            F.expr("min(struct(rn, line_pos, line_text)) AS first_line")
-        )
-    )
-    cut = numbered.join(starts, "file_name").selectExpr(
-        "*",
-        "rn - first_line.rn AS lines_before",
-        f"CAST((rn - first_line.rn) DIV {piece_lines} AS STRING) AS piece",
-    )
-    placed = whole.unionByName(cut.select(*whole.columns))
-    if not has_header:
-        return placed
-    later_starts = cut.where(f"lines_before > 0 AND lines_before % {piece_lines} = 0")
-    headers = later_starts.select("file_name", "first_line.*", "piece").drop("rn")
-    return placed.unionByName(headers)
+def _cut_into_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
+    """Add the number, from 0, of the piece of its file that each line falls into."""
+    ordered = with_row_number(lines, ["file_name", "line_pos"])
+    numbered = with_line_number(ordered, ["file_name"], "rn")
+    piece = f"lpad(string((line_number - 1) DIV {piece_lines}), {PIECE_DIGITS}, '0')"
+    return numbered.selectExpr(*lines.columns, f"{piece} AS {PIECE_COLUMN}")

@@ -1,33 +1,36 @@
 """Reading CSV whose quoted cells may hold commas, quotes and line breaks.
 
-A source is one file, or a folder of files that each start with the same header. A very large file
-is read by many tasks: line by line if no record spans lines, and otherwise from a resharded copy.
+A source is one file, or a folder of files that each start with the same header. Records end at the
+line ends outside quotes. A small file is cut into records by one task and a large one by many, and
+the same expressions then check and split them, so a file's size changes no row and no refusal.
 """
 
 import csv
 import re
-import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from filequay.formats import CSV_OPTIONS
+from filequay.functions.csv_text import csv_cells, csv_records, csv_values
 from filequay.functions.paths import COMPRESSED_NAME, escape_glob
-from filequay.functions.sql import literal
+from filequay.functions.sql import literal, literal_array, quote
 from filequay.layout import Field, plan_fields, unique_names
 from filequay.operators.inference import collect_types, infer_column_types
 from filequay.operators.storing import store_strictly
-from filequay.session import work_folder
-from filequay.sources.files import recursive_reader
-from filequay.sources.resharding import has_line_breaks_in_cells, reshard_csv
+from filequay.sources.csv_splits import MALFORMED_MESSAGE, records_by_split
+from filequay.sources.files import recursive_reader, whole_texts
 from filequay.storage import Storage
 
-# No task is given a CSV file larger than this.
+# No task holds more of a CSV file than this at once. It changes the plan and never the result.
 LARGE_FILE_SETTING = "spark.filequay.largeCsvBytes"
-DEFAULT_LARGE_FILE = 2**30
+DEFAULT_LARGE_FILE = 64 * 2**20
 
+# How the error for a file with another header begins.
+HEADER_MESSAGE = "The CSV header differs"
+
+_ASSUMED_COMPRESSION = 50
 _HEADER_SIZES = (2**13, 2**22)
 _FIRST_RECORD = re.compile(r'((?:"[^"]*+"|[^"\r\n])*+)(\r\n|\n|\r|\Z)')
 
@@ -40,16 +43,9 @@ class Header:
     text: str
     line_end: str
 
-    @property
-    def text_schema(self) -> StructType:
-        return StructType([StructField(name, StringType()) for name in unique_names(self.names)])
-
 
 def read_header(spark: SparkSession, path: str) -> Header:
-    """Read the header from the first bytes of one file, without a Spark job.
-
-    Spark's own reading of headers renames repeated names and fails on brackets in file names.
-    """
+    """Read the header from the first bytes of one file, without a Spark job."""
     storage = Storage(spark)
     file = next(storage.data_files(path), None)
     if file is None:
@@ -63,51 +59,65 @@ def read_header(spark: SparkSession, path: str) -> Header:
     raise ValueError(f"{file} does not start with a CSV header")
 
 
-def _reader(spark: SparkSession, header: Header, schema: StructType) -> DataFrameReader:
-    """Naming the line end keeps Spark from rewriting the line breaks inside cells."""
-    names_can_be_checked = header.names == unique_names(header.names)
-    return spark.read.schema(schema).options(
-        **CSV_OPTIONS,
-        multiLine=True,
-        lineSep=header.line_end,
-        mode="FAILFAST",
-        enforceSchema=not names_can_be_checked,
-    )
-
-
 def _has_large_file(spark: SparkSession, path: str) -> bool:
     limit = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE)))
-    if Storage(spark).size(path) <= limit:
+    storage = Storage(spark)
+    is_packed = re.search(COMPRESSED_NAME, next(storage.data_files(path)))
+    if storage.size(path) * (_ASSUMED_COMPRESSION if is_packed else 1) <= limit:
         return False
+    growth = f"IF(path RLIKE {literal(COMPRESSED_NAME)}, {_ASSUMED_COMPRESSION}, 1)"
     files = recursive_reader(spark).format("binaryFile").load(escape_glob(path))
-    large = files.where(f"length > {limit} AND path NOT RLIKE {literal(COMPRESSED_NAME)}")
-    return not large.isEmpty()
+    return not files.where(f"length * {growth} > {limit}").isEmpty()
 
 
-def _scan(spark: SparkSession, path: str, header: Header, reader: DataFrameReader) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, header: Header) -> DataFrame:
+    """The text of each ``record`` after the headers, which are checked on the way.
+
+    An empty line is a record only in a source of one column, where it is an empty cell.
+    """
     if _has_large_file(spark, path):
-        if has_line_breaks_in_cells(spark, path, header.line_end):
-            shards = work_folder(spark, "shards")
-            path = reshard_csv(spark, path, shards, header.text, header.line_end)
-        else:
-            reader = reader.option("multiLine", False)
-    return reader.option("recursiveFileLookup", True).csv(escape_glob(path))
+        records = records_by_split(spark, path, header.line_end)
+    else:
+        each = f"posexplode({csv_records('value', header.line_end)}) AS (place, record)"
+        placed = whole_texts(spark, path).selectExpr(each)
+        records = placed.selectExpr("record", "place = 0 AS is_first")
+    conforms = f"{csv_cells('record')} = {literal_array(header.names)}"
+    differs = f"raise_error(concat('{HEADER_MESSAGE}: ', left(record, 200)))"
+    counts = "record <> ''" if len(header.names) > 1 else "true"
+    checked = records.where(f"IF(is_first, IF({conforms}, false, {differs}), {counts})")
+    return checked.drop("is_first")
+
+
+def _checked_cells(records: DataFrame, header: Header, split: Callable[[str], str]) -> DataFrame:
+    malformed = f"raise_error(concat('{MALFORMED_MESSAGE}: ', left(record, 200)))"
+    return records.selectExpr("record", f"{split('record')} AS cells").selectExpr(
+        f"IF(size(cells) = {len(header.names)}, cells, {malformed}) AS cells"
+    )
+
+
+def cells_of(records: DataFrame, header: Header) -> DataFrame:
+    """Split each ``record`` into one text column per header name, null where a cell is empty."""
+    columns = (
+        f"IF(cells[{place}] = '', NULL, cells[{place}]) AS {quote(name)}"
+        for place, name in enumerate(unique_names(header.names))
+    )
+    return _checked_cells(records, header, csv_cells).selectExpr(*columns)
 
 
 def read_csv_cells(spark: SparkSession, path: str, header: Header | None = None) -> DataFrame:
     """One text column per header name, null where a cell is empty.
 
-    A file with another header, or a record with too many or too few cells, fails the job.
+    The job fails on a file with another header, a record with too many or too few cells, and a
+    quote anywhere but around a cell or doubled inside one.
     """
     header = header or read_header(spark, path)
-    return _scan(spark, path, header, _reader(spark, header, header.text_schema))
+    return cells_of(read_csv_records(spark, path, header), header)
 
 
 def read_csv_chunks(spark: SparkSession, path: str, part_column: str = "part_id") -> DataFrame:
     """The cells of all chunks in a folder of chunks, with the chunk's number last."""
-    header = read_header(spark, path)
-    schema = header.text_schema.add(part_column, "integer")
-    return _reader(spark, header, schema).csv(escape_glob(path))
+    number = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
+    return read_csv_cells(spark, path).selectExpr("*", f"int({number}) AS {quote(part_column)}")
 
 
 def infer_fields(
@@ -121,12 +131,21 @@ def infer_fields(
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Typed rows: under ``schema``, or else under types inferred from all cells.
 
-    With a schema, only an unquoted empty cell is null; a quoted one is ``''``.
+    A schema must name the header's columns in order. Under it, only an unquoted empty cell is
+    null, a quoted one is ``''``, and a cell that cannot be cast fails the job.
     """
     header = read_header(spark, path)
-    if schema is not None:
-        # Spark also reads the text of ``nullValue`` as null, so that must occur in no cell.
-        reader = _reader(spark, header, schema).option("nullValue", uuid.uuid4().hex)
-        return _scan(spark, path, header, reader)
-    cells = read_csv_cells(spark, path, header)
-    return store_strictly(cells, infer_fields(cells, header)).toDF(*cells.columns)
+    if schema is None:
+        cells = read_csv_cells(spark, path, header)
+        return store_strictly(cells, infer_fields(cells, header)).toDF(*cells.columns)
+    names = [name.lower() for name in unique_names(header.names)]
+    if names != [name.lower() for name in schema.names]:
+        raise ValueError(f"{HEADER_MESSAGE}: {header.names} in place of {schema.names}")
+
+    def value(cell: str, data_type: str) -> str:
+        unfit = f"IF({cell} <> '', raise_error(concat('{MALFORMED_MESSAGE}: ', {cell})), NULL)"
+        return f"coalesce(try_cast({cell} AS {data_type}), {unfit})"
+
+    values = (value(f"cells[{i}]", field.dataType.simpleString()) for i, field in enumerate(schema))
+    cells = _checked_cells(read_csv_records(spark, path, header), header, csv_values)
+    return cells.selectExpr(*values).toDF(*schema.names)

@@ -6,27 +6,51 @@ as a pattern. As everywhere in Spark, names that start with ``_`` or ``.`` are p
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filequay.functions.cells import typed_value
-from filequay.functions.paths import delivery_name, delivery_path, escape_glob, is_piece
-from filequay.functions.sql import literal, quote
+from filequay.functions.paths import (
+    delivery_entry,
+    delivery_name,
+    delivery_path,
+    escape_glob,
+    first_piece,
+    is_later_piece,
+    is_piece,
+)
+from filequay.functions.sql import literal, matches, quote
 from filequay.functions.xml_text import ANY_NAME
 from filequay.operators.audit import with_source_file
-from filequay.operators.records import IS_RECORD, parse_xml_lines, text_records
+from filequay.operators.lookup import lookup_side
+from filequay.operators.records import (
+    IS_RECORD,
+    csv_headers,
+    parse_csv_lines,
+    parse_xml_lines,
+    text_records,
+)
 from filequay.session import pin_file_splits
 from filequay.storage import Storage
 
 # A micro-batch takes about this much, which bounds what a failure makes the stream do again.
 BATCH_BYTES = 512 * 2**30
 
+# At the very start of a file this character marks the encoding and is not part of the text.
+SIGNATURE = "\ufeff"
+
 
 def recursive_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", "true")
 
 
+def whole_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each file as one ``value``."""
+    text = f"IF(startswith(value, '{SIGNATURE}'), substr(value, 2), value) AS value"
+    return recursive_reader(spark).text(escape_glob(path), wholetext=True).selectExpr(text)
+
+
 def _as_lines(scan: DataFrame, column: str) -> DataFrame:
     return with_source_file(scan).selectExpr(
         f"value AS {quote(column)}", "source_file", "_metadata.file_block_start AS split_start"
@@ -38,7 +62,7 @@ def read_lines(
 ) -> DataFrame:
     """One row per line: its text, its ``source_file`` and the ``split_start`` it was read from.
 
-    LF, CR and CRLF all end a line. An empty line is ``''``.
+    LF, CR and CRLF all end a line. An empty line is ``''``. A UTF-8 signature is no text.
     """
     pin_file_splits(spark)
     paths = [paths] if isinstance(paths, str) else paths
@@ -55,13 +79,41 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_lines(reader.text(escape_glob(folder)), "line_text")
 
 
+def parse_csv_files(lines: DataFrame) -> DataFrame:
+    """Parse lines read from files, which carry no position, under their delivery's header.
+
+    The header is the line that a scan meets first in the split at the start of its file. If a
+    batch holds only later pieces of a delivery, the first piece is read for it.
+    """
+
+    def in_scan_order(scan: DataFrame) -> DataFrame:
+        return scan.selectExpr("*", "monotonically_increasing_id() AS line_pos")
+
+    def first_lines(scan: DataFrame) -> DataFrame:
+        return csv_headers(in_scan_order(scan).where("split_start = 0"))
+
+    delivery, is_later = delivery_path("source_file"), is_later_piece("source_file")
+    seen = Observation()
+    continued = F.expr(f"collect_set(IF({is_later}, {delivery}, NULL))")
+    is_first = f"{is_piece('source_file')} AND NOT {is_later}"
+    started = F.expr(f"collect_set(IF({is_first}, {delivery}, NULL))")
+    firsts = first_lines(lines).observe(seen, F.array_except(continued, started).alias("headless"))
+    headers = lookup_side(firsts.where(f"NOT {is_later}"))
+    if headless := seen.get["headless"]:
+        elsewhere = first_lines(read_lines(lines.sparkSession, list(map(first_piece, headless))))
+        headers = lookup_side(headers.union(elsewhere.withColumn("header_pos", F.lit(-1))))
+    headers = headers.selectExpr(f"{delivery} AS __delivery", "header_pos", "names")
+    ordered = in_scan_order(lines).selectExpr("*", f"{delivery} AS __delivery")
+    return parse_csv_lines(ordered, headers, "__delivery").drop("line_pos", "__delivery")
+
+
 def read_documents(spark: SparkSession, path: str, name_prefix: str = "") -> DataFrame:
     """One row per delivery whose name starts so: ``file_name``, ``source_path`` and ``document``.
 
     Other files are not opened. Only deliveries that lie in pieces are shuffled, to be joined.
     """
     texts = (
-        with_source_file(recursive_reader(spark).text(escape_glob(path), wholetext=True))
+        with_source_file(whole_texts(spark, path))
         .selectExpr(
             f"{delivery_name('source_file')} AS file_name",
             "source_file AS source_path",
@@ -86,15 +138,16 @@ def file_manifest(spark: SparkSession, path: str, glob: str | None = None) -> Da
     """One row per delivery, from the storage's listing alone; no file is opened.
 
     The columns are ``folder`` (relative to ``path``), ``file_name``, ``size_bytes``, ``file_path``
-    and ``modified_at``. ``glob`` selects files by name. Files of no bytes are not listed.
+    and ``modified_at``. ``glob`` selects deliveries by name. Files of no bytes are not listed.
     """
-    reader = recursive_reader(spark).format("binaryFile")
+    storage = Storage(spark)
+    files = recursive_reader(spark).format("binaryFile").load(escape_glob(path))
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    below_root = f"substr(file_path, {len(Storage(spark).qualified(path).rstrip('/')) + 2})"
+        files = files.where(matches(delivery_name("path"), storage.glob_pattern(glob)))
+    root = storage.qualified(path).rstrip("/")
+    below_root = f"substr({delivery_entry('file_path')}, {len(root) + 2})"
     return (
-        reader.load(escape_glob(path))
-        .groupBy(
+        files.groupBy(
             F.expr(f"{delivery_path('path')} AS file_path"),
             F.expr(f"{delivery_name('path')} AS file_name"),
         )

@@ -1,16 +1,23 @@
-"""Proposing column types for a very large CSV source without reading all of it."""
+"""Proposing column types for a very large CSV source without parsing all of it."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from filequay.functions.csv_text import csv_cells
+from filequay.functions.paths import escape_glob
+from filequay.functions.sql import literal_array
 from filequay.operators.inference import infer_column_types
 from filequay.session import materialize
-from filequay.sources.csv_files import read_csv_cells
+from filequay.sources.csv_files import Header, cells_of, read_csv_records, read_header
+from filequay.sources.files import recursive_reader
 from filequay.storage import Storage
 
 # Cells that make up 1% of the records escape a sample of this size once in 10**13 times.
 SAMPLE_RECORDS = 3_000
 
+# Lines stand for records if at most this share of the drawn ones is not a whole record.
+MAX_PARTIAL_LINES = 0.002
+
 _ASSUMED_RECORD_BYTES = 200
 
 
@@ -19,27 +26,46 @@ def sample_csv(
 ) -> DataFrame:
     """At least ``records`` random records, or all if there are fewer; each is equally likely.
 
+    Lines are drawn before anything is parsed, so no quotes are counted and nothing is moved. Rare
+    records with line breaks are passed over; if there are more, whole records are drawn instead.
+    """
+    header = read_header(spark, path)
+    lines = recursive_reader(spark).text(escape_glob(path), lineSep=header.line_end)
+    total_bytes = Storage(spark).size(path)
+    sample, partial = _draw(lines.selectExpr("value AS record"), header, total_bytes, records, seed)
+    if partial > MAX_PARTIAL_LINES:
+        sample, _ = _draw(read_csv_records(spark, path, header), header, total_bytes, records, seed)
+    return cells_of(sample, header)
+
+
+def _draw(
+    texts: DataFrame, header: Header, total_bytes: int, records: int, seed: int
+) -> tuple[DataFrame, float]:
+    """The whole records among randomly drawn texts, and the share of those texts that is none.
+
     Of a source in many files only about ``records`` files are opened, each with a chance in
     proportion to its size. The choice rests on the listing, so Spark skips the others unread.
     """
-    cells = read_csv_cells(spark, path)
-    total_bytes = Storage(spark).size(path)
     wanted = records
     while True:
         record_chance = min(1.0, wanted * _ASSUMED_RECORD_BYTES / total_bytes)
-        if record_chance == 1.0:
-            return cells
         by_size = f"_metadata.file_size * {wanted / total_bytes}D"
         file_chance = f"least(1D, greatest({record_chance}D, {by_size}))"
         file_draw = f"shiftrightunsigned(xxhash64(_metadata.file_path, {seed}), 11) / {2.0**53}D"
-        drawn = cells.where(f"{file_draw} < {file_chance}").where(
-            f"rand({seed}) * {file_chance} < {record_chance}D"
+        seen = Observation()
+        drawn = materialize(
+            texts.where(f"{file_draw} < {file_chance}")
+            .where(f"rand({seed}) * {file_chance} < {record_chance}D")
+            .selectExpr("record", f"{csv_cells('record')} AS cells")
+            .where(f"record <> '' AND cells IS DISTINCT FROM {literal_array(header.names)}")
+            .selectExpr("record", f"size(cells) <=> {len(header.names)} AS is_whole")
+            .observe(seen, F.expr("count(*) AS texts"), F.expr("count_if(is_whole) AS whole")),
+            "sample",
         )
-        size = Observation()
-        sample = materialize(drawn.observe(size, F.expr("count(*) AS records")), "sample")
-        if size.get["records"] >= records:
-            return sample
-        wanted *= 2 * records // max(size.get["records"], 1)
+        whole = seen.get["whole"]
+        if whole >= records or record_chance == 1.0:
+            return drawn.where("is_whole"), 1 - whole / max(seen.get["texts"], 1)
+        wanted *= 2 * records // max(whole, 1)
 
 
 def propose_types(spark: SparkSession, path: str, records: int = SAMPLE_RECORDS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small files and folders on any storage that Spark can reach.
 
-Rows never pass through this module. It keeps job state, peeks at headers and moves finished files.
+Rows never pass through this module. It keeps job state, measures folders and peeks at headers.
 """
 
 import json
@@ -54,10 +54,10 @@ class Storage:
         found = (status.getPath().getName() for status in system.listStatus(located))
         return sorted(name for name in found if not _is_hidden(name))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern."""
-        system, located = self._locate(pattern)
-        return [status.getPath().toString() for status in system.globStatus(located) or ()]
+    def glob_pattern(self, glob: str) -> str:
+        """The regular expression for the names that a glob of Spark's readers selects."""
+        globs = getattr(self._jvm, "org.apache.hadoop.fs.GlobPattern")
+        return f"(?s){globs.compile(glob).pattern()}"
 
     def data_files(self, path: str) -> Iterator[str]:
         """Lazily, the non-empty files at or below ``path`` that Spark would read."""
@@ -106,23 +106,18 @@ class Storage:
         if system.exists(located) or not system.rename(draft, located):
             raise FileExistsError(f"Another writer has already created {path}")
 
-    def move(self, source: str, target: str) -> None:
-        """Move a file within one file system, writing over a file called ``target``."""
-        system, origin = self._locate(source)
-        destination = self._path(target)
-        if not system.rename(origin, destination):
-            files = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-            files.copy(system, origin, system, destination, False, True, self._conf)
-
     @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
+    def staging_folder(self, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
         """A new path in ``parent`` that readers do not see. It is removed again on exit."""
         folder = f"{parent}/_staging-{uuid.uuid4().hex}"
         system, located = self._locate(folder)
+        is_needed = keep_on_failure
         try:
             yield folder
+            is_needed = False
         finally:
-            system.delete(located, True)
+            if not is_needed:
+                system.delete(located, True)
 
 
 class Journal:

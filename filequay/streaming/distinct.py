@@ -8,7 +8,9 @@ from filequay.layout import plan_fields
 from filequay.loaders.feeds import feed_definition, shape_lines, store_lines
 from filequay.loaders.report import LoadReport
 from filequay.operators.audit import JSON_STREAM, new_run_id
+from filequay.operators.lookup import lookup_side
 from filequay.operators.records import parse_json_lines
+from filequay.session import materialize
 from filequay.sinks.tables import Table
 from filequay.streaming.runner import drain
 
@@ -29,7 +31,8 @@ def stream_distinct_json(
     A new table gets a text column for each of ``keys``, the whole line and its SHA-256 digest. The
     digests are the stream's memory. A copy may come any time later, so a state store could never
     forget one either, and it would send all copies of a line to one task; here they collapse where
-    they are read. Only new lines are parsed, and the broken ones among them set aside.
+    they are read. Only new lines are parsed, and the broken ones among them set aside. The digests
+    of a small batch are broadcast to the stored ones, which are thus scanned but not shuffled.
     """
     run_id = run_id or new_run_id()
     declared = plan_fields(dict.fromkeys(keys, "string"), taken=[RECORD_TEXT, RECORD_DIGEST])
@@ -40,12 +43,14 @@ def stream_distinct_json(
         return shape_lines(parse_json_lines(df), fields, keep_empty=True, keep=keep)
 
     def store(batch: DataFrame, key: str) -> tuple[int, int]:
-        seen = table.read(without_load=key).select(RECORD_DIGEST)
-        distinct = _with_digest(batch).dropDuplicates([RECORD_DIGEST])
+        distinct = materialize(_with_digest(batch).dropDuplicates([RECORD_DIGEST]), "distinct")
+        offered = lookup_side(distinct.select(RECORD_DIGEST))
+        history = table.read(without_load=key).select(RECORD_DIGEST)
+        seen = lookup_side(history.join(offered, RECORD_DIGEST, "left_semi"))
         new_lines = distinct.join(seen, RECORD_DIGEST, "left_anti")
         return store_lines(table, key, shaped(new_lines), JSON_STREAM, run_id)
 
     if not table.exists:
         comment = "Each distinct record of a feed, once."
-        table.define(feed_definition(shaped(_with_digest(lines)), fields, comment))
+        table.define(feed_definition(table, shaped(_with_digest(lines)), fields, comment))
     return drain(lines, table, store)

@@ -17,19 +17,29 @@ from filequay.loaders.feeds import (
     store_lines,
 )
 from filequay.loaders.report import LoadReport
+from filequay.loaders.text_lines import XML_COMMENT
 from filequay.operators.audit import CSV_STREAM, JSON_STREAM, XML_LINES, new_run_id
 from filequay.session import temporary_work
 from filequay.sinks.tables import Table
-from filequay.sources.files import read_lines, stream_lines
+from filequay.sources.files import BATCH_BYTES, read_lines, stream_lines
 from filequay.streaming.runner import checkpoint_folder, drain, drain_to_table
 
+_COMMENT = "Records streamed from landed files, with audit columns."
+
+# The columns that all parsers return.
+_PARSED = {
+    **dict.fromkeys(["source_file", "line_text", "kind"], "string"),
+    **dict.fromkeys(["names", "cells"], "array<string>"),
+}
+
 
 @dataclass(frozen=True)
 class FeedStream:
     """A folder, its format and its table. All state lies with the table, none in this object.
 
     The first run infers the columns from all files there are, and stores them. Names that appear
-    later are rescued into ``extra_fields``, or with ``evolve`` become new columns.
+    later are rescued into ``extra_fields``, or with ``evolve`` become new columns. A CSV stream
+    leaves its columns open until a run has met a header.
     """
 
     table: Table
@@ -38,7 +48,7 @@ class FeedStream:
     ingest_mode: str
     hints: Mapping[str, str] | None = None
     evolve: bool = False
-    comment: str = "Records streamed from landed files, with audit columns."
+    comment: str = _COMMENT
 
     def run(
         self,
@@ -51,8 +61,12 @@ class FeedStream:
         ``full_refresh`` first forgets rows, progress and columns together.
         """
         table, run_id = self.table, run_id or new_run_id()
-        if full_refresh or not table.exists:
-            self._begin_generation(run_id)
+        is_csv, is_new = self.feed is CSV_TYPED, full_refresh or not table.exists
+        if is_new or (is_csv and not table.fields):
+            generation = table.definition.generation + full_refresh if table.exists else 0
+            # A batch that holds all files finds the same columns, from headers it needs anyway.
+            later = is_csv and not files_per_batch and self._fits_one_batch()
+            self._define([] if later else self._fields_of_all_files(run_id), generation)
         has_started = table.warehouse.storage.exists(checkpoint_folder(table))
         if table.definition.generation and not has_started:
             # Decided by stored state, so that the next run completes an interrupted refresh.
@@ -61,7 +75,7 @@ class FeedStream:
 
         def store(lines: DataFrame, key: str) -> tuple[int, int]:
             parsed = self.feed.parse(lines)
-            if self.evolve:
+            if self.evolve or (is_csv and not table.fields):
                 self._widen(parsed, run_id)
             shaped = shape_lines(parsed, table.fields, self.feed.keep_empty)
             return store_lines(table, key, shaped, self.ingest_mode, run_id)
@@ -69,41 +83,52 @@ class FeedStream:
         lines = stream_lines(table.spark, self.folder, files_per_batch)
         return drain(lines, table, store, self.folder)
 
-    def _define(self, parsed: DataFrame, fields: Sequence[Field], generation: int) -> None:
-        definition = feed_definition(shape_lines(parsed, fields), fields, self.comment)
-        self.table.define(replace(definition, generation=generation))
+    def _fits_one_batch(self) -> bool:
+        return self.table.warehouse.storage.size(self.folder) <= BATCH_BYTES
 
-    def _begin_generation(self, run_id: str) -> None:
-        """Infer the columns from all landed files, and store them with a new generation number."""
-        table = self.table
-        generation = table.definition.generation + 1 if table.exists else 0
-        with temporary_work(table.spark):
-            parsed = self.feed.parse(read_lines(table.spark, self.folder))
-            self._define(parsed, self.feed.find_fields(parsed, (), self.hints, run_id), generation)
+    def _fields_of_all_files(self, run_id: str) -> list[Field]:
+        with temporary_work(self.table.spark):
+            parsed = self.feed.parse(read_lines(self.table.spark, self.folder))
+            return self.feed.find_fields(parsed, (), self.hints, run_id)
+
+    def _define(self, fields: Sequence[Field], generation: int) -> None:
+        columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _PARSED.items())
+        shaped = shape_lines(self.table.spark.range(0).selectExpr(*columns), fields)
+        definition = feed_definition(self.table, shaped, fields, self.comment)
+        self.table.define(replace(definition, generation=generation))
 
     def _widen(self, parsed: DataFrame, run_id: str) -> None:
         known = self.table.fields
         if added := self.feed.find_fields(parsed, known, self.hints, run_id):
-            self._define(parsed, [*known, *added], self.table.definition.generation)
+            self._define([*known, *added], self.table.definition.generation)
 
 
 def stream_json(
-    table: Table, folder: str, infer_types: bool = False, evolve: bool = False
+    table: Table,
+    folder: str,
+    infer_types: bool = False,
+    evolve: bool = False,
+    comment: str = _COMMENT,
 ) -> FeedStream:
     """A stream of JSON Lines files with a column per key: text as written, or typed numbers."""
     feed = JSON_TYPED if infer_types else JSON_TEXT
-    return FeedStream(table, folder, feed, JSON_STREAM, evolve=evolve)
+    return FeedStream(table, folder, feed, JSON_STREAM, None, evolve, comment)
 
 
 def stream_csv(
-    table: Table, folder: str, hints: Mapping[str, str] | None = None, evolve: bool = False
+    table: Table,
+    folder: str,
+    hints: Mapping[str, str] | None = None,
+    evolve: bool = False,
+    comment: str = _COMMENT,
 ) -> FeedStream:
     """A stream of CSV files with inferred types. Cells go by the names in their file's header."""
-    return FeedStream(table, folder, CSV_TYPED, CSV_STREAM, hints, evolve)
+    return FeedStream(table, folder, CSV_TYPED, CSV_STREAM, hints, evolve, comment)
 
 
-def stream_xml_lines(table: Table, folder: str, run_id: str | None = None) -> LoadReport:
+def stream_xml_lines(
+    table: Table, folder: str, run_id: str | None = None, comment: str = XML_COMMENT
+) -> LoadReport:
     """Append the lines of the files that no earlier run took, unparsed, in the column ``xml``."""
     lines = stream_lines(table.spark, folder).selectExpr("line_text AS xml", "source_file")
-    stamped = stamp_lines(lines, XML_LINES, run_id or new_run_id())
-    return drain_to_table(stamped, table, "XML lines as delivered, unparsed, with audit columns.")
+    return drain_to_table(stamp_lines(lines, XML_LINES, run_id or new_run_id()), table, comment)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from filequay.loaders.report import LoadReport, report
 from filequay.session import temporary_work
-from filequay.sinks.tables import Definition, Table
+from filequay.sinks.tables import BATCH_PREFIX, Definition, Table
 
 
 def checkpoint_folder(table: Table) -> str:
@@ -18,6 +18,13 @@ def checkpoint_folder(table: Table) -> str:
     return f"{table.state_folder}/checkpoint-{table.definition.generation}"
 
 
+def has_open_batch(table: Table) -> bool:
+    """Whether the table's stream began a batch that it did not commit, and so will run again."""
+    storage, folder = table.warehouse.storage, checkpoint_folder(table)
+    begun, committed = (map(int, storage.names(f"{folder}/{n}")) for n in ("offsets", "commits"))
+    return max(begun, default=-1) > max(committed, default=-1)
+
+
 def drain(
     stream: DataFrame,
     table: Table,
@@ -33,7 +40,7 @@ def drain(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_work(table.spark):
-            counts.append(store(batch, f"batch-{batch_id}"))
+            counts.append(store(batch, f"{BATCH_PREFIX}{batch_id}"))
 
     query = (
         stream.writeStream.foreachBatch(store_batch)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filequay.layout import KeyedLayout
-from filequay.loaders.merges import NEWEST_LAST, merge_into, newest_changes, with_partition
+from filequay.loaders.merges import (
+    NEWEST_LAST,
+    define_merged,
+    merge_into,
+    newest_changes,
+    with_partition,
+)
 from filequay.loaders.report import LoadReport
 from filequay.operators.audit import CSV_STREAM, new_run_id
 from filequay.operators.lookup import lookup_side
@@ -50,7 +56,7 @@ def stream_csv_upsert(
         keep = ["source_file", *NEWEST_LAST]
         records = typed_records(parse_csv_lines(lines, first_lines), layout.types, keep)
         schema, comment = with_partition(records, layout).schema, "The newest record per key."
-        table.define(Definition(schema, comment, partition_by=layout.partition_by))
+        define_merged(table, schema, layout, comment)
 
     def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(changes), layout.keys, NEWEST_LAST)

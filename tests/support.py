@@ -44,7 +44,7 @@ def fail_after_writing(monkeypatch, table, load):
             raise OSError("lost")
         return written
 
-    for method in ("write_load", "adopt_load"):
+    for method in ("write_load", "write_shared_load"):
         monkeypatch.setattr(table, method, partial(dying, getattr(table, method)))
 
 

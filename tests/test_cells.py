@@ -82,8 +82,8 @@ def test_a_stray_spelling_does_not_take_the_usual_column_name():
     assert [field.column for field in fields] == ["Homes_Sold_2", "homes_sold_3", "homes_sold"]
 
 
-def test_hints_keep_as_text_what_inference_would_lose():
+def test_hints_keep_aside_the_text_that_inference_would_lose():
     inferred = {"name": "int", "count": "double", "price": "int"}
     fields = plan_fields(inferred, {"name": "string", "count": "bigint", "price": "double"})
-    assert [field.stored_type for field in fields] == ["string", "string", "int"]
-    assert [field.cell_type for field in fields] == list(inferred.values())
+    assert [field.keeps_text for field in fields] == [True, True, False]
+    assert [field.stored_type for field in fields] == list(inferred.values())

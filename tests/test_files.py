@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 import filequay as fq
 from filequay.functions.paths import delivery_name
-from filequay.operators.records import parse_csv_files
 from filequay.sources.archive import archive_deliveries, replay_deliveries, restore_deliveries
 from filequay.sources.csv_files import LARGE_FILE_SETTING, read_header
+from filequay.sources.files import parse_csv_files
 from filequay.sources.sampling import propose_types, sample_csv
 from tests.support import bag, lines_frame, write
 
@@ -170,8 +170,8 @@ def test_a_conversion_leaves_nothing_in_the_work_folder(spark, landing, tmp_path
 def test_restored_files_are_the_files_that_were_archived(spark, landing):
     files = {"a (1)+[2] %41.txt": ["b", "", " é "], "_hidden": ["x"], "big": [*map(str, range(25))]}
     restore_deliveries(lines_frame(spark, files), str(landing), piece_lines=10)
-    assert (landing / "a (1)+[2] %41.txt").read_text() == "b\n\n é \n"
-    assert len(list((landing / "file_name=big").glob("piece-*"))) == 3
+    assert [file.read_text() for file in landing.glob("file_name=a */part-*")] == ["b\n\n é \n"]
+    assert len(list(landing.glob("file_name=big.d/piece=*/part-*"))) == 3
     texts = {name: "".join(line + "\n" for line in lines) for name, lines in files.items()}
     documents = fq.read_documents(spark, str(landing))
     assert bag(documents, "file_name", "document") == Counter(texts.items())
@@ -182,9 +182,32 @@ def test_restored_files_are_the_files_that_were_archived(spark, landing):
     assert {name: [r.line_text for r in archived if r.file_name == name] for name in files} == files
 
 
-def test_each_piece_of_a_large_csv_delivery_has_the_header(spark, landing):
+@pytest.mark.parametrize("piece_lines", [2, 100])
+def test_pieces_show_neither_in_the_manifest_nor_in_the_lines(spark, landing, piece_lines):
+    files = {"big.csv": ["a,b", "1,2", "3,4", "5,6", "7,8"], "b.json": ["{}"], "": ["x"]}
+    folder = restore_deliveries(lines_frame(spark, files), str(landing / "sub"), piece_lines)
+    listed = ("folder", "file_name", "size_bytes")
+    expected = {("sub", "big.csv", 20), ("sub", "b.json", 3), ("sub", "", 2)}
+    assert set(bag(fq.file_manifest(spark, str(landing)), *listed)) == expected
+    selected = fq.file_manifest(spark, folder, "*.{csv,tsv}")
+    assert list(bag(selected, *listed)) == [("", "big.csv", 20)]
+
+    marked = ["\ufeffa", "b", "\ufeffc", "\ufeff"]
+    folder = restore_deliveries(lines_frame(spark, {"f": marked}), str(landing / "m"), piece_lines)
+    assert bag(fq.read_lines(spark, folder), "line_text") == Counter((line,) for line in marked)
+    assert fq.read_documents(spark, folder).first().document.split("\n") == [*marked, ""]
+
+
+def test_a_conversion_logs_its_row_counts(spark, landing, tmp_path, caplog):
+    caplog.set_level("INFO", "filequay")
+    source = write(landing / "a.csv", "a,b", '"1\n2",')
+    fq.csv_to_xml_lines(spark, source, str(tmp_path / "xml"), escape=False).report_counts()
+    assert "2 rows from 1 records" in caplog.text
+
+
+def test_all_pieces_of_a_large_csv_delivery_are_read_under_its_header(spark, landing):
     files = {name: [name, *map(str, range(20))] for name in ("a", "b")}
-    restore_deliveries(lines_frame(spark, files), str(landing), has_header=True, piece_lines=10)
+    restore_deliveries(lines_frame(spark, files), str(landing), piece_lines=10)
     records = parse_csv_files(fq.read_lines(spark, str(landing))).where("kind = 'record'")
     found = bag(records, delivery_name("source_file"), "names[0]", "int(cells[0])")
     assert found == Counter((name, name, i) for name in files for i in range(20))

@@ -4,6 +4,7 @@ import pytest
 
 from filequay import run_ingest
 from filequay.__main__ import main
+from filequay.loaders import csv_tables
 from filequay.plans import housing
 from tests.support import bag, write
 
@@ -35,6 +36,16 @@ def test_a_failed_run_is_resumed_and_a_new_run_doubles_nothing(spark, warehouse,
         run_ingest(spark, str(source / "other"), warehouse.namespace, resume=True)
 
 
+def test_the_summary_shows_refused_parts_and_the_stored_mode(spark, warehouse, source, monkeypatch):
+    write(source / "zip_series.csv", "code,name", "1,a", "unfit,b")
+    write(source / "county_series.csv", "code,footnote", "1,007")
+    monkeypatch.setattr(csv_tables, "CSV_PARTS", "misstamped")
+    tables = [housing.ZIP_TABLE, housing.COUNTY_TABLE]
+    summary = run_ingest(spark, str(source), warehouse.namespace, only=tables).first()
+    assert summary[1:] == ("misstamped", 1, 1, ["part 2: Unfit cell in int column code: unfit"])
+    assert warehouse.table(housing.COUNTY_TABLE).read().first().footnote == "007"
+
+
 def test_no_load_starts_if_a_preparation_fails(spark, warehouse, source):
     write(source / "state_series.csv", "not an XML name", "1")
     with pytest.raises(ValueError, match="XML"):

@@ -1,6 +1,8 @@
 """Batch loads: reruns, refusals and resumption. The faulty files are made up for the tests."""
 
 import os
+import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from filequay.layout import KeyedLayout
 from filequay.loaders.discovery import describe_columns
 from filequay.loaders.feeds import CSV_TYPED, load_csv_with_quarantine, load_feed
 from filequay.loaders.merges import merge_into, merge_revisions, store_history
+from filequay.loaders.report import report_row_count
 from filequay.operators.deliveries import account_for_lines
 from filequay.operators.records import parse_json_lines
+from filequay.operators.storing import stored_values
+from filequay.sinks import catalog
 from filequay.sources.archive import restore_deliveries
 from tests.support import bag, fail_after_writing, lines_frame, write
 
@@ -69,6 +74,36 @@ def test_a_reload_replaces_one_part_or_keeps_it(table, landing):
     assert bag(table.read(), "part_id", "n") == {(1, 1): 1, (2, 8): 1}
 
 
+def test_a_new_delivery_never_stands_beside_parts_of_the_old(spark, table, landing, tmp_path):
+    def deliver(*ids):
+        fq.split_csv(spark, write(landing / "a.csv", "id,s", *(f"{n},a" for n in ids)), str(parts))
+        return [report.status for report in fq.load_csv_parts(table, fq.chunk_paths(str(parts), 4))]
+
+    parts = tmp_path / "parts"
+    deliver(*range(1, 9))
+    assert deliver(0, 1, "x", 3, 4, 5, 6, 7, 8) == ["loaded", "loaded", "refused", "loaded"]
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 3, 4, 5, 7, 8]
+    assert deliver(*"wxyz") == ["refused"] * 4 and table.read().count() == 7
+
+
+def test_hinted_columns_are_stored_as_inferred_and_read_back_whole(table, landing):
+    wanted = {"name": "string", "n": "bigint"}
+    path = write(landing / "a.csv", "name,n", "007,12.0", "8,999999999999999999")
+    fq.load_csv_parts(table, [path], settings=fq.CsvSettings(hints=wanted))
+    assert table.read().dtypes[:2] == [("name", "int"), ("n", "double")]
+    values = stored_values(table.read(), table.fields, wanted)
+    assert set(bag(values)) == {("007", None), ("8", 999999999999999999)}
+    assert fq.load_csv_part(table, write(landing / "b.csv", "name,n", "x,1"), 2).status == "refused"
+
+
+def test_loads_log_their_rows(table, landing, caplog):
+    caplog.set_level("INFO", "filequay")
+    for _ in range(2):
+        fq.load_xml_lines(table, write(landing / "a.xml", "a", "b", "c"), "append")
+    report_row_count(table)
+    assert caplog.text.count("rows=3") == 2 and "raw holds 6 rows" in caplog.text
+
+
 def test_declared_types_refuse_nothing_and_lose_nothing(table, landing):
     path = write(landing / "a.csv", "code,n", "007,1", "008,n/a")
     fq.load_csv(table, path, settings=fq.CsvSettings(types={"n": "bigint"}))
@@ -190,7 +225,7 @@ def test_each_line_is_loaded_or_quarantined(spark, table):
 
 def test_lines_of_a_delivery_in_pieces_are_all_accounted_for(spark, table, landing):
     lines = lines_frame(spark, {"big": ["a,b", *["1,2", "", "1"] * 5]})
-    folder = restore_deliveries(lines, str(landing), has_header=True, piece_lines=4)
+    folder = restore_deliveries(lines, str(landing), piece_lines=4)
     load_feed(table, folder, CSV_TYPED)
     rejected = table.companion("rejected").read()
     account = account_for_lines(fq.read_lines(spark, folder), table.read(), rejected, True)
@@ -227,6 +262,37 @@ def test_unknown_csv_gets_the_columns_of_all_headers(table, landing):
     assert table.read().dtypes[:3] == [("day", "date"), ("n", "double"), ("note", "string")]
 
 
+def test_junk_at_the_start_does_not_decide_the_format(table, landing):
+    write(landing / "1", *["junk, retrying"] * 600, *(f'{{"n":{n}}}' for n in range(5000)))
+    write(landing / "2", *["junk"] * 9000)
+    report = fq.load_unknown_layout(table, str(landing))
+    assert (report.rows, report.rejected_lines) == (5000, 9600)
+    assert table.read().dtypes[0] == ("n", "bigint")
+
+
+def test_unknown_json_may_be_indented_documents_beside_lines(table, landing):
+    write(landing / "array", "[", "  {", '    "n": 1', "  },", '  {"n": 2}', "]")
+    write(landing / "object", "{", '  "n": 3', "}")
+    write(landing / "lines", '{"n":4}')
+    write(landing / "spoiled", "[", '  {"n": 5,', "]")
+    assert fq.load_unknown_layout(table, str(landing)).rejected_lines == 3
+    assert sorted(row.n for row in table.read().collect()) == [1, 2, 3, 4]
+
+
+def test_unknown_csv_may_have_line_breaks_in_cells(table, landing):
+    write(landing / "1", "n,v", '1,"x\n9,y\nz"', "2,plain")
+    fq.load_unknown_layout(table, str(landing))
+    assert set(bag(table.read(), "n", "v")) == {(1, "x\n9,y\nz"), (2, "plain")}
+
+
+def test_a_folder_of_both_csv_and_json_is_refused(table, landing):
+    write(landing / "1", "n,v", "1,a")
+    write(landing / "2", '{"n":2}')
+    with pytest.raises(fq.RefusedSource, match="1 is CSV; .*2 is JSON Lines"):
+        fq.load_unknown_layout(table, str(landing))
+    assert not table.exists
+
+
 TENS = KeyedLayout({"k": "bigint", "v": "string"}, ["k"], "ten", "int(k DIV 10)")
 
 
@@ -252,9 +318,29 @@ def test_revisions_replace_their_keys_and_touch_no_other_partition(spark, histor
         (50, "e", "kept"): 1,
     }
     assert settled <= set(history.read().inputFiles())
-    payload = bag(history.read(), "k", "v")
+    rows, files = bag(history.read()), set(history.read().inputFiles())
     merge_revisions(history, parsed, TENS)
-    assert bag(history.read(), "k", "v") == payload
+    assert (bag(history.read()), set(history.read().inputFiles())) == (rows, files)
+    assert history.companion("rejected").read().count() == 2
+
+
+def test_a_merge_that_dies_between_two_partitions_changes_nothing(spark, history, monkeypatch):
+    before, add_partitions = bag(history.read()), catalog.add_partitions
+    lines = lines_frame(spark, {"f": ['{"k":1,"v":"x"}', '{"k":50,"v":"x"}']})
+    parsed = parse_json_lines(lines.withColumn("arrived_at", F.lit(0)))
+
+    def die_after_the_first(session, name, column, folders):
+        add_partitions(session, name, column, dict([min(folders.items())]))
+        raise OSError("lost")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(catalog, "add_partitions", die_after_the_first)
+        merge_revisions(history, parsed, TENS)
+    restarted = history.warehouse.table(history.name)
+    assert bag(spark.table(history.full_name)) == bag(restarted.read()) == before
+    merge_revisions(restarted, parsed, TENS)
+    assert bag(restarted.read(), "v") == {("x",): 2, ("c",): 2, ("d",): 1}
+    assert history.warehouse.table_names() == ["raw", "raw_rejected"]
 
 
 def test_a_failed_merge_leaves_the_table_intact(history):
@@ -269,6 +355,7 @@ def test_a_failed_merge_leaves_the_table_intact(history):
 
 
 def test_a_merge_refuses_a_table_that_has_lost_a_partition(history):
-    history.journal("partitions").append({"folders": ["ten=0", "ten=7"]})
+    history.define(replace(history.definition, versions={"0": "a", "7": "a"}))
+    shutil.rmtree(f"{history.location.removeprefix('file:')}/ten=7")
     with pytest.raises(RuntimeError, match="ten=7"):
         merge_into(history, history.read(), ["k"], lambda _, changes: changes)

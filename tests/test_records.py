@@ -9,9 +9,9 @@ import pytest
 
 from filequay import rows_to_xml
 from filequay.functions.csv_text import csv_cells
+from filequay.operators.documents import explode_json_array, explode_json_map
 from filequay.operators.inference import collect_types, infer_csv_line_types, infer_json_types
 from filequay.operators.records import (
-    parse_csv_files,
     parse_csv_lines,
     parse_json_lines,
     parse_xml_lines,
@@ -19,7 +19,7 @@ from filequay.operators.records import (
     typed_records,
 )
 from filequay.operators.xml_repair import repair_xml_lines
-from filequay.sources.files import read_lines
+from filequay.sources.files import parse_csv_files, read_lines
 from tests.support import bag, lines_frame, plan_of, write
 
 
@@ -170,6 +170,23 @@ def test_unescaped_xml_is_repaired_to_the_cells_it_was_written_from(spark):
     assert sorted(bag(repaired, "int(n)", "v").elements()) == list(enumerate(cells))
 
 
+def test_a_sound_line_ends_an_open_fragment(spark):
+    cut_off, sound, orphan = "<row><n>AA</n><v>cut", "<row><n>1</n><v>x</v></row>", "BB's</v></row>"
+    lines = lines_frame(spark, {"f": [cut_off, sound, orphan, "<row><n>CC</n><v>", "c</v></row>"]})
+    assert list(bag(repair_xml_lines(lines, ["n", "v"]), "n", "v")) == [("CC", "\nc")]
+
+
+def test_catalog_numbers_keep_their_spelling_at_any_depth(spark):
+    numbers = ["1e400", "0.12345678901234567890123", "1.50", "-0", "7", "1" * 30]
+    array = f"""[{", ".join(numbers)}, "1.50, ", null, {{"a b": [ 1.10 , "2.0" ]}}]"""
+    expected = [(text,) for text in [*numbers, "1.50, ", None, '{"a b":[1.10,"2.0"]}']]
+    invalid = ["[01.5]", "[1.]", "[1.5 2.5]", '{1.5:["a"]}', '{"k":1.5}']
+    texts = [array, f'{{"k":{array},"k":[2.0]}}', *invalid]
+    documents = spark.createDataFrame([(text,) for text in texts], "document string")
+    assert explode_json_array(documents).collect() == expected
+    assert explode_json_map(documents).select("field").collect() == [*expected, ("2.0",)]
+
+
 @pytest.mark.parametrize("name", ["1st", "a b", "a<b", ""])
 def test_names_that_xml_cannot_hold_are_refused(spark, name):
     with pytest.raises(ValueError, match="XML element names"):

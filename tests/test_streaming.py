@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 import filequay as fq
 from filequay.layout import KeyedLayout
-from filequay.sources.archive import LINES_SCHEMA
+from filequay.sinks import catalog
+from filequay.sources.archive import LINES_SCHEMA, restore_deliveries
 from filequay.sources.files import stream_lines
 from filequay.streaming import upsert
 from filequay.streaming.distinct import stream_distinct_json
 from filequay.streaming.monitor import monitor_arrivals
 from filequay.streaming.upsert import stream_csv_upsert
-from tests.support import bag, fail_after_writing, write
+from tests.support import bag, fail_after_writing, lines_frame, write
 
 KEYED = KeyedLayout({"k": "bigint", "v": "string"}, ["k"], "odd", "int(k % 2)")
 
@@ -67,6 +68,22 @@ def test_a_stream_that_starts_on_an_empty_folder_can_gain_its_columns(table, lan
     assert set(rows) == {(1, None, None), (None, 2.5, "x")}
 
 
+def test_a_csv_stream_waits_for_its_first_header(table, landing):
+    fq.stream_csv(table(), str(landing)).run()
+    write(landing / "1.csv", "n,s", "1,a")
+    fq.stream_csv(table(), str(landing)).run()
+    write(landing / "2.csv", "n,later", "2,b")
+    fq.stream_csv(table(), str(landing)).run()
+    rows = bag(table().read(), "n", "s", "extra_fields.later")
+    assert set(rows) == {(1, "a", None), (2, None, "b")}
+
+
+def test_pieces_in_different_batches_share_their_header(spark, table, landing):
+    lines = lines_frame(spark, {"big": ["n,s", "1,a", "2,a", "3,a"]})
+    fq.stream_csv(table(), restore_deliveries(lines, str(landing), 2)).run(files_per_batch=1)
+    assert bag(table().read(), "n") == {(1,): 1, (2,): 1, (3,): 1}
+
+
 def test_a_crash_after_a_batch_is_written_doubles_nothing(table, landing, monkeypatch):
     for number in range(3):
         write(landing / f"{number}.csv", "n,s", f"{number},a", f"{number},a", "broken")
@@ -125,6 +142,19 @@ def test_the_newest_record_wins_whatever_the_order_of_batches(table, archived):
     assert list(bag(table().companion("rejected").read(), "reject_reason")) == [("missing_key",)]
 
 
+def test_an_upsert_that_dies_in_its_commit_restarts_unaided(table, archived, monkeypatch):
+    first = archived((1, "f", 1, "k,v"), (2, "f", 1, "1,a"), (3, "f", 1, "2,a"))
+    stream_csv_upsert(table(), first, KEYED)
+    revised = archived((4, "f", 2, "1,b"), (5, "f", 2, "2,b"), (6, "f", 2, "broken"))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(catalog, "add_partitions", lambda *_: 1 / 0)
+        stream_csv_upsert(table(), revised, KEYED)
+    assert bag(table().read(), "v") == {("a",): 2}
+    stream_csv_upsert(table(), revised, KEYED)
+    assert bag(table().read(), "v") == {("b",): 2}
+    assert table().companion("rejected").read().count() == 1
+
+
 def test_a_file_that_lands_during_an_upsert_run_is_not_lost(table, archived, monkeypatch):
     drain = upsert.drain
     arrivals = [[(5, "late", 2, "v,k"), (6, "late", 2, "b,2")]]

@@ -73,6 +73,18 @@ def test_a_catalog_that_has_forgotten_a_table_learns_it_again(spark, warehouse):
     assert ids(table) == []
 
 
+def test_a_table_may_be_named_with_a_catalog_that_exists(spark, warehouse):
+    name = f"spark_catalog.{warehouse.namespace}.t"
+    rows = spark.range(2).withColumn("part_id", F.lit(3))
+    table = fq.open_table(spark, name)
+    for comment in ("first", "second"):
+        table.define(Definition(rows.schema, comment, partition_by="part_id"))
+        table.write_load(3, rows)
+    assert spark.table(name).count() == 2 and spark.catalog.getTable(name).description == "second"
+    with pytest.raises(ValueError, match="no catalog 'absent'"):
+        fq.open_table(spark, "absent.raw.t")
+
+
 def test_someone_elses_table_is_left_alone(spark, warehouse):
     spark.range(2).write.saveAsTable(f"{warehouse.namespace}.theirs")
     with pytest.raises(ValueError, match="not a raw table"):
