@@ -13,11 +13,13 @@ from filequay.queries import (
     chunks,
     conversions,
     csv_loads,
+    curated,
     deliveries,
     ingest,
     schemas,
     series,
     streams,
+    upkeep,
     xml_loads,
 )
 from filequay.queries import sql_terms as terms
@@ -52,6 +54,9 @@ STATED = [
     (csv_loads.city_series_reload, csv_loads.CITY_SERIES_RELOAD_SQL),
     (csv_loads.csv_files_strict_load, csv_loads.CSV_FILES_STRICT_LOAD_SQL),
     (csv_loads.csv_line_quarantine, csv_loads.CSV_LINE_QUARANTINE_SQL),
+    (curated.clean_series_build, curated.CLEAN_SERIES_BUILD_SQL),
+    (curated.county_revision_history, curated.COUNTY_REVISION_HISTORY_SQL),
+    (curated.zip_price_trends, curated.ZIP_PRICE_TRENDS_SQL),
     (deliveries.landing_file_manifest, deliveries.LANDING_FILE_MANIFEST_SQL),
     (deliveries.rows_per_source_file, deliveries.ROWS_PER_SOURCE_FILE_SQL),
     (deliveries.csv_header_drift, deliveries.CSV_HEADER_DRIFT_SQL),
@@ -78,6 +83,9 @@ STATED = [
     (streams.county_stream_dedup, streams.COUNTY_STREAM_DEDUP_SQL),
     (streams.neighborhood_stream_upsert, streams.NEIGHBORHOOD_STREAM_UPSERT_SQL),
     (streams.feed_arrival_monitor, streams.FEED_ARRIVAL_MONITOR_SQL),
+    (upkeep.named_catalog_load, upkeep.NAMED_CATALOG_LOAD_SQL),
+    (upkeep.raw_table_compaction, upkeep.RAW_TABLE_COMPACTION_SQL),
+    (upkeep.rejected_line_replay, upkeep.REJECTED_LINE_REPLAY_SQL),
     (xml_loads.state_xml_load, xml_loads.STATE_XML_LOAD_SQL),
     (xml_loads.state_xml_rerun_append, xml_loads.STATE_XML_RERUN_APPEND_SQL),
     (xml_loads.state_escaped_xml_load, xml_loads.STATE_ESCAPED_XML_LOAD_SQL),
@@ -100,8 +108,10 @@ UNSTATED = {
     "neighborhood_csv_stream_table": {"load_dt": OPEN},
     "county_stream_dedup": {"source_file": OPEN},
     "landing_file_manifest": {"file_path": ["folder", "file_name"], "modified_at": OPEN},
+    "named_catalog_load": {"schema_name": ONE},
+    "raw_table_compaction": {"data_file": OPEN, "data_file_bytes": OPEN},
 }
-SUMMED = ("mean_value", "total_value")
+SUMMED = ("mean_value", "total_value", "trailing_mean")
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
