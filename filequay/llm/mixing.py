@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filequay.llm.texts import WORD, column, owners_of, ranges, scramble, text_of
@@ -115,8 +115,8 @@ def mix_sources(
     """Draw ``scale`` times the corpus's words by weight, at most ``max_epochs`` times a source.
 
     ``weights`` maps sources to weights (0 if absent), or is a function of all sources in code
-    point order. The null source is a source, and the last. Documents stay whole: one belongs to
-    the block that holds its middle word, so a source misses its target by at most half a document.
+    point order. The null source is a source, and the last. Documents stay whole, however long, so
+    a source can miss its target, by at most half a document.
 
     Null and wordless texts have size 0 and are never drawn. Rows equal in id, source and text are
     drawn together, and further columns of any name are carried along. The mix depends on the rows
@@ -138,7 +138,7 @@ def mix_sources(
     block_words = max(block_words, math.ceil(targets.sum() / MAX_BLOCKS))
     quotas = np.ceil(targets / block_words).astype(np.int64)
     shards = math.ceil(targets.sum() / shard_words)
-    placed = _place_in_blocks(with_source(sizes), block_words)
+    placed = _place_in_blocks(materialize(_lay_out(with_source(sizes)), "layout"), block_words)
     dealt = placed.join(_deal_blocks(docs.sparkSession, quotas, shards, seed), ["urn", "block"])
     draws = materialize(dealt.select("urn", "key", "shard", "epoch"), "draws")
 
@@ -180,31 +180,44 @@ def _source_targets(
     return sizes.sparkSession.createDataFrame(pa.table(sources)), targets
 
 
-def _place_in_blocks(sizes: DataFrame, block_words: int) -> DataFrame:
-    """One row for each time that a document's middle word lies within its source's target."""
+def _lay_out(sizes: DataFrame) -> DataFrame:
+    """Each document with the ``start`` of its words in its source, in the order of the keys."""
+    stretch = F.pmod("key", F.lit(STRETCHES)).alias("stretch")
     units = (
         sizes.where("size > 0")
-        .withColumn("stretch", F.pmod("key", F.lit(STRETCHES)))
-        .select("urn", "stretch", "key", "size", "source_size", "target")
+        .groupBy("urn", stretch, "key", "source_size", "target")
+        .agg(F.sum("size").alias("size"))
     )
-    stretches = (
-        units.groupBy("urn", "stretch")
-        .agg(F.sum("size").alias("words"))
-        .selectExpr(
-            "urn", "stretch", "sum(words) OVER (PARTITION BY urn ORDER BY stretch) - words AS start"
-        )
+    earlier = "sum(words) OVER (PARTITION BY urn ORDER BY stretch) - words AS earlier"
+    stretches = units.groupBy("urn", "stretch").agg(F.sum("size").alias("words"))
+    start = "earlier + sum(size) OVER (PARTITION BY urn, stretch ORDER BY key) - size AS start"
+    offset = units.join(stretches.selectExpr("urn", "stretch", earlier), ["urn", "stretch"])
+    return offset.selectExpr("urn", "key", "size", "source_size", "target", start)
+
+
+def _place_in_blocks(laid_out: DataFrame, block_words: int) -> DataFrame:
+    """A row for each time that a document fits into its source's target, in the block it starts in.
+
+    The gap that remains is closed by the unused document nearest to it in size, if that helps.
+    """
+    last_epoch = "CAST(target / source_size AS INT)"
+    copies = laid_out.selectExpr("*", f"explode(sequence(0, {last_epoch})) AS epoch").selectExpr(
+        "urn", "key", "size", "target", "epoch", "epoch * source_size + start AS position"
     )
-    through = F.sum("size").over(Window.partitionBy("urn", "stretch").orderBy("key"))
-    grouped = units.groupBy("urn", "stretch", "key", "source_size", "target")
-    return (
-        grouped.agg(F.sum("size").alias("size"))
-        .join(stretches, ["urn", "stretch"])
-        .withColumn("middle", F.col("start") + through - F.expr("(size + 1) DIV 2"))
-        .withColumn("epoch", F.expr("explode(sequence(0, CAST(target / source_size AS INT)))"))
-        .withColumn("position", F.expr("epoch * source_size + middle"))
-        .where("position + size % 2 / 2 < target")
-        .selectExpr("urn", "key", "epoch", f"position DIV {block_words} AS block")
+    fits = F.expr("position + size <= target")
+    gaps = copies.where(~fits).groupBy("urn").agg(F.min("position").alias("position"))
+    nearest = "min_by(struct(key, epoch, position), struct(abs(target - position - size), key))"
+    closers = (
+        copies.where(~fits)
+        .drop("position")
+        .join(F.broadcast(gaps), "urn")
+        .where("size < 2 * (target - position)")
+        .groupBy("urn")
+        .agg(F.expr(f"{nearest} AS closer"))
+        .select("urn", "closer.*")
     )
+    placed = copies.where(fits).select(closers.columns).union(closers)
+    return placed.selectExpr("urn", "key", "epoch", f"position DIV {block_words} AS block")
 
 
 def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:

@@ -51,10 +51,11 @@ def test_corpus_mix_meets_its_targets_to_half_a_document(spark, corpus, corpus_s
     per_weight = []
     for place, name in enumerate([*sorted(set(by_source) - {None}), None]):
         own, weight = by_source[name], (3, 1, 2)[place % 3]
-        assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
+        miss = abs(sum(row.taken for row in own) - own[0].target)
+        assert miss <= max(row.size for row in own) / 2
         per_weight.append((own[0].target / weight, 2 * own[0].source_size / weight))
     level = max(share for share, _ in per_weight)
-    assert [share for share, _ in per_weight] == pytest.approx([min(level, c) for _, c in per_weight])
+    assert all(share == pytest.approx(min(level, cap)) for share, cap in per_weight)
     total = sum(own[0].target for own in by_source.values())
     assert total == pytest.approx(1.5 * sum(row.size for row in rows))
 
