@@ -26,15 +26,16 @@ INDEX_NONZEROS = 4
 
 MAX_TRAINING_ROWS = 20_000
 HIDDEN_UNITS = 32
-WEIGHT_PENALTY = 3.0
+WEIGHT_PENALTY = 0.2
 
-# The table of word vectors is summed in this many slices, by different tasks.
+# The partitions' tables are added up in this many slices, first in groups and then all together.
 TABLE_SLICES = 64
+GROUP_PARTITIONS = 1024
 
 # A long text is pooled this many tokens at a time.
 POOL_TOKENS = 2**14
 
-POOLED_WIDTH = 2 * DIMENSIONS + 3
+POOLED_WIDTH = 2 * DIMENSIONS + 5
 
 _TOKEN = re.compile(rb"[A-Za-z0-9\x80-\xff]+|[^\sA-Za-z0-9\x80-\xff]+")
 
@@ -77,6 +78,8 @@ def context_sums(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     schema = "slice bigint, sums binary"
     partial = docs.select(text_of(text).alias("text")).mapInArrow(sum_partition, schema)
+    grouped = partial.selectExpr("*", f"spark_partition_id() DIV {GROUP_PARTITIONS} AS origin")
+    partial = grouped.repartition("slice", "origin").mapInArrow(add_slices, schema)
     table = np.zeros((TABLE_SLICES, WORD_ROWS * DIMENSIONS // TABLE_SLICES), np.int64)
     for number, data in partial.repartition("slice").mapInArrow(add_slices, schema).collect():
         table[number] = unpack(data)[0]
@@ -99,22 +102,25 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def pool(text: str, vectors: np.ndarray) -> np.ndarray:
-    """A text as the mean and spread of its word vectors, and three summaries of the same vectors.
+    """A text as the mean and spread of its word vectors, and five summaries of the same vectors.
 
-    These are the mean step between neighbours, the total spread and the number of words, which
-    tell stuttering, monotonous and tiny texts from prose whatever their words are.
+    These are the mean distance to the next vector and to the one after it, the total spread, the
+    share of distinct vectors and their number. They tell monotony from prose in any vocabulary.
     """
     rows = _word_rows(text)
-    sums, squares, steps = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS), 0.0
+    sums, squares, steps = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS), np.zeros(2)
     for start in range(0, len(rows), POOL_TOKENS):
-        with_next = vectors.take(rows[start : start + POOL_TOKENS + 1], axis=0)
-        own, moves = with_next[:POOL_TOKENS], with_next[1:] - with_next[:-1]
+        with_next = vectors.take(rows[start : start + POOL_TOKENS + 2], axis=0)
+        own = with_next[:POOL_TOKENS]
         sums += np.einsum("ij->j", own)
         squares += np.einsum("ij,ij->j", own, own)
-        steps += float(np.einsum("ij,ij->", moves, moves))
+        for lag in (1, 2):
+            moves = (with_next[lag:] - with_next[:-lag])[:POOL_TOKENS]
+            steps[lag - 1] += np.einsum("ij,ij->", moves, moves) / max(len(rows) - lag, 1)
     n = max(len(rows), 1)
     variances = np.maximum(squares / n - np.square(sums / n), 0)
-    summaries = [steps / max(n - 1, 1), variances.sum(), np.log(n)]
+    variety = (np.count_nonzero(np.diff(np.sort(rows))) + 1) / n
+    summaries = [*steps, variances.sum(), np.log(variety), np.log(n)]
     return np.concatenate([sums / n, np.sqrt(variances), summaries]).astype(np.float32)
 
 
@@ -146,10 +152,10 @@ class QualityModel:
 
 
 def fit_network(pooled: np.ndarray, labels: np.ndarray) -> Network:
-    """Logistic loss with an L2 penalty. The mean, the spread and each summary start out equal."""
+    """Logistic loss with an L2 penalty. A summary is scaled to weigh as much as the whole mean."""
     random = np.random.default_rng(0)
     seen = pooled if len(pooled) else np.zeros((1, POOLED_WIDTH))
-    emphasis = np.where(np.arange(POOLED_WIDTH) < 2 * DIMENSIONS, 2 / np.sqrt(DIMENSIONS), 1)
+    emphasis = np.where(np.arange(POOLED_WIDTH) < 2 * DIMENSIONS, 2 / np.sqrt(DIMENSIONS), 2)
     parameters = [
         random.normal(0, 0.1, (POOLED_WIDTH, HIDDEN_UNITS)),
         np.zeros(HIDDEN_UNITS),
@@ -170,7 +176,7 @@ def fit_network(pooled: np.ndarray, labels: np.ndarray) -> Network:
             errors.sum(keepdims=True),
         ]
 
-    minimize(parameters, gradients, len(labels), 1500, batch_size=128, rate=0.01)
+    minimize(parameters, gradients, len(labels), 800, batch_size=128, rate=0.01)
     return network
 
 
@@ -224,7 +230,8 @@ def score_quality(
 ) -> DataFrame:
     """Add ``output``, the probability that the whole text is good, replacing a namesake column.
 
-    A null or empty text is scored as the zero vector. Every row stays, repeats included.
+    A null or empty text is scored as the zero vector, and a very long one is pooled in parts. Every
+    row stays, repeats included; equal texts get equal scores, and no rows give no rows.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

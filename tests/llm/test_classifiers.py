@@ -15,7 +15,10 @@ CLASSIFIERS = {
 
 @pytest.mark.parametrize(
     "query, label, fold, accuracy",
-    [(queries.toxicity_scores, "toxic", (4, 2), 0.93), (queries.quality_scores, "quality", (5, 0), 0.93)],
+    [
+        (queries.toxicity_scores, "toxic", (4, 2), 0.93),
+        (queries.quality_scores, "quality", (5, 0), 0.97),
+    ],
 )
 def test_held_out_documents_are_classified(spark, labelled_corpus, query, label, fold, accuracy):
     labels = spark.read.parquet(f"{labelled_corpus}/labels.parquet")
@@ -33,10 +36,12 @@ def test_held_out_documents_are_classified(spark, labelled_corpus, query, label,
 
 def test_the_factorization_machine_learns_what_no_sum_of_weights_can(spark):
     # Made-up insults that each offend only one made-up group.
-    pairs = [("grub", "elves", 1), ("slag", "dwarves", 1), ("grub", "dwarves", 0), ("slag", "elves", 0)]
+    pairs = [("grub", "elves", 1), ("slag", "dwarves", 1)]
+    pairs += [("grub", "dwarves", 0), ("slag", "elves", 0)]
     cases = (pairs + [("", "", 0)] * 2) * 60
-    docs = numbered(spark, [f"{a} {prose(n, 20)} {b.title()}!" for n, (a, b, _) in enumerate(cases)])
-    labels = spark.createDataFrame([(n, case[2]) for n, case in enumerate(cases)], ["doc_id", "toxic"])
+    texts = [f"{a} {prose(n, 20)} {b.title()}!" for n, (a, b, _) in enumerate(cases)]
+    marks = [(n, case[2]) for n, case in enumerate(cases)]
+    docs, labels = numbered(spark, texts), spark.createDataFrame(marks, ["doc_id", "toxic"])
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels)).collect()
     assert [round(row.toxicity) for row in scored] == [case[2] for case in cases]
 
@@ -57,7 +62,8 @@ def test_words_with_the_same_neighbours_get_the_same_context(spark):
         sums[zlib.crc32(word) % len(sums)].tolist() for word in (b"cat", b"dog", b"rose", b"alone")
     )
     assert cat == dog != rose and any(cat) and not any(alone)
-    assert np.array_equal(quality_classifier.context_sums(docs.union(docs).repartition(3)), 2 * sums)
+    twice = docs.union(docs).repartition(3)
+    assert np.array_equal(quality_classifier.context_sums(twice), 2 * sums)
 
 
 def test_pooling_a_long_text_in_parts_changes_nothing(monkeypatch):
@@ -78,8 +84,8 @@ def test_temperature_undoes_overconfidence():
 def test_the_training_sample_is_bounded_and_holds_only_usable_labels(spark):
     labels = [(n, [0, 1, None, 7][n % 4]) for n in range(400)]
     frame = spark.createDataFrame(labels, "doc_id bigint, mark int")
-    sample = labelled_sample(numbered(spark, map(str, range(40))), frame, "mark", 15, "doc_id", "text")
-    rows = sample.collect()
+    docs = numbered(spark, map(str, range(40)))
+    rows = labelled_sample(docs, frame, "mark", 15, "doc_id", "text").collect()
     assert len(rows) == 15 and all(int(row.text) % 4 == row.label for row in rows)
 
 
