@@ -159,7 +159,8 @@ def load_codec(spark: SparkSession, path: str) -> BytePairCodec:
 def encode_texts(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
     """Add ``token_ids`` for each whole text, however long; null and empty texts have none.
 
-    Every row stays, repeats included, and a result replaces an input column of the same name.
+    Of overlapping pairs of equal rank the leftmost is merged. Every row stays, repeats included, no
+    rows give no rows, and a result replaces an input column of the same name.
     """
     schema = "token_ids array<int>"
     return with_results(docs, text_of(text), schema, lambda texts: [codec.encode(texts)])

@@ -52,7 +52,7 @@ def quantize(vectors: DataFrame, id_column: str, vector: str, scale: int = 256)
     """Rows ``(id, vector)`` with each component x as the integer ``floor(scale * x)``.
 
     Left out are rows with a null id, null vectors, vectors with a null or non-finite component,
-    and vectors so long that their own inner product overflows a bigint.
+    and vectors so long that their own inner product overflows a bigint. Other columns are ignored.
     """
     scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
     rows = vectors.select(column(id_column).cast("bigint").alias("id"), scaled.alias("scaled"))
@@ -79,7 +79,7 @@ def search(
 
     Queries are rows of :func:`quantize`; repeated ones are answered once. Rows with the query's
     own id are no candidates, repeated rows are separate ones, and ties go to the smaller id. A
-    shorter vector counts as padded with zeros. A query without candidates has no rows.
+    shorter vector counts as padded with zeros. Without queries or candidates there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -76,7 +76,7 @@ def _fit(examples: Sequence[Example]) -> SemiMarkovCrf:
 
 
 def find_spans(texts: pa.Array, model: SemiMarkovCrf) -> list[list[tuple[str, int, int, bool]]]:
-    """Each text's spans by kind and start. The field's are left out where a pattern's covers them."""
+    """Each text's spans by kind and start, less those of the field that patterns cover."""
     found = [[] for _ in range(len(texts))]
     anchored = np.flatnonzero(pc.match_substring_regex(texts, ANCHOR))
     suspects = texts.take(anchored).to_pylist()
@@ -98,8 +98,8 @@ def find_personal_data(docs: DataFrame, model: SemiMarkovCrf, text: str = "text"
     """Add ``spans``: each ``kind``, ``start``, ``end`` and ``by_pattern``, by kind and then start.
 
     Offsets count code points, and the end is exclusive. Texts of any length are searched whole; a
-    null or empty one has no spans. Every row stays, repeats included, and ``spans`` replaces an
-    input column of that name.
+    null or empty one has no spans. Of labellings that tie, the one found first wins. Every row
+    stays, repeats included, no rows give no rows, and ``spans`` replaces a column of that name.
     """
     schema = f"spans {SPANS}"
     return with_results(docs, text_of(text), schema, lambda texts: [find_spans(texts, model)])
@@ -115,8 +115,8 @@ def mask_personal_data(
     """
 
     def mask_all(texts: pa.Array) -> list[list[str | None]]:
-        found = find_spans(texts, model)
-        return [[_masked(one.as_py(), spans) if spans else None for one, spans in zip(texts, found)]]
+        found = zip(texts, find_spans(texts, model))
+        return [[_masked(one.as_py(), spans) if spans else None for one, spans in found]]
 
     masked = unused_name(docs, "masked")
     changes = {text: F.coalesce(masked, column(text))}

@@ -14,11 +14,12 @@ from filequay.llm.pii_patterns import Span, digits_of, passes_luhn
 Example = tuple[str, list[Span]]
 
 # Formats, with the entity in «». A field is a set of characters with its length or range of
-# lengths, {w} a word, {W} a capitalised word and {a|b} a choice. ✓ completes a Luhn sum, ✗ spoils it.
+# lengths, {w} a word, {W} a capitalised word and {a|b} a choice. ✓ is the digit that completes a
+# Luhn sum, and ✗ one that spoils it.
 FORMATS = {
     "email": (
         "{|mail |write to }«{w}{|.|_}{w}{d0-2}@{w}{d0-1}.{com|org|net|co.uk}»",
-        "{|mail |contact }«{w}{|.}{w}{d0-2} {[at]|(at)|[AT]} {w} {[dot]|(dot)|[DOT]} {com|org|net}»",
+        "{|mail |contact }«{w}{|.}{w}{d0-2} {[at]|(at)|[AT]} {w} {[dot]|(dot)|[DOT]} {com|org}»",
         "«{w}{|.}{d0-2}{w}{[at]|(at)| @ | [at] | (at) }{w}{d0-1}{|.example}.{com|org|net}»",
         "«{w}{d0-2} {at|AT} {w} {dot|DOT} {com|org|net}»",
     ),

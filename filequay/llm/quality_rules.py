@@ -165,7 +165,7 @@ def apply_cascade(
 
     Reported measures are computed for every text, the others only until the verdict is known.
     Texts of any length are measured whole, and null is the empty text. Rows are judged one by one,
-    so repeated rows stay. A result replaces an input column of the same name.
+    so repeated rows stay and no rows give none. A result replaces an input column of the same name.
     """
     rules = [planned.rule for planned in plan]
 

@@ -111,7 +111,8 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the
     least id that links reach. Null and wordless texts link like any other, through fingerprint 0.
-    A null id links but names no component, so a component of nothing but null ids has none.
+    A null id links but names no component, so a component of nothing but null ids has none. Texts
+    are read whole, a bit that ties is 0, repeated rows are all returned, and no rows give none.
     """
     members = _members(docs, id_column, text, shingle_words, max_distance)
     return members.select(F.col("id").alias(id_column), "fingerprint", "component_id")
@@ -127,7 +128,8 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each component of :func:`near_duplicate_groups`.
 
     The least id stays, a null id only if there is no other. A hash of the text decides between
-    rows of equal id, and of rows with equal id and text any one stays.
+    rows of equal id, and of rows with equal id and text any one stays. Further columns of any name
+    are carried along.
     """
     members = _members(docs, id_column, text, shingle_words, max_distance)
     winners = (

@@ -179,7 +179,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``output``, the probability that the whole text is toxic, replacing a namesake column.
 
-    A null or empty text has no terms and gets the bias alone. Every row stays, repeats included.
+    A null or empty text has no terms and gets the bias alone; a very long one is read to its end.
+    Every row stays, repeats included; equal texts get equal scores, and no rows give no rows.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

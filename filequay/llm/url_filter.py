@@ -143,7 +143,8 @@ def filter_urls(
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before any ``?`` or
     ``#``. Both are empty if the URL is null or lacks ``://``. Without a match, ``rule`` is null and
     the verdict is ``default``. URLs of any length are read whole, in time linear in their length.
-    Every row stays, repeated ones too, and a result replaces an input column of the same name.
+    Every row stays, repeated ones too, no rows give no rows, and a result replaces an input column
+    of the same name.
     """
     automaton = GlobAutomaton(rules)
     names = pa.array([*(rule.name for rule in rules), None], pa.string())

@@ -59,9 +59,9 @@ def words_of(text, lower=False):
 
 
 def documents(spark, rows):
-    ids, texts, sources = zip(*rows) if rows else ((), (), ())
-    columns = [pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(sources, pa.string())]
-    return spark.createDataFrame(pa.table(columns, names=["doc_id", "text", "source"])).coalesce(2)
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).coalesce(2)
 
 
 def numbered(spark, texts):

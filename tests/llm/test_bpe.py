@@ -15,7 +15,7 @@ from filequay.llm import bpe, queries
 from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, bag, with_clashes
 
 WORD_FILE, BYTE_FILE = "word_bpe_49k.json", "byte_bpe_50k.json"
-PIECES = ["<|endoftext|>", "<|startoftext|>", "<|END", "'s", "'LL", " ", "\n", "aaa", "!!", "e\u0301", "Σ"]
+PIECES = [" ", "\n", *"<|endoftext|> <|startoftext|> <|END 's 'LL aaa !! é Σ".split()]
 
 
 def path_of(name):
@@ -62,7 +62,8 @@ def test_corpus_digests_equal_those_of_the_library(spark, corpus, corpus_sql):
     for number, text in corpus_sql("SELECT doc_id, coalesce(text, '') FROM documents"):
         ids = library.encode(text, add_special_tokens=False).ids
         shown = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((number, len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in shown)))
+        digests = (hashlib.sha256(one.encode()).hexdigest() for one in shown)
+        expected.append((number, len(ids), *digests))
     assert bag(queries.token_digests(spark, corpus).collect()) == bag(expected)
 
 

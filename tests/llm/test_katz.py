@@ -20,7 +20,8 @@ def ngrams_of(text, order):
 
 def textbook_katz(texts, order):
     """The probability of an n-gram's last word, from plain dictionaries."""
-    counts = {n: Counter(g for text in texts for g in ngrams_of(text, n)) for n in range(1, order + 1)}
+    orders = range(1, order + 1)
+    counts = {n: Counter(gram for text in texts for gram in ngrams_of(text, n)) for n in orders}
     ratios = {n: katz.good_turing_discounts(Counter(seen.values())) for n, seen in counts.items()}
     followers = defaultdict(dict)
     for seen in counts.values():
@@ -30,7 +31,7 @@ def textbook_katz(texts, order):
     @cache
     def distribution(context):
         own = followers[context]
-        kept = {word: count * ratios[len(context) + 1][min(count, 6)] for word, count in own.items()}
+        kept = {word: n * ratios[len(context) + 1][min(n, 6)] for word, n in own.items()}
         total = sum(own.values()) + (kept == own)
         left_over = 1 - sum(kept.values()) / total
         lower = sum(probability((*context[1:], word)) for word in own) if context else 0
@@ -70,7 +71,7 @@ def test_stored_trigram_model_equals_the_textbook_one_and_is_normalised(spark, t
     assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected, rel=1e-9)
 
     vocabulary = {gram[0] for text in texts for gram in ngrams_of(text, 1)} | {"never-seen"}
-    for context in [(END, END), ("x", "y"), ("lo", "lo"), ("never-seen", "lo"), ("lo", "never-seen")]:
+    for context in [(END, END), ("x", "y"), ("lo", "lo"), ("unseen", "lo"), ("lo", "unseen")]:
         assert sum(textbook((*context, word)) for word in vocabulary) == pytest.approx(1, abs=1e-12)
 
 

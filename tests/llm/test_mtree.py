@@ -14,7 +14,8 @@ def vectors_of(spark, rows):
 
 def brute_force(matrix, query_ids, k):
     for query in query_ids:
-        scored = sorted((-int(row @ matrix[query]), n) for n, row in enumerate(matrix) if n != query)
+        products = (matrix @ matrix[query]).tolist()
+        scored = sorted((-product, n) for n, product in enumerate(products) if n != query)
         yield from ((query, rank, n, -score) for rank, (score, n) in enumerate(scored[:k], 1))
 
 
@@ -36,7 +37,8 @@ def test_many_deep_trees_give_the_brute_force_result(spark, spread):
 
 def test_bounds_spare_most_inner_products_among_clusters(spark):
     random = np.random.default_rng(0)
-    matrix = random.integers(-999, 999, (40, 16)).repeat(50, axis=0) + random.integers(9, size=(2000, 16))
+    centres = random.integers(-999, 999, (40, 16)).repeat(50, axis=0)
+    matrix = centres + random.integers(9, size=centres.shape)
     index = mtree.build_index(vectors_of(spark, list(enumerate(matrix.tolist()))), leaf_vectors=16)
     tree = mtree.MTree(index.entries.toArrow())
     ids, _ = tree.best(matrix[77], own_id=77, k=3)

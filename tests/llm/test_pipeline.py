@@ -31,10 +31,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_sql,
     assert not any(pattern_spans(row.text or "") for row in masked)
     assert set(mixed) <= set(masked) and max(Counter(mixed).values()) == 2
     sizes = [len(words_of(row.text)) for row in masked]
-    assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(1.5 * sum(sizes), abs=max(sizes))
+    mixed_words = sum(len(words_of(row.text)) for row in mixed)
+    assert mixed_words == pytest.approx(1.5 * sum(sizes), abs=max(sizes))
 
     _, library = both(WORD_FILE)
-    expected = [(row.doc_id, library.encode(row.text, add_special_tokens=False).ids) for row in mixed]
+    encoded = library.encode_batch([row.text for row in mixed], add_special_tokens=False)
+    expected = [(row.doc_id, encoding.ids) for row, encoding in zip(mixed, encoded)]
     assert sorted((row.doc_id, row.token_ids) for row in tokenized) == sorted(expected)
 
 

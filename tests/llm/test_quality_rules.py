@@ -33,9 +33,9 @@ def test_each_rule_rejects_its_fault_in_any_order(spark):
     }
     docs = numbered(spark, spoiled.values())
     for rules in (PROSE_RULES, PROSE_RULES[::-1]):
-        kept = [row.kept for row in apply_cascade(docs, in_order(rules)).collect()]
-        assert kept == [fault is None for fault in spoiled]
-    assert [row.rejected_by for row in apply_cascade(docs, in_order(rules)).collect()] == list(spoiled)
+        rows = apply_cascade(docs, in_order(rules)).collect()
+        assert [row.kept for row in rows] == [fault is None for fault in spoiled]
+    assert [row.rejected_by for row in rows] == list(spoiled)
 
 
 def test_rules_are_ordered_by_new_rejections_per_cost(spark):

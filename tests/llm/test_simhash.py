@@ -30,8 +30,10 @@ def distance(a, b):
 
 
 def test_corpus_components_equal_those_of_all_pairs(spark, corpus, corpus_sql):
-    prints = {n: plain_fingerprint(text) for n, text in corpus_sql("SELECT doc_id, text FROM documents")}
-    groups = groups_of((a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2)
+    texts = corpus_sql("SELECT doc_id, text FROM documents")
+    prints = {number: plain_fingerprint(text) for number, text in texts}
+    pairs = combinations(prints, 2)
+    groups = groups_of((a, b) for a, b in pairs if distance(prints[a], prints[b]) <= 2)
     expected = [(n, f"{value:016x}", min(groups.get(n, [n]))) for n, value in prints.items()]
     assert bag(queries.near_duplicate_components(spark, corpus).collect()) == bag(expected)
 
@@ -52,7 +54,7 @@ def test_links_connect_exactly_the_near_fingerprints(spark, radius):
 
 def test_a_chain_and_a_star_are_one_component_each(spark):
     links = [(n, n + 1) for n in range(60)] + [(1000, 1001 + n) for n in range(60)] + [(7, 7)]
-    labels = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
+    labels = dict(connected_components(spark.createDataFrame(links, ["a", "b"])).collect())
     assert groups_of(labels.items()) == groups_of(links)
 
 

@@ -12,7 +12,10 @@ PARTS = st.text("ab.é😀", max_size=6)
 
 
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.lists(st.tuples(GLOBS, GLOBS), max_size=40), st.lists(st.tuples(PARTS, PARTS), min_size=1))
+@given(
+    globs=st.lists(st.tuples(GLOBS, GLOBS), max_size=40),
+    urls=st.lists(st.tuples(PARTS, PARTS), min_size=1),
+)
 def test_the_automaton_finds_the_first_matching_glob(globs, urls):
     automaton = GlobAutomaton([UrlRule("", "", host, path) for host, path in globs])
     matching = [[all(map(fnmatchcase, url, glob)) for glob in globs] + [True] for url in urls]
