@@ -5,7 +5,6 @@ that the stage before it kept. All but the last return the columns that they wer
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filequay.llm import pii, quality_classifier, queries, simhash
 from filequay.session import materialize
