@@ -22,14 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filequay.llm.packets import PACKETS, Exchange, Keyed, distinct
-from filequay.llm.texts import offsets_of
+from filequay.llm.texts import column, offsets_of
 from filequay.llm.token_blocks import (
-    END,
+    END_HASH,
     UNKNOWN_RANK,
+    Lookup,
     TokenBlock,
     count_words,
+    hashed_blocks,
+    map_blocks,
     rank_blocks,
-    word_blocks,
 )
 from filequay.session import temporary_work, work_folder
 from filequay.storage import Storage
@@ -101,14 +103,13 @@ class Estimator:
         masses[0] = freed or 1
         return (masses / (self.n_tokens + (freed == 0)))[np.searchsorted(self.last_ranks, ranks)]
 
-    def probabilities(self, block: TokenBlock, order: int, look_up: Callable) -> np.ndarray:
+    def probabilities(self, block: TokenBlock, order: int, found: Callable) -> np.ndarray:
         """The probability of each token, given the ``order - 1`` before it."""
         if order == 1:
-            return self.unigram(block.ranks)
-        lower = self.probabilities(block, order - 1, look_up)
-        ngrams = block.ngrams(order, self.end_rank)
-        (count,) = look_up(f"ngrams/order={order}", ngrams)
-        total, backoff = look_up(f"contexts/order={order}", ngrams[:-1])
+            return self.unigram(block.words)[block.tokens]
+        lower = self.probabilities(block, order - 1, found)
+        (count,) = found(f"ngrams/order={order}")
+        total, backoff = found(f"contexts/order={order}")
         backed_off = np.where(total > 0, backoff, 1.0) * lower
         return np.divide(self.discounted(order, count), total, out=backed_off, where=count > 0)
 
@@ -131,6 +132,20 @@ class KatzModel:
         """``vocabulary``, ``ngrams/order=N`` or ``contexts/order=N``; words appear as ranks."""
         return self.spark.read.parquet(f"{self.path}/{name}")
 
+    def lookups(self) -> dict[str, Lookup]:
+        """What :meth:`Estimator.probabilities` needs of the tables."""
+        end = self.estimator.end_rank
+
+        def lookup(name: str, order: int, width: int) -> Lookup:
+            table = self.table(f"{name}/order={order}").drop("lower")
+            return Lookup(table, width, lambda block: block.ngrams(order, end)[:width])
+
+        return {
+            f"{name}/order={order}": lookup(name, order, width)
+            for order in range(2, self.estimator.order + 1)
+            for name, width in (("ngrams", order), ("contexts", order - 1))
+        }
+
 
 def train_katz(
     docs: DataFrame,
@@ -140,7 +155,7 @@ def train_katz(
     task_tokens: int = TASK_TOKENS,
 ) -> KatzModel:
     """Count all texts and store the model in the new folder ``path``, or in the shared folder."""
-    texts = docs.select(F.lit(0).alias("doc_id"), docs[text].alias("text"))
+    texts = docs.select(F.lit(0).alias("doc_id"), column(text).alias("text"))
     return train_and_score(texts, F.lit(True), path, order=order, task_tokens=task_tokens)[0]
 
 
@@ -155,13 +170,15 @@ def score_texts(
 
     ``score`` is the text's log10 probability, and ``unigram_score`` that under add-one unigrams.
     ``n_tokens`` counts words and the end, and ``n_known`` those seen in training. A null or empty
-    text is the end token alone. A model trained on nothing gives every text the score 0.
+    text is the end token alone. A very long one is scored whole. A model trained on nothing gives
+    every text the score 0, and no rows give no rows.
     """
     corpus_path = work_folder(model.spark, "ranks")
     with temporary_work(model.spark), _eager_shuffle_cleanup(model.spark):
-        blocks = word_blocks(docs, id_column, text, F.lit(False), task_tokens * BYTES_PER_TOKEN)
-        corpus = _write(rank_blocks(blocks, model.table("vocabulary")), corpus_path)
-    return _scores(model, corpus, _exchange_for(model, corpus, task_tokens), id_column)
+        blocks = hashed_blocks(docs, id_column, text, F.lit(False), task_tokens * BYTES_PER_TOKEN)
+        exchange = _exchange_for(blocks, task_tokens, model.estimator.n_tokens)
+        corpus = _write(rank_blocks(blocks, exchange, model.table("vocabulary")), corpus_path)
+    return _scores(model, corpus, exchange, id_column)
 
 
 def train_and_score(
@@ -173,18 +190,21 @@ def train_and_score(
     order: int = DEFAULT_ORDER,
     task_tokens: int = TASK_TOKENS,
 ) -> tuple[KatzModel, DataFrame]:
-    """Train on the rows where ``learn`` is true and score all rows, splitting each text once."""
+    """Train on the rows where ``learn`` is true and score all rows, splitting each text once.
+
+    Repeated rows count each time. The scores are those of :func:`score_texts`.
+    """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = docs.sparkSession
     path, corpus_path = path or work_folder(spark, "katz"), work_folder(spark, "ranks")
     with _eager_shuffle_cleanup(spark):
         with temporary_work(spark):
-            blocks = word_blocks(docs, id_column, text, learn, task_tokens * BYTES_PER_TOKEN)
-            vocabulary = _write(count_words(blocks), f"{path}/vocabulary")
-            corpus = _write(rank_blocks(blocks, vocabulary), corpus_path)
+            blocks = hashed_blocks(docs, id_column, text, learn, task_tokens * BYTES_PER_TOKEN)
+            exchange = _exchange_for(blocks, task_tokens)
+            vocabulary = _write(count_words(blocks, exchange), f"{path}/vocabulary")
+            corpus = _write(rank_blocks(blocks, exchange, vocabulary), corpus_path)
         model = KatzModel(spark, path, _unigram_estimator(vocabulary))
-        exchange = _exchange_for(model, corpus, task_tokens)
         while model.estimator.order < order:
             model = _add_order(model, corpus.where("learn"), exchange)
     discounts = json.dumps(model.estimator.discounts.tolist())
@@ -193,7 +213,7 @@ def train_and_score(
 
 
 def _unigram_estimator(vocabulary: DataFrame) -> Estimator:
-    end_rank = F.max(F.when(F.col("word") == END, F.col("rank"))).alias("end_rank")
+    end_rank = F.max(F.when(F.col("word_hash") == END_HASH, F.col("rank"))).alias("end_rank")
     by_count = vocabulary.groupBy("count").agg(F.count("*").alias("words"), end_rank).collect()
     words = {row["count"]: row.words for row in sorted(by_count, reverse=True)}
     return Estimator(
@@ -210,17 +230,19 @@ def _add_order(model: KatzModel, corpus: DataFrame, exchange: Exchange) -> KatzM
     A weight needs what the lower order gives the context's seen words. Longer n-grams carry that
     along as ``lower``, summed over their occurrences; for bigrams it follows from the rank.
     """
-    order, end_rank = model.estimator.order + 1, model.estimator.end_rank
+    shorter, order = model.estimator, model.estimator.order + 1
     keys = [f"w{place}" for place in range(1, order + 1)]
     values = ["count"] if order == 2 else ["count", "lower"]
 
-    def count_ngrams(block: TokenBlock, lower: np.ndarray) -> pa.RecordBatch:
-        ngrams = block.ngrams(order, end_rank)
+    def count_ngrams(block: TokenBlock, found: Callable) -> pa.RecordBatch:
+        ngrams = block.ngrams(order, shorter.end_rank)
         positions, which = distinct(ngrams)
-        sums = np.stack([np.bincount(which), np.bincount(which, lower)])
-        return exchange.send(ngrams.take(positions, axis=1), sums[: len(values)])
+        sums = [np.bincount(which).astype(float)]
+        if order > 2:
+            sums.append(np.bincount(which, shorter.probabilities(block, order - 1, found)))
+        return exchange.send(ngrams.take(positions, axis=1), np.stack(sums))
 
-    counted = _with_probabilities(model, corpus, exchange, count_ngrams, PACKETS)
+    counted = map_blocks(corpus, exchange, model.lookups(), count_ngrams, PACKETS)
     ngrams = _write(exchange.sums(counted, keys, values), f"{model.path}/ngrams/order={order}")
     rare = ngrams.where(F.col("count") <= MAX_DISCOUNTED + 1).groupBy("count").count().collect()
     discounts = np.vstack([model.estimator.discounts, good_turing_discounts(dict(rare))])
@@ -247,8 +269,10 @@ def _scores(model: KatzModel, corpus: DataFrame, exchange: Exchange, id_column:
     estimator = model.estimator
     add_one_total = estimator.n_tokens + int(estimator.last_ranks[-1]) + 1
 
-    def sum_by_text(block: TokenBlock, probabilities: np.ndarray) -> pa.RecordBatch:
-        starts, counts = offsets_of(block.lengths)[:-1], estimator.word_counts(block.ranks)
+    def sum_by_text(block: TokenBlock, found: Callable) -> pa.RecordBatch:
+        probabilities = estimator.probabilities(block, estimator.order, found)
+        counts = estimator.word_counts(block.words)[block.tokens]
+        starts = offsets_of(block.lengths)[:-1]
         return pa.record_batch(
             {
                 "id": block.ids,
@@ -261,59 +285,16 @@ def _scores(model: KatzModel, corpus: DataFrame, exchange: Exchange, id_column:
 
     id_type = corpus.schema["ids"].dataType.elementType.simpleString()
     schema = f"id {id_type}, n_tokens bigint, n_known bigint, unigram_score double, score double"
-    scores = _with_probabilities(model, corpus, exchange, sum_by_text, schema)
+    scores = map_blocks(corpus, exchange, model.lookups(), sum_by_text, schema)
     return scores.withColumnRenamed("id", id_column)
 
 
-def _with_probabilities(
-    model: KatzModel,
-    corpus: DataFrame,
-    exchange: Exchange,
-    use: Callable[[TokenBlock, np.ndarray], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """What ``use`` makes of each block and the model's probabilities of its tokens."""
-    estimator = model.estimator
-
-    def for_each_block(work: Callable[[TokenBlock], pa.RecordBatch], result: str) -> DataFrame:
-        return corpus.mapInArrow(
-            lambda batches: (work(block) for rows in batches for block in TokenBlock.all_in(rows)),
-            result,
-        )
-
-    def replies_of(table: str, order: int, width: int) -> DataFrame:
-        def ask(block: TokenBlock) -> pa.RecordBatch:
-            return exchange.ask(block.number, block.ngrams(order, estimator.end_rank)[:width])
-
-        stored = model.table(table).drop("lower")
-        replies = exchange.answer(for_each_block(ask, PACKETS), stored, width)
-        return replies.withColumn("table", F.lit(table))
-
-    def evaluate(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        def look_up(table: str, keys: np.ndarray) -> np.ndarray:
-            return exchange.read_answers(keys, replies.filter(replies["table"].to_numpy() == table))
-
-        (block,) = TokenBlock.all_in(rows)
-        return pa.table(use(block, estimator.probabilities(block, estimator.order, look_up)))
-
-    if estimator.order == 1:
-        return for_each_block(lambda block: use(block, estimator.unigram(block.ranks)), schema)
-    replies, *more = [
-        replies_of(f"{name}/order={order}", order, width)
-        for order in range(2, estimator.order + 1)
-        for name, width in (("ngrams", order), ("contexts", order - 1))
-    ]
-    for others in more:
-        replies = replies.union(others)
-    together = corpus.groupBy("block").cogroup(replies.groupBy("address"))
-    return together.applyInArrow(evaluate, schema)
-
-
-def _exchange_for(model: KatzModel, corpus: DataFrame, task_tokens: int) -> Exchange:
-    blocks, tokens = corpus.selectExpr(
+def _exchange_for(blocks: DataFrame, task_tokens: int, trained_tokens: int = 0) -> Exchange:
+    """Enough shards that neither the blocks' keys nor a model's tables overfill one."""
+    n_blocks, n_tokens = blocks.selectExpr(
         "count(*)", "coalesce(sum(aggregate(lengths, 0L, (a, b) -> a + b)), 0)"
     ).first()
-    return Exchange(max(tokens, model.estimator.n_tokens) // task_tokens + 1, blocks, task_tokens)
+    return Exchange(max(n_tokens, trained_tokens) // task_tokens + 1, n_blocks, task_tokens)
 
 
 def _write(table: DataFrame, path: str) -> DataFrame:

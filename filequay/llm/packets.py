@@ -24,37 +24,59 @@ Keyed = tuple[np.ndarray, np.ndarray]
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress a 64-bit matrix. Bytes of equal weight lie together, so high zeros cost nothing."""
+    """Compress a 64-bit matrix.
+
+    A rising row is kept as its steps. Bytes of equal weight lie together, and those that are zero
+    throughout a row are left out.
+    """
     width, length = records.shape
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(width, length, 8)
-    return bytes([width]) + zstandard.compress(planes.transpose(0, 2, 1).tobytes(), 1)
+    steps = records.copy()
+    steps[:, 1:] -= records[:, :-1]
+    rising = steps.min(axis=1) >= 0
+    np.copyto(steps, records, where=~rising[:, None])
+    used = (np.bitwise_or.reduce(steps, axis=1) | 1).view(np.uint8).reshape(width, 8) > 0
+    planes = steps.view(np.uint8).reshape(width, length, 8).transpose(0, 2, 1)[used]
+    layout = bytes([width]) + rising.tobytes() + np.packbits(used).tobytes()
+    return layout + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], 8, -1)
-    return np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(np.int64)[:, :, 0]
+    width = data[0]
+    rising, used = np.frombuffer(data, np.uint8, 2 * width, 1).reshape(2, width)
+    rows, weights = np.unpackbits(used).reshape(width, 8).nonzero()
+    planes = np.frombuffer(zstandard.decompress(data[1 + 2 * width :]), np.uint8)
+    records = np.zeros((width, len(planes) // len(rows)), np.int64)
+    records.view(np.uint8).reshape(width, -1, 8)[rows, :, weights] = planes.reshape(len(rows), -1)
+    for row in rising.nonzero()[0]:
+        records[row].cumsum(out=records[row])
+    return records
 
 
 def _unpack_all(packets: pa.Table) -> np.ndarray:
     return np.hstack([unpack(data) for data in packets["data"].to_pylist()])
 
 
-def _codes(keys: np.ndarray) -> np.ndarray:
-    """One integer per key, in the keys' order, with no collisions."""
-    codes = keys[0]
-    for part in keys[1:]:
-        if (int(codes.max()) + 1) * (int(part.max()) + 1) >= 2**63:
-            codes, part = (np.unique(values, return_inverse=True)[1] for values in (codes, part))
-        codes = codes * (int(part.max()) + 1) + part
-    return codes
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Where there is room, positions ride in the low bits: a plain sort is several times faster."""
+    bits = len(numbers).bit_length()
+    if numbers.min() < 0 or numbers.max() >> (63 - bits):
+        return np.argsort(numbers, kind="stable")
+    tagged = numbers << bits
+    tagged |= np.arange(len(numbers))
+    tagged.sort()
+    return np.bitwise_and(tagged, 2**bits - 1, out=tagged)
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, in key order, and which distinct key each record has."""
-    codes, which = np.unique(_codes(keys), return_inverse=True)
-    positions = np.empty(len(codes), np.int64)
-    positions[which] = np.arange(len(which))
-    return positions, which
+    order = _stable_order(keys[-1])
+    for part in keys[:-1][::-1]:
+        order = order.take(_stable_order(part.take(order)))
+    ordered = keys.take(order, axis=1)
+    is_first = np.concatenate([[True], (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)])
+    which = np.empty_like(order)
+    which[order] = np.cumsum(is_first) - 1
+    return order.compress(is_first), which
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> Keyed:
@@ -75,18 +97,13 @@ def _gathered(matrices: Iterable[np.ndarray], length: int) -> Iterator[np.ndarra
         yield np.hstack(waiting)
 
 
-def _stable_order(numbers: np.ndarray) -> np.ndarray:
-    """Narrow integers are sorted by radix, which is several times faster."""
-    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max())), kind="stable")
-
-
 def _packets(records: np.ndarray, stride: int) -> pa.RecordBatch:
     """One packet per run of ``stride`` addresses. A record's first field is its address."""
-    order = _stable_order(records[0] // stride)
-    addresses = records[0, order] // stride
-    starts = np.flatnonzero(np.diff(addresses, prepend=-1))
+    addresses = records[0] // stride
+    order = _stable_order(addresses)
+    starts = np.flatnonzero(np.diff(addresses.take(order), prepend=-1))
     data = [pack(records.take(part, axis=1)) for part in np.split(order, starts[1:])]
-    return pa.record_batch([addresses[starts], data], schema=_ARROW_PACKETS)
+    return pa.record_batch([addresses[order[starts]], data], schema=_ARROW_PACKETS)
 
 
 @dataclass(frozen=True)
@@ -168,17 +185,16 @@ class Exchange:
         """The values of ``keys``, from the replies to :meth:`ask` for the same keys."""
         _, slots = self._questions(keys)
         records = _unpack_all(replies)
-        by_slot = np.empty_like(records[2:])
-        by_slot[:, records[1]] = records[2:]
-        return by_slot.view(np.float64).take(slots, axis=1)
+        return records[2:].view(np.float64).take(_stable_order(records[1]).take(slots), axis=1)
 
     def _questions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys in shard order, where slots compress best, and each key's slot."""
         positions, which = distinct(keys)
-        order = _stable_order(self._shard_of(keys.take(positions, axis=1)))
+        asked = keys.take(positions, axis=1)
+        order = _stable_order(self._shard_of(asked))
         slots = np.empty_like(order)
         slots[order] = np.arange(len(order))
-        return keys.take(positions[order], axis=1), slots[which]
+        return asked.take(order, axis=1), slots.take(which)
 
     def _shard_of(self, keys: np.ndarray) -> np.ndarray:
         hashes = np.zeros(keys.shape[1], np.uint64)

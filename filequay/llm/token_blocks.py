@@ -1,59 +1,125 @@
-"""A corpus as blocks of word ranks, the form in which n-grams are counted and scored.
+"""A corpus as numbered blocks of tokens, the form in which n-grams are counted and scored.
 
-Tokens are a text's words with A-Z lower-cased, then one end token. The vocabulary is a table and is
-joined, never broadcast. A block names each of its words once, so frequent words are no hot keys.
+Tokens are a text's words with A-Z lower-cased, then one end token. A word is known by its 64-bit
+hash, Spark's ``xxhash64``, until the vocabulary gives it a rank. Tables are never broadcast: each
+block asks them for its own distinct keys, so frequent words are no hot keys either.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filequay.llm.packets import pack, unpack
-from filequay.llm.texts import as_lists, block_slices, column, ranges, split_words, text_of
+from filequay.llm.packets import PACKETS, Exchange, pack, unpack
+from filequay.llm.texts import as_lists, block_slices, column, offsets_of, split_words, text_of
 from filequay.operators.numbering import with_row_number
 from filequay.session import materialize
 
+HASH_SEED = 42
+
 # No word holds a space, so one can stand for the end of a text, and for what precedes its start.
-END = " "
+END_HASH = int.from_bytes(xxhash.xxh64_digest(b" ", HASH_SEED), signed=True)
 UNKNOWN_RANK = 0
 
 
 @dataclass(frozen=True)
 class TokenBlock:
-    """Whole texts laid end to end: their ids, their numbers of tokens, and the tokens' ranks."""
+    """Whole texts laid end to end. ``tokens`` are positions in the block's distinct ``words``."""
 
     number: int
+    learn: bool
     ids: pa.Array
     lengths: np.ndarray
-    ranks: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
 
     @classmethod
     def all_in(cls, rows: pa.Table | pa.RecordBatch) -> Iterator["TokenBlock"]:
-        for number, ids, lengths, tokens in zip(
-            rows["block"], rows["ids"], rows["lengths"], rows["tokens"]
-        ):
-            ranks = unpack(tokens.as_py())[0]
-            yield cls(number.as_py(), ids.values, lengths.values.to_numpy(), ranks)
-
-    def ngrams(self, order: int, end_rank: int) -> np.ndarray:
+        for number, learn, ids, lengths, *packed in zip(*rows.columns):
+            arrays = (unpack(data.as_py())[0] for data in packed)
+            yield cls(number.as_py(), learn.as_py(), ids.values, lengths.values.to_numpy(), *arrays)
+
+    def as_row(self) -> pa.RecordBatch:
+        texts = np.array([len(self.ids)])
+        return pa.record_batch(
+            {
+                "block": [self.number],
+                "learn": [self.learn],
+                "ids": as_lists(self.ids, texts),
+                "lengths": as_lists(self.lengths, texts),
+                "words": [pack(self.words[None])],
+                "tokens": [pack(self.tokens[None])],
+            }
+        )
+
+    def ngrams(self, order: int, end: int) -> np.ndarray:
         """One column per token: the n-gram that ends in it. None reaches into an earlier text."""
-        place = ranges(np.zeros_like(self.lengths), self.lengths)
-        backs = range(order - 1, -1, -1)
-        return np.stack([np.where(place < b, end_rank, np.roll(self.ranks, b)) for b in backs])
+        ngrams = np.empty((order, len(self.tokens)), np.int64)
+        ngrams[-1] = self.words[self.tokens]
+        for place in reversed(range(order - 1)):
+            ngrams[place, 1:] = ngrams[place + 1, :-1]
+            ngrams[place, offsets_of(self.lengths)[:-1]] = end
+        return ngrams
 
 
-def word_blocks(
-    docs: DataFrame, id_column: str, text: str, learn: Column, block_bytes: int
+@dataclass(frozen=True)
+class Lookup:
+    """A table of ``width`` key columns and then doubles, and the keys that a block wants of it."""
+
+    table: DataFrame
+    width: int
+    keys_of: Callable[[TokenBlock], np.ndarray]
+
+
+def map_blocks(
+    blocks: DataFrame,
+    exchange: Exchange,
+    lookups: Mapping[str, Lookup],
+    work: Callable[[TokenBlock, Callable[[str], np.ndarray]], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
-    """Store the texts as numbered blocks, each with its own ``words`` and their ``counts``.
+    """Call ``work`` on each block, with a function that gives the values of a lookup by name."""
+    wanted = {name: lookup.keys_of for name, lookup in lookups.items()}
+
+    def for_each_block(make: Callable[[TokenBlock], pa.RecordBatch], result: str) -> DataFrame:
+        return blocks.mapInArrow(
+            lambda batches: (make(block) for rows in batches for block in TokenBlock.all_in(rows)),
+            result,
+        )
+
+    def replies_of(name: str) -> DataFrame:
+        keys_of = wanted[name]
+        asked = for_each_block(lambda block: exchange.ask(block.number, keys_of(block)), PACKETS)
+        replies = exchange.answer(asked, lookups[name].table, lookups[name].width)
+        return replies.withColumn("lookup", F.lit(name))
+
+    def work_with_replies(row: pa.Table, replies: pa.Table) -> pa.Table:
+        (block,) = TokenBlock.all_in(row)
 
-    All texts of a block agree in ``learn``. Its ``tokens`` are positions in its ``words``.
-    """
+        def found(name: str) -> np.ndarray:
+            own = replies.filter(pc.equal(replies["lookup"], name))
+            return exchange.read_answers(wanted[name](block), own)
+
+        return pa.table(work(block, found))
+
+    if not lookups:
+        return for_each_block(lambda block: work(block, {}.__getitem__), schema)
+    replies = reduce(DataFrame.union, map(replies_of, lookups))
+    together = blocks.groupBy("block").cogroup(replies.groupBy("address"))
+    return together.applyInArrow(work_with_replies, schema)
+
+
+def hashed_blocks(
+    docs: DataFrame, id_column: str, text: str, learn: Column, block_bytes: int
+) -> DataFrame:
+    """Store the texts as blocks whose words are hashes. A block's texts agree in ``learn``."""
     rows = docs.select(
         column(id_column).alias("id"),
         text_of(text).alias("text"),
@@ -65,59 +131,45 @@ def word_blocks(
             for flag in (True, False):
                 alike = batch.filter(pc.equal(batch["learn"], flag))
                 for part in block_slices(alike["text"], block_bytes):
-                    yield _word_block(alike[part], flag)
+                    yield _hashed_block(alike[part], flag).as_row()
 
     schema = (
-        f"learn boolean, ids array<{rows.dtypes[0][1]}>, lengths array<bigint>, tokens binary, "
-        "words array<string>, counts array<bigint>"
+        f"block bigint, learn boolean, ids array<{rows.dtypes[0][1]}>, lengths array<bigint>, "
+        "words binary, tokens binary"
     )
-    stored = materialize(rows.mapInArrow(to_blocks, schema), "blocks")
-    return with_row_number(stored, column="block").withColumn("block", F.col("block") - 1)
+    numbered = with_row_number(materialize(rows.mapInArrow(to_blocks, schema), "blocks"))
+    return numbered.withColumn("block", F.col("rn") - 1).drop("rn")
 
 
-def _word_block(rows: pa.RecordBatch, learn: bool) -> pa.RecordBatch:
+def _hashed_block(rows: pa.RecordBatch, learn: bool) -> TokenBlock:
     words, n_words = split_words(pc.ascii_lower(rows["text"]))
-    encoded = words.dictionary_encode()
-    own_words = pa.concat_arrays([pa.array([END], words.type), encoded.dictionary])
+    encoded = words.cast(pa.binary()).dictionary_encode()
+    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(HASH_SEED)), np.uint64)
+    own_words = np.insert(hashes.view(np.int64), 0, END_HASH)
     tokens = np.insert(encoded.indices.to_numpy().astype(np.int64) + 1, np.cumsum(n_words), 0)
+    return TokenBlock(0, learn, rows["id"], n_words + 1, own_words, tokens)
 
-    def one_list(values: np.ndarray | pa.Array) -> pa.Array:
-        return as_lists(values, np.array([len(values)]))
-
-    return pa.record_batch(
-        {
-            "learn": [learn],
-            "ids": one_list(rows["id"]),
-            "lengths": one_list(n_words + 1),
-            "tokens": [pack(tokens[None])],
-            "words": one_list(own_words),
-            "counts": one_list(np.bincount(tokens)),
-        }
-    )
 
+def count_words(blocks: DataFrame, exchange: Exchange) -> DataFrame:
+    """Each ``word_hash`` of the blocks to learn from, its ``count``, and its ``rank`` from 1."""
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """Each ``word`` of the blocks to learn from, its ``count``, and its ``rank`` by count from 1."""
-    counts = (
-        blocks.where("learn")
-        .selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-    )
-    return with_row_number(counts, [F.desc("count"), F.xxhash64("word"), "word"], "rank")
+    def send_counts(block: TokenBlock, _found: Callable) -> pa.RecordBatch:
+        return exchange.send(block.words[None], np.bincount(block.tokens).astype(float)[None])
+
+    sent = map_blocks(blocks.where("learn"), exchange, {}, send_counts, PACKETS)
+    sums = exchange.sums(sent, ["word_hash"], ["count"])
+    counts = sums.withColumn("count", F.col("count").cast("bigint"))
+    return with_row_number(counts, [F.desc("count"), "word_hash"], "rank")
 
 
-def rank_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The blocks with the vocabulary's ranks as their ``tokens``."""
-    bodies = blocks.select("block", "learn", "ids", "lengths", "tokens")
-    slots = blocks.selectExpr("block AS asker", "posexplode(words) AS (slot, word)")
-    found = slots.join(vocabulary, "word").select("asker", "slot", "rank")
+def rank_blocks(blocks: DataFrame, exchange: Exchange, vocabulary: DataFrame) -> DataFrame:
+    """The blocks with the vocabulary's ranks as their words."""
 
-    def apply_ranks(body: pa.Table, known: pa.Table) -> pa.Table:
-        tokens = unpack(body["tokens"][0].as_py())
-        ranks = np.full(tokens.max() + 1, UNKNOWN_RANK, np.int64)
-        ranks[known["slot"].to_numpy()] = known["rank"].to_numpy()
-        return body.drop_columns("tokens").append_column("tokens", [[pack(ranks[tokens])]])
+    def apply_ranks(block: TokenBlock, found: Callable) -> pa.RecordBatch:
+        ranks, places = np.unique(found("ranks")[0].astype(np.int64), return_inverse=True)
+        return replace(block, words=ranks, tokens=places[block.tokens]).as_row()
 
-    together = bodies.groupBy("block").cogroup(found.groupBy("asker"))
-    return together.applyInArrow(apply_ranks, bodies.schema)
+    ranks = vocabulary.selectExpr("word_hash", "double(rank)")
+    lookups = {"ranks": Lookup(ranks, 1, lambda block: block.words[None])}
+    return map_blocks(blocks, exchange, lookups, apply_ranks, blocks.schema.toNullable().toDDL())
