@@ -2,12 +2,16 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
 that the stage before it kept. All but the last return the columns that they were given.
+
+Run it as ``python corpus_pipeline.py CORPUS OUTPUT``, or likewise with ``spark-submit``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filequay.llm import pii, quality_classifier, queries, simhash
-from filequay.session import materialize
+from filequay.session import get_session, materialize, temporary_work
 from filequay.sources.archive import read_archive
 
 
@@ -68,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised mix.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokenised documents")
+    args, spark = parser.parse_args(), get_session()
+    with temporary_work(spark):
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
