@@ -181,8 +181,7 @@ class Table:
         if self.exists:
             self._finish_rewrite()
         elif self.warehouse.storage.names(location := self._location(definition)):
-            self._entered_revision()
-            raise ValueError(f"{location} already holds files that belong to no raw table")
+            raise ValueError(f"{location} already holds files, but is not a raw table")
         self._commit(definition)
 
     def ensure(self, definition: Definition) -> None:

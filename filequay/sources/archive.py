@@ -6,6 +6,7 @@ archived as a table of lines: ``file_name``, ``line_pos`` (unique, rising within
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -99,18 +100,12 @@ def restore_csv(records: DataFrame, path: str, position: str | None = None) -> s
 def restore_deliveries(
     lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES, exact_bytes: bool = False
 ) -> str:
-    """Add archived lines to ``folder`` as the deliveries they were. Tasks write them in place.
+    """Write archived lines into ``folder`` as the deliveries they were, over any of those names.
 
     Readers take U+FEFF at the start of a file for the signature of UTF-8. So a file or piece whose
     text starts with that character gets a signature before it, unless ``exact_bytes`` is asked.
     """
-    large_files, writers = _measure(lines, piece_lines)
-    whole = lines.select("file_name", "line_pos", "line_text")
-    if large_files is not None:
-        pieces = _cut_into_pieces(whole.join(large_files, "file_name", "left_semi"), piece_lines)
-        _write_files(pieces, folder, [DELIVERY_COLUMN, PIECE_COLUMN], writers, exact_bytes)
-        whole = whole.join(large_files, "file_name", "left_anti")
-    _write_files(whole, folder, [DELIVERY_COLUMN], writers, exact_bytes)
+    _Landing.at(lines.sparkSession, folder, piece_lines, exact_bytes).restore(lines)
     return folder
 
 
@@ -122,32 +117,55 @@ def replay_deliveries(
     Wave ``n`` brings the remaining files that arrived before cut-off ``n``, and the last wave the
     rest.
     """
+    landing = _Landing.at(lines.sparkSession, folder, piece_lines)
     passed = [f"int(arrived_at >= TIMESTAMP_NTZ '{cutoff}')" for cutoff in cutoffs]
     number = " + ".join(["1", *passed])
     waves = lookup_side(archived_arrivals(lines).selectExpr("file_name", f"{number} AS wave"))
     for wave in range(1, len(cutoffs) + 2):
-        landing = lines.join(waves.where(F.col("wave") == wave), "file_name", "left_semi")
-        restore_deliveries(landing, folder, piece_lines)
+        landing.restore(lines.join(waves.where(F.col("wave") == wave), "file_name", "left_semi"))
         yield wave
 
 
-def _write_files(
-    lines: DataFrame, folder: str, file: list[str], writers: int, exact_bytes: bool
-) -> None:
-    named = lines.withColumn(DELIVERY_COLUMN, F.concat("file_name", F.lit(FOLDER_ENDING)))
-    dealt = named.repartition(writers, *file)
-    if not exact_bytes:
-        is_first = F.row_number().over(Window.partitionBy(*file).orderBy("line_pos")) == 1
-        signature = F.when(is_first & F.col("line_text").startswith(SIGNATURE), SIGNATURE)
-        dealt = dealt.withColumn("line_text", F.concat_ws("", signature, "line_text"))
-    (
-        dealt.sortWithinPartitions(*file, "line_pos")
-        .select(*file, "line_text")
-        .write.mode("append")
-        .options(maxRecordsPerFile=0, compression="none")
-        .partitionBy(*file)
-        .text(folder)
-    )
+@dataclass(frozen=True)
+class _Landing:
+    """A folder in which tasks write deliveries in their final places."""
+
+    folder: str
+    piece_lines: int
+    exact_bytes: bool
+    was_empty: bool
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, folder: str, piece_lines: int, exact_bytes: bool = False
+    ) -> "_Landing":
+        return cls(folder, piece_lines, exact_bytes, not Storage(spark).names(folder))
+
+    def restore(self, lines: DataFrame) -> None:
+        large_files, writers = _measure(lines, self.piece_lines)
+        whole = lines.select("file_name", "line_pos", "line_text")
+        if large_files is not None:
+            large = whole.join(large_files, "file_name", "left_semi")
+            self._write(_cut_into_pieces(large, self.piece_lines), writers, PIECE_COLUMN)
+            whole = whole.join(large_files, "file_name", "left_anti")
+        self._write(whole, writers)
+
+    def _write(self, lines: DataFrame, writers: int, *subfolders: str) -> None:
+        file = [DELIVERY_COLUMN, *subfolders]
+        named = lines.withColumn(DELIVERY_COLUMN, F.concat("file_name", F.lit(FOLDER_ENDING)))
+        dealt = named.repartition(writers, *file)
+        if not self.exact_bytes:
+            is_first = F.row_number().over(Window.partitionBy(*file).orderBy("line_pos")) == 1
+            signature = F.when(is_first & F.col("line_text").startswith(SIGNATURE), SIGNATURE)
+            dealt = dealt.withColumn("line_text", F.concat_ws("", signature, "line_text"))
+        (
+            dealt.sortWithinPartitions(*file, "line_pos")
+            .select(*file, "line_text")
+            .write.mode("append" if self.was_empty else "overwrite")
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, compression="none")
+            .partitionBy(*file)
+            .text(self.folder)
+        )
 
 
 def _measure(lines: DataFrame, piece_lines: int) -> tuple[DataFrame | None, int]:

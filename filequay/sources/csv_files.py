@@ -25,7 +25,7 @@ from filequay.storage import Storage
 
 # No task holds more of a CSV file than this at once. It changes the plan and never the result.
 LARGE_FILE_SETTING = "spark.filequay.largeCsvBytes"
-DEFAULT_LARGE_FILE = 64 * 2**20
+DEFAULT_LARGE_FILE = 32 * 2**20
 
 # How the error for a file with another header begins.
 HEADER_MESSAGE = "The CSV header differs"

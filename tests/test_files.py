@@ -169,7 +169,8 @@ def test_a_conversion_leaves_nothing_in_the_work_folder(spark, landing, tmp_path
 
 def test_restored_files_are_the_files_that_were_archived(spark, landing):
     files = {"a (1)+[2] %41.txt": ["b", "", " é "], "_hidden": ["x"], "big": [*map(str, range(25))]}
-    restore_deliveries(lines_frame(spark, files), str(landing), piece_lines=10)
+    for _ in range(2):
+        restore_deliveries(lines_frame(spark, files), str(landing), piece_lines=10)
     assert [file.read_text() for file in landing.glob("file_name=a */part-*")] == ["b\n\n é \n"]
     assert len(list(landing.glob("file_name=big.d/piece=*/part-*"))) == 3
     texts = {name: "".join(line + "\n" for line in lines) for name, lines in files.items()}
