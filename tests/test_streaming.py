@@ -11,11 +11,11 @@ from filequay.layout import KeyedLayout
 from filequay.sinks import catalog
 from filequay.sources.archive import LINES_SCHEMA, restore_deliveries
 from filequay.sources.files import stream_lines
-from filequay.streaming import upsert
+from filequay.streaming import distinct, upsert
 from filequay.streaming.distinct import stream_distinct_json
 from filequay.streaming.monitor import monitor_arrivals
 from filequay.streaming.upsert import stream_csv_upsert
-from tests.support import bag, fail_after_writing, lines_frame, write
+from tests.support import bag, fail_after_writing, lines_frame, plan_of, write
 
 KEYED = KeyedLayout({"k": "bigint", "v": "string"}, ["k"], "odd", "int(k % 2)")
 
@@ -133,6 +133,17 @@ def test_copies_are_dropped_across_runs_and_replays(spark, table, landing, monke
     assert bag(table().companion("rejected").read(), "line_text") == {("{",): 2}
 
 
+def test_a_small_batch_does_not_shuffle_the_stored_digests(spark, table, landing, monkeypatch):
+    plans, lookup_side = [], distinct.lookup_side
+    monkeypatch.setattr(
+        distinct, "lookup_side", lambda df: plans.append(plan_of(df)) or lookup_side(df)
+    )
+    write(landing / "1", '{"a":1}')
+    stream_distinct_json(table(), stream_lines(spark, str(landing)), ["a"])
+    (history,) = [plan for plan in plans if "LeftSemi" in plan]
+    assert "BroadcastHashJoin" in history and "hashpartitioning" not in history
+
+
 def test_the_newest_record_wins_whatever_the_order_of_batches(table, archived):
     archived((12, "new", 9, ",1"), (13, "new", 9, "first,2"), (14, "new", 9, "second,2"))
     stream_csv_upsert(table(), archived((11, "new", 9, "v,k"), (15, "new", 9, "keyless,")), KEYED)
