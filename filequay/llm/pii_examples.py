@@ -24,7 +24,7 @@ FORMATS = {
         "«{w}{d0-2} {at|AT} {w} {dot|DOT} {com|org|net}»",
     ),
     "ip": (
-        "{|from |host }«{|1}{d1-2}.{|1}{d1-2}.{|1}{d1-2}.{|1}{d1-2}»",
+        "{|from |host }«" + ".".join(["{{d1-2}|1{d2}|2{0|1|2|3|4}{d1}}"] * 4) + "»",
         "«{2001|fe80}:{h3-4}:{h3-4}:{h4}:{h4}:{h4}:{h3-4}:{h4}»",
         "«{2001|fe80}:{h3-4}::{h4}:{h3-4}»",
     ),
@@ -75,6 +75,9 @@ LOOK_ALIKES = (
     "{d1-3} {d1-4} {d1-3} {d1-3} {d2-4}",
     "{pages |pp. |}{d2-3}-{d3}",
     "{|order |invoice }{d15}✗",
+    "{{d4} {d4} {d4} {d3}|{d4}-{d4}-{d4}-{d3}}✗",
+    "{|build }{{d1-3}.{d1-3}.{d1-3}.{3|5|9}{d2}|{4|7|9}{d2}.{d1-3}.{d1-3}.{d1-3}}",
+    "+{d1-2}{| {d2-4}|.{d1}}",
     "{|order |no. }{d8-12}",
     "ISBN 978-{d1}-{d3}-{d5}-{d1}",
     "{|commit |sha1 }{h40}",

@@ -51,7 +51,9 @@ def _describe(token: str) -> tuple[int, ...]:
     spellings = (coarse, fine, word, token[:4])
     hashes = [zlib.crc32(spelling.encode()) for spelling in spellings]
     letters = size - digits if token.isalnum() else 0
-    return *hashes, digits, letters, token.isalpha(), word in ("@", "at"), word in (".", "dot")
+    beyond_a_byte = digits == size and (size, token) > (3, "255")
+    marks = token.isalpha(), word in ("@", "at"), word in (".", "dot"), beyond_a_byte
+    return *hashes, digits, letters, *marks
 
 
 def _hash(*parts: np.ndarray | int) -> np.ndarray:
@@ -111,7 +113,7 @@ class Lattice:
         coarse, fine, word, opening, *counted = np.array([described[token] for token in tokens]).T
         spaced = lefts > np.roll(rights, 1)
 
-        digits, letters, words, ats, dots = (
+        digits, letters, words, ats, dots, large_numbers = (
             sums[after] - sums[first] for sums in map(offsets_of, counted)
         )
         spaces = offsets_of(spaced)[after] - offsets_of(spaced)[first + 1]
@@ -144,6 +146,8 @@ class Lattice:
             (size, content),
             (np.minimum(ats, 2), np.minimum(dots, 4), np.clip(words - ats - dots, -1, 3)),
             (np.minimum(ats, 2), dots > 0),
+            (dots == 3, large_numbers > 0),
+            (checked,),
             (coarse[first], (last > first) * (2 * coarse[first + 1] + spaced[first + 1])),
             (coarse[last], (last > first) * (2 * coarse[last - 1] + spaced[last])),
             (opening[first], np.minimum(spaces, 1)),
