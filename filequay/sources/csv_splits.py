@@ -31,7 +31,7 @@ def records_by_split(spark: SparkSession, path: str, line_end: str) -> DataFrame
     lines = lines.selectExpr("*", "xxhash64(__stretch) AS split")
     seen = Observation()
     totals = ("count(*) AS splits", "sum(toggles) AS toggles", "any(starts_inside) AS straddled")
-    splits = lookup_side(_survey(lines).observe(seen, *map(F.expr, totals)))
+    splits = lookup_side(_count_quotes(lines).observe(seen, *map(F.expr, totals)))
 
     starts, whole = splits.drop("before", "toggles"), "NULL"
     if seen.get["straddled"]:
@@ -51,7 +51,7 @@ def records_by_split(spark: SparkSession, path: str, line_end: str) -> DataFrame
     return texts.withColumn("record", _joined_lines(line_end)).where("record IS NOT NULL")
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _count_quotes(lines: DataFrame) -> DataFrame:
     """One row per split. A *toggle* is a line that opens or closes a cell with line breaks."""
     odd = has_odd_quotes("value")
     is_sound = f"{matches('value', FIRST_LINE)} OR {matches('value', LAST_LINE)}"

@@ -109,7 +109,7 @@ def test_a_lone_null_survives_a_round_trip(spark, landing):
 
 def test_a_sample_of_a_large_file_does_not_count_its_quotes(spark, landing, settings, monkeypatch):
     settings(LARGE_FILE_SETTING, "1")
-    monkeypatch.setattr(csv_splits, "_survey", None)
+    monkeypatch.setattr(csv_splits, "_count_quotes", None)
     path = write(landing / "a.csv", "n,v", '0,"two\nlines"', *[f"1,{'x' * 200}"] * 9000)
     assert 3000 <= bag(sample_csv(spark, path), "n")["1",] < 9000
 
