@@ -169,13 +169,13 @@ def apply_cascade(
     """
     rules = [planned.rule for planned in plan]
 
-    def judge(text: str) -> tuple:
+    def decide(text: str) -> tuple:
         measures = Measures(text)
         rejected_by = next((rule.name for rule in rules if rule.rejects(measures)), None)
         return rejected_by is None, rejected_by, *(getattr(measures, name) for name in report)
 
-    def judge_all(texts: pa.Array) -> list[tuple]:
-        return list(zip(*map(judge, texts.to_pylist())))
+    def decide_all(texts: pa.Array) -> list[tuple]:
+        return list(zip(*map(decide, texts.to_pylist())))
 
     fields = ["kept boolean", "rejected_by string", *(f"{name} bigint" for name in report)]
-    return with_results(docs, text_of(text), ", ".join(fields), judge_all)
+    return with_results(docs, text_of(text), ", ".join(fields), decide_all)

@@ -150,7 +150,7 @@ def filter_urls(
     names = pa.array([*(rule.name for rule in rules), None], pa.string())
     verdicts = pa.array([*(rule.verdict for rule in rules), default])
 
-    def judge(canonical: pa.Array) -> list:
+    def decide(canonical: pa.Array) -> list:
         urls = canonical.to_pylist()
         matched = automaton.first_matches(urls)
         hosts, paths = zip(*(one.split(_SEPARATOR) for one in urls))
@@ -159,4 +159,4 @@ def filter_urls(
     host, path = (F.regexp_extract(text_of(url), _HOST_AND_PATH, group) for group in (1, 2))
     canonical = F.concat_ws(_SEPARATOR, F.translate(host, ascii_uppercase, ascii_lowercase), path)
     schema = "host string, path string, rule string, verdict string"
-    return with_results(pages, canonical, schema, judge)
+    return with_results(pages, canonical, schema, decide)
