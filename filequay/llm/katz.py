@@ -21,11 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filequay.llm.packets import PACKETS, Exchange, Keyed, distinct
+from filequay.llm.packets import PACKETS, Exchange, Keyed
 from filequay.llm.texts import column, offsets_of
 from filequay.llm.token_blocks import (
-    END_HASH,
-    UNKNOWN_RANK,
     Lookup,
     TokenBlock,
     count_words,
@@ -78,7 +76,6 @@ class Estimator:
 
     counts: np.ndarray
     last_ranks: np.ndarray
-    end_rank: int
     discounts: np.ndarray
 
     @property
@@ -134,17 +131,12 @@ class KatzModel:
 
     def lookups(self) -> dict[str, Lookup]:
         """What :meth:`Estimator.probabilities` needs of the tables."""
-        end = self.estimator.end_rank
-
-        def lookup(name: str, order: int, width: int) -> Lookup:
-            table = self.table(f"{name}/order={order}").drop("lower")
-            return Lookup(table, width, lambda block: block.ngrams(order, end)[:width])
-
-        return {
-            f"{name}/order={order}": lookup(name, order, width)
+        shapes = {
+            f"{name}/order={order}": (order, width)
             for order in range(2, self.estimator.order + 1)
             for name, width in (("ngrams", order), ("contexts", order - 1))
         }
+        return {name: Lookup(self.table(name).drop("lower"), *shapes[name]) for name in shapes}
 
 
 def train_katz(
@@ -213,13 +205,10 @@ def train_and_score(
 
 
 def _unigram_estimator(vocabulary: DataFrame) -> Estimator:
-    end_rank = F.max(F.when(F.col("word_hash") == END_HASH, F.col("rank"))).alias("end_rank")
-    by_count = vocabulary.groupBy("count").agg(F.count("*").alias("words"), end_rank).collect()
-    words = {row["count"]: row.words for row in sorted(by_count, reverse=True)}
+    words = dict(sorted(vocabulary.groupBy("count").count().collect(), reverse=True))
     return Estimator(
         counts=np.array([0, *words]),
         last_ranks=np.cumsum([0, *words.values()]),
-        end_rank=next((row.end_rank for row in by_count if row.end_rank), UNKNOWN_RANK),
         discounts=np.array([good_turing_discounts(words)]),
     )
 
@@ -235,12 +224,11 @@ def _add_order(model: KatzModel, corpus: DataFrame, exchange: Exchange) -> KatzM
     values = ["count"] if order == 2 else ["count", "lower"]
 
     def count_ngrams(block: TokenBlock, found: Callable) -> pa.RecordBatch:
-        ngrams = block.ngrams(order, shorter.end_rank)
-        positions, which = distinct(ngrams)
+        ngrams, which = block.ngrams(order, order)
         sums = [np.bincount(which).astype(float)]
         if order > 2:
             sums.append(np.bincount(which, shorter.probabilities(block, order - 1, found)))
-        return exchange.send(ngrams.take(positions, axis=1), np.stack(sums))
+        return exchange.send(ngrams, np.stack(sums))
 
     counted = map_blocks(corpus, exchange, model.lookups(), count_ngrams, PACKETS)
     ngrams = _write(exchange.sums(counted, keys, values), f"{model.path}/ngrams/order={order}")
@@ -271,14 +259,14 @@ def _scores(model: KatzModel, corpus: DataFrame, exchange: Exchange, id_column:
 
     def sum_by_text(block: TokenBlock, found: Callable) -> pa.RecordBatch:
         probabilities = estimator.probabilities(block, estimator.order, found)
-        counts = estimator.word_counts(block.words)[block.tokens]
-        starts = offsets_of(block.lengths)[:-1]
+        counts, starts = estimator.word_counts(block.words), offsets_of(block.lengths)[:-1]
+        add_one = np.log10((counts + 1) / add_one_total)
         return pa.record_batch(
             {
                 "id": block.ids,
                 "n_tokens": block.lengths,
-                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                "unigram_score": np.add.reduceat(np.log10((counts + 1) / add_one_total), starts),
+                "n_known": np.add.reduceat((counts > 0)[block.tokens], starts, dtype=np.int64),
+                "unigram_score": np.add.reduceat(add_one[block.tokens], starts),
                 "score": np.add.reduceat(np.log10(probabilities), starts),
             }
         )
@@ -298,7 +286,9 @@ def _exchange_for(blocks: DataFrame, task_tokens: int, trained_tokens: int = 0)
 
 
 def _write(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path, compression="zstd")
+    # Ranks and hashes rarely repeat, so dictionaries of them would be built in vain.
+    writer = table.write.option("parquet.enable.dictionary", "false")
+    writer.option("parquet.enable.dictionary#count", "true").parquet(path, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

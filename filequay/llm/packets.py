@@ -7,7 +7,7 @@ Keys are ``int64`` and values ``float64`` matrices with one column per record. K
 shards, and a sender names each key once, so no key is hot and a shard fits in a task.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from filequay.llm.texts import scramble
+from filequay.llm.texts import GOLDEN_RATIO
 
 PACKETS = "address bigint, data binary"
 _ARROW_PACKETS = pa.schema([("address", pa.int64()), ("data", pa.binary())])
@@ -97,13 +97,20 @@ def _gathered(matrices: Iterable[np.ndarray], length: int) -> Iterator[np.ndarra
         yield np.hstack(waiting)
 
 
-def _packets(records: np.ndarray, stride: int) -> pa.RecordBatch:
-    """One packet per run of ``stride`` addresses. A record's first field is its address."""
-    addresses = records[0] // stride
-    order = _stable_order(addresses)
-    starts = np.flatnonzero(np.diff(addresses.take(order), prepend=-1))
-    data = [pack(records.take(part, axis=1)) for part in np.split(order, starts[1:])]
-    return pa.record_batch([addresses[order[starts]], data], schema=_ARROW_PACKETS)
+def _packets(fields: Sequence[np.ndarray], stride: int, numbered: bool = False) -> pa.RecordBatch:
+    """One packet per run of ``stride`` addresses, which are the first field.
+
+    With ``numbered``, a last field holds each record's place in the order of the addresses.
+    """
+    order = _stable_order(fields[0])
+    records = np.empty((len(fields) + numbered, len(order)), np.int64)
+    for field, ordered in zip(fields, records):
+        field.view(np.int64).take(order, out=ordered, mode="clip")
+    records[len(fields) :] = np.arange(len(order))
+    runs = records[0] // stride
+    cuts = np.flatnonzero(runs[1:] != runs[:-1]) + 1
+    data = [pack(part) for part in np.split(records, cuts, axis=1)]
+    return pa.record_batch([runs[np.append(0, cuts)], data], schema=_ARROW_PACKETS)
 
 
 @dataclass(frozen=True)
@@ -121,8 +128,7 @@ class Exchange:
 
     def send(self, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         """Packets that carry records towards the shards of their keys."""
-        records = np.vstack([self._shard_of(keys), keys, values.view(np.int64)])
-        return _packets(records, self._strides(self.shards)[0])
+        return _packets([self._shard_of(keys), *keys, *values], self._strides(self.shards)[0])
 
     def send_table(
         self, table: DataFrame, width: int, derive: Callable[..., Keyed] | None = None
@@ -153,10 +159,9 @@ class Exchange:
         return shards.applyInArrow(sum_shard, ", ".join(fields))
 
     def ask(self, sender: int, keys: np.ndarray) -> pa.RecordBatch:
-        """Packets in which a block asks for the values of its keys, each key once."""
-        asked, _ = self._questions(keys)
-        slots = np.arange(asked.shape[1])
-        return self.send(asked, np.stack([np.full_like(slots, sender), slots]))
+        """Packets in which a block asks for the values of its distinct keys."""
+        fields = [self._shard_of(keys), *keys, np.full(keys.shape[1], sender)]
+        return _packets(fields, self._strides(self.shards)[0], numbered=True)
 
     def answer(self, questions: DataFrame, table: DataFrame, width: int) -> DataFrame:
         """Packets, addressed by sender, with the table's values; zeros for a key it lacks."""
@@ -173,8 +178,7 @@ class Exchange:
                 by_key = np.zeros((n_values, len(positions)), np.int64)
                 by_key[:, which[: known.shape[1]]] = known_values
                 values = by_key.take(which[known.shape[1] :], axis=1)
-            replies = np.vstack([return_address, values])
-            return pa.table(_packets(replies, self._strides(self.senders)[0]))
+            return pa.table(_packets([*return_address, *values], self._strides(self.senders)[0]))
 
         asking = self._delivered(questions, self.shards).groupBy("address")
         stored = self._delivered(self.send_table(table, width), self.shards).groupBy("address")
@@ -183,24 +187,23 @@ class Exchange:
 
     def read_answers(self, keys: np.ndarray, replies: pa.Table) -> np.ndarray:
         """The values of ``keys``, from the replies to :meth:`ask` for the same keys."""
-        _, slots = self._questions(keys)
         records = _unpack_all(replies)
-        return records[2:].view(np.float64).take(_stable_order(records[1]).take(slots), axis=1)
-
-    def _questions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys in shard order, where slots compress best, and each key's slot."""
-        positions, which = distinct(keys)
-        asked = keys.take(positions, axis=1)
-        order = _stable_order(self._shard_of(asked))
-        slots = np.empty_like(order)
-        slots[order] = np.arange(len(order))
-        return asked.take(order, axis=1), slots.take(which)
+        positions = _stable_order(self._shard_of(keys)).take(records[1])
+        values = np.empty_like(records[2:])
+        for row, replied in zip(values, records[2:]):
+            row[positions] = replied
+        return values.view(np.float64)
 
     def _shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """A multiplicative hash, whose high bits are scaled to the number of shards."""
         hashes = np.zeros(keys.shape[1], np.uint64)
         for part in keys:
-            hashes = scramble(hashes ^ part.view(np.uint64))
-        return (hashes % np.uint64(self.shards)).view(np.int64)
+            hashes += part.view(np.uint64)
+            hashes *= GOLDEN_RATIO
+        hashes >>= np.uint64(32)
+        hashes *= np.uint64(self.shards)
+        hashes >>= np.uint64(32)
+        return hashes.view(np.int64)
 
     def _strides(self, addresses: int) -> list[int]:
         """How many addresses share a packet in each shuffle, down to one."""

@@ -19,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 2**21
 ROW_OVERHEAD_BYTES = 256
 
+# 2**64 divided by the golden ratio.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -100,7 +103,7 @@ def with_results(
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread integers evenly over 64 unsigned bits, by the SplitMix64 finaliser."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = values.astype(np.uint64) + GOLDEN_RATIO
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> np.uint64(31))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filequay.llm.packets import PACKETS, Exchange, pack, unpack
+from filequay.llm.packets import PACKETS, Exchange, distinct, pack, unpack
 from filequay.llm.texts import as_lists, block_slices, column, offsets_of, split_words, text_of
 from filequay.operators.numbering import with_row_number
 from filequay.session import materialize
@@ -26,7 +26,6 @@ HASH_SEED = 42
 
 # No word holds a space, so one can stand for the end of a text, and for what precedes its start.
 END_HASH = int.from_bytes(xxhash.xxh64_digest(b" ", HASH_SEED), signed=True)
-UNKNOWN_RANK = 0
 
 
 @dataclass(frozen=True)
@@ -59,23 +58,31 @@ class TokenBlock:
             }
         )
 
-    def ngrams(self, order: int, end: int) -> np.ndarray:
-        """One column per token: the n-gram that ends in it. None reaches into an earlier text."""
-        ngrams = np.empty((order, len(self.tokens)), np.int64)
-        ngrams[-1] = self.words[self.tokens]
-        for place in reversed(range(order - 1)):
-            ngrams[place, 1:] = ngrams[place + 1, :-1]
-            ngrams[place, offsets_of(self.lengths)[:-1]] = end
-        return ngrams
+    def ngrams(self, order: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first ``width`` words of the n-grams that end in the tokens; none leaves its text.
+
+        Returns the distinct ones, a column each, and for every token which of them it has.
+        """
+        places, end = [self.tokens], self.tokens[-1]
+        while len(places) < order:
+            places.insert(0, np.roll(places[0], 1))
+            places[0][offsets_of(self.lengths)[:-1]] = end
+        keys, which = self.words[None], places[0]
+        for following in places[1:width]:
+            codes = which * len(self.words) + following
+            positions, which = distinct(codes[None])
+            earlier, last = np.divmod(codes.take(positions), len(self.words))
+            keys = np.vstack([keys.take(earlier, axis=1), self.words.take(last)])
+        return keys, which
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of ``width`` key columns and then doubles, and the keys that a block wants of it."""
+    """A table of doubles, keyed by the first ``width`` words of the n-grams of an ``order``."""
 
     table: DataFrame
+    order: int
     width: int
-    keys_of: Callable[[TokenBlock], np.ndarray]
 
 
 def map_blocks(
@@ -85,8 +92,8 @@ def map_blocks(
     work: Callable[[TokenBlock, Callable[[str], np.ndarray]], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Call ``work`` on each block, with a function that gives the values of a lookup by name."""
-    wanted = {name: lookup.keys_of for name, lookup in lookups.items()}
+    """Call ``work`` on each block, with a function that gives a lookup's values for each token."""
+    wanted = {name: (lookup.order, lookup.width) for name, lookup in lookups.items()}
 
     def for_each_block(make: Callable[[TokenBlock], pa.RecordBatch], result: str) -> DataFrame:
         return blocks.mapInArrow(
@@ -95,9 +102,11 @@ def map_blocks(
         )
 
     def replies_of(name: str) -> DataFrame:
-        keys_of = wanted[name]
-        asked = for_each_block(lambda block: exchange.ask(block.number, keys_of(block)), PACKETS)
-        replies = exchange.answer(asked, lookups[name].table, lookups[name].width)
+        def ask(block: TokenBlock) -> pa.RecordBatch:
+            return exchange.ask(block.number, block.ngrams(*wanted[name])[0])
+
+        lookup = lookups[name]
+        replies = exchange.answer(for_each_block(ask, PACKETS), lookup.table, lookup.width)
         return replies.withColumn("lookup", F.lit(name))
 
     def work_with_replies(row: pa.Table, replies: pa.Table) -> pa.Table:
@@ -105,7 +114,8 @@ def map_blocks(
 
         def found(name: str) -> np.ndarray:
             own = replies.filter(pc.equal(replies["lookup"], name))
-            return exchange.read_answers(wanted[name](block), own)
+            keys, which = block.ngrams(*wanted[name])
+            return exchange.read_answers(keys, own).take(which, axis=1)
 
         return pa.table(work(block, found))
 
@@ -164,12 +174,13 @@ def count_words(blocks: DataFrame, exchange: Exchange) -> DataFrame:
 
 
 def rank_blocks(blocks: DataFrame, exchange: Exchange, vocabulary: DataFrame) -> DataFrame:
-    """The blocks with the vocabulary's ranks as their words."""
+    """The blocks with the vocabulary's ranks as their words; an unknown word has rank 0."""
 
     def apply_ranks(block: TokenBlock, found: Callable) -> pa.RecordBatch:
-        ranks, places = np.unique(found("ranks")[0].astype(np.int64), return_inverse=True)
+        by_word = np.empty_like(block.words)
+        by_word[block.tokens] = found("ranks")[0]
+        ranks, places = np.unique(by_word, return_inverse=True)
         return replace(block, words=ranks, tokens=places[block.tokens]).as_row()
 
-    ranks = vocabulary.selectExpr("word_hash", "double(rank)")
-    lookups = {"ranks": Lookup(ranks, 1, lambda block: block.words[None])}
+    lookups = {"ranks": Lookup(vocabulary.selectExpr("word_hash", "double(rank)"), 1, 1)}
     return map_blocks(blocks, exchange, lookups, apply_ranks, blocks.schema.toNullable().toDDL())
