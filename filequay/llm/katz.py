@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filequay.llm.packets import PACKETS, Exchange, Keyed
+from filequay.llm.packets import PACKETS, Exchange, Keyed, as_rows
 from filequay.llm.texts import column, offsets_of
 from filequay.llm.token_blocks import (
     Lookup,
@@ -105,8 +105,8 @@ class Estimator:
         if order == 1:
             return self.unigram(block.words)[block.tokens]
         lower = self.probabilities(block, order - 1, found)
-        (count,) = found(f"ngrams/order={order}")
-        total, backoff = found(f"contexts/order={order}")
+        (count,) = found(f"ngrams {order}")
+        total, backoff = found(f"contexts {order}")
         backed_off = np.where(total > 0, backoff, 1.0) * lower
         return np.divide(self.discounted(order, count), total, out=backed_off, where=count > 0)
 
@@ -125,18 +125,31 @@ class KatzModel:
         unigrams = _unigram_estimator(spark.read.parquet(f"{path}/vocabulary"))
         return cls(spark, path, replace(unigrams, discounts=discounts))
 
-    def table(self, name: str) -> DataFrame:
-        """``vocabulary``, ``ngrams/order=N`` or ``contexts/order=N``; words appear as ranks."""
-        return self.spark.read.parquet(f"{self.path}/{name}")
+    def vocabulary(self) -> DataFrame:
+        """Each ``word_hash``, which is ``xxhash64(word)``, with its ``count`` and ``rank``."""
+        return self._table("vocabulary")
+
+    def ngrams(self, order: int) -> DataFrame:
+        """The ranks ``w1`` to ``wN`` of each n-gram, with its ``count``, also ``discounted``."""
+        rows = as_rows(self._table(f"ngrams/order={order}"), *_ngram_columns(order)).drop("lower")
+        ratios = F.lit(self.estimator.discounts[order - 1].tolist())
+        ratio = ratios[F.least("count", F.lit(MAX_DISCOUNTED + 1)).cast("int")]
+        return rows.withColumn("discounted", F.col("count") * ratio)
+
+    def contexts(self, order: int) -> DataFrame:
+        """The ranks of each context of the n-grams, its ``total`` and its ``backoff`` weight."""
+        return self._table(f"contexts/order={order}")
 
     def lookups(self) -> dict[str, Lookup]:
         """What :meth:`Estimator.probabilities` needs of the tables."""
-        shapes = {
-            f"{name}/order={order}": (order, width)
-            for order in range(2, self.estimator.order + 1)
-            for name, width in (("ngrams", order), ("contexts", order - 1))
-        }
-        return {name: Lookup(self.table(name).drop("lower"), *shapes[name]) for name in shapes}
+        lookups = {}
+        for order in range(2, self.estimator.order + 1):
+            lookups[f"ngrams {order}"] = Lookup(self._table(f"ngrams/order={order}"), order, order)
+            lookups[f"contexts {order}"] = Lookup(self.contexts(order), order, order - 1, values=2)
+        return lookups
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
 
 
 def train_katz(
@@ -169,7 +182,7 @@ def score_texts(
     with temporary_work(model.spark), _eager_shuffle_cleanup(model.spark):
         blocks = hashed_blocks(docs, id_column, text, F.lit(False), task_tokens * BYTES_PER_TOKEN)
         exchange = _exchange_for(blocks, task_tokens, model.estimator.n_tokens)
-        corpus = _write(rank_blocks(blocks, exchange, model.table("vocabulary")), corpus_path)
+        corpus = _write(rank_blocks(blocks, exchange, model.vocabulary()), corpus_path)
     return _scores(model, corpus, exchange, id_column)
 
 
@@ -213,6 +226,11 @@ def _unigram_estimator(vocabulary: DataFrame) -> Estimator:
     )
 
 
+def _ngram_columns(order: int) -> tuple[list[str], list[str]]:
+    keys = [f"w{place}" for place in range(1, order + 1)]
+    return keys, ["count"] if order == 2 else ["count", "lower"]
+
+
 def _add_order(model: KatzModel, corpus: DataFrame, exchange: Exchange) -> KatzModel:
     """Store the next order's n-grams, then the totals and backoff weights of their contexts.
 
@@ -220,8 +238,7 @@ def _add_order(model: KatzModel, corpus: DataFrame, exchange: Exchange) -> KatzM
     along as ``lower``, summed over their occurrences; for bigrams it follows from the rank.
     """
     shorter, order = model.estimator, model.estimator.order + 1
-    keys = [f"w{place}" for place in range(1, order + 1)]
-    values = ["count"] if order == 2 else ["count", "lower"]
+    keys, _ = _ngram_columns(order)
 
     def count_ngrams(block: TokenBlock, found: Callable) -> pa.RecordBatch:
         ngrams, which = block.ngrams(order, order)
@@ -230,9 +247,14 @@ def _add_order(model: KatzModel, corpus: DataFrame, exchange: Exchange) -> KatzM
             sums.append(np.bincount(which, shorter.probabilities(block, order - 1, found)))
         return exchange.send(ngrams, np.stack(sums))
 
+    def count_counts(_words: np.ndarray, sums: np.ndarray) -> Keyed:
+        ngrams_by_count = np.bincount(np.minimum(sums[0], MAX_DISCOUNTED + 2).astype(np.intp))
+        return np.arange(len(ngrams_by_count))[None], ngrams_by_count[None]
+
     counted = map_blocks(corpus, exchange, model.lookups(), count_ngrams, PACKETS)
-    ngrams = _write(exchange.sums(counted, keys, values), f"{model.path}/ngrams/order={order}")
-    rare = ngrams.where(F.col("count") <= MAX_DISCOUNTED + 1).groupBy("count").count().collect()
+    ngrams = _write(exchange.packed_sums(counted, order), f"{model.path}/ngrams/order={order}")
+    tallies = exchange.send_table(ngrams, order, count_counts)
+    rare = exchange.sums(tallies, ["count"], ["ngrams"]).collect()
     discounts = np.vstack([model.estimator.discounts, good_turing_discounts(dict(rare))])
     estimator = replace(model.estimator, discounts=discounts)
 
@@ -286,9 +308,7 @@ def _exchange_for(blocks: DataFrame, task_tokens: int, trained_tokens: int = 0)
 
 
 def _write(table: DataFrame, path: str) -> DataFrame:
-    # Ranks and hashes rarely repeat, so dictionaries of them would be built in vain.
-    writer = table.write.option("parquet.enable.dictionary", "false")
-    writer.option("parquet.enable.dictionary#count", "true").parquet(path, compression="zstd")
+    table.write.parquet(path, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

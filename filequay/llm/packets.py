@@ -56,6 +56,30 @@ def _unpack_all(packets: pa.Table) -> np.ndarray:
     return np.hstack([unpack(data) for data in packets["data"].to_pylist()])
 
 
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The records of a table, whether its rows are plain or packets."""
+    for batch in batches:
+        if batch.schema.names == _ARROW_PACKETS.names:
+            yield from (unpack(data.as_py())[1:] for data in batch["data"])
+        else:
+            yield np.stack([values.to_numpy().view(np.int64) for values in batch.columns])
+
+
+def _plain_schema(keys: list[str], values: list[str]) -> str:
+    return ", ".join([f"{name} bigint" for name in keys] + [f"{name} double" for name in values])
+
+
+def as_rows(packets: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One plain row per record."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _matrices(batches):
+            columns = [*records[: len(keys)], *records[len(keys) :].view(np.float64)]
+            yield pa.record_batch(columns, names=keys + values)
+
+    return packets.mapInArrow(rows, _plain_schema(keys, values))
+
+
 def _stable_order(numbers: np.ndarray) -> np.ndarray:
     """Where there is room, positions ride in the low bits: a plain sort is several times faster."""
     bits = len(numbers).bit_length()
@@ -84,6 +108,11 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> Keyed:
     return keys.take(positions, axis=1), np.stack([np.bincount(which, row) for row in values])
 
 
+def _shard_sums(shard: pa.Table, width: int) -> Keyed:
+    keys, values = np.split(_unpack_all(shard)[1:], [width])
+    return _summed(keys, values.view(np.float64))
+
+
 def _gathered(matrices: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:
     """Join consecutive matrices until they hold ``length`` records."""
     waiting, held = [], 0
@@ -136,11 +165,7 @@ class Exchange:
         """Send a table of ``width`` key columns, or the sums of what ``derive`` makes of it."""
 
         def send_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrices = (
-                np.stack([values.to_numpy().view(np.int64) for values in batch.columns])
-                for batch in batches
-            )
-            for rows in _gathered(matrices, self.batch_records):
+            for rows in _gathered(_matrices(batches), self.batch_records):
                 keyed = rows[:width], rows[width:].view(np.float64)
                 yield self.send(*(_summed(*derive(*keyed)) if derive else keyed))
 
@@ -150,35 +175,43 @@ class Exchange:
         """A plain table with one row per key that was sent, and the sums of its values."""
 
         def sum_shard(shard: pa.Table) -> pa.Table:
-            key_part, value_part = np.split(_unpack_all(shard)[1:], [len(keys)])
-            found, totals = _summed(key_part, value_part.view(np.float64))
+            found, totals = _shard_sums(shard, len(keys))
             return pa.table([*found, *totals], names=keys + values)
 
-        fields = [f"{name} bigint" for name in keys] + [f"{name} double" for name in values]
         shards = self._delivered(packets, self.shards).groupBy("address")
-        return shards.applyInArrow(sum_shard, ", ".join(fields))
+        return shards.applyInArrow(sum_shard, _plain_schema(keys, values))
+
+    def packed_sums(self, packets: DataFrame, width: int) -> DataFrame:
+        """:meth:`sums` with one packet per shard, which is far cheaper to store and to read."""
+
+        def sum_shard(shard: pa.Table) -> pa.Table:
+            found, totals = _shard_sums(shard, width)
+            address = np.full(found.shape[1], shard["address"][0].as_py())
+            return pa.table(_packets([address, *found, *totals], 1))
+
+        shards = self._delivered(packets, self.shards).groupBy("address")
+        return shards.applyInArrow(sum_shard, PACKETS)
 
     def ask(self, sender: int, keys: np.ndarray) -> pa.RecordBatch:
         """Packets in which a block asks for the values of its distinct keys."""
         fields = [self._shard_of(keys), *keys, np.full(keys.shape[1], sender)]
         return _packets(fields, self._strides(self.shards)[0], numbered=True)
 
-    def answer(self, questions: DataFrame, table: DataFrame, width: int) -> DataFrame:
-        """Packets, addressed by sender, with the table's values; zeros for a key it lacks."""
-        n_values = len(table.columns) - width
+    def answer(self, questions: DataFrame, table: DataFrame, width: int, values: int) -> DataFrame:
+        """Packets, addressed by sender, with a key's first ``values``; zeros if it has none."""
 
         def answer_shard(asking: pa.Table, stored: pa.Table) -> pa.Table:
             if not asking.num_rows:
                 return _ARROW_PACKETS.empty_table()
             wanted, return_address = np.split(_unpack_all(asking)[1:], [width])
-            values = np.zeros((n_values, wanted.shape[1]), np.int64)
+            found = np.zeros((values, wanted.shape[1]), np.int64)
             if stored.num_rows:
                 known, known_values = np.split(_unpack_all(stored)[1:], [width])
                 positions, which = distinct(np.hstack([known, wanted]))
-                by_key = np.zeros((n_values, len(positions)), np.int64)
-                by_key[:, which[: known.shape[1]]] = known_values
-                values = by_key.take(which[known.shape[1] :], axis=1)
-            return pa.table(_packets([*return_address, *values], self._strides(self.senders)[0]))
+                by_key = np.zeros((values, len(positions)), np.int64)
+                by_key[:, which[: known.shape[1]]] = known_values[:values]
+                found = by_key.take(which[known.shape[1] :], axis=1)
+            return pa.table(_packets([*return_address, *found], self._strides(self.senders)[0]))
 
         asking = self._delivered(questions, self.shards).groupBy("address")
         stored = self._delivered(self.send_table(table, width), self.shards).groupBy("address")

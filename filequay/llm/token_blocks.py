@@ -78,11 +78,12 @@ class TokenBlock:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of doubles, keyed by the first ``width`` words of the n-grams of an ``order``."""
+    """A table of ``values`` doubles for the first ``width`` words of n-grams of an ``order``."""
 
     table: DataFrame
     order: int
     width: int
+    values: int = 1
 
 
 def map_blocks(
@@ -105,8 +106,8 @@ def map_blocks(
         def ask(block: TokenBlock) -> pa.RecordBatch:
             return exchange.ask(block.number, block.ngrams(*wanted[name])[0])
 
-        lookup = lookups[name]
-        replies = exchange.answer(for_each_block(ask, PACKETS), lookup.table, lookup.width)
+        lookup, questions = lookups[name], for_each_block(ask, PACKETS)
+        replies = exchange.answer(questions, lookup.table, lookup.width, lookup.values)
         return replies.withColumn("lookup", F.lit(name))
 
     def work_with_replies(row: pa.Table, replies: pa.Table) -> pa.Table:

@@ -70,6 +70,11 @@ def test_stored_trigram_model_equals_the_textbook_one_and_is_normalised(spark, t
     expected = [log_probability(textbook, text, 3) for text in texts + unseen]
     assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected, rel=1e-9)
 
+    trigrams = Counter(gram for text in texts for gram in ngrams_of(text, 3))
+    ratios = katz.good_turing_discounts(Counter(trigrams.values()))
+    stored = sorted(model.ngrams(3).select("count", "discounted").collect())
+    assert stored == [(count, count * ratios[min(count, 6)]) for count in sorted(trigrams.values())]
+
     vocabulary = {gram[0] for text in texts for gram in ngrams_of(text, 1)} | {"never-seen"}
     for context in [(END, END), ("x", "y"), ("lo", "lo"), ("unseen", "lo"), ("lo", "unseen")]:
         assert sum(textbook((*context, word)) for word in vocabulary) == pytest.approx(1, abs=1e-12)
@@ -118,6 +123,6 @@ def test_packets_arrive_over_several_shuffles(spark):
     sums = exchange.sums(exchange.send_table(rows, 1), ["k"], ["n"])
     keys = np.array([[5, 89, 5, 400]])
     questions = spark.createDataFrame(exchange.ask(4, keys).to_pylist(), packets.PACKETS)
-    replies = exchange.answer(questions, sums, 1).toArrow()
+    replies = exchange.answer(questions, sums, width=1, values=1).toArrow()
     assert set(replies["address"].to_pylist()) == {4}
     assert exchange.read_answers(keys, replies).tolist() == [[12, 11, 12, 0]]
