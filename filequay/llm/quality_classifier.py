@@ -6,18 +6,17 @@ so the table has one size for any corpus. The network is fitted on a bounded lab
 temperature fitted on a held-back fifth of that sample turns its logits into probabilities.
 """
 
-import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filequay.llm.packets import pack, unpack
-from filequay.llm.texts import block_slices, text_of, unused_name, with_results
+from filequay.llm.texts import as_lists, block_slices, scramble, text_of, unused_name, with_results
 from filequay.llm.training import labelled_sample, minimize, sigmoid
 
 WORD_ROWS = 2**15
@@ -37,20 +36,40 @@ POOL_TOKENS = 2**14
 
 POOLED_WIDTH = 2 * DIMENSIONS + 5
 
-_TOKEN = re.compile(rb"[A-Za-z0-9\x80-\xff]+|[^\sA-Za-z0-9\x80-\xff]+")
+# Each byte is white space (0), part of a word (1) or a sign (2).
+_BYTE_CLASSES = bytes(
+    0 if one.isspace() else 1 if one.isalnum() or not one.isascii() else 2
+    for one in map(int.to_bytes, range(256))
+)
 
 
-def _word_rows(text: str) -> np.ndarray:
-    tokens = _TOKEN.findall(text.encode())
-    return np.fromiter(map(zlib.crc32, tokens), np.int64, len(tokens)) % WORD_ROWS
+def word_rows(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the rows of its words and runs of signs.
+
+    A row is a hash of the token's length and its first and last eight bytes.
+    """
+    joined = pc.binary_join(as_lists(texts, np.array([len(texts)])), " ")[0].as_buffer()
+    padded = b"".join([b" " * 8, joined, b" " * 8])
+    classes = np.frombuffer(padded.translate(_BYTE_CLASSES), np.uint8)
+    edges = np.flatnonzero(classes[1:] != classes[:-1]) + 1
+    tokens = np.flatnonzero(classes.take(edges))
+    starts, ends = edges.take(tokens), edges.take(tokens + 1)
+
+    eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    lengths = (ends - starts).astype(np.uint64)
+    foreign_bits = 8 * (8 - np.minimum(lengths, 8))
+    head, tail = eight_bytes_at[starts] << foreign_bits, eight_bytes_at[ends - 8] >> foreign_bits
+    rows = (scramble(scramble(head) ^ tail + lengths) % WORD_ROWS).view(np.int64)
+    text_ends = 8 + np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+    return np.split(rows, np.searchsorted(starts, text_ends[:-1]))
 
 
 def _index_entries() -> tuple[np.ndarray, np.ndarray]:
-    """The places and signs of the nonzeros of all index vectors, one per band of dimensions."""
+    """For each word row, the places and signs of its nonzeros, one per band of dimensions."""
     random, band = np.random.default_rng(0), DIMENSIONS // INDEX_NONZEROS
-    places = random.integers(band, size=(INDEX_NONZEROS, WORD_ROWS))
+    places = random.integers(band, size=(WORD_ROWS, INDEX_NONZEROS))
     signs = random.choice([-1, 1], size=places.shape)
-    return places + band * np.arange(INDEX_NONZEROS)[:, None], signs
+    return (places + band * np.arange(INDEX_NONZEROS)).astype(np.int16), signs.astype(np.int32)
 
 
 def context_sums(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -58,16 +77,16 @@ def context_sums(docs: DataFrame, text: str = "text") -> np.ndarray:
     places, signs = _index_entries()
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(WORD_ROWS * DIMENSIONS, np.int64)
+        sums = np.zeros(WORD_ROWS * DIMENSIONS, np.int32)
         for batch in batches:
             for block in block_slices(batch["text"]):
-                rows = [_word_rows(one) for one in batch["text"][block].to_pylist()]
+                rows = word_rows(batch["text"][block])
                 left = np.concatenate([words[:-1] for words in rows])
                 right = np.concatenate([words[1:] for words in rows])
                 for words, neighbours in ((left, right), (right, left)):
-                    for place, sign in zip(places, signs):
-                        np.add.at(sums, words * DIMENSIONS + place[neighbours], sign[neighbours])
-        yield from _slice_rows(dict(enumerate(sums.reshape(TABLE_SLICES, 1, -1))))
+                    cells = places.take(neighbours, axis=0) + (words * DIMENSIONS)[:, None]
+                    np.add.at(sums, cells.ravel(), signs.take(neighbours, axis=0).ravel())
+        yield from _slice_rows(dict(enumerate(sums.astype(np.int64).reshape(TABLE_SLICES, 1, -1))))
 
     def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -96,18 +115,22 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Each word's context at unit length, plus its own index vector, which keeps synonyms apart."""
     vectors = context_sums(docs, text).astype(np.float32)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-    for place, sign in zip(*_index_entries()):
-        vectors[np.arange(WORD_ROWS), place] += sign / np.sqrt(INDEX_NONZEROS)
+    places, signs = _index_entries()
+    vectors[np.arange(WORD_ROWS)[:, None], places] += signs / np.sqrt(INDEX_NONZEROS)
     return vectors
 
 
-def pool(text: str, vectors: np.ndarray) -> np.ndarray:
+def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    """One row of ``POOLED_WIDTH`` numbers per text."""
+    return np.stack([_pooled(rows, vectors) for rows in word_rows(texts)])
+
+
+def _pooled(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """A text as the mean and spread of its word vectors, and five summaries of the same vectors.
 
     These are the mean distance to the next vector and to the one after it, the total spread, the
     share of distinct vectors and their number. They tell monotony from prose in any vocabulary.
     """
-    rows = _word_rows(text)
     sums, squares, steps = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS), np.zeros(2)
     for start in range(0, len(rows), POOL_TOKENS):
         with_next = vectors.take(rows[start : start + POOL_TOKENS + 2], axis=0)
@@ -212,7 +235,7 @@ def train_quality(
     vectors = word_vectors(docs, text)
 
     def pool_all(texts: pa.Array) -> list[list[np.ndarray]]:
-        return [[pool(one, vectors) for one in texts.to_pylist()]]
+        return [list(pool(texts, vectors))]
 
     sample = labelled_sample(docs, labels, label, max_rows, id_column, text)
     found = with_results(sample, F.col("text"), "pooled array<float>", pool_all)
@@ -235,7 +258,7 @@ def score_quality(
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        pooled = np.stack([pool(one, model.vectors) for one in texts.to_pylist()])
+        pooled = pool(texts, model.vectors)
         return [sigmoid(model.network.logits(pooled) / model.temperature)]
 
     return with_results(docs, text_of(text), f"`{output}` double", score)

@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from filequay.llm import quality_classifier, queries, toxicity
@@ -55,12 +56,21 @@ def test_pairs_in_linear_time_equal_the_sum_over_all_pairs():
     assert logits[0] == pytest.approx(0.5 + weights[[0, 2, 3]].sum() + pairs)
 
 
+def test_a_token_has_one_row_wherever_it_stands():
+    tokens = ["a", "!!", "étonnamment", "a", "x" * 40, ",", "B2"]
+    alone = quality_classifier.word_rows(pa.array(tokens))
+    empty, together, blank = quality_classifier.word_rows(
+        pa.array(["", "a!!étonnamment\ta  " + "x" * 40 + ",B2", " "])
+    )
+    assert together.tolist() == np.concatenate(alone).tolist() and len(set(together)) == 6
+    assert len(empty) == len(blank) == 0
+
+
 def test_words_with_the_same_neighbours_get_the_same_context(spark):
     docs = numbered(spark, ["the cat sleeps", "the dog sleeps", "prices rose sharply", "alone"])
     sums = quality_classifier.context_sums(docs)
-    cat, dog, rose, alone = (
-        sums[zlib.crc32(word) % len(sums)].tolist() for word in (b"cat", b"dog", b"rose", b"alone")
-    )
+    (rows,) = quality_classifier.word_rows(pa.array(["cat dog rose alone"]))
+    cat, dog, rose, alone = sums[rows].tolist()
     assert cat == dog != rose and any(cat) and not any(alone)
     twice = docs.union(docs).repartition(3)
     assert np.array_equal(quality_classifier.context_sums(twice), 2 * sums)
@@ -68,7 +78,7 @@ def test_words_with_the_same_neighbours_get_the_same_context(spark):
 
 def test_pooling_a_long_text_in_parts_changes_nothing(monkeypatch):
     shape = quality_classifier.WORD_ROWS, quality_classifier.DIMENSIONS
-    vectors, text = np.random.default_rng(0).normal(size=shape), prose(1, 500)
+    vectors, text = np.random.default_rng(0).normal(size=shape), pa.array([prose(1, 500)])
     whole = quality_classifier.pool(text, vectors)
     monkeypatch.setattr(quality_classifier, "POOL_TOKENS", 7)
     assert quality_classifier.pool(text, vectors) == pytest.approx(whole, rel=1e-5)
