@@ -26,6 +26,9 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 BLOCK_WORDS = 2**11
 SHARD_WORDS = 2**21
 
+# Each shard is a partition of its own. Beyond this many, they are dealt to the partitions in turn.
+MAX_PARTITIONS = 2**17
+
 # Quotas are one vector entry per source, held by every task.
 MAX_SOURCES = 100_000
 
@@ -145,7 +148,7 @@ def mix_sources(
     rows = (
         with_source(keyed)
         .join(draws, ["urn", "key"])
-        .repartition("shard")
+        .repartitionById(min(max(shards, 1), MAX_PARTITIONS), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.xxhash64("key", "epoch"))
         .select("shard", "epoch", "row")
     )
@@ -233,4 +236,6 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int
                 columns = [urns, blocks, np.full(len(urns), shard)]
                 yield pa.record_batch(columns, names=["urn", "block", "shard"])
 
-    return spark.range(shards).mapInArrow(deal, "urn bigint, block bigint, shard bigint")
+    # Spark would take the blocks to be as few as the shards, and broadcast them.
+    dealt = spark.range(shards).mapInArrow(deal, "urn bigint, block bigint, shard bigint")
+    return dealt.hint("merge")
