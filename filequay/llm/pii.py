@@ -63,14 +63,14 @@ def _explains(spans: list[Span], line: str) -> bool:
 
 def _fit(examples: Sequence[Example]) -> SemiMarkovCrf:
     lattice = Lattice([line for line, _ in examples])
-    parts = [(part.starts, part.ends, part.features) for part in lattice.candidates()]
+    parts = ((part.starts, part.ends, part.features) for part in lattice.candidates())
     segments = Segments(*map(np.concatenate, zip(*parts)))
     kind_at = {
         (origin + start, origin + end): KINDS.index(kind)
         for origin, (_, spans) in zip(lattice.text_starts.tolist(), examples)
         for kind, start, end in spans
     }
-    bounds = zip(lattice.starts[segments.starts].tolist(), lattice.ends[segments.ends - 1].tolist())
+    bounds = zip(lattice.starts[segments.starts], lattice.ends[segments.ends - 1])
     truth = np.array([kind_at.get(pair, OUTSIDE) for pair in bounds])
     return fit_crf(segments, lattice.text_of(segments.starts), truth, len(KINDS), TRAINING_STEPS)
 

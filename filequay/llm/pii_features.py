@@ -139,6 +139,7 @@ class Lattice:
         left_edge = _hash(spaced[first], coarse[first - 1] * ~spaced[first])
         right_edge = _hash(spaced[after], coarse[after] * ~spaced[after])
         templates = [
+            # The whole segment: its length, its shape, what it holds, and its checksum.
             (after - first,),
             (shape_of_span(fine),),
             (shape_of_span(coarse),),
@@ -148,6 +149,7 @@ class Lattice:
             (np.minimum(ats, 2), dots > 0),
             (dots == 3, large_numbers > 0),
             (checked,),
+            # How it begins and ends, and whether that cuts through something longer.
             (coarse[first], (last > first) * (2 * coarse[first + 1] + spaced[first + 1])),
             (coarse[last], (last > first) * (2 * coarse[last - 1] + spaced[last])),
             (opening[first], np.minimum(spaces, 1)),
@@ -155,10 +157,12 @@ class Lattice:
             (fine[last], right_edge),
             (left_edge, ~spaced[first] * (spaced[first - 1] + 2 * coarse[first - 2])),
             (right_edge, ~spaced[after] * ~spaced[after + 1] * coarse[after + 1]),
+            # What stands around it.
             (coarse[first], fine[first - 1], spaced[first]),
             (fine[last], fine[after], spaced[after]),
             (cue, content),
             (earlier_cue, content),
             (word[after],),
         ]
-        return np.column_stack([_hash(n, *parts) for n, parts in enumerate(templates)])
+        hashes = (_hash(number, *parts) for number, parts in enumerate(templates))
+        return np.column_stack([hashed.astype(np.uint32) for hashed in hashes])

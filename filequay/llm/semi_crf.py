@@ -43,9 +43,12 @@ class SemiMarkovCrf:
     transitions: np.ndarray
 
     def rows_of(self, features: np.ndarray) -> np.ndarray:
-        rows = np.searchsorted(self.features, features)
-        rare = len(self.features) + np.arange(features.shape[1])
-        return np.where(self.features.take(rows, mode="clip") == features, rows, rare)
+        rows = np.empty(features.shape, np.int32)
+        for template, hashes in enumerate(features.T):
+            found = np.searchsorted(self.features, hashes)
+            is_known = self.features.take(found, mode="clip") == hashes
+            rows[:, template] = np.where(is_known, found, len(self.features) + template)
+        return rows
 
     def best_labelling(self, candidates: Iterable[Segments]) -> list[tuple[int, int, int]]:
         """The ``(start, end, kind)`` of the entities in the labelling with the highest score.
@@ -119,9 +122,13 @@ def fit_crf(
 
     ``sequences`` tells, in ascending order, which short training sequence a candidate lies in.
     """
-    hashes, counts = np.unique(segments.features, return_counts=True)
-    in_entities, times = np.unique(segments.features[truth != OUTSIDE], return_counts=True)
-    features = np.union1d(hashes[counts >= MIN_FEATURE_COUNT], in_entities[times > 1])
+
+    def frequent(hashes: np.ndarray, times: int) -> np.ndarray:
+        distinct, counts = np.unique(hashes, return_counts=True)
+        return distinct[counts >= times]
+
+    common = [frequent(hashes, MIN_FEATURE_COUNT) for hashes in segments.features.T]
+    features = np.union1d(np.concatenate(common), frequent(segments.features[truth != OUTSIDE], 2))
     n_rows = len(features) + segments.features.shape[1]
     model = SemiMarkovCrf(features, np.zeros((n_rows, kinds)), np.zeros((kinds, kinds)))
     all_rows = model.rows_of(segments.features)
