@@ -6,7 +6,7 @@ size for any width and only one row per column and task is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filequay.functions.cells import WHOLE_NUMBER, fit_mask, narrowest_type
@@ -42,10 +42,14 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     return masks.selectExpr("column_name", "place", _INFERRED_TYPE)
 
 
-def column_types(columns: Sequence[str]) -> str:
-    """An aggregate for the inferred types of text columns, to be observed during another pass."""
-    masks = ", ".join(f"bit_and({fit_mask(quote(name))})" for name in columns)
-    return f"transform(CAST(array({masks}) AS ARRAY<INT>), mask -> {narrowest_type('mask')})"
+def observe_types(df: DataFrame, columns: Sequence[str], seen: Observation) -> DataFrame:
+    """Have ``seen`` count the ``records`` and infer the columns' ``types`` during another pass."""
+    cells = f"CAST(array({', '.join(map(quote, columns))}) AS ARRAY<STRING>)"
+    masked = df.selectExpr("*", f"transform({cells}, cell -> {fit_mask('cell')}) AS __masks")
+    masks = ", ".join(f"bit_and(__masks[{place}])" for place in range(len(columns)))
+    types = f"transform(CAST(array({masks}) AS ARRAY<INT>), mask -> {narrowest_type('mask')})"
+    figures = F.expr("count(*) AS records"), F.expr(f"{types} AS types")
+    return (masked if columns else df).observe(seen, *figures).drop("__masks")
 
 
 def _named_cells(parsed: DataFrame, texts: str) -> DataFrame:

@@ -16,7 +16,7 @@ from filequay.functions.json_text import json_object
 from filequay.functions.sql import quote
 from filequay.loaders.report import log
 from filequay.operators.chunking import split_round_robin
-from filequay.operators.inference import collect_types, column_types, infer_column_types
+from filequay.operators.inference import collect_types, infer_column_types, observe_types
 from filequay.session import temporary_work
 from filequay.sinks.exports import write_csv_chunks, write_xml_lines
 from filequay.sources.csv_files import read_csv_cells, read_csv_chunks
@@ -70,8 +70,7 @@ def split_csv(
     """
     with _source_cells(spark, source, target) as cells:
         names, seen = cells.columns if infer_types else [], Observation()
-        found = F.expr(f"{column_types(names)} AS types")
-        dealt = split_round_robin(cells, parts).observe(seen, F.expr("count(*) AS records"), found)
+        dealt = observe_types(split_round_robin(cells, parts), names, seen)
         write_csv_chunks(dealt, target, parts)
     types = dict(zip(names, seen.get["types"]))
     if infer_types:
