@@ -1,10 +1,11 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-    logit = bias + sum of w[i] + sum over pairs i < j of <v[i], v[j]>
+    logit = bias + sum of w[i] x[i] + sum over pairs i < j of <v[i], v[j]> x[i] x[j]
 
 over the terms that a text has. The pairs let an insult weigh more beside the name of a group than
 the two do apart. Terms are lower-cased words and their stems, so inflected forms share evidence.
-They count as present or absent, so a long text does not dilute one toxic sentence.
+A term's strength x comes from the passage in which it is densest. So a long text neither dilutes
+one toxic sentence nor turns toxic by chance matches that lie far apart.
 """
 
 import string
@@ -37,9 +38,20 @@ STEM_LENGTHS = (4, 5, 7)
 # The G statistic that a term's link to the label must reach: a chance of one in a thousand.
 MIN_EVIDENCE = 10.8
 
+# Repeats within a text count as evidence only for a term this much denser in toxic texts.
+MIN_LIFT = 8
+
+PASSAGE_WORDS = 256
+
+# Added to a passage's length, so that a text of a few words is not taken as dense beyond measure.
+SMOOTHING_WORDS = 100
+
 LINEAR_PENALTY = 0.2
 FACTOR_PENALTY = 4.0
 
+# The share of terms hidden in each training step, so that no term relies on its usual company.
+DROPOUT = 0.5
+
 _PUNCTUATION = string.punctuation + "«»“”‘’…¿¡"
 
 
@@ -57,27 +69,47 @@ def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners_of(n_words), spelled.indices.to_numpy(), np.column_stack(hashes)
 
 
-def _distinct_per_text(owners: np.ndarray, terms: np.ndarray, n_texts: int) -> pa.ListArray:
-    """Each text's distinct terms, from a row of terms per word. Negative ones are left out."""
-    pairs = np.sort(((owners[:, None] << 36) | terms)[terms >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return as_lists(pairs & (2**36 - 1), np.bincount(pairs >> 36, minlength=n_texts))
+def _term_counts(texts: pa.Array) -> list[pa.ListArray]:
+    """For each text, the hashes of its distinct terms and how often it has each."""
+    owners, words, hashes = _term_hashes(texts)
+    pairs, counts = np.unique((owners[:, None] << 36) | hashes[words], return_counts=True)
+    sizes = np.bincount(pairs >> 36, minlength=len(texts))
+    return [as_lists(pairs & (2**36 - 1), sizes), as_lists(counts, sizes)]
 
 
-def _present(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
-    """For each text, the positions in ``terms`` of those that it has."""
+def term_strengths(texts: pa.Array, terms: np.ndarray) -> list[pa.ListArray]:
+    """For each text, the positions in ``terms`` of those that it has, and their strengths.
+
+    A strength is log2(1 + c), where c is the term's highest count in any ``PASSAGE_WORDS``
+    consecutive words, scaled up if the text is shorter than that.
+    """
     owners, words, hashes = _term_hashes(texts)
     positions = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy()
     positions = positions.reshape(hashes.shape)
-    matters = (positions >= 0).any(axis=1)[words]
-    return _distinct_per_text(owners[matters], positions[words[matters]], len(texts))
-
-
-def _indicators(present: pa.ListArray, rows: np.ndarray, width: int) -> np.ndarray:
+    places = np.flatnonzero((positions >= 0).any(axis=1)[words])
+    found, stride = positions[words[places]], len(words) + PASSAGE_WORDS
+    pairs = owners[places, None] * len(terms) + found
+    mentions = np.sort((pairs * stride + places[:, None])[found >= 0])
+    nearby = np.searchsorted(mentions, mentions + PASSAGE_WORDS) - np.arange(len(mentions))
+
+    pairs, firsts = np.unique(mentions // stride, return_index=True)
+    rows, present = np.divmod(pairs, len(terms))
+    lengths = np.minimum(np.bincount(owners)[rows], PASSAGE_WORDS)
+    scale = (PASSAGE_WORDS + SMOOTHING_WORDS) / (lengths + SMOOTHING_WORDS)
+    strengths = np.log2(1 + scale * np.maximum.reduceat(nearby, firsts), dtype=np.float32)
+    sizes = np.bincount(rows, minlength=len(texts))
+    return [as_lists(present.astype(np.int32), sizes), as_lists(strengths, sizes)]
+
+
+def _inputs(
+    present: pa.ListArray, strengths: pa.ListArray, rows: np.ndarray, width: int
+) -> np.ndarray:
+    """Some rows of :func:`term_strengths` as a matrix with a column per term."""
     sizes = pc.list_value_length(present).to_numpy()
     cells = ranges(offsets_of(sizes)[rows], sizes[rows])
+    columns, values = (lists.flatten().to_numpy()[cells] for lists in (present, strengths))
     matrix = np.zeros((len(rows), width), np.float32)
-    matrix[owners_of(sizes[rows]), present.flatten().to_numpy()[cells]] = 1
+    matrix[owners_of(sizes[rows]), columns] = values
     return matrix
 
 
@@ -90,10 +122,11 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, indicators: np.ndarray) -> np.ndarray:
+    def logits(self, inputs: np.ndarray) -> np.ndarray:
         """All pairs in linear time: half the square of the summed factors, less their squares."""
-        alone = self.weights - np.square(self.factors).sum(axis=1) / 2
-        return self.bias + indicators @ alone + np.square(indicators @ self.factors).sum(axis=1) / 2
+        together = np.square(inputs @ self.factors).sum(axis=1)
+        alone = np.square(inputs) @ np.square(self.factors).sum(axis=1)
+        return self.bias + inputs @ self.weights + (together - alone) / 2
 
 
 def train_toxicity(
@@ -109,65 +142,87 @@ def train_toxicity(
     """Fit on the whole texts of at most ``max_rows`` labelled documents; null labels are ignored.
 
     Spark counts all their terms and keeps the ``max_terms`` most telling ones, so the fit sees at
-    most ``max_rows`` by ``max_terms`` indicators. Without any label, every score is 0.5.
+    most ``max_rows`` by ``max_terms`` strengths. Without any label, every score is 0.5.
     """
     sample = labelled_sample(docs, labels, label, max_rows, id_column, text)
     terms = _telling_terms(sample, max_terms)
-    found = with_results(
-        sample, F.col("text"), "present array<int>", lambda texts: [_present(texts, terms)]
-    )
-    examples = found.selectExpr("xxhash64(text, label) AS key", "present", "label").toArrow()
-    examples = examples.sort_by("key")
-    present = examples["present"].combine_chunks()
-    return _fit(terms, present, examples["label"].to_numpy().astype(np.float32), factors)
+    schema = "present array<int>, strengths array<float>"
+    found = with_results(sample, F.col("text"), schema, lambda texts: term_strengths(texts, terms))
+    examples = found.selectExpr("xxhash64(text, label) AS key", "* EXCEPT (text)").toArrow()
+    _, marks, present, strengths = (c.combine_chunks() for c in examples.sort_by("key").columns)
+    return _fit(terms, present, strengths, marks.to_numpy().astype(np.float32), factors)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of the terms that toxic texts have most clearly more often, by the G test."""
-    toxic, total = sample.selectExpr("count_if(label = 1)", "count(*)").first()
-    if toxic in (0, total):
-        return np.empty(0, np.int64)
+def _surprise(hits: str, trials: str, share: float) -> str:
+    """The G statistic of so many hits, where ``share`` of the trials are expected to be hits."""
+    cells = ((f"({hits})", share), (f"({trials} - ({hits}))", 1 - share))
+    return " + ".join(f"if({n} = 0, 0, 2 * {n} * ln({n} / ({trials}) / {p}D))" for n, p in cells)
 
-    def all_terms(texts: pa.Array) -> list[pa.ListArray]:
-        owners, words, hashes = _term_hashes(texts)
-        return [_distinct_per_text(owners, hashes[words], len(texts))]
 
-    def gain(hits: str, texts: str) -> str:
-        share = toxic / total
-        cells = ((f"({hits})", share), (f"({texts} - ({hits}))", 1 - share))
-        return " + ".join(f"if({n} = 0, 0, {n} * ln({n} / ({texts}) / {p}D))" for n, p in cells)
+def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
+    """The hashes of the terms that toxic texts have most clearly more often, by the G test.
 
-    evidence = f"2 * ({gain('hits', 'texts')} + {gain(f'{toxic} - hits', f'{total} - texts')})"
+    A term is judged by the texts that have it or, if it is far denser in toxic ones, by its
+    mentions. Those reveal an insult even if only two labelled texts use it.
+    """
+    toxic, total, toxic_bytes, total_bytes = sample.selectExpr(
+        "count_if(label = 1)",
+        "count(*)",
+        "sum(label * octet_length(text))",
+        "sum(octet_length(text))",
+    ).first()
+    if toxic in (0, total):
+        return np.empty(0, np.int64)
+    text_share, byte_share = toxic / total, (toxic_bytes + 1) / (total_bytes + 2)
+    having = _surprise("hits", "texts", text_share)
+    lacking = _surprise(f"{toxic} - hits", f"{total} - texts", text_share)
+    by_texts = f"if(texts > 1 AND hits * {total} > texts * {toxic}, {having} + {lacking}, 0)"
+    odds = MIN_LIFT * byte_share / (1 - byte_share)
+    is_dense = f"hits > 1 AND toxic_mentions > {odds}D * (mentions - toxic_mentions + 0.5D)"
+    by_mentions = f"if({is_dense}, {_surprise('toxic_mentions', 'mentions', byte_share)}, 0)"
+    schema = "term array<bigint>, times array<bigint>"
     best = (
-        with_results(sample, F.col("text"), "terms array<bigint>", all_terms)
-        .selectExpr("explode(terms) AS term", "label")
+        with_results(sample, F.col("text"), schema, _term_counts)
+        .selectExpr("inline(arrays_zip(term, times))", "label")
         .groupBy("term")
-        .agg(F.sum("label").alias("hits"), F.count("*").alias("texts"))
-        .where(f"texts > 1 AND hits * {total} > texts * {toxic} AND {evidence} >= {MIN_EVIDENCE}")
-        .orderBy(F.expr(evidence).desc(), "term")
+        .agg(
+            F.expr("sum(label) AS hits"),
+            F.expr("count(*) AS texts"),
+            F.expr("sum(label * times) AS toxic_mentions"),
+            F.expr("sum(times) AS mentions"),
+        )
+        .selectExpr("term", f"greatest({by_texts}, {by_mentions}) AS evidence")
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
     return np.array([row.term for row in best.collect()], np.int64)
 
 
 def _fit(
-    terms: np.ndarray, present: pa.ListArray, labels: np.ndarray, n_factors: int
+    terms: np.ndarray,
+    present: pa.ListArray,
+    strengths: pa.ListArray,
+    labels: np.ndarray,
+    n_factors: int,
 ) -> FactorizationMachine:
     """Logistic loss, with an L1 penalty on the weights and an L2 penalty on the factors."""
     prior = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
     bias, weights = np.log([prior], dtype=np.float32), np.zeros(len(terms), np.float32)
-    factors = np.random.default_rng(0).normal(0, 0.01, (len(terms), n_factors)).astype(np.float32)
+    random = np.random.default_rng(0)
+    factors = random.normal(0, 0.01, (len(terms), n_factors)).astype(np.float32)
     model = FactorizationMachine(terms, bias, weights, factors)
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        indicators = _indicators(present, batch, len(terms))
-        errors = (sigmoid(model.logits(indicators).clip(-30, 30)) - labels[batch]) / len(batch)
-        by_term = errors @ indicators
-        by_pair = indicators.T @ (errors[:, None] * (indicators @ factors))
+        inputs = _inputs(present, strengths, batch, len(terms)) / (1 - DROPOUT)
+        inputs *= random.random(inputs.shape, np.float32) >= DROPOUT
+        errors = (sigmoid(model.logits(inputs).clip(-30, 30)) - labels[batch]) / len(batch)
+        by_pair = inputs.T @ (errors[:, None] * (inputs @ factors))
+        by_square = errors @ np.square(inputs)
         return [
             errors.sum(keepdims=True),
-            by_term + LINEAR_PENALTY / len(labels) * np.sign(weights),
-            by_pair + (FACTOR_PENALTY / len(labels) - by_term[:, None]) * factors,
+            errors @ inputs + LINEAR_PENALTY / len(labels) * np.sign(weights),
+            by_pair + (FACTOR_PENALTY / len(labels) - by_square[:, None]) * factors,
         ]
 
     minimize([bias, weights, factors], gradients, len(labels), 1000, batch_size=256, rate=0.05)
@@ -184,9 +239,9 @@ def score_toxicity(
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        present = _present(texts, model.terms)
+        found = term_strengths(texts, model.terms)
         parts = np.array_split(np.arange(len(texts)), len(texts) // 1024 + 1)
-        indicators = (_indicators(present, rows, len(model.terms)) for rows in parts)
-        return [sigmoid(np.concatenate([model.logits(x.astype(float)) for x in indicators]))]
+        inputs = (_inputs(*found, rows, len(model.terms)) for rows in parts)
+        return [sigmoid(np.concatenate([model.logits(x.astype(float)) for x in inputs]))]
 
     return with_results(docs, text_of(text), f"`{output}` double", score)

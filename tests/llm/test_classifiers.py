@@ -47,6 +47,19 @@ def test_the_factorization_machine_learns_what_no_sum_of_weights_can(spark):
     assert [round(row.toxicity) for row in scored] == [case[2] for case in cases]
 
 
+def test_length_neither_hides_an_outburst_nor_adds_up_stray_words(spark):
+    # A made-up insult, which clean texts use once at most, in its harmless sense.
+    times = [3, 4, 0, 0, 1, 0, 0, 1, 0, 1] * 30
+    texts = [f"{prose(n, 300)} {'grub ' * count}" for n, count in enumerate(times)]
+    marks = [(n, int(count > 1)) for n, count in enumerate(times)]
+    labels = spark.createDataFrame(marks, ["doc_id", "toxic"])
+    model = toxicity.train_toxicity(numbered(spark, texts), labels)
+    outburst = f"{prose(1, 30_000)} grub, you grub! Grub, grub. {prose(2, 100)}"
+    scattered = " grub ".join(prose(n, 1000) for n in range(30))
+    scored = toxicity.score_toxicity(numbered(spark, [outburst, scattered]), model).collect()
+    assert [row.toxicity >= queries.THRESHOLD for row in scored] == [True, False]
+
+
 def test_pairs_in_linear_time_equal_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     weights, factors = random.normal(size=5), random.normal(size=(5, 3))
@@ -54,6 +67,8 @@ def test_pairs_in_linear_time_equal_the_sum_over_all_pairs():
     pairs = factors[0] @ factors[2] + factors[0] @ factors[3] + factors[2] @ factors[3]
     logits = model.logits(np.array([[1.0, 0, 1, 1, 0]]))
     assert logits[0] == pytest.approx(0.5 + weights[[0, 2, 3]].sum() + pairs)
+    weighted = 0.5 + 2 * weights[1] + 3 * weights[4] + 6 * factors[1] @ factors[4]
+    assert model.logits(np.array([[0, 2.0, 0, 0, 3]]))[0] == pytest.approx(weighted)
 
 
 def test_a_token_has_one_row_wherever_it_stands():
