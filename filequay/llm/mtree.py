@@ -24,7 +24,12 @@ from filequay.session import materialize
 
 TREE_VECTORS = 2**14
 LEAF_VECTORS = 256
-BLOCK_QUERIES = 512
+
+# A task searches one tree for one block of queries. With both as large, the least is shuffled.
+BLOCK_QUERIES = TREE_VECTORS
+
+# Fewer queries are not worth another copy of a tree, even if a core is idle.
+SMALLEST_BLOCK = 64
 
 # An inner page halves its vectors this often, for up to sixteen children.
 HALVINGS = 4
@@ -72,6 +77,12 @@ def build_index(
     return MTreeIndex(materialize(entries, "mtree"), trees)
 
 
+def count_blocks(queries: int, trees: int, cores: int, block_queries: int = BLOCK_QUERIES) -> int:
+    """Each block of queries costs a copy of the index, so take as few as keep all cores busy."""
+    for_idle_cores = min(math.ceil(2 * cores / trees), queries // SMALLEST_BLOCK)
+    return max(math.ceil(queries / block_queries), for_idle_cores, 1)
+
+
 def search(
     index: MTreeIndex, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
@@ -84,7 +95,8 @@ def search(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = materialize(queries.select("id", "vector").distinct(), "queries")
-    blocks = queries.count() // block_queries + 1
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = count_blocks(queries.count(), index.trees, cores, block_queries)
     asking = queries.selectExpr(
         f"explode(sequence(0L, {index.trees - 1})) AS tree",
         f"pmod(xxhash64(id, vector), {blocks}) AS block",
@@ -103,7 +115,7 @@ def search(
         return pa.table(list(np.hstack(found)), names=["query_id", "query_hash", "id", "score"])
 
     # Few bytes mean much work here, so the number of tasks is not left to adaptive execution.
-    tasks = min(index.trees * blocks, 64 * queries.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(index.trees * blocks, 64 * cores)
     left, right = (
         side.repartition(tasks, "tree", "block").groupBy("tree", "block")
         for side in (asking, pages)

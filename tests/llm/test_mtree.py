@@ -46,6 +46,13 @@ def test_bounds_spare_most_inner_products_among_clusters(spark):
     assert tree.computed < len(matrix) / 3
 
 
+def test_the_index_is_copied_only_for_full_blocks_or_idle_cores():
+    assert mtree.count_blocks(queries=2**20, trees=3200, cores=1000) == 64
+    assert mtree.count_blocks(queries=2000, trees=4, cores=8) == 4
+    assert mtree.count_blocks(queries=100, trees=1, cores=1000) == 1
+    assert mtree.count_blocks(queries=0, trees=1, cores=8) == 1
+
+
 def test_odd_vectors(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [1e300]), (None, [9.0])]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.9]), (3, []), (4, [-0.5, 1.0, 7.0]), *unusable]
