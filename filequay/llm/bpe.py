@@ -3,7 +3,8 @@
 The distinct words of a block of texts lie in one flat array of symbols. Adjacent pairs find their
 ranks by binary search over the sorted pair keys, and each round merges the lowest-ranked pair of
 every word at once. Finished words leave the array, and only pairs next to a merge are looked up
-again. The ids equal those of the ``tokenizers`` library without added special tokens.
+again. Words are first cut between bytes that no merge joins, so even a huge one needs few rounds.
+The ids equal those of the ``tokenizers`` library without added special tokens.
 """
 
 import re
@@ -97,12 +98,15 @@ class BytePairCodec:
             raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         letters = [chr(byte).translate(SPELLING_OF_BYTE) for byte in range(256)]
         specials = {token["content"]: token["id"] for token in added}
         self._split = WordSplitter(tokenizer)
         self._merges = MergeTable(merges)
+        self._joinable = np.zeros((256, 256), bool)
+        for seam in {a[-1] + b[0] for a, b in pairs}:
+            self._joinable[tuple(spelled_bytes(seam))] = True
         self._inner_ids = np.array([vocabulary[letter] for letter in letters], np.int32)
         self._last_ids = np.array([vocabulary[letter + suffix] for letter in letters], np.int32)
         self._specials = specials
@@ -132,15 +136,23 @@ class BytePairCodec:
         words = pa.concat_arrays(by_text).dictionary_encode()
         sizes = pc.binary_length(words.dictionary).to_numpy()
         joined = pc.binary_join(as_lists(words.dictionary, np.array([len(sizes)])), "")
-        letters, lasts = np.frombuffer(joined[0].as_buffer(), np.uint8), np.cumsum(sizes) - 1
-        symbols = self._inner_ids[letters]
-        symbols[lasts] = self._last_ids[letters[lasts]]
-
-        merged, sizes = self._merges.merge(symbols, sizes)
+        merged, sizes = self._encode_words(np.frombuffer(joined[0].as_buffer(), np.uint8), sizes)
         used = words.indices.to_numpy()
         ids = merged[ranges(offsets_of(sizes)[used], sizes[used])]
         return ids, np.diff(offsets_of(sizes[used])[offsets_of(list(map(len, by_text)))])
 
+    def _encode_words(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the bytes of words laid end to end, their ids in the same form."""
+        bounds = offsets_of(sizes)
+        symbols, lasts = self._inner_ids[data], bounds[1:] - 1
+        symbols[lasts] = self._last_ids[data[lasts]]
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        merged, lengths = self._merges.merge(symbols, np.diff(cuts))
+        return merged, np.diff(offsets_of(lengths)[np.searchsorted(cuts, bounds)])
+
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Ids outside the vocabulary are passed over, and bytes that are no UTF-8 become U+FFFD."""
         flat, bounds = ids.flatten().to_numpy(), offsets_of(pc.list_value_length(ids).to_numpy())

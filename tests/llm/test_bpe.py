@@ -1,8 +1,10 @@
 import hashlib
 import json
 import os
+import random
 from functools import cache
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,12 @@ def test_every_latin_character_is_cut_as_in_the_library(name):
     assert_same_as_library(name, [f"a{c}b {c}{c} 1{c}'S{c}" for c in characters])
 
 
+@pytest.mark.parametrize("name", [WORD_FILE, BYTE_FILE])
+@pytest.mark.parametrize("letters", [ascii_lowercase, "acgt", "日本語の文章ภาษา", "!?-=</>"])
+def test_a_huge_word_is_merged_as_if_it_were_not_cut(name, letters):
+    assert_same_as_library(name, ["".join(random.Random(0).choices(letters, k=100_000))])
+
+
 def test_a_merge_that_enables_an_earlier_one_is_made_one_at_a_time():
     a, b, ab, aba = range(4)
     table = bpe.MergeTable([(ab, a, aba), (a, b, ab)])
