@@ -19,6 +19,7 @@ from filequay.llm.pii_features import ANCHOR, Lattice
 from filequay.llm.pii_patterns import Span, pattern_spans
 from filequay.llm.semi_crf import OUTSIDE, Segments, SemiMarkovCrf, fit_crf
 from filequay.llm.texts import column, text_of, unused_name, with_results
+from filequay.llm.training import lowest_hashes
 
 KINDS = tuple(FORMATS)
 
@@ -27,6 +28,9 @@ MAX_LINE_LENGTH = 240
 MADE_UP_LINES = 4000
 TRAINING_STEPS = 400
 
+# The sample of corpus lines is full if there is a line with a digit for this many documents.
+DOCUMENTS_PER_LINE = 100
+
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
 
@@ -46,10 +50,9 @@ def train_span_model(
         .where("text RLIKE '[0-9@]'")
         .selectExpr(r"explode(split(text, '\n')) AS line")
         .where(f"length(line) <= {MAX_LINE_LENGTH} AND line RLIKE '[0-9]{{2}}|@'")
-        .orderBy(F.xxhash64("line"))
-        .limit(max_corpus_lines)
     )
-    sample = sorted({row.line for row in lines.collect()})
+    chosen = lowest_hashes(lines, "line", max_corpus_lines, docs.count() // DOCUMENTS_PER_LINE)
+    sample = sorted(row.line for row in chosen.collect())
     labelled = [(line, spans) for line in sample if _explains(spans := pattern_spans(line), line)]
     words = re.findall(r"(?<= )[a-z]{1,12}(?= )", " ".join(line for line, _ in labelled))
     return _fit([*annotated, *labelled, *made_up_examples(words, MADE_UP_LINES)])

@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded labelled sample, and gradient descent on it."""
+"""What the learned models share: a bounded sample, and gradient descent on it."""
 
 from collections.abc import Callable, Sequence
 
@@ -10,6 +10,17 @@ from filequay.llm.texts import column, text_of
 from filequay.session import materialize
 
 
+def lowest_hashes(rows: DataFrame, key: str, max_rows: int, expected_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, those whose ``key`` has the lowest hashes.
+
+    A plain top-k would gather that many rows from every partition in one place. So all hashes are
+    first dropped that lie well above where the cut falls among ``expected_rows``.
+    """
+    share = (2 * max_rows + 100) / max(expected_rows, 1)
+    is_low = F.xxhash64(key) <= (share - 0.5) * 2.0**64
+    return rows.where(is_low).distinct().orderBy(F.xxhash64(key), *rows.columns).limit(max_rows)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, id_column: str, text: str
 ) -> DataFrame:
@@ -19,13 +30,12 @@ def labelled_sample(
     and then broadcast, so only the sample's texts are shuffled.
     """
     texts = docs.select(column(id_column).alias("id"), text_of(text).alias("text"))
-    chosen = (
+    usable = (
         labels.select(column(id_column).alias("id"), column(label).cast("int").alias("label"))
         .where("label IN (0, 1)")
         .join(texts.select("id"), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "label")
-        .limit(max_rows)
     )
+    chosen = lowest_hashes(usable, "id", max_rows, usable.distinct().count())
     sample = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
     return materialize(sample, "sample")
 

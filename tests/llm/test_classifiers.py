@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from filequay.llm import quality_classifier, queries, toxicity
-from filequay.llm.training import labelled_sample, sigmoid
+from filequay.llm.training import labelled_sample, lowest_hashes, sigmoid
 from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, numbered, prose, with_clashes
 
 CLASSIFIERS = {
@@ -106,6 +106,13 @@ def test_temperature_undoes_overconfidence():
     assert quality_classifier.fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.05)
 
 
+@pytest.mark.parametrize("size", [0, 7, 50_000])
+def test_thinning_by_hash_keeps_the_lowest_distinct_rows(spark, size):
+    rows = spark.range(size)
+    expected = rows.selectExpr("id", "xxhash64(id) AS hash").orderBy("hash").select("id").take(20)
+    assert lowest_hashes(rows.union(rows), "id", 20, size).collect() == expected
+
+
 def test_the_training_sample_is_bounded_and_holds_only_usable_labels(spark):
     labels = [(n, [0, 1, None, 7][n % 4]) for n in range(400)]
     frame = spark.createDataFrame(labels, "doc_id bigint, mark int")
