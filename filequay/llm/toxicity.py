@@ -10,6 +10,7 @@ one toxic sentence nor turns toxic by chance matches that lie far apart.
 
 import string
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,11 +78,9 @@ def _term_counts(texts: pa.Array) -> list[pa.ListArray]:
     return [as_lists(pairs & (2**36 - 1), sizes), as_lists(counts, sizes)]
 
 
-def term_strengths(texts: pa.Array, terms: np.ndarray) -> list[pa.ListArray]:
-    """For each text, the positions in ``terms`` of those that it has, and their strengths.
-
-    A strength is log2(1 + c), where c is the term's highest count in any ``PASSAGE_WORDS``
-    consecutive words, scaled up if the text is shorter than that.
+def _term_peaks(texts: pa.Array, terms: np.ndarray) -> list[pa.Array]:
+    """For each text, the positions in ``terms`` of those that it has, their highest counts in any
+    passage, and the length of a passage, which is the whole text if that is short.
     """
     owners, words, hashes = _term_hashes(texts)
     positions = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy()
@@ -94,22 +93,20 @@ def term_strengths(texts: pa.Array, terms: np.ndarray) -> list[pa.ListArray]:
 
     pairs, firsts = np.unique(mentions // stride, return_index=True)
     rows, present = np.divmod(pairs, len(terms))
-    lengths = np.minimum(np.bincount(owners)[rows], PASSAGE_WORDS)
-    scale = (PASSAGE_WORDS + SMOOTHING_WORDS) / (lengths + SMOOTHING_WORDS)
-    strengths = np.log2(1 + scale * np.maximum.reduceat(nearby, firsts), dtype=np.float32)
-    sizes = np.bincount(rows, minlength=len(texts))
-    return [as_lists(present.astype(np.int32), sizes), as_lists(strengths, sizes)]
+    sizes, peaks = np.bincount(rows, minlength=len(texts)), np.maximum.reduceat(nearby, firsts)
+    lengths = np.minimum(np.bincount(owners, minlength=len(texts)), PASSAGE_WORDS)
+    return [*(as_lists(x.astype(np.int16), sizes) for x in (present, peaks)), pa.array(lengths)]
 
 
-def _inputs(
-    present: pa.ListArray, strengths: pa.ListArray, rows: np.ndarray, width: int
-) -> np.ndarray:
-    """Some rows of :func:`term_strengths` as a matrix with a column per term."""
+def _strengths(found: Sequence[pa.Array], rows: np.ndarray, width: int) -> np.ndarray:
+    """Some rows of :func:`_term_peaks` as a matrix of log2(1 + count per full passage)."""
+    present, peaks, lengths = found
     sizes = pc.list_value_length(present).to_numpy()
-    cells = ranges(offsets_of(sizes)[rows], sizes[rows])
-    columns, values = (lists.flatten().to_numpy()[cells] for lists in (present, strengths))
+    cells, owners = ranges(offsets_of(sizes)[rows], sizes[rows]), owners_of(sizes[rows])
+    columns, counts = (lists.flatten().to_numpy()[cells] for lists in (present, peaks))
+    scales = (PASSAGE_WORDS + SMOOTHING_WORDS) / (lengths.to_numpy()[rows] + SMOOTHING_WORDS)
     matrix = np.zeros((len(rows), width), np.float32)
-    matrix[owners_of(sizes[rows]), columns] = values
+    matrix[owners, columns] = np.log2(1 + scales[owners] * counts)
     return matrix
 
 
@@ -142,15 +139,17 @@ def train_toxicity(
     """Fit on the whole texts of at most ``max_rows`` labelled documents; null labels are ignored.
 
     Spark counts all their terms and keeps the ``max_terms`` most telling ones, so the fit sees at
-    most ``max_rows`` by ``max_terms`` strengths. Without any label, every score is 0.5.
+    most ``max_rows`` by ``max_terms`` small counts. Without any label, every score is 0.5.
     """
+    if max_terms > 2**15:
+        raise ValueError(f"max_terms must be at most {2**15}")
     sample = labelled_sample(docs, labels, label, max_rows, id_column, text)
     terms = _telling_terms(sample, max_terms)
-    schema = "present array<int>, strengths array<float>"
-    found = with_results(sample, F.col("text"), schema, lambda texts: term_strengths(texts, terms))
+    schema = "present array<smallint>, peaks array<smallint>, passage bigint"
+    found = with_results(sample, F.col("text"), schema, lambda texts: _term_peaks(texts, terms))
     examples = found.selectExpr("xxhash64(text, label) AS key", "* EXCEPT (text)").toArrow()
-    _, marks, present, strengths = (c.combine_chunks() for c in examples.sort_by("key").columns)
-    return _fit(terms, present, strengths, marks.to_numpy().astype(np.float32), factors)
+    _, marks, *peaks = (values.combine_chunks() for values in examples.sort_by("key").columns)
+    return _fit(terms, peaks, marks.to_numpy().astype(np.float32), factors)
 
 
 def _surprise(hits: str, trials: str, share: float) -> str:
@@ -200,11 +199,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _fit(
-    terms: np.ndarray,
-    present: pa.ListArray,
-    strengths: pa.ListArray,
-    labels: np.ndarray,
-    n_factors: int,
+    terms: np.ndarray, peaks: Sequence[pa.Array], labels: np.ndarray, n_factors: int
 ) -> FactorizationMachine:
     """Logistic loss, with an L1 penalty on the weights and an L2 penalty on the factors."""
     prior = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
@@ -214,7 +209,7 @@ def _fit(
     model = FactorizationMachine(terms, bias, weights, factors)
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        inputs = _inputs(present, strengths, batch, len(terms)) / (1 - DROPOUT)
+        inputs = _strengths(peaks, batch, len(terms)) / (1 - DROPOUT)
         inputs *= random.random(inputs.shape, np.float32) >= DROPOUT
         errors = (sigmoid(model.logits(inputs).clip(-30, 30)) - labels[batch]) / len(batch)
         by_pair = inputs.T @ (errors[:, None] * (inputs @ factors))
@@ -239,9 +234,9 @@ def score_toxicity(
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        found = term_strengths(texts, model.terms)
+        peaks = _term_peaks(texts, model.terms)
         parts = np.array_split(np.arange(len(texts)), len(texts) // 1024 + 1)
-        inputs = (_inputs(*found, rows, len(model.terms)) for rows in parts)
+        inputs = (_strengths(peaks, rows, len(model.terms)) for rows in parts)
         return [sigmoid(np.concatenate([model.logits(x.astype(float)) for x in inputs]))]
 
     return with_results(docs, text_of(text), f"`{output}` double", score)
