@@ -15,20 +15,25 @@ from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filequay.functions.paths import escape_glob
 from filequay.functions.sql import literal, literal_array, quote
 from filequay.layout import LOAD_KEY, LOAD_OUTCOME, Field
-from filequay.session import materialize, temporary_work
+from filequay.session import materialize, run_together, temporary_work
 from filequay.sinks import catalog
 from filequay.storage import Journal, Storage
 
 # The size of the data files that a rewrite aims at.
 FILE_BYTES = 128 * 2**20
 
+# A task that writes to the folders of several loads first sorts its rows, which then take many
+# times their stored size. So a rewrite gives such a task about this many, and writes a load with
+# more straight to its own folder.
+SORTED_ROWS = 250_000
+
 # How the keys of loads begin that no later load can name again, once they are committed.
 BATCH_PREFIX, APPEND_PREFIX = "batch-", "append-"
 
@@ -130,6 +135,13 @@ def _write(rows: DataFrame, folder: str, mode: str, *partition_by: str) -> None:
     writer.partitionBy(list(partition_by)).parquet(folder)
 
 
+def _large_loads(rows: DataFrame) -> tuple[list[str], int]:
+    """The keys of the loads that have too many rows to sort, and the number of all other rows."""
+    is_large = f"count > {SORTED_ROWS}"
+    keys, others = f"collect_list(IF({is_large}, {LOAD_KEY}, NULL))", f"IF({is_large}, 0, count)"
+    return rows.groupBy(LOAD_KEY).count().selectExpr(keys, f"coalesce(sum({others}), 0)").first()
+
+
 class Table:
     """One raw table. It need not exist yet."""
 
@@ -342,13 +354,27 @@ class Table:
 
     def _finish_rewrite(self, file_bytes: int = FILE_BYTES) -> None:
         """Runs of neighbouring rows are dealt at random, so files are even and compress well."""
-        if copy := self.definition.copy:
-            files = max(1, math.ceil(self.warehouse.storage.size(copy) / file_bytes))
-            run = F.expr("xxhash64(_metadata.file_path, _metadata.row_index DIV 1024)")
-            rows = self.read_with_loads().withColumn("__run", run)
-            dealt = rows.repartitionByRange(files, LOAD_KEY, "__run").drop("__run")
-            _write(dealt, self.location, "static", LOAD_KEY)
-            self._commit(replace(self.definition, copy=None))
+        if not (copy := self.definition.copy):
+            return
+        storage = self.warehouse.storage
+        run = F.expr("xxhash64(_metadata.file_path, _metadata.row_index DIV 1024)")
+        rows = self.read_with_loads().withColumn("__run", run)
+        large, other_rows = _large_loads(rows)
+        sizes = {key: storage.size(f"{copy}/{LOAD_KEY}={key}") for key in large}
+
+        def dealt(chosen: Column, files: float) -> DataFrame:
+            tasks = max(1, math.ceil(files))
+            return rows.where(chosen).repartitionByRange(tasks, LOAD_KEY, "__run").drop("__run")
+
+        def write_alone(key: str) -> None:
+            load = dealt(F.col(LOAD_KEY) == key, sizes[key] / file_bytes)
+            _write(load.drop(LOAD_KEY), self._load_folder(key), "append")
+
+        other_bytes = storage.size(copy) - sum(sizes.values())
+        files = max(other_bytes / file_bytes, other_rows / SORTED_ROWS)
+        _write(dealt(~F.col(LOAD_KEY).isin(large), files), self.location, "static", LOAD_KEY)
+        run_together(self.spark, write_alone, large)
+        self._commit(replace(self.definition, copy=None))
 
     def clear(self) -> None:
         """Leave the table, if it exists, without rows."""

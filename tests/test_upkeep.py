@@ -22,6 +22,21 @@ def table(warehouse):
     return lambda: warehouse.table("kept")
 
 
+@pytest.fixture
+def sorted_rows(monkeypatch):
+    """By mode of writing, the most rows that one task had to sort into the folders of loads."""
+    most, write_rows = {}, tables._write
+
+    def measure(rows, folder, mode, *partition_by):
+        if partition_by:
+            tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+            most[mode] = max([most.get(mode, 0), *(count for _, count in tasks)])
+        write_rows(rows, folder, mode, *partition_by)
+
+    monkeypatch.setattr(tables, "_write", measure)
+    return most
+
+
 def land(folder, *numbers):
     for number in numbers:
         write(folder / f"{number}.json", f'{{"n":{number}}}', "{")
@@ -51,6 +66,18 @@ def test_compaction_aims_at_even_files_and_keeps_the_keys_of_reloadable_loads(sp
     assert table().read().count() == 200_002
 
 
+def test_compaction_sorts_few_rows_per_task_however_well_they_compress(spark, table, sorted_rows):
+    fq.append_table(spark.range(600_000).selectExpr("id % 2 AS n"), table())
+    small_loads = spark.range(600_000).selectExpr("id % 2 AS n", "concat('s', id % 6) AS load_key")
+    table().append_to_loads(small_loads)
+    fq.compact_table(table())
+    assert sorted_rows["static"] <= 300_000
+    stored = table().read_with_loads().withColumn("file", F.col("_metadata.file_path"))
+    loads = {("compacted", 600_000), *((f"s{number}", 100_000) for number in range(6))}
+    assert set(bag(stored.groupBy("load_key").count())) == loads
+    assert stored.where("load_key = 'compacted'").select("file").distinct().count() == 1
+
+
 def test_rows_stay_readable_when_a_compaction_dies_while_overwriting(table, landing, monkeypatch):
     fq.stream_json(table(), land(landing, 1, 2)).run(files_per_batch=1)
     before, write_rows = bag(table().read()), tables._write
