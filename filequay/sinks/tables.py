@@ -142,6 +142,21 @@ def _large_loads(rows: DataFrame) -> tuple[list[str], int]:
     return rows.groupBy(LOAD_KEY).count().selectExpr(keys, f"coalesce(sum({others}), 0)").first()
 
 
+def _copy_loads(rows: DataFrame, folder: str) -> None:
+    """Write each load to its own subfolder of a new ``folder``; large ones where their rows lie."""
+    large, other_rows = _large_loads(rows)
+
+    def write_alone(key: str) -> None:
+        load = rows.where(F.col(LOAD_KEY) == key).drop(LOAD_KEY)
+        _write(load, f"{folder}/{LOAD_KEY}={_require_folder_name(key)}", "append")
+
+    others = rows.where(F.col(LOAD_KEY).isNull() | ~F.col(LOAD_KEY).isin(large))
+    if other_rows > SORTED_ROWS:
+        others = others.repartitionByRange(math.ceil(other_rows / SORTED_ROWS), LOAD_KEY)
+    _write(others, folder, "append", LOAD_KEY)
+    run_together(rows.sparkSession, write_alone, large)
+
+
 class Table:
     """One raw table. It need not exist yet."""
 
@@ -344,10 +359,11 @@ class Table:
 
         They are first copied aside, and readers use that copy while the table's own folder is
         written over, in files of about ``file_bytes``. If that fails, the next write finishes it.
+        ``rows`` is read more than once.
         """
         storage, schema = self.warehouse.storage, rows.drop(LOAD_KEY).schema
         with storage.staging_folder(self.state_folder, keep_on_failure=True) as staging:
-            _write(rows, copy := f"{staging}/rows", "append", LOAD_KEY)
+            _copy_loads(rows, copy := f"{staging}/rows")
             rewritten = replace(self.definition, schema=schema, fields=fields or self.fields)
             self._commit(replace(rewritten, copy=copy))
             self._finish_rewrite(file_bytes)

@@ -118,6 +118,17 @@ def test_a_replay_that_stops_half_way_moves_each_line_once(spark, table, monkeyp
     assert bag(table().companion("rejected").read(), "line_text") == {("x,2.5",): 1, ("1",): 1}
 
 
+def test_a_type_change_sorts_few_rows_per_task_in_its_copy_too(spark, table, sorted_rows):
+    fq.load_csv_with_quarantine(table(), lines_frame(spark, {"f": ["a", "1", "2.5"]}), {"a": "int"})
+    many = spark.range(0, 600_000, 1, 1).crossJoin(F.broadcast(table().read())).drop("id")
+    table().write_load("large", many)
+    fq.widen_types(table(), {"a": "double"})
+    assert fq.replay_quarantine(table()).rows == 1
+    assert max(sorted_rows.values()) <= 300_000
+    counts = table().read_with_loads().groupBy("load_key", "a").count()
+    assert set(bag(counts)) == {("all", 1.0, 1), ("all", 2.5, 1), ("large", 1.0, 600_000)}
+
+
 def test_versions_are_extended_across_runs_and_reruns(spark, table):
     layout = KeyedLayout({"k": "bigint", "v": "string"}, ["k"], "odd", "int(k % 2)")
     values = ['"a"', '"a"', "null", '""', '"a"', '"b"']
