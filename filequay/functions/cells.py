@@ -17,6 +17,17 @@ WHOLE_NUMBER = r"-?+[0-9]{1,18}+"
 NUMBER = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?(?:[eE][-+]?[0-9]{1,2})?"
 DAY = r"(?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
 
+# Forms that prove a fit without a cast. They miss the longest ints and the 29th of February.
+SURE_FORMS = {
+    "int": r"-?+[0-9]{1,9}+",
+    "bigint": WHOLE_NUMBER,
+    "double": r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]{1,2}+)?+",
+    "date": (
+        r"(?:19|[2-9][0-9])[0-9]{2}-(?:(?:0[13578]|1[02])-31|(?:0[13-9]|1[0-2])-(?:29|30)"
+        r"|(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]))"
+    ),
+}
+
 _FORMS = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": NUMBER, "date": DAY}
 _BITS = {cell_type: 1 << place for place, cell_type in enumerate(CELL_TYPES)}
 
@@ -70,3 +81,9 @@ def narrowest_type(mask: str) -> str:
     """The name of the first type left in a combined :func:`fit_mask`; ``string`` for null."""
     branches = (f"WHEN {mask} & {bit} <> 0 THEN {literal(name)}" for name, bit in _BITS.items())
     return f"CASE {' '.join(branches)} ELSE 'string' END"
+
+
+def shared_type(*masks: int | None) -> str:
+    """The first type left in all the collected masks that are not None; ``string`` without any."""
+    found = [mask for mask in masks if mask is not None] or [_BITS["string"]]
+    return next(name for name, bit in _BITS.items() if all(mask & bit for mask in found))

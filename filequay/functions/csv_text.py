@@ -52,6 +52,7 @@ def csv_values(record: str) -> str:
 
 def csv_records(text: str, line_end: str) -> str:
     """The records of a whole file as an array: its text, cut at the line ends outside quotes."""
-    body = rf'(?:[^"{line_end[0]}]++|"[^"]*+"?+|(?!{line_end})[^"])*+'
+    # Java runs a greedy class in a tighter loop than a possessive one.
+    body = rf'(?:(?>[^"{line_end[0]}]+)|"[^"]*+"?+|(?!{line_end})[^"])*+'
     pattern = rf"(?!\z)({body})(?:{line_end}|\z)"
     return f"regexp_extract_all({text}, {literal(pattern)}, 1)"

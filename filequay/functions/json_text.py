@@ -36,6 +36,13 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _PLAIN_MEMBER = rf"{_PLAIN_STRING}:(?:{_NUMBER}|{_PLAIN_STRING}|null|true|false)"
 _PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}"
 
+# The next member of such an object, with one of its parts as the only group.
+_PLAIN_PARTS = {
+    "names": r'\G[{,]"([^"]*+)":(?:"[^"]*+"|[^,}]++)',
+    "cells": r'\G[{,]"[^"]*+":"?+((?<=")[^"]*+|[^,}]++)"?+',
+    "written": r'\G[{,]"[^"]*+":("[^"]*+"|[^,}]++)',
+}
+
 # Valid JSON holds neither of these, so they can end a member's key and its value.
 _KEY_END, _VALUE_END = r"\u0001", r"\u0002"
 
@@ -85,6 +92,16 @@ def prefix_strings(text: str, letter: str) -> str:
     return f"""regexp_replace({text}, {literal(f'"({_STRING[1:]})')}, '"{letter}$1')"""
 
 
+def needs_no_decoding(text: str) -> str:
+    """Whether all of ``text`` is one compact, flat JSON object without escapes or nulls."""
+    return f"""(NOT contains({text}, '":null') AND {matches(text, _PLAIN_OBJECT)})"""
+
+
+def plain_parts(text: str, part: str) -> str:
+    """The ``names``, ``cells`` or ``written`` values of an object that needs no decoding."""
+    return f"regexp_extract_all({text}, {literal(_PLAIN_PARTS[part])}, 1)"
+
+
 def object_members(text: str) -> str:
     """The members of ``text`` as written, if all of it is one strict JSON object; else null.
 

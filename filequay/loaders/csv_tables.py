@@ -30,7 +30,13 @@ from filequay.operators.audit import CSV_AS_IS, CSV_PARTS, with_audit
 from filequay.operators.storing import UNFIT_MESSAGE, store_leniently, store_strictly
 from filequay.session import materialize, run_together, temporary_work
 from filequay.sinks.tables import Definition, Table, Warehouse
-from filequay.sources.csv_files import HEADER_MESSAGE, infer_fields, read_csv_cells, read_header
+from filequay.sources.csv_files import (
+    HEADER_MESSAGE,
+    cells_of,
+    infer_fields,
+    read_csv_records,
+    read_header,
+)
 from filequay.sources.csv_splits import MALFORMED_MESSAGE
 
 # How a failed job says that the file is at fault, and not the cluster.
@@ -69,7 +75,7 @@ def _audited_rows(
         header = read_header(table.spark, path)
     except ValueError as no_header:
         raise RefusedSource(str(no_header)) from no_header
-    cells = read_csv_cells(table.spark, path, header)
+    records = read_csv_records(table.spark, path, header)
     if table.exists:
         fields = table.fields
         has_hints = any(known.keeps_text for known in fields)
@@ -80,8 +86,8 @@ def _audited_rows(
     elif lenient := settings.types is not None:
         fields = plan_fields([(name, settings.types.get(name, "string")) for name in header.names])
     else:
-        fields = infer_fields(cells, header, settings.hints)
-    typed = (store_leniently if lenient else store_strictly)(cells, fields)
+        fields = infer_fields(records, header, path, settings.hints)
+    typed = (store_leniently if lenient else store_strictly)(cells_of(records, header), fields)
 
     mode, tags, partition_by = CSV_AS_IS, settings.tags, None
     if part_id is not None:

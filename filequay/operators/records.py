@@ -22,7 +22,9 @@ from filequay.functions.json_text import (
     decoded_value,
     member_key,
     member_value,
+    needs_no_decoding,
     object_members,
+    plain_parts,
 )
 from filequay.functions.sql import literal, literal_array, quote
 from filequay.functions.xml_text import (
@@ -37,6 +39,9 @@ from filequay.operators.lookup import lookup_side
 IS_RECORD = "kind = 'record'"
 IS_BROKEN = "kind = 'broken'"
 
+# Spark interprets a lambda but compiles a written-out list, as long as its code stays small.
+_MAX_WRITTEN_OUT = 32
+
 
 def computed_once(df: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns that later filters will test.
@@ -55,15 +60,22 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     ``written`` has strings too as written. The arrays run from the last member to the first, so
     that of a repeated key the last counts, as is usual in JSON.
     """
-    members = computed_once(lines, __members=f"reverse({object_members('line_text')})")
+    checked = computed_once(lines, __is_plain=needs_no_decoding("line_text"))
+    members = f"IF(__is_plain, NULL, reverse({object_members('line_text')}))"
     written = f"transform(__members, member -> {member_value('member')})"
-    return members.selectExpr(
-        "* EXCEPT (__members)",
-        f"""CASE WHEN __members IS NOT NULL THEN 'record'
+    decoded = {
+        "names": f"transform(__members, member -> {decoded_string(member_key('member'))})",
+        "cells": f"transform({written}, value -> {decoded_value('value')})",
+        "written": written,
+    }
+    return computed_once(checked, __members=members).selectExpr(
+        "* EXCEPT (__is_plain, __members)",
+        f"""CASE WHEN __is_plain OR __members IS NOT NULL THEN 'record'
                  WHEN {is_blank("line_text")} THEN 'blank' ELSE 'broken' END AS kind""",
-        f"transform(__members, member -> {decoded_string(member_key('member'))}) AS names",
-        f"transform({written}, value -> {decoded_value('value')}) AS cells",
-        f"{written} AS written",
+        *(
+            f"IF(__is_plain, reverse({plain_parts('line_text', part)}), {general}) AS {part}"
+            for part, general in decoded.items()
+        ),
     )
 
 
@@ -108,8 +120,11 @@ def cell_named(name: str) -> str:
 def cells_in_order(names: Sequence[str]) -> str:
     """An array of a record's cells under the distinct ``names``; null for any other line."""
     wanted = literal_array(names)
-    return f"""CASE WHEN NOT {IS_RECORD} THEN NULL WHEN names = {wanted} THEN cells
-                    ELSE transform({wanted}, name -> {cell_named("name")}) END"""
+    if len(names) <= _MAX_WRITTEN_OUT:
+        picked = f"array({', '.join(cell_named(literal(name)) for name in names)})"
+    else:
+        picked = f"transform({wanted}, name -> {cell_named('name')})"
+    return f"CASE WHEN NOT {IS_RECORD} THEN NULL WHEN names = {wanted} THEN cells ELSE {picked} END"
 
 
 def text_records(parsed: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

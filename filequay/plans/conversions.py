@@ -16,10 +16,17 @@ from filequay.functions.json_text import json_object
 from filequay.functions.sql import quote
 from filequay.loaders.report import log
 from filequay.operators.chunking import split_round_robin
-from filequay.operators.inference import collect_types, infer_column_types, observe_types
+from filequay.operators.inference import observe_types
 from filequay.session import temporary_work
 from filequay.sinks.exports import write_csv_chunks, write_xml_lines
-from filequay.sources.csv_files import read_csv_cells, read_csv_chunks
+from filequay.sources.csv_files import (
+    Header,
+    cells_of,
+    infer_fields,
+    read_csv_chunks,
+    read_csv_records,
+    read_header,
+)
 from filequay.sources.files import read_lines
 from filequay.storage import Storage
 
@@ -44,14 +51,15 @@ class Conversion:
 
 
 @contextmanager
-def _source_cells(spark: SparkSession, source: str, target: str) -> Iterator[DataFrame]:
-    """The cells of a source that writing to ``target`` cannot harm."""
+def _opened(spark: SparkSession, source: str, target: str) -> Iterator[tuple[DataFrame, Header]]:
+    """The records and the header of a source that writing to ``target`` cannot harm."""
     storage = Storage(spark)
     first, second = (storage.qualified(path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The source {source} and the target {target} overlap")
     with temporary_work(spark):
-        yield read_csv_cells(spark, source)
+        header = read_header(spark, source)
+        yield read_csv_records(spark, source, header), header
 
 
 def _counted(cells: DataFrame, num_files: int | None = None) -> tuple[DataFrame, Observation]:
@@ -68,7 +76,8 @@ def split_csv(
     ``infer_types`` finds the column types during the write and leaves them, as a DDL string for
     readers of the parts, in ``target/_schema.ddl``.
     """
-    with _source_cells(spark, source, target) as cells:
+    with _opened(spark, source, target) as (texts, header):
+        cells = cells_of(texts, header)
         names, seen = cells.columns if infer_types else [], Observation()
         dealt = observe_types(split_round_robin(cells, parts), names, seen)
         write_csv_chunks(dealt, target, parts)
@@ -93,8 +102,9 @@ def csv_to_jsonl(
     ``replace=False`` the files are added to ``target``. Their names are new each time, so a
     stream on that folder picks up every export.
     """
-    with _source_cells(spark, source, target) as cells:
-        types = collect_types(infer_column_types(cells))
+    with _opened(spark, source, target) as (texts, header):
+        cells, fields = cells_of(texts, header), infer_fields(texts, header, source)
+        types = {name: found.cell_type for name, found in zip(cells.columns, fields)}
         types |= {name: "string" for name in types if (hints or {}).get(name) == "string"}
         records, seen = _counted(cells, num_files)
         objects = records.selectExpr(f"{json_object(types)} AS value")
@@ -109,7 +119,7 @@ def csv_to_xml_lines(
 
     Without ``escape``, each line break in a cell adds a line.
     """
-    with _source_cells(spark, source, target) as cells:
-        records, seen = _counted(cells, num_files)
+    with _opened(spark, source, target) as (texts, header):
+        records, seen = _counted(cells_of(texts, header), num_files)
         write_xml_lines(records, target, escape)
     return Conversion(target, seen.get["records"], lambda: read_lines(spark, target))

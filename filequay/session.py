@@ -82,10 +82,12 @@ def pin_file_splits(spark: SparkSession) -> None:
     Spark sizes splits by the cores it has at that moment, so losing an executor between two passes
     would move them; pinned, one pass can number what another counted. It also rates opening a file
     like reading 4 MB, so that among many small deliveries a large one would be left to one task.
+    And 128 MB of text take so long to parse that most cores would wait for a step's last tasks.
     """
     pins = {
         "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": 64 * 2**10,
+        "spark.sql.files.maxPartitionBytes": 32 * 2**20,
     }
     for name, value in pins.items():
         if spark.conf.get(name, None) is None:

@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 from filequay.functions.csv_text import csv_cells, csv_records, csv_values
 from filequay.functions.paths import COMPRESSED_NAME, escape_glob
 from filequay.functions.sql import literal, literal_array, quote
-from filequay.layout import Field, plan_fields, unique_names
-from filequay.operators.inference import collect_types, infer_column_types
+from filequay.layout import MAX_COLUMNS, Field, plan_fields, unique_names
 from filequay.operators.storing import store_strictly
 from filequay.sources.csv_splits import MALFORMED_MESSAGE, records_by_split
+from filequay.sources.csv_types import column_masks, screen_types
 from filequay.sources.files import recursive_reader, whole_texts
 from filequay.storage import Storage
 
@@ -121,10 +121,14 @@ def read_csv_chunks(spark: SparkSession, path: str, part_column: str = "part_id"
 
 
 def infer_fields(
-    cells: DataFrame, header: Header, hints: Mapping[str, str] | None = None
+    records: DataFrame, header: Header, path: str, hints: Mapping[str, str] | None = None
 ) -> list[Field]:
-    """One field per header name, of the first type that all its cells fit."""
-    types = collect_types(infer_column_types(cells)).values()
+    """One field per header name, of the first type that all its cells at ``path`` fit."""
+    if (columns := len(header.names)) > MAX_COLUMNS:
+        raise ValueError(f"The files name more than {MAX_COLUMNS} columns, too many for a table")
+    screen = screen_types(records, columns, path)
+    unusual = _checked_cells(records.where(screen.may_widen("record")), header, csv_cells)
+    types = screen.types(column_masks(unusual, columns))
     return plan_fields(list(zip(header.names, types)), hints)
 
 
@@ -136,8 +140,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     header = read_header(spark, path)
     if schema is None:
-        cells = read_csv_cells(spark, path, header)
-        return store_strictly(cells, infer_fields(cells, header)).toDF(*cells.columns)
+        records = read_csv_records(spark, path, header)
+        cells = cells_of(records, header)
+        return store_strictly(cells, infer_fields(records, header, path)).toDF(*cells.columns)
     names = [name.lower() for name in unique_names(header.names)]
     if names != [name.lower() for name in schema.names]:
         raise ValueError(f"{HEADER_MESSAGE}: {header.names} in place of {schema.names}")
