@@ -42,14 +42,18 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     return masks.selectExpr("column_name", "place", _INFERRED_TYPE)
 
 
-def observe_types(df: DataFrame, columns: Sequence[str], seen: Observation) -> DataFrame:
-    """Have ``seen`` count the ``records`` and infer the columns' ``types`` during another pass."""
+def observe_masks(
+    df: DataFrame, columns: Sequence[str], seen: Observation, examined: str = "true"
+) -> DataFrame:
+    """During another pass, have ``seen`` count the ``records`` and combine the columns' ``masks``.
+
+    Only the rows of which ``examined`` holds go into the masks.
+    """
     cells = f"CAST(array({', '.join(map(quote, columns))}) AS ARRAY<STRING>)"
-    masked = df.selectExpr("*", f"transform({cells}, cell -> {fit_mask('cell')}) AS __masks")
+    own = f"IF({examined}, transform({cells}, cell -> {fit_mask('cell')}), NULL) AS __masks"
     masks = ", ".join(f"bit_and(__masks[{place}])" for place in range(len(columns)))
-    types = f"transform(CAST(array({masks}) AS ARRAY<INT>), mask -> {narrowest_type('mask')})"
-    figures = F.expr("count(*) AS records"), F.expr(f"{types} AS types")
-    return (masked if columns else df).observe(seen, *figures).drop("__masks")
+    figures = F.expr("count(*) AS records"), F.expr(f"CAST(array({masks}) AS ARRAY<INT>) AS masks")
+    return (df.selectExpr("*", own) if columns else df).observe(seen, *figures).drop("__masks")
 
 
 def _named_cells(parsed: DataFrame, texts: str) -> DataFrame:

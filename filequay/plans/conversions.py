@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from filequay.functions.json_text import json_object
 from filequay.functions.sql import quote
+from filequay.layout import unique_names
 from filequay.loaders.report import log
 from filequay.operators.chunking import split_round_robin
-from filequay.operators.inference import observe_types
+from filequay.operators.inference import observe_masks
 from filequay.session import temporary_work
 from filequay.sinks.exports import write_csv_chunks, write_xml_lines
 from filequay.sources.csv_files import (
@@ -27,6 +28,7 @@ from filequay.sources.csv_files import (
     read_csv_records,
     read_header,
 )
+from filequay.sources.csv_types import TypeScreen, screen_types
 from filequay.sources.files import read_lines
 from filequay.storage import Storage
 
@@ -77,11 +79,13 @@ def split_csv(
     readers of the parts, in ``target/_schema.ddl``.
     """
     with _opened(spark, source, target) as (texts, header):
-        cells = cells_of(texts, header)
-        names, seen = cells.columns if infer_types else [], Observation()
-        dealt = observe_types(split_round_robin(cells, parts), names, seen)
-        write_csv_chunks(dealt, target, parts)
-    types = dict(zip(names, seen.get["types"]))
+        names, seen = unique_names(header.names) if infer_types else [], Observation()
+        screen = screen_types(texts, len(names), source) if infer_types else TypeScreen([])
+        marked = texts.withColumn("__may_widen", F.expr(screen.may_widen("record")))
+        dealt = split_round_robin(cells_of(marked, header, "__may_widen"), parts)
+        observed = observe_masks(dealt, names, seen, "__may_widen")
+        write_csv_chunks(observed.drop("__may_widen"), target, parts)
+    types = dict(zip(names, screen.types(seen.get["masks"])))
     if infer_types:
         schema = ", ".join(f"{quote(name)} {cell_type}" for name, cell_type in types.items())
         Storage(spark).create_text(f"{target}/_schema.ddl", schema)

@@ -88,20 +88,22 @@ def read_csv_records(spark: SparkSession, path: str, header: Header) -> DataFram
     return checked.drop("is_first")
 
 
-def _checked_cells(records: DataFrame, header: Header, split: Callable[[str], str]) -> DataFrame:
+def _checked_cells(
+    records: DataFrame, header: Header, split: Callable[[str], str], *keep: str
+) -> DataFrame:
     malformed = f"raise_error(concat('{MALFORMED_MESSAGE}: ', left(record, 200)))"
-    return records.selectExpr("record", f"{split('record')} AS cells").selectExpr(
-        f"IF(size(cells) = {len(header.names)}, cells, {malformed}) AS cells"
+    return records.selectExpr("record", f"{split('record')} AS cells", *keep).selectExpr(
+        f"IF(size(cells) = {len(header.names)}, cells, {malformed}) AS cells", *keep
     )
 
 
-def cells_of(records: DataFrame, header: Header) -> DataFrame:
+def cells_of(records: DataFrame, header: Header, *keep: str) -> DataFrame:
     """Split each ``record`` into one text column per header name, null where a cell is empty."""
     columns = (
         f"IF(cells[{place}] = '', NULL, cells[{place}]) AS {quote(name)}"
         for place, name in enumerate(unique_names(header.names))
     )
-    return _checked_cells(records, header, csv_cells).selectExpr(*columns)
+    return _checked_cells(records, header, csv_cells, *keep).selectExpr(*columns, *keep)
 
 
 def read_csv_cells(spark: SparkSession, path: str, header: Header | None = None) -> DataFrame:

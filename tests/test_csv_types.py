@@ -5,8 +5,9 @@ import itertools
 import pytest
 
 import filequay as fq
-from filequay.functions.cells import SURE_FORMS
+from filequay.functions.cells import SURE_FORMS, fit_mask
 from filequay.functions.sql import matches
+from filequay.operators import inference
 from filequay.sources import csv_files
 from tests.support import bag, plain_value, write
 from tests.test_cells import EDGES, SHORT_TEXTS
@@ -57,3 +58,19 @@ def test_inference_splits_only_the_unusual_records(
 def test_inference_refuses_one_malformed_record_among_many(spark, landing):
     with pytest.raises(Exception, match="Malformed CSV record"):
         fq.read_csv(spark, large_source(landing, USUAL + ",1"))
+
+
+@pytest.mark.parametrize("whole_bytes", [2**30, 1])
+def test_a_split_examines_only_the_cells_of_unusual_records(
+    spark, landing, tmp_path, settings, monkeypatch, whole_bytes
+):
+    def refusing_usual_cells(cell):
+        return f"IF(endswith({cell}, 'ccc'), raise_error('examined'), {fit_mask(cell)})"
+
+    settings(csv_files.LARGE_FILE_SETTING, str(whole_bytes))
+    monkeypatch.setattr(inference, "fit_mask", refusing_usual_cells)
+    source, target = large_source(landing, *RARE), str(tmp_path / "parts")
+    parts = fq.split_csv(spark, source, target, infer_types=True)
+    assert parts.types == dict(zip(HEADER.split(","), TYPES))
+    assert parts.read().columns == [*HEADER.split(","), "part_id"]
+    assert bag(parts.read(), "part_id") == {(part,): 10_001 for part in (1, 2, 3, 4)}
